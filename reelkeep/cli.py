@@ -1,0 +1,138 @@
+"""The command line: the jobs that a scheduler or an operator starts from a JSON configuration."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelkeep.config import Config
+from reelkeep.plans.loading.screening import validate_files
+from reelkeep.plans.publishing.refresh import refresh_catalog, run_daily
+from reelkeep.plans.publishing.stores import compact, query_catalog, reconcile
+from reelkeep.plans.reports.renamed import RANKED_COLUMNS, REPORT_LENGTH, export_longest_renamed
+from reelkeep.plans.reports.runtime import average_runtime_by_year
+from reelkeep.schemas import AKAS, BASICS, MESSAGES
+from reelkeep.sources.lake import Lake
+from reelkeep.sources.lines import read_lines
+from reelkeep.streaming.enrichment import EnrichedVotes, vote_leaderboard
+from reelkeep.streaming.feeds import folder_feed, kafka_feed
+from reelkeep.workspace import cached, temporary_tables
+
+Command = Callable[[SparkSession, Config, argparse.Namespace], int | None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. A check that finds something ends with status 1."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reelkeep").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"reelkeep {arguments.name}").getOrCreate()
+    return arguments.command(spark, Config.load(spark, arguments.config), arguments) or 0
+
+
+def _validate(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> int:
+    """List the delivered files whose header or shape is wrong."""
+    with temporary_tables(spark):
+        akas = validate_files(read_lines(spark, config.akas_path), AKAS)
+        basics = validate_files(read_lines(spark, config.basics_path), BASICS)
+        return _show_findings(akas.union(basics).where(~F.col("accepted")), arguments)
+
+
+def _refresh(spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
+    """Load the delivery and publish the catalog."""
+    refresh_catalog(spark, config)
+
+
+def _daily(spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
+    """Refresh the catalog, then the CSV report."""
+    run_daily(spark, config)
+
+
+def _report(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
+    """Replace the CSV report of the longest renamed movies."""
+    catalog = _published(spark, config, arguments.store)
+    export_longest_renamed(catalog, config.require("report_path"), arguments.rows, RANKED_COLUMNS)
+
+
+def _runtimes(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
+    """Show the average movie runtime per year, latest first."""
+    years = average_runtime_by_year(_published(spark, config, arguments.store))
+    _show(years.orderBy(F.desc("startYear")), arguments)
+
+
+def _sql(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
+    """Run Spark SQL on the published table `catalog`."""
+    _show(query_catalog(_published(spark, config, arguments.store), arguments.text), arguments)
+
+
+def _reconcile(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> int:
+    """List the titles on which lake and database disagree."""
+    stores = (_published(spark, config, store) for store in ("lake", "database"))
+    return _show_findings(reconcile(*stores), arguments)
+
+
+def _compact(spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
+    """Shrink a lake of appended snapshots to its distinct rows."""
+    compact(Lake(spark, config.lake_path))
+
+
+def _ratings(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
+    """Store the vote feed with its titles' facts, and show the best-rated movies."""
+    if arguments.brokers:
+        feed = kafka_feed(spark, arguments.brokers, arguments.feed)
+    else:
+        feed = folder_feed(spark, arguments.feed, MESSAGES)
+    job = EnrichedVotes(spark, arguments.folder, _published(spark, config, arguments.store))
+    job.start(feed, arguments.every).awaitTermination()
+    _show(vote_leaderboard(job.result(), arguments.rows), arguments)
+
+
+def _published(spark: SparkSession, config: Config, store: str) -> DataFrame:
+    if store == "database":
+        return config.require("database").read(spark)
+    return Lake(spark, config.lake_path).read()
+
+
+def _show(rows: DataFrame, arguments: argparse.Namespace) -> None:
+    rows.show(arguments.rows, truncate=False)
+
+
+def _show_findings(findings: DataFrame, arguments: argparse.Namespace) -> int:
+    with cached(findings):
+        count = findings.count()
+        _show(findings, arguments)
+    print(f"{count} found")
+    return 1 if count else 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="reelkeep", description=__doc__)
+    commands = parser.add_subparsers(dest="name", required=True)
+
+    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, parents=shared)
+        added.add_argument("config", help="path of the JSON configuration")
+        added.set_defaults(command=command)
+        return added
+
+    rows = argparse.ArgumentParser(add_help=False)
+    rows.add_argument("--rows", type=int, default=REPORT_LENGTH, help="how many rows to list")
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("--store", choices=["lake", "database"], default="lake", help="what to read")
+
+    add("validate", _validate, rows)
+    add("refresh", _refresh)
+    add("daily", _daily)
+    add("report", _report, rows, store)
+    add("runtimes", _runtimes, rows, store)
+    add("sql", _sql, rows, store).add_argument("text", help="the query")
+    add("reconcile", _reconcile, rows)
+    add("compact", _compact)
+    ratings = add("ratings", _ratings, rows, store)
+    ratings.add_argument("feed", help="a folder of Parquet messages, or a topic with --brokers")
+    ratings.add_argument("folder", help="where the job keeps its position and the stored votes")
+    ratings.add_argument("--brokers", help="Kafka bootstrap servers")
+    ratings.add_argument("--every", help='keep running, with a batch every so often: "1 minute"')
+    return parser

@@ -11,7 +11,7 @@ from reelkeep.workspace import materialize
 
 
 def overlapping_sets(rows: DataFrame, set_id: str, element: str, min_shared: int) -> DataFrame:
-    """Each two sets, `left` and `right`, with `min_shared` or more elements in common, once.
+    """Each two sets, `left` before `right`, that have `min_shared` or more elements in common.
 
     `shared` is the exact number of these and `similarity` the exact Jaccard index.
 
@@ -46,7 +46,12 @@ def overlapping_sets(rows: DataFrame, set_id: str, element: str, min_shared: int
         )
     pairs = join_skewed(pairs, sets.select(F.col("id").alias("right"), "size"), "right")
     similarity = F.col("shared") / (F.col("left_size") + F.col("size") - F.col("shared"))
-    return pairs.select("left", "right", "shared", similarity.alias("similarity"))
+    return pairs.select(
+        F.least("left", "right").alias("left"),
+        F.greatest("left", "right").alias("right"),
+        "shared",
+        similarity.alias("similarity"),
+    )
 
 
 def _with_frequency(members: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ridge regression on categorical facts."""
+"""Ridge regression on categorical facts, which a few wild labels cannot bend."""
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from reelkeep.schemas import DOUBLE
 
+_REFITS = 2
+
 
 def regress_on_tokens(
     training: DataFrame,
     wanted: DataFrame,
     *,
+    usual_error: float,
     penalty: float = 3.0,
     model_size: int = 500,
     min_examples: int = 5,
@@ -19,8 +22,9 @@ def regress_on_tokens(
     """Learn `label` from the array of `tokens`, and add it as `predicted` to the wanted rows.
 
     The model has a weight for each of the `model_size` commonest tokens with `min_examples` or
-    more. It is solved exactly in one pass over `training`, which should be stored. Without
-    training rows the prediction is null.
+    more. It is fitted again with less weight on the rows that it missed by far more than
+    `usual_error`. Each fit is one pass over `training`, which should be stored. Without training
+    rows the prediction is null.
     """
     examples, mean = training.agg(F.count("*"), F.avg("label")).first()
     common = (
@@ -37,7 +41,17 @@ def regress_on_tokens(
         [row.token for row in common], "tokens", "features", binary=True
     )
     ridge = LinearRegression(
-        predictionCol="predicted", regParam=penalty / examples, standardization=False, solver="normal"
+        predictionCol="predicted",
+        weightCol="trust",
+        regParam=penalty / examples,
+        standardization=False,
+        solver="normal",
     )
-    model = ridge.fit(encoder.transform(training))
+    encoded = encoder.transform(training)
+    model = ridge.fit(encoded.withColumn("trust", F.lit(1.0)))
+    surprise = (F.col("label") - F.col("predicted")) / (2 * usual_error)
+    for _ in range(_REFITS):
+        model = ridge.fit(
+            model.transform(encoded).select("features", "label", (1 / (1 + surprise**2)).alias("trust"))
+        )
     return model.transform(encoder.transform(wanted)).drop("features")

@@ -34,7 +34,7 @@ def impute_runtimes(basics: DataFrame) -> DataFrame:
     minutes = F.when(F.col("runtimeMinutes") > 0, F.col("runtimeMinutes"))
     titles = basics.distinct().withColumn("actual", minutes)
     tokens = F.concat(release_tokens(), genre_tokens(), name_tokens())
-    return _regress(titles, F.log("actual"), tokens).withColumn(
+    return _regress(titles, F.log("actual"), tokens, usual_error=0.25).withColumn(
         "predicted", F.coalesce(F.exp("predicted"), F.lit(_USUAL_MINUTES))
     )
 
@@ -44,7 +44,7 @@ def forecast_ratings(basics: DataFrame, updates: DataFrame) -> DataFrame:
     figures = current_updates(updates).select("tconst", F.col("averageRating").alias("actual"))
     titles = basics.distinct().join(figures, "tconst", "left")
     tokens = F.concat(release_tokens(), genre_tokens(), runtime_tokens())
-    predicted = _regress(titles, F.col("actual"), tokens)
+    predicted = _regress(titles, F.col("actual"), tokens, usual_error=1.0)
     return predicted.withColumn("predicted", onto_scale(F.col("predicted")))
 
 
@@ -78,10 +78,12 @@ def suggest_genres(basics: DataFrame, doubt: float = 2.0) -> DataFrame:
     )
 
 
-def _regress(titles: DataFrame, label: Column, tokens: Column) -> DataFrame:
+def _regress(titles: DataFrame, label: Column, tokens: Column, usual_error: float) -> DataFrame:
     examples = titles.select(
         "tconst", row_kind("tconst", label), "actual", label.alias("label"), tokens.alias("tokens")
     )
     examples = materialize(examples, "examples")
-    predicted = regress_on_tokens(examples.where(is_training()), examples.where(~is_training()))
+    predicted = regress_on_tokens(
+        examples.where(is_training()), examples.where(~is_training()), usual_error=usual_error
+    )
     return predicted.select("tconst", "row_kind", "actual", "predicted")

@@ -6,12 +6,23 @@ from pyspark.sql import functions as F
 from reelkeep.operators.compare import differing_keys
 from reelkeep.schemas import CATALOG, COUNTED_CATALOG
 from reelkeep.sources.lake import Lake
+from reelkeep.workspace import session_settings
+
+_STANDARD_QUOTING = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+}
 
 
 def query_catalog(catalog: DataFrame, sql: str, table_name: str = "catalog") -> DataFrame:
-    """Run Spark SQL on a catalog from either store, which the text knows as `table_name`."""
+    """Run Spark SQL on a catalog from either store, which the text knows as `table_name`.
+
+    Double quotes enclose names, as in the database, so SQL written for that keeps its quoting.
+    """
+    spark = catalog.sparkSession
     catalog.createOrReplaceTempView(table_name)
-    return catalog.sparkSession.sql(sql)
+    with session_settings(spark, _STANDARD_QUOTING):
+        return spark.sql(sql)
 
 
 def measure_catalog(catalog: DataFrame) -> DataFrame:
