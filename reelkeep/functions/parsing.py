@@ -19,6 +19,14 @@ _SPELLINGS = {
 }
 
 
+def computed_once(*columns: Column) -> Column:
+    """The named columns, for a `select`, behind a generator that yields each row once.
+
+    Spark would otherwise copy their expressions into every later filter that mentions them.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def split_fields(line: Column) -> Column:
     """The tab-separated fields of a line; empty ones count, at the end too."""
     return F.split(line, "\t", -1)

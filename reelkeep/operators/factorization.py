@@ -6,7 +6,7 @@ sums, which combine before the shuffle, so one item may have any share of the ra
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.joins import SaltedTable, join_skewed
@@ -69,10 +69,9 @@ def factorize(
 def _fit(ratings: DataFrame, key: str, penalties: list[float]) -> DataFrame:
     """Each key's best `factors`, from ratings that carry those of the other side."""
     size = len(penalties)
-    other = F.col("factors")
-    terms = [F.lit(1.0), *(other[k] for k in range(1, size)), F.col("rating") - other[0]]
+    terms = ["1", *(f"factors[{k}]" for k in range(1, size)), "(rating - factors[0])"]
     cells = [
-        (F.sum(terms[i] * terms[j]) + (penalties[i] if i == j else 0.0)).alias(f"a{i}_{j}")
+        F.expr(f"sum({terms[i]} * {terms[j]}) + {penalties[i] if i == j else 0}D AS a{i}_{j}")
         for i in range(size)
         for j in range(i, size + 1)
     ]
@@ -86,19 +85,14 @@ def _solve(systems: DataFrame, size: int) -> DataFrame:
     The columns `a<i>_<j>` hold the upper triangle and, last, the right-hand side. The matrix is
     positive definite, so Gaussian elimination needs no pivoting.
     """
-
-    def a(i: int, j: int) -> Column:
-        return F.col(f"a{i}_{j}")
-
-    for pivot in range(size - 1):
-        systems = systems.withColumns(
-            {
-                f"a{i}_{j}": a(i, j) - a(pivot, i) * a(pivot, j) / a(pivot, pivot)
-                for i in range(pivot + 1, size)
-                for j in range(i, size + 1)
-            }
-        )
+    for p in range(size - 1):
+        eliminated = {
+            f"a{i}_{j}": F.expr(f"a{i}_{j} - a{p}_{i} * a{p}_{j} / a{p}_{p}")
+            for i in range(p + 1, size)
+            for j in range(i, size + 1)
+        }
+        systems = systems.withColumns(eliminated)
     for i in reversed(range(size)):
-        known = sum(a(i, j) * F.col(f"x{j}") for j in range(i + 1, size))
-        systems = systems.withColumn(f"x{i}", (a(i, size) - known) / a(i, i))
+        known = "".join(f" - a{i}_{j} * x{j}" for j in range(i + 1, size))
+        systems = systems.withColumn(f"x{i}", F.expr(f"(a{i}_{size}{known}) / a{i}_{i}"))
     return systems

@@ -1,5 +1,6 @@
 """Equi-joins on keys that may be very unevenly used."""
 
+import itertools
 import math
 from collections.abc import Sequence
 from types import TracebackType
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.workspace import shuffle_width
 
+_JOIN_NUMBERS = itertools.count()
 _SALT = "_salt"
 
 
@@ -23,26 +25,28 @@ def join_skewed(
     """Join on equally named keys so that adaptive execution can always split a hot key.
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle and
-    no later step relies on the join's partitioning. A plain join misses that whenever a side was
-    just grouped by the key, or the result is grouped by it. Null-safe equality hashes a derived
-    key, which gives the join shuffles of its own; null keys are taken out beforehand unless
-    `match_nulls` is set. Spark still broadcasts a side that it measures to be small.
+    no later step relies on the join's partitioning. A plain join misses that whenever the step
+    before or after it groups or joins by the same key. So the keys are joined together with a
+    hash of them that is seeded anew for each call: the same rows match, but the partitioning is
+    this join's alone. Spark still broadcasts a side that it measures to be small.
 
     `how` is inner, left, left_semi or left_anti. The columns of `rows` come first, in their order.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if not match_nulls:
-        for key in keys:
-            other = other.where(F.col(key).isNotNull())
-            if how in ("inner", "left_semi"):
-                rows = rows.where(F.col(key).isNotNull())
+    keys = [keys] if isinstance(keys, str) else keys
+    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     twins = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(other.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+    equals = "<=>" if match_nulls else "="
+    seed = F.lit(str(next(_JOIN_NUMBERS)))
+    condition = [
+        F.hash(seed, *twins) == F.hash(seed, *twins.values()),
+        *(F.expr(f"`{key}` {equals} `{twin}`") for key, twin in twins.items()),
+    ]
+    return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 class SaltedTable:
-    """A large table that is joined many times on one key, shuffled for that only once.
+    """A large table that is joined many times on one key, shuffled and sorted only once.
 
     The rows of a hot key are dealt over several partitions by the hash of `spread_by`, and the
     other side's row for that key is repeated to match. Use it as a context manager: the
@@ -77,7 +81,8 @@ class SaltedTable:
     def join(self, per_key: DataFrame) -> DataFrame:
         """Inner join with a table that has one row per key."""
         salts = F.explode(F.sequence(F.lit(0), self._parts() - 1))
-        return self._rows.join(per_key.withColumn(_SALT, salts), [self._key, _SALT]).drop(_SALT)
+        salted = per_key.withColumn(_SALT, salts).hint("merge")
+        return self._rows.join(salted, [self._key, _SALT]).drop(_SALT)
 
     def _parts(self) -> Column:
         if not self._parts_by_key:

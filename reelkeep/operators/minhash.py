@@ -25,7 +25,7 @@ def similar_pairs(
     """
     items = F.sort_array(F.array_distinct("items"))
     members = sets.select("id", *within, items.alias("items")).where(F.size("items") > 0)
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*within, "items")), 256))
+    digest = F.unhex(F.md5(F.to_json(F.struct(*within, "items"))))
     members = materialize(members.withColumn("_set", digest), "sets")
     distinct_sets = members.select("_set", *within, "items").distinct()
 

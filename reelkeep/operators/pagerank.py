@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.operators.fixed_point import fixed_point
 from reelkeep.operators.joins import SaltedTable
-from reelkeep.workspace import LoopState
+from reelkeep.workspace import LoopState, materialize
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -22,18 +22,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ends = edges.select("target", weight, nothing).union(edges.select("source", nothing, weight))
     totals = [F.sum(column).alias(column) for column in ("weight_in", "weight_out")]
     nodes = ends.toDF("node", "weight_in", "weight_out").groupBy("node").agg(*totals)
+    jumps = materialize(nodes, "nodes").withColumn("value", F.lit(1.0))
+    share = F.try_divide(damping * F.col("value"), "weight_out")
 
     with SaltedTable(edges, "source", "target", size["edges"]) as by_source:
 
         def spread(values: DataFrame) -> DataFrame:
-            share = F.try_divide(damping * F.col("value"), "weight_out").alias("share")
-            flows = by_source.join(values.select(F.col("node").alias("source"), share)).select(
-                F.col("target").alias("node"), (weight * F.col("share")).alias("value")
-            )
-            jumps = values.withColumn("value", F.lit(1.0))
+            shares = values.select("node", share).toDF("source", "share")
+            flows = by_source.join(shares).selectExpr("target AS node", "weight * share AS value")
             arrivals = jumps.unionByName(flows, allowMissingColumns=True).groupBy("node")
             return arrivals.agg(*totals, F.sum("value").alias("value"))
 
-        solved = fixed_point(nodes.withColumn("value", F.lit(1.0)), spread, tolerance)
+        # Two hops per step take no more passes over the edges in all, and half the writes.
+        solved = fixed_point(jumps, lambda values: spread(spread(values)), tolerance)
     score = F.col("value") / solved.agg(F.sum("value")).scalar()
     return solved.select("node", "weight_in", "weight_out", score.alias("score"))

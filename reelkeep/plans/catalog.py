@@ -18,6 +18,14 @@ def join_catalog(akas: DataFrame, basics: DataFrame) -> DataFrame:
     return join_skewed(akas, basics.withColumnRenamed("tconst", "titleId"), "titleId")
 
 
+def join_counted(akas: DataFrame, basics: DataFrame) -> DataFrame:
+    """The distinct rows of `join_catalog` with their numbers of `copies`, which are never made."""
+    names = akas.groupBy(*akas.columns).agg(F.count("*").alias("_names"))
+    titles = basics.groupBy(*basics.columns).agg(F.count("*").alias("_titles"))
+    copies = F.col("_names") * F.col("_titles")
+    return join_catalog(names, titles).withColumn("copies", copies).drop("_names", "_titles")
+
+
 def load_catalog(spark: SparkSession, akas_path: str, basics_path: str) -> DataFrame:
     """The catalog of a delivery that lies in tab-separated files."""
     return join_catalog(read_tsv(spark, akas_path, AKAS), read_tsv(spark, basics_path, BASICS))

@@ -6,7 +6,7 @@ from reelkeep.plans.catalog import join_catalog, load_catalog
 from reelkeep.sources.lake import Lake
 from reelkeep.sources.lines import restore_files
 from reelkeep.sources.tables import Tables
-from reelkeep.workspace import new_folder
+from reelkeep.workspace import new_folder, side_by_side
 
 
 def older_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,5 +24,12 @@ def published_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of the raw delivery, loaded from its restored files."""
+    return load_catalog(spark, *restore_delivery(spark, data_dir))
+
+
+def restore_delivery(spark: SparkSession, data_dir: str) -> list[str]:
+    """The raw delivery as files again: the folder of its names and the folder of its titles."""
     tables = Tables(spark, data_dir)
-    return load_catalog(spark, restore_files(tables.akas_lines), restore_files(tables.basics_lines))
+    return side_by_side(
+        spark, lambda: restore_files(tables.akas_lines), lambda: restore_files(tables.basics_lines)
+    )

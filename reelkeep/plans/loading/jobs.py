@@ -3,16 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkeep.operators.compare import stack
 from reelkeep.plans.loading.screening import load_with_quarantine, validate_files
 from reelkeep.schemas import AKAS, BASICS, LEGACY_AKAS
 from reelkeep.sources.lake import Lake
 from reelkeep.sources.lines import restore_files
 from reelkeep.sources.tables import Tables
 from reelkeep.sources.tsv import Dialect, describe_tsv, read_tsv
-from reelkeep.workspace import new_folder
+from reelkeep.workspace import new_folder, side_by_side
 
 
 def load_akas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +71,7 @@ def _per_source(
     spark: SparkSession, data_dir: str, step: Callable[[DataFrame, StructType], DataFrame]
 ) -> DataFrame:
     tables = Tables(spark, data_dir)
-    akas = step(tables.akas_lines, AKAS).select(F.lit("akas").alias("source"), "*")
-    basics = step(tables.basics_lines, BASICS).select(F.lit("basics").alias("source"), "*")
-    return akas.unionByName(basics)
+    akas, basics = side_by_side(
+        spark, lambda: step(tables.akas_lines, AKAS), lambda: step(tables.basics_lines, BASICS)
+    )
+    return stack("source", akas=akas, basics=basics)

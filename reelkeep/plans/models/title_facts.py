@@ -65,12 +65,13 @@ def suggest_genres(basics: DataFrame, doubt: float = 2.0) -> DataFrame:
     together = known.withColumn("genre", F.explode(genre_list())).groupBy("token", "genre").count()
     bearers = known.groupBy("token").agg(F.count("*").alias("bearers"))
     share = F.col("count") / (F.col("bearers") + doubt)
-    model = together.join(bearers, "token").select(
-        "token", "genre", (share * share * _EVIDENCE_UNITS).cast(LONG).alias("evidence")
-    )
+    hint = F.struct("genre", (share * share * _EVIDENCE_UNITS).cast(LONG).alias("evidence"))
+    model = together.join(bearers, "token").groupBy("token").agg(F.array_agg(hint).alias("hints"))
     best = least_row(["genre"], [highest_first("evidence"), "genre"])["genre"]
     return (
         join_skewed(mentions.where(~is_training()), model, "token")
+        .repartition("tconst")
+        .select("tconst", "row_kind", "genres", F.inline("hints"))
         .groupBy("tconst", "row_kind", "genres", "genre")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("tconst", "row_kind", "genres")

@@ -1,8 +1,8 @@
 """Quality checks over the typed title tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from reelkeep.operators.compare import stack
 from reelkeep.plans.quality.audits import audit_keys, count_join_rows, profile_columns
 from reelkeep.plans.quality.duplicates import duplicate_clusters, near_duplicates
 from reelkeep.sources.tables import Tables
@@ -17,9 +17,8 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, cardinality and range of every column of both tables."""
     tables = Tables(spark, data_dir)
-    akas = profile_columns(tables.akas).select(F.lit("title_akas").alias("table_name"), "*")
-    basics = profile_columns(tables.basics).select(F.lit("title_basics").alias("table_name"), "*")
-    return akas.unionByName(basics)
+    akas, basics = profile_columns(tables.akas), profile_columns(tables.basics)
+    return stack("table_name", title_akas=akas, title_basics=basics)
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -13,16 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkeep.schemas import INT, LONG, TEXT, schema
+from reelkeep.schemas import INT, LONG, schema
 from reelkeep.sources.tables import empty_table
-from reelkeep.workspace import is_local
+from reelkeep.workspace import is_local, shared_folder
 
 URL_SETTING = "spark.reelkeep.database.url"
 
 _BATCH = "batch_id"
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_TRIP = "5000"
-_EMBEDDED_URL = "jdbc:derby:memory:reelkeep;create=true"
 
 
 class IncompleteLoad(RuntimeError):
@@ -117,14 +117,9 @@ class DatabaseTable:
     def _shares(self, rows: DataFrame, connection: "_Connection") -> list[str]:
         """Conditions that deal the rows over the connections, each row to exactly one.
 
-        No single column is evenly filled, so all integers and text lengths are mixed.
+        No single column is evenly filled, so all the integer ones are mixed.
         """
-        measures = {INT: "{}", LONG: "{}", TEXT: "LENGTH({})"}
-        numbers = [
-            measures[column.dataType].format(connection.quote(column.name))
-            for column in rows.schema
-            if column.dataType in measures
-        ]
+        numbers = [connection.quote(c.name) for c in rows.schema if c.dataType in (INT, LONG)]
         n = self.connections
         mixed = " + ".join(f"COALESCE(MOD({number}, {n}), 0)" for number in numbers) or "0"
         return [f"MOD(ABS({mixed}), {n}) = {share}" for share in range(n)]
@@ -156,7 +151,15 @@ def working_table(spark: SparkSession, label: str) -> DatabaseTable:
     url = spark.conf.get(URL_SETTING, None)
     if url is None and not is_local(spark):
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-    return DatabaseTable(url or _EMBEDDED_URL, f"{label}_{uuid.uuid4().hex[:12]}")
+    return DatabaseTable(url or _embedded_url(spark), f"{label}_{uuid.uuid4().hex[:12]}")
+
+
+def _embedded_url(spark: SparkSession) -> str:
+    """This application's own database: in the shared folder if that is a disk, else in memory."""
+    folder = urlparse(shared_folder(spark))
+    medium = "directory" if folder.scheme in ("", "file") else "memory"
+    name = f"{folder.path}/reelkeep/database-{spark.sparkContext.applicationId}"
+    return f"jdbc:derby:{medium}:{name};create=true"
 
 
 @dataclass(frozen=True)

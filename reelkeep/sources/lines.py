@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkeep.functions.parsing import convert, is_blank, present, split_fields
+from reelkeep.functions.parsing import computed_once, convert, is_blank, present, split_fields
 from reelkeep.operators.joins import join_skewed
 from reelkeep.workspace import materialize, new_folder
 
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
 _ROW_BITS = 33
+_LEAST_LINES_PER_FILE = 5000
 
 
 def is_header() -> Column:
@@ -22,7 +23,7 @@ def is_header() -> Column:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor blank, each with the array of its `fields`."""
     kept = lines.where(~is_header() & ~is_blank(F.col("line")))
-    return kept.withColumn("fields", split_fields(F.col("line")))
+    return kept.select("*", computed_once(split_fields(F.col("line")).alias("fields")))
 
 
 def typed_fields(columns: StructType) -> list[Column]:
@@ -73,17 +74,16 @@ def restore_files(lines: DataFrame) -> str:
     """Write a table of lines as loadable text files to a new working folder, and return that.
 
     A load does not depend on which file holds a line, so nothing is shuffled and a huge file is
-    not put together again: each task writes its lines under the header of the first file.
+    not put together again. Each task writes its own lines, in files of no more than one core's
+    share, and every file gets the header of the delivery's first one.
     """
-    first = lines.where(is_header() & ~is_blank(F.col("line"))).orderBy("file_name").first()
+    spark = lines.sparkSession
     # A blank first line would make the reader drop the first row of data in its place.
-    header = F.lit(first.line if first else "unnamed")
-    opens_file = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) == 0
-    folder = new_folder(lines.sparkSession, "delivery")
-    (
-        lines.where(~is_header())
-        .select(F.when(opens_file, F.concat_ws("\n", header, "line")).otherwise(F.col("line")))
-        .write.option("maxRecordsPerFile", 0)
-        .text(folder)
-    )
+    headed_file = F.when(is_header() & ~is_blank(F.col("line")), F.col("file_name"))
+    header, total = lines.agg(F.min_by("line", headed_file), F.count("*")).first()
+    per_file = max(total // spark.sparkContext.defaultParallelism, _LEAST_LINES_PER_FILE)
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) % per_file == 0
+    text = F.concat_ws("\n", F.when(opens_file, header or "unnamed"), "line")
+    folder = new_folder(spark, "delivery")
+    lines.where(~is_header()).select(text).write.option("maxRecordsPerFile", per_file).text(folder)
     return folder

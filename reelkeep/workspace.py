@@ -2,17 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelkeep.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -65,6 +69,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     """Compute rows once into the shared folder and return them without their lineage.
 
