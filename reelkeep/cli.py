@@ -111,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelkeep", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
 
-    def add(name: str, command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Command, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, parents=shared)
         added.add_argument("config", help="path of the JSON configuration")
         added.set_defaults(command=command)

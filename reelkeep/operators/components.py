@@ -46,5 +46,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _name_by_least_node(labels: DataFrame) -> DataFrame:
     labels = materialize(labels, "labels")
-    named = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    named = labels.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_skewed(labels, named, "leader").drop("leader")

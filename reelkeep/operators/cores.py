@@ -16,15 +16,14 @@ def core_edges(edges: DataFrame, left: str, right: str, k: int) -> DataFrame:
     fall. Only the degrees are rewritten. `edges` is scanned once per turn, so it should be stored.
     """
     is_weak = F.col("degree") < k
-    degrees = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in (left, right)}
+    degrees = {side: edges.groupBy(side).count().toDF(side, "degree") for side in (left, right)}
     states = {side: LoopState("degrees") for side in degrees}
     for side, other in cycle([(left, right), (right, left)]):
         leaving = join_skewed(edges, degrees[side].where(is_weak), side, "left_semi")
         lost = leaving.groupBy(other).agg(F.count("*").alias("lost"))
         lowered = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
-        degrees[other], found = states[other].save(
-            degrees[other].join(lost, other, "left").select(other, lowered), weak=F.count_if(is_weak)
-        )
+        updated = degrees[other].join(lost, other, "left").select(other, lowered)
+        degrees[other], found = states[other].save(updated, weak=F.count_if(is_weak))
         degrees[side] = degrees[side].where(~is_weak)
         if not found["weak"]:
             break

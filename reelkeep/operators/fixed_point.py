@@ -37,7 +37,7 @@ def fixed_point(
     for number in range(max_steps):
         slot, slots = number % memory, range(min(number + 1, memory))
         result, change = F.col(f"_result{slot}"), F.col(f"_change{slot}")
-        earlier = [f"_{kind}{other}" for kind in ("result", "change") for other in slots if other != slot]
+        earlier = [f"_{kind}{n}" for kind in ("result", "change") for n in slots if n != slot]
         stepped = (
             step(table.select(*start.columns))
             .withColumnRenamed("value", f"_result{slot}")
@@ -61,7 +61,7 @@ def fixed_point(
 
 
 def _mixing_weights(products: np.ndarray) -> list[float]:
-    """The weights with sum 1 that make the mixed change shortest, given the changes' dot products."""
+    """The weights with sum 1 that make the mixed change shortest, given the dot products."""
     lengths = np.sqrt(np.diag(products))
     cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
     weights = np.linalg.solve(cosines, 1 / lengths) / lengths

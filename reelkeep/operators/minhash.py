@@ -16,7 +16,7 @@ _HASHES_PER_BAND = 4
 def similar_pairs(
     sets: DataFrame, threshold: float, within: Sequence[str] = (), miss_rate: float = 0.002
 ) -> DataFrame:
-    """The pairs of ids, `left` before `right`, whose sets have a `similarity` of `threshold` or more.
+    """The ids, `left` before `right`, of sets with a `similarity` of `threshold` or more.
 
     `sets` has a unique `id`, an array of `items`, and the non-null `within` columns on which a
     pair must agree. The similarity is the exact Jaccard index. Equal sets are merged first, so
@@ -36,7 +36,10 @@ def similar_pairs(
     ids = members.select("_set", "id")
     across = join_skewed(alike, ids.toDF("left", "_a"), "left")
     across = join_skewed(across, ids.toDF("right", "_b"), "right").select(
-        F.least("_a", "_b").alias("left"), F.greatest("_a", "_b").alias("right"), *within, "similarity"
+        F.least("_a", "_b").alias("left"),
+        F.greatest("_a", "_b").alias("right"),
+        *within,
+        "similarity",
     )
     copies = members.select("_set", F.struct("id", *within).alias("member"))
     equal = candidate_pairs(copies, ["_set"], "member").select(

@@ -51,7 +51,6 @@ def regress_on_tokens(
     model = ridge.fit(encoded.withColumn("trust", F.lit(1.0)))
     surprise = (F.col("label") - F.col("predicted")) / (2 * usual_error)
     for _ in range(_REFITS):
-        model = ridge.fit(
-            model.transform(encoded).select("features", "label", (1 / (1 + surprise**2)).alias("trust"))
-        )
+        weighed = model.transform(encoded).withColumn("trust", 1 / (1 + surprise**2))
+        model = ridge.fit(weighed.drop("predicted"))
     return model.transform(encoder.transform(wanted)).drop("features")

@@ -29,7 +29,7 @@ def liked_by_the_same(
 
 
 def count_moves(votes: DataFrame) -> DataFrame:
-    """How often (`weight`) a voter's next vote after the title `source` was on another, `target`."""
+    """How often (`weight`) a voter's next vote after the title `source` was on another `target`."""
     timed = distinct_votes(usable_votes(votes, "voter_id", "ts"), "voter_id", "ts")
     paths = OrderedGroups.of(timed, ["voter_id"], ["ts", "event_id"])
     return (

@@ -2,7 +2,8 @@
 -- uses: distinct_votes
 WITH fans AS (
     SELECT *, count(*) OVER (PARTITION BY tconst) AS size
-    FROM (SELECT DISTINCT tconst, voter_id FROM distinct_votes WHERE rating >= 7 AND voter_id IS NOT NULL)
+    FROM (SELECT DISTINCT tconst, voter_id FROM distinct_votes WHERE rating >= 7)
+    WHERE voter_id IS NOT NULL
 ), related AS (
     SELECT a.tconst, b.tconst AS similar_tconst, count(*) AS shared_fans,
            count(*) / (a.size + b.size - count(*)) AS similarity

@@ -59,7 +59,7 @@ class TitleHistory:
         return self.read().where((F.col("valid_from") <= day) & not_over).select(*BASICS.names)
 
     def apply(self, titles: DataFrame, delivered_on: date) -> None:
-        """Close the versions of changed and vanished titles, and open those of changed and new ones.
+        """Close the versions of changed and vanished titles; open those of changed and new ones.
 
         `titles` has one row per `tconst`. A day that has been applied is not applied again.
         """

@@ -32,12 +32,12 @@ def load_akas_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tsv_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name files as a reader with CSV quoting sees them, for comparison during a migration.
+    """The legacy load with CSV quoting on, which reproduces the old table during a migration.
 
     Enclosing quotes are stripped, and an unclosed one swallows the rest of its line.
     """
     folder = restore_files(Tables(spark, data_dir).akas_lines)
-    return read_tsv(spark, folder, AKAS, Dialect(quote='"'))
+    return read_tsv(spark, folder, LEGACY_AKAS, Dialect(missing=None, quote='"'))
 
 
 def load_repartitioned(spark: SparkSession, data_dir: str, pieces: int = 200) -> DataFrame:

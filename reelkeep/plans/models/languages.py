@@ -33,7 +33,8 @@ def fill_languages(akas: DataFrame) -> DataFrame:
         codes = [row.language for row in by_use.take(_MOST_LANGUAGES)]
         if not codes:
             return wanted.withColumn("predicted_language", F.lit(None).cast(TEXT))
-        labelled = training.withColumn("label", F.array_position(F.lit(codes), F.col("language")) - 1)
+        label = F.array_position(F.lit(codes), F.col("language")) - 1
+        labelled = training.withColumn("label", label)
         bayes = NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol="")
         model = bayes.fit(_with_features(labelled.where(F.col("label") >= 0)))
     language = F.lit(codes)[F.col("prediction").cast(INT)].alias("predicted_language")
@@ -43,5 +44,7 @@ def fill_languages(akas: DataFrame) -> DataFrame:
 def _with_features(names: DataFrame) -> DataFrame:
     padded = F.concat(F.lit(" "), fold(F.col("title")), F.lit(" "))
     pieces = F.concat(*(character_runs(padded, length) for length in (1, 2, 3)))
-    hashing = HashingTF(inputCol="pieces", outputCol="features", numFeatures=_HASHED_PIECES, binary=True)
+    hashing = HashingTF(
+        inputCol="pieces", outputCol="features", numFeatures=_HASHED_PIECES, binary=True
+    )
     return hashing.transform(names.withColumn("pieces", pieces))

@@ -24,9 +24,8 @@ def predict_held_out_votes(votes: DataFrame, one_in: int = 5) -> DataFrame:
     kept = final_votes(votes)
     is_held_out = F.col("event_id") % one_in == 0
     model = factorize(kept.where(~is_held_out), "voter_id", "tconst")
-    return model.predict(kept.where(is_held_out)).select(
-        "event_id", "voter_id", "tconst", "rating", onto_scale(F.col("predicted")).alias("predicted")
-    )
+    held_out = kept.where(is_held_out).select("event_id", "voter_id", "tconst", "rating")
+    return model.predict(held_out).withColumn("predicted", onto_scale(F.col("predicted")))
 
 
 def recommend_movies(

@@ -58,7 +58,9 @@ def suggest_genres(basics: DataFrame, doubt: float = 2.0) -> DataFrame:
     genres = F.when(F.size(genre_list()) > 0, genre_list())
     # Every title has the empty token, which thus speaks for each genre by its overall share.
     tokens = F.concat(F.array(F.lit("")), release_tokens(), runtime_tokens(), name_tokens())
-    titles = basics.distinct().select("tconst", row_kind("tconst", genres), "genres", tokens.alias("tokens"))
+    titles = basics.distinct().select(
+        "tconst", row_kind("tconst", genres), "genres", tokens.alias("tokens")
+    )
     mentions = materialize(titles, "examples").withColumn("token", F.explode("tokens"))
 
     known = mentions.where(is_training())

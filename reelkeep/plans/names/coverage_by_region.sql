@@ -9,7 +9,8 @@ WITH named AS (
     FROM named
     WHERE language IS NOT NULL
     GROUP BY region, language
-    QUALIFY row_number() OVER (PARTITION BY region ORDER BY count(DISTINCT titleId) DESC, language) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY region ORDER BY count(DISTINCT titleId) DESC, language) = 1
 )
 SELECT region, count(DISTINCT titleId) AS titles,
        count(DISTINCT titleId) FILTER (title <> originalTitle) AS renamed_titles,

@@ -10,7 +10,8 @@ WITH wanted AS (
                 WHEN region = 'XWW' THEN 3 END AS fit
     FROM wanted JOIN title_akas ON titleId = tconst
     WHERE trim(title, ' ') <> '' AND fit IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY tconst, locale ORDER BY fit, ordering NULLS LAST, title) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY tconst, locale ORDER BY fit, ordering NULLS LAST, title) = 1
 )
 SELECT tconst, locale, coalesce(title, primaryTitle) AS display_title,
        coalesce(['locale', 'region', 'worldwide'][fit], 'primary') AS name_source

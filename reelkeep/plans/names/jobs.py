@@ -39,6 +39,12 @@ def title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, folder, serving.DOCUMENT)
 
 
+def title_name_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's names in pages of 100, for stores that limit the size of a document."""
+    tables = Tables(spark, data_dir)
+    return serving.build_name_pages(tables.akas, tables.basics)
+
+
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that denote several different titles in one market."""
     return search.ambiguous_names(Tables(spark, data_dir).akas)

@@ -84,7 +84,7 @@ def most_wanted_gaps(
     voted = title_totals(votes).join(movies, "tconst").select("tconst", "primaryTitle", "votes")
     ordered = OrderedGroups.of(voted, [], [highest_first("votes"), "tconst"])
     ranked = ordered.with_running_sums(rank=F.lit(1)).rows
-    names = akas.where(F.col("region").isNotNull()).select("region", F.col("titleId").alias("tconst"))
+    names = akas.dropna(subset="region").select("region", F.col("titleId").alias("tconst"))
     used = join_skewed(names.distinct(), ranked, "tconst", "left").select("region", "rank")
     gaps = join_skewed(first_unused_ranks(used, ["region"], n), ranked, "rank")
     return gaps.select("region", RANK, "tconst", "primaryTitle", "votes")

@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType
 from reelkeep.functions.picks import nulls_last
 from reelkeep.functions.text import has_text
 from reelkeep.functions.titles import genre_list
+from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.schemas import INT, TEXT, schema
 
@@ -64,14 +66,9 @@ def build_documents(akas: DataFrame, basics: DataFrame) -> DataFrame:
     """One nested document per title, with its sorted genres and all its distinct names, sorted.
 
     Copies of a name are dropped before the names of a title meet, so a task holds no more of a
-    title than its document does.
+    title than its document does. Where even that is too much, use `build_name_pages`.
     """
-    names = (
-        akas.select(F.col("titleId").alias("tconst"), *DOCUMENT_NAME.names)
-        .distinct()
-        .groupBy("tconst")
-        .agg(F.sort_array(F.collect_list(F.struct(*DOCUMENT_NAME.names))).alias("names"))
-    )
+    names = _distinct_names(akas, basics).groupBy("tconst").agg(_name_list())
     facts = [column for column in DOCUMENT.names if column not in ("tconst", "names")]
     return (
         distinct_titles(basics, *facts)
@@ -80,6 +77,24 @@ def build_documents(akas: DataFrame, basics: DataFrame) -> DataFrame:
     )
 
 
+def build_name_pages(akas: DataFrame, basics: DataFrame, page_size: int = 100) -> DataFrame:
+    """The `names` of each title's document, cut into pages of bounded size that count from 1."""
+    ordered = OrderedGroups.of(_distinct_names(akas, basics), ["tconst"], DOCUMENT_NAME.names)
+    numbered = ordered.with_running_sums(name_no=F.lit(1)).rows
+    page_no = F.ceil(F.col("name_no") / page_size).alias("page_no")
+    return numbered.groupBy("tconst", page_no).agg(_name_list())
+
+
+def _distinct_names(akas: DataFrame, basics: DataFrame) -> DataFrame:
+    """Only names of known titles, or all those under a null or stray id would be gathered too."""
+    names = akas.select(F.col("titleId").alias("tconst"), *DOCUMENT_NAME.names)
+    return join_skewed(names, distinct_titles(basics), "tconst", "left_semi").distinct()
+
+
+def _name_list() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*DOCUMENT_NAME.names))).alias("names")
+
+
 def _candidate(language: str, region: str) -> Column:
     """The name as a struct that sorts best first for the locale, or null if it does not suit."""
     in_region = F.col("region") == region
@@ -88,4 +103,5 @@ def _candidate(language: str, region: str) -> Column:
         .when(in_region & F.col("language").isNull(), _SOURCES.index("region"))
         .when(F.col("region") == WORLDWIDE, _SOURCES.index("worldwide"))
     )
-    return F.when(level.isNotNull(), F.struct(level.alias("level"), nulls_last("ordering"), "title"))
+    candidate = F.struct(level.alias("level"), nulls_last("ordering"), "title")
+    return F.when(level.isNotNull(), candidate)

@@ -8,5 +8,6 @@ WITH occurrences AS (
     FROM occurrences
     GROUP BY word, titleId
 )
-SELECT *, name_count * ln(1 + (SELECT count(DISTINCT titleId) FROM postings) / title_count) AS weight
+SELECT *,
+       name_count * ln(1 + (SELECT count(DISTINCT titleId) FROM postings) / title_count) AS weight
 FROM postings

@@ -32,11 +32,11 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """
     cells = [
         F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.col(column.name).cast(TEXT).alias("value"),
-            (F.length(column.name) if column.dataType == TEXT else F.col(column.name)).alias("size"),
+            F.lit(name).alias("column_name"),
+            F.col(name).cast(TEXT).alias("value"),
+            (F.length(name) if kind == "string" else F.col(name)).alias("size"),
         )
-        for column in table.schema
+        for name, kind in table.dtypes
     ]
     frequencies = table.select(F.inline(F.array(*cells))).groupBy("column_name", "value", "size")
     every_column = table.sparkSession.range(1).select(
@@ -59,9 +59,10 @@ def profile_columns(table: DataFrame) -> DataFrame:
 def audit_keys(akas: DataFrame, basics: DataFrame) -> DataFrame:
     """One row per title id and `issue` that it has, with its row counts in both tables."""
     ordering = F.col("ordering")
-    per_ordering = akas.where(F.col("titleId").isNotNull()).groupBy("titleId", "ordering")
     names = (
-        per_ordering.agg(F.count("*").alias("rows"), F.count_if(is_original_name()).alias("flagged"))
+        akas.where(F.col("titleId").isNotNull())
+        .groupBy("titleId", "ordering")
+        .agg(F.count("*").alias("rows"), F.count_if(is_original_name()).alias("flagged"))
         .groupBy("titleId")
         .agg(
             F.sum("rows").alias("akas_rows"),

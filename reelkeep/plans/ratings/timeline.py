@@ -53,7 +53,7 @@ def find_campaigns(
     compared = days.withColumns(
         {"earlier_votes": F.sum("votes").over(before), "earlier_total": F.sum("total").over(before)}
     )
-    # The means are compared as fractions over a common denominator, in decimals that cannot overflow.
+    # The means are compared exactly, as fractions over a common denominator.
     n, earlier_n = (F.col(name).cast("decimal(18,0)") for name in ("votes", "earlier_votes"))
     shift = F.col("total") * earlier_n - F.col("earlier_total") * n
     enough = (F.col("votes") >= min_votes) & (F.col("earlier_votes") >= min_earlier_votes)

@@ -56,7 +56,8 @@ def series_per_year(basics: DataFrame, first_year: int = 1900, last_year: int =
     start, end, year = F.col("startYear"), F.col("endYear"), F.col("calendar_year")
     first, last = F.greatest(start, F.lit(first_year)), F.least(end, F.lit(last_year))
     on_air = F.col("titleType").isin(*SERIES_TYPES) & start.isNotNull() & (first <= last)
-    spans = distinct_titles(basics.where(on_air), "startYear", "endYear").groupBy(start, end).count()
+    titles = distinct_titles(basics.where(on_air), "startYear", "endYear")
+    spans = titles.groupBy(start, end).count()
     calendar = basics.sparkSession.range(first_year, last_year + 1, numPartitions=1)
 
     def series(condition: Column) -> Column:

@@ -44,11 +44,11 @@ class DatabaseTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, fetched over several connections."""
-        whole = spark.read.jdbc(self.url, self.table, properties=self._properties())
+        reader = spark.read.options(**self._properties())
+        whole = reader.jdbc(self.url, self.table)
         with self._connect(spark) as connection:
             shares = self._shares(whole, connection)
-        rows = spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._properties())
-        return rows.drop(_BATCH)
+        return reader.jdbc(self.url, self.table, predicates=shares).drop(_BATCH)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, creating it if it is missing.
@@ -180,8 +180,9 @@ class _Connection:
 
     def has_table(self, table: str) -> bool:
         """Probe for the table. Call it first in a transaction, because a miss rolls that back."""
+        probe = self.dialect.getTableExistsQuery(table)
         try:
-            self.jdbc.createStatement().executeQuery(self.dialect.getTableExistsQuery(table)).close()
+            self.jdbc.createStatement().executeQuery(probe).close()
         except Py4JJavaError as error:
             if not self.dialect.isObjectNotFoundException(error.java_exception):
                 raise

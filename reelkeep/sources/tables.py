@@ -11,7 +11,8 @@ from reelkeep import schemas
 
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
     """A table with the given columns and no rows."""
-    return spark.range(1).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in columns)).limit(0)
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 @dataclass(frozen=True)

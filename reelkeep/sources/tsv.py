@@ -105,8 +105,6 @@ def _first_header(spark: SparkSession, path: str) -> list[str]:
 
 def _narrowest_type(field: Column) -> Column:
     """Aggregate: the name of the first type that fits every value; text if there is none."""
-    fits = (
-        F.when(convert(field, kind).isNotNull(), place) for place, kind in enumerate(_WIDENING_TYPES)
-    )
+    fits = (F.when(convert(field, kind).isNotNull(), n) for n, kind in enumerate(_WIDENING_TYPES))
     names = F.lit([kind.simpleString() for kind in _WIDENING_TYPES])
     return F.coalesce(F.get(names, F.max(F.coalesce(*fits))), F.lit(TEXT.simpleString()))

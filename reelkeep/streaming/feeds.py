@@ -29,8 +29,12 @@ def kafka_feed(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A stream of a topic's messages from its beginning. Needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    reader = spark.readStream.format("kafka").options(**{**settings, **(options or {})})
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .options(subscribe=topic, startingOffsets="earliest")
+        .options(**(options or {}))
+    )
     return broker_messages(reader.load())
 
 

@@ -46,7 +46,9 @@ class VoteMilestones(BatchStoringJob):
 
 def _advance(totals: DataFrame, votes: DataFrame) -> DataFrame:
     """The totals of the titles with new votes, both before and after them."""
-    added = votes.groupBy("tconst").agg(F.count("*").alias("added"), F.sum("rating").alias("added_sum"))
+    added = votes.groupBy("tconst").agg(
+        F.count("*").alias("added"), F.sum("rating").alias("added_sum")
+    )
     return (
         added.join(totals.toDF("tconst", "before", "before_sum"), "tconst", "left")
         .fillna(0)

@@ -54,7 +54,7 @@ class VoteParking(BatchStoringJob):
 
     def result(self) -> DataFrame:
         """Every vote that was ever parked, with the `status` `recovered` or `unknown`."""
-        vote = ("event_id", "tconst", "rating")
-        recovered = self._recovered.read().select(*vote, F.lit("recovered").alias("status"), *_FACTS)
-        unknown = self.parked().select(*vote, F.lit("unknown").alias("status"))
-        return recovered.unionByName(unknown, allowMissingColumns=True)
+        recovered = self._recovered.read().withColumn("status", F.lit("recovered"))
+        unknown = self.parked().withColumn("status", F.lit("unknown"))
+        both = recovered.unionByName(unknown, allowMissingColumns=True)
+        return both.select("event_id", "tconst", "rating", "status", *_FACTS)

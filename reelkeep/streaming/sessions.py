@@ -51,7 +51,7 @@ class VoterSessions(BatchStoringJob):
         return self._sessions.read()
 
     def _merge(self, votes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The spans of the sessions with new votes, and the starts of those that they `absorbed`."""
+        """The spans of the sessions with new votes, and the starts of those they `absorbed`."""
         spans = (
             votes.groupBy("voter_id", self._slot("ts"))
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

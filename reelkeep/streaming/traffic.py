@@ -33,7 +33,7 @@ class HotTitles(BatchStoringJob):
             titles = counts.where(F.col("tconst").isNotNull())
             cut = self._count_to_cut(titles)
             kept = titles.where(F.col("rows") > cut).withColumn("rows", F.col("rows") - cut)
-            lost = F.when(F.col("tconst").isNull(), F.col("rows")).otherwise(F.least("rows", F.lit(cut)))
+            lost = F.least("rows", F.when(F.col("tconst").isNotNull(), cut))
             self._summaries.write(kept.union(counts.agg(F.lit(None), F.sum(lost))), batch)
 
     def summary(self, before: int | None = None) -> DataFrame:
@@ -44,8 +44,8 @@ class HotTitles(BatchStoringJob):
     def result(self) -> DataFrame:
         summary = self.summary()
         total = summary.agg(F.sum("rows")).scalar()
-        is_hot = F.col("tconst").isNotNull() & (F.col("rows") * self._counters >= F.col("total_rows"))
-        hot = summary.withColumn("total_rows", total).where(is_hot)
+        titles = summary.dropna(subset="tconst").withColumn("total_rows", total)
+        hot = titles.where(F.col("rows") * self._counters >= F.col("total_rows"))
         return hot.withColumnRenamed("rows", "estimated_rows")
 
     def _count_to_cut(self, titles: DataFrame) -> int:

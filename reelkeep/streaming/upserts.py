@@ -1,4 +1,4 @@
-"""Stored tables that follow a streaming aggregation: each batch upserts the keys that it touched."""
+"""Stored tables that follow a streaming aggregation: a batch upserts the keys that it touched."""
 
 from collections.abc import Sequence
 

@@ -88,7 +88,9 @@ class TrendingTitles(BatchStoringJob):
         slide: str = "6 hours",
     ) -> None:
         super().__init__(spark, folder)
-        columns = schema(window_start=TIME, row_rank=INT, tconst=TEXT, votes=LONG, avg_rating=DOUBLE)
+        columns = schema(
+            window_start=TIME, row_rank=INT, tconst=TEXT, votes=LONG, avg_rating=DOUBLE
+        )
         self._lists = KeyedTable(spark, f"{folder}/lists", columns, ["window_start"])
         self._n = n
         self._window = F.window("ts", length, slide)
@@ -104,8 +106,8 @@ class TrendingTitles(BatchStoringJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         risers = materialize(self._top(rows), "risers")
         listed = join_skewed(self._lists.read(before=batch), risers, "window_start", "left_semi")
-        both = risers.unionByName(listed)
-        self._lists.upsert(self._top(latest_per_key(both, ["window_start", "tconst"], ["votes"])), batch)
+        counts = latest_per_key(risers.unionByName(listed), ["window_start", "tconst"], ["votes"])
+        self._lists.upsert(self._top(counts), batch)
 
     def result(self) -> DataFrame:
         return self._lists.read()

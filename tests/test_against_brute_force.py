@@ -16,7 +16,7 @@ from tests.support import ask, assert_same_rows, records, tuples
 
 
 def movies_of(data_dir):
-    return [title for title in records(data_dir, "distinct_titles") if title["titleType"] == "movie"]
+    return [row for row in records(data_dir, "distinct_titles") if row["titleType"] == "movie"]
 
 
 def known_voters_votes(data_dir):
@@ -52,7 +52,8 @@ def test_near_duplicates_are_true_pairs_and_nearly_all_of_them(spark, rough_dir)
 def test_duplicate_clusters_follow_shared_names(spark, rough_dir):
     movies = {movie["tconst"]: movie for movie in movies_of(rough_dir)}
     names = tuples(ask(rough_dir, "SELECT titleId, title FROM title_akas"))
-    names += [(key, m[name]) for key, m in movies.items() for name in ("primaryTitle", "originalTitle")]
+    for key, movie in movies.items():
+        names += [(key, movie["primaryTitle"]), (key, movie["originalTitle"])]
     bearers = defaultdict(list)
     for key, name in names:
         if key in movies and movies[key]["startYear"] is not None and (name or "").strip(" "):
@@ -106,14 +107,17 @@ def test_title_audiences_are_close_to_the_true_counts(spark, rough_dir):
            WHERE tconst IS NOT NULL AND voter_id IS NOT NULL AND rating BETWEEN 1 AND 10
            GROUP BY tconst""",
     )
-    expected, found = sorted(tuples(true)), sorted(tuples(audience.approx_title_audience(spark, rough_dir)))
+    expected = sorted(tuples(true))
+
+    found = sorted(tuples(audience.approx_title_audience(spark, rough_dir)))
+
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert min(voters for *_, voters in found) >= 1
     assert_counts_are_close((a[2], b[2]) for a, b in zip(found, expected))
 
 
 def test_weekly_reach_is_close_to_the_true_counts(spark, rough_dir):
-    genres = {title["tconst"]: title["genre_list"] for title in records(rough_dir, "distinct_titles")}
+    genres = {row["tconst"]: row["genre_list"] for row in records(rough_dir, "distinct_titles")}
     voters = defaultdict(set)
     for vote in known_voters_votes(rough_dir):
         for genre in genres.get(vote["tconst"], []) if vote["ts"] else []:

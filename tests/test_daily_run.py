@@ -14,6 +14,9 @@ from reelkeep.sources.database import working_table
 from reelkeep.sources.lake import Lake
 from tests.support import assert_same_rows, data_files, frame, tuples
 
+PATHS = {"akas_path": "a", "basics_path": "b", "lake_path": "c"}
+
+# The titles are made up for the tests.
 AKAS_FILE = """titleId\tordering\ttitle\tregion\tlanguage\ttypes\tattributes\tisOriginalTitle
 tt1\t1\tLe Phare, "la nuit"\tFR\tfr\t\\N\t\\N\t0
 tt1\t2\tThe Lamp\t\\N\t\\N\toriginal\t\\N\t1
@@ -60,7 +63,7 @@ def test_two_daily_runs_leave_one_snapshot_in_each_store_and_one_report(spark, c
     ]
 
 
-def test_an_appending_lake_grows_apart_from_the_database_until_compacted(spark, config_path, config):
+def test_an_appending_lake_differs_from_the_database_until_compacted(spark, config_path, config):
     appending = replace(config, lake_mode="append")
     for _ in range(2):
         refresh_catalog(spark, appending)
@@ -69,7 +72,8 @@ def test_an_appending_lake_grows_apart_from_the_database_until_compacted(spark,
     refresh_catalog(spark, appending)
     main(["compact", config_path])
     assert main(["reconcile", config_path]) == 0
-    assert tuples(Lake(spark, config.lake_path).read(COUNTED_CATALOG).select("copies")) == [(3,)] * 3
+    compacted = Lake(spark, config.lake_path).read(COUNTED_CATALOG)
+    assert tuples(compacted.select("copies")) == [(3,)] * 3
 
 
 def test_a_failed_lake_write_ends_the_run_before_database_and_report(spark, config):
@@ -105,15 +109,16 @@ def test_the_ratings_command_resumes_where_it_stopped(spark, config_path, tmp_pa
     feed = str(tmp_path / "feed")
     for number, rating in enumerate([4, 9]):
         payload = f"tt1\t{rating}\t2024-04-01T10:00:00\t{number}"
-        frame(spark, MESSAGES, [(number, datetime(2024, 4, 1), payload)]).write.parquet(feed, "append")
+        messages = frame(spark, MESSAGES, [(number, datetime(2024, 4, 1), payload)])
+        messages.write.parquet(feed, "append")
         main(["ratings", config_path, feed, str(tmp_path / "ratings")])
     assert "|1|tt1|TheLamp|2|6.5|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_the_password_comes_from_the_environment_and_is_never_shown(monkeypatch):
     # The credentials are made up for this test.
-    database = {"url": "jdbc:x", "table": "t", "options": {"user": "me"}, "password_env": "DB_SECRET"}
-    text = json.dumps({"akas_path": "a", "basics_path": "b", "lake_path": "c", "database": database})
+    login = {"options": {"user": "me"}, "password_env": "DB_SECRET"}
+    text = json.dumps(PATHS | {"database": {"url": "jdbc:x", "table": "t", **login}})
     with pytest.raises(ValueError, match="DB_SECRET"):
         Config.from_json(text)
     monkeypatch.setenv("DB_SECRET", "made-up")
@@ -125,4 +130,4 @@ def test_the_password_comes_from_the_environment_and_is_never_shown(monkeypatch)
 @pytest.mark.parametrize("mistake", [{"lake_mode": "merge"}, {"lake": "misspelled"}])
 def test_a_wrong_configuration_is_refused(mistake):
     with pytest.raises(ValueError, match="lake"):
-        Config.from_json(json.dumps({"akas_path": "a", "basics_path": "b", "lake_path": "c"} | mistake))
+        Config.from_json(json.dumps(PATHS | mistake))

@@ -40,7 +40,8 @@ def test_files_and_line_tables_parse_alike_and_lose_only_the_damaged_field(spark
         HEADER: ("id", None, "name"),
     }
     lines = [HEADER, "", " \t", *cases]
-    assert_same_rows(read_tsv(spark, write_lines(tmp_path / "a.tsv", *lines), COLUMNS), cases.values())
+    path = write_lines(tmp_path / "a.tsv", *lines)
+    assert_same_rows(read_tsv(spark, path, COLUMNS), cases.values())
     assert_same_rows(parse_lines(frame(spark, LINES, numbered(*lines)), COLUMNS), cases.values())
 
 
@@ -58,7 +59,8 @@ def test_without_a_marker_it_stays_in_text_columns(spark, tmp_path):
 def test_quoted_scan_differs_from_the_plain_load_only_where_a_field_opens_a_quote(spark, tmp_path):
     lines = numbered("header", 'a\t1\tSay "Hi"\tUS', 'b\t1\t"Closed"\tUS', 'c\t1\t"Open\tUS')
     data_dir = write_data_folder(tmp_path, akas_lines=lines)
-    quoted, plain = (job(spark, data_dir).select("title", "region") for job in (tsv_scan_quoted, load_akas))
+    quoted = tsv_scan_quoted(spark, data_dir).select("title", "region")
+    plain = load_akas(spark, data_dir).select("title", "region")
     assert_same_rows(quoted, [('Say "Hi"', "US"), ("Closed", "US"), ("Open\tUS", None)])
     assert_same_rows(plain, [('Say "Hi"', "US"), ('"Closed"', "US"), ('"Open', "US")])
 
@@ -76,7 +78,8 @@ def test_inference_takes_names_from_the_first_file_and_types_from_all(spark, tmp
     assert_same_rows(describe_tsv(spark, str(tmp_path)), described)
     rows = read_tsv_inferred(spark, str(tmp_path))
     assert rows.dtypes == [(name, kind) for _, name, kind, _ in described]
-    assert_same_rows(rows, [(1, 1, 1.0, "1", None), (2, 3 * 10**9, -1500.0, " 4", None), (None,) * 5])
+    values = [(1, 1, 1.0, "1", None), (2, 3 * 10**9, -1500.0, " 4", None), (None,) * 5]
+    assert_same_rows(rows, values)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -116,7 +119,8 @@ def test_a_file_is_accepted_with_up_to_one_percent_of_misshapen_lines(spark):
 
 
 def test_a_delivery_of_one_repeated_line_is_spread_over_even_files(spark, tmp_path):
-    data_dir = write_data_folder(tmp_path, basics_lines=numbered("header", *["tt1\tmovie"] * 10_000))
+    lines = numbered("header", *["tt1\tmovie"] * 10_000)
+    data_dir = write_data_folder(tmp_path, basics_lines=lines)
     stored = load_repartitioned(spark, data_dir)
     sizes = [size for _, size in tuples(stored.groupBy("_metadata.file_path").count())]
     assert len(sizes) == 200 and sum(sizes) == 10_000 and max(sizes) <= 75

@@ -62,7 +62,8 @@ def test_runtime_imputation(spark, rough_dir, tables):
     plain = median(abs(row[2] - median(by_type[titles[row[0]]["titleType"]])) for row in tested)
     assert error <= 0.9 * plain
 
-    altered = with_held_out(tables.basics, "tconst", "runtimeMinutes", F.least("runtimeMinutes", F.lit(3)))
+    shortened = F.least("runtimeMinutes", F.lit(3))
+    altered = with_held_out(tables.basics, "tconst", "runtimeMinutes", shortened)
     again = title_facts.impute_runtimes(altered).select("tconst", "predicted")
     assert_same_rows(again, [(row[0], row[3]) for row in found], within=1e-8)
 
@@ -87,7 +88,8 @@ def test_rating_forecast(spark, rough_dir, tables):
 
 def test_genre_prediction(spark, rough_dir, tables):
     genres = {t["tconst"]: t["genre_list"] or None for t in records(rough_dir, "distinct_titles")}
-    seen = Counter(g for key, listed in genres.items() if not is_held_out(key) for g in listed or [])
+    taught = [listed for key, listed in genres.items() if listed and not is_held_out(key)]
+    seen = Counter(genre for listed in taught for genre in listed)
     commonest = seen.most_common(1)[0][0]
 
     found = tuples(jobs.genre_prediction(spark, rough_dir))
@@ -127,10 +129,9 @@ def test_vote_prediction(spark, rough_dir, tables):
 
     found = tuples(jobs.vote_prediction(spark, rough_dir))
 
-    assert_same_rows(
-        [row[:4] for row in found],
-        [(v["event_id"], v["voter_id"], v["tconst"], v["rating"]) for v in votes if v["event_id"] % 5 == 0],
-    )
+    columns = itemgetter("event_id", "voter_id", "tconst", "rating")
+    held_out = [columns(vote) for vote in votes if vote["event_id"] % 5 == 0]
+    assert_same_rows([row[:4] for row in found], held_out)
     assert all(1 <= predicted <= 10 for *_, predicted in found)
     error = root_mean_square(rating - predicted for *_, rating, predicted in found)
     plain = root_mean_square(row[3] - fmean(by_title.get(row[2], [overall])) for row in found)
@@ -143,11 +144,13 @@ def test_vote_prediction(spark, rough_dir, tables):
 
 
 def test_movie_recommendations(spark, rough_dir, tables):
-    movies = {t["tconst"] for t in records(rough_dir, "distinct_titles") if t["titleType"] == "movie"}
+    titles = records(rough_dir, "distinct_titles")
+    movies = {title["tconst"] for title in titles if title["titleType"] == "movie"}
     earlier, later = defaultdict(set), defaultdict(set)
     for vote in records(rough_dir, "distinct_votes"):
         if vote["voter_id"] is not None and vote["tconst"] in movies:
-            (earlier if vote["received_at"] < CUTOFF else later)[vote["voter_id"]].add(vote["tconst"])
+            period = earlier if vote["received_at"] < CUTOFF else later
+            period[vote["voter_id"]].add(vote["tconst"])
     audience = Counter(movie for rated in earlier.values() for movie in rated)
     popular = sorted(audience, key=lambda movie: (-audience[movie], movie))
     regulars = {voter: rated for voter, rated in earlier.items() if len(rated) >= 5}
@@ -170,8 +173,9 @@ def test_movie_recommendations(spark, rough_dir, tables):
 def test_a_voter_who_has_rated_nearly_everything_gets_what_is_left(spark):
     movies = [{"tconst": f"m{number:03d}", "titleType": "movie"} for number in range(200)]
     rated = [(1, movie["tconst"]) for movie in movies[:198]] + [(2, "m198"), (2, "m199")]
-    votes = [(n, movie, 7, None, voter, datetime(2024, 1, 1)) for n, (voter, movie) in enumerate(rated)]
-    found = tastes.recommend_movies(frame(spark, VOTES, votes), frame(spark, BASICS, movies), CUTOFF)
+    early = datetime(2024, 1, 1)
+    rows = [(n, movie, 7, None, voter, early) for n, (voter, movie) in enumerate(rated)]
+    found = tastes.recommend_movies(frame(spark, VOTES, rows), frame(spark, BASICS, movies), CUTOFF)
     assert_same_rows(found, [(1, 1, "m198"), (1, 2, "m199")])
 
 
@@ -189,11 +193,15 @@ def test_voter_segments(spark, rough_dir):
     assert_same_rows([row[:2] for row in found], regulars)
     segments = np.array([segment for *_, segment in found])
     profiles = np.array(
-        [[fmean(g in genres[title] for title in rated[row[0]]) for g in every_genre] for row in found]
+        [
+            [fmean(genre in genres[title] for title in rated[voter]) for genre in every_genre]
+            for voter, *_ in found
+        ]
     )
 
     def spread(points):
         return ((points - points.mean(axis=0)) ** 2).sum()
 
     assert set(segments) == set(range(6))
-    assert sum(spread(profiles[segments == number]) for number in range(6)) <= 0.7 * spread(profiles)
+    within_segments = sum(spread(profiles[segments == number]) for number in range(6))
+    assert within_segments <= 0.7 * spread(profiles)

@@ -76,7 +76,7 @@ def test_top_n_per_group(spark, n):
 def test_ordered_groups_carry_over_any_number_of_slices(spark, offset):
     dice = random.Random(3)
     keys = dice.choices(["a", "hot", "hot", "hot", "hot", "z"], k=400) + ["lone"]
-    rows = [(key, n, dice.randrange(-9, 9), n if n % 97 == 5 else None) for n, key in enumerate(keys)]
+    rows = [(k, n, dice.randrange(-9, 9), n if n % 97 == 5 else None) for n, k in enumerate(keys)]
     expected = []
     for key in set(keys):
         totals, mark = [], None
@@ -119,7 +119,8 @@ def test_as_of_join_takes_the_last_state_at_or_before_each_event(spark):
 def test_differing_keys_pairs_rows_off_one_to_one(spark):
     left = [("same", None), ("twice", "x"), ("twice", "x"), ("blank", ""), ("gone", "x")]
     right = [("same", None), ("twice", "x"), ("blank", None)]
-    found = differing_keys(*(frame(spark, "key string, value string", r) for r in (left, right)), "key")
+    columns = "key string, value string"
+    found = differing_keys(frame(spark, columns, left), frame(spark, columns, right), "key")
     assert_same_rows(found, [("twice", 2, 1, 1, 0), ("blank", 1, 1, 1, 1), ("gone", 1, 0, 1, 0)])
 
 
@@ -132,7 +133,8 @@ def test_first_unused_ranks(spark, n):
         "scattered": [rank for rank in range(1, 3000) if rank % 400],
         "repeats": [2, 2, 63, 64, 64, None],
     }
-    rows = frame(spark, "key string, rank long", [(k, r) for k, ranks in used.items() for r in ranks])
+    listed = [(key, rank) for key, ranks in used.items() for rank in ranks]
+    rows = frame(spark, "key string, rank long", listed)
     expected = [
         (key, rank, place)
         for key, ranks in used.items()
@@ -142,7 +144,7 @@ def test_first_unused_ranks(spark, n):
 
 
 def test_a_large_bucket_is_tiled_without_losing_or_doubling_a_pair(spark):
-    members = [("large", number) for number in range(120)] + [("small", 1), ("small", 2), ("one", 3)]
+    members = [("large", n) for n in range(120)] + [("small", 1), ("small", 2), ("one", 3)]
     pairs = candidate_pairs(frame(spark, "bucket string, id int", members), ["bucket"], "id", 10)
     assert_same_rows(pairs, [*combinations(range(120), 2), (1, 2)])
     assert largest_partition_share(pairs) < 0.3
@@ -152,7 +154,8 @@ def test_similar_pairs_expand_copies_and_stay_within_their_group(spark):
     base, near, far = list("abcdefghij"), list("abcdefghiX"), list("abcdeVWXYZ")
     sets = [(1, 0, base), (2, 0, base[::-1] + base), (3, 0, near), (4, 0, far), (5, 1, base)]
     sets += [(6, 0, []), (7, 0, []), (8, 0, None)]
-    found = similar_pairs(frame(spark, "id int, year int, items array<string>", sets), 0.7, ["year"])
+    rows = frame(spark, "id int, year int, items array<string>", sets)
+    found = similar_pairs(rows, 0.7, ["year"])
     assert_same_rows(found, [(1, 2, 0, 1.0), (1, 3, 0, 9 / 11), (2, 3, 0, 9 / 11)])
 
 
@@ -164,12 +167,14 @@ def test_overlapping_sets_are_exact_with_elements_that_are_everywhere(spark, min
         for member in dice.sample(range(60), int(60 * share)):
             sets[member].add(element)
     rows = [(member, element) for member, elements in sets.items() for element in elements]
-    found = overlapping_sets(frame(spark, "id int, element int", rows * 2), "id", "element", min_shared)
+    repeated = frame(spark, "id int, element int", rows * 2)
+    found = overlapping_sets(repeated, "id", "element", min_shared)
     assert_same_rows(found, [p for p in brute_force.jaccard_pairs(sets) if p[2] >= min_shared])
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    edges = [*pairwise(range(150)), *((500, leaf) for leaf in range(300, 400)), (700, 701), (701, 700)]
+    star = [(500, leaf) for leaf in range(300, 400)]
+    edges = [*pairwise(range(150)), *star, (700, 701), (701, 700)]
     found = connected_components(frame(spark, "a int, b int", [*edges, (900, 900)]))
     expected = [(node, min(c), len(c)) for node, c in brute_force.components(edges).items()]
     assert_same_rows(found, expected)
@@ -204,7 +209,8 @@ def test_factors_find_two_opposed_tastes_and_solve_the_normal_equations(spark):
     model = factorize(frame(spark, columns, known), "user", "item", rank=2, sweeps=2, penalty=1.0)
 
     unseen = frame(spark, columns, [*(set(cells) - set(known)), (99, 99, 5)])
-    assert all(abs(rating - predicted) < 0.6 for *_, rating, predicted in tuples(model.predict(unseen)))
+    errors = [abs(rating - predicted) for *_, rating, predicted in tuples(model.predict(unseen))]
+    assert max(errors) < 0.6
     items = dict(tuples(model.items))
     design = np.array([[1, *items[item][1:]] for user, item, _ in known if user == 0])
     target = np.array([r - model.mean - items[item][0] for user, item, r in known if user == 0])

@@ -43,7 +43,8 @@ def test_average_runtime_weighs_the_copies_of_a_compacted_lake(spark):
 
 
 def test_a_movie_qualifies_once_and_only_with_an_original_and_a_usable_renaming(spark):
-    rows = [original("twice"), original("twice"), name("twice", "home"), name("no original", "Heim")]
+    rows = [original("twice"), original("twice"), name("twice", "home")]
+    rows += [name("no original", "Heim")]
     rows += [original("unusable"), name("unusable", "Home"), name("unusable", None)]
     rows += [name("unusable", "Heim", None), name("unusable", "Heim", isOriginalTitle=None)]
     found = renamed.last_renamed_names(frame(spark, CATALOG, rows))

@@ -1,4 +1,4 @@
-"""The lake, database tables, batch tables and exports: round trips, and stops halfway."""
+"""The lake, database tables, batch tables and exports: reading back, and stops halfway."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,7 +122,8 @@ def test_a_keyed_table_takes_each_key_from_its_last_batch(spark, tmp_path, batch
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["itemNo"], batches_per_snapshot)
     first = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]
     table.upsert(frame(spark, COLUMNS, first), 0)
-    table.upsert(frame(spark, COLUMNS, [(1, "f")]), 1, delete=frame(spark, "itemNo int", [(1,), (2,)]))
+    withdrawn = frame(spark, "itemNo int", [(1,), (2,)])
+    table.upsert(frame(spark, COLUMNS, [(1, "f")]), 1, delete=withdrawn)
     table.upsert(frame(spark, COLUMNS, [(None, "g"), (2, "h"), (2, "h")]), 2)
     assert_same_rows(table.read(), [(1, "f"), (2, "h"), (2, "h"), (3, "d"), (None, "g")])
     assert_same_rows(table.read(before=2), [(1, "f"), (3, "d"), (None, "e")])
@@ -132,7 +133,8 @@ def test_a_keyed_table_takes_each_key_from_its_last_batch(spark, tmp_path, batch
 def test_a_report_is_one_sorted_file_that_keeps_every_text(spark, tmp_path):
     folder = tmp_path / "report"
     for rows in ([(0, "earlier report")], TEXTS[::-1]):
-        write_report(frame(spark, COLUMNS, rows).repartition(3), str(folder), "itemNo", COLUMNS.names)
+        report = frame(spark, COLUMNS, rows).repartition(3)
+        write_report(report, str(folder), "itemNo", COLUMNS.names)
     (file,) = data_files(folder)
     assert file.read_text("utf-8").startswith("itemNo,name\n0,Night Train\n")
     assert tuples(read_report(spark, str(folder), COLUMNS)) == TEXTS

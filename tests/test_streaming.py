@@ -137,7 +137,8 @@ def test_a_late_vote_joins_two_stored_sessions(spark, folder):
     batches = [vote(0, "a"), vote(60, "a"), vote(90.5, "c")], [vote(30, "b")]
     result = run_with_a_crash(VoterSessions(spark, folder), "rating_votes", batches)
     alone = noon + timedelta(minutes=90.5)
-    assert_same_rows(result, [(1, noon, noon.replace(hour=13), 3, 2, 6.0), (1, alone, alone, 1, 1, 6.0)])
+    joined = (1, noon, noon.replace(hour=13), 3, 2, 6.0)
+    assert_same_rows(result, [joined, (1, alone, alone, 1, 1, 6.0)])
 
 
 def test_the_traffic_summary_stays_small_and_within_its_error(spark, folder):
