@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.joins import SaltedTable, join_skewed
-from reelkeep.workspace import LoopState
+from reelkeep.workspace import LoopState, materialize
 
 
 @dataclass(frozen=True)
@@ -48,22 +48,21 @@ def factorize(
     `ratings` has one `rating` per user and item. The penalties weigh the squared biases and
     factors. Starting values are hashes of the ids, so the same ratings give the same model.
     """
-    ratings, overall = LoopState("ratings").save(
-        ratings.select(user, item, "rating"), rows=F.count("*"), mean=F.avg("rating")
-    )
-    centred = ratings.withColumn("rating", F.col("rating") - overall["mean"])
+    ratings = materialize(ratings.select(user, item, "rating"), "ratings")
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    centred = ratings.withColumn("rating", F.col("rating") - mean)
     penalties = [bias_penalty] + [penalty] * rank
     noise = (F.hash(user, F.lit(k)) / 2.0**32 for k in range(rank))
     users = ratings.select(user).distinct().withColumn("factors", F.array(F.lit(0.0), *noise))
     user_state, item_state = LoopState("user-factors"), LoopState("item-factors")
     with (
-        SaltedTable(centred, user, item, overall["rows"]) as by_user,
-        SaltedTable(centred, item, user, overall["rows"]) as by_item,
+        SaltedTable(centred, user, item) as by_user,
+        SaltedTable(centred, item, user) as by_item,
     ):
         for _ in range(sweeps):
             items, _ = item_state.save(_fit(by_user.join(users), item, penalties))
             users, _ = user_state.save(_fit(by_item.join(items), user, penalties))
-    return FactorModel(overall["mean"], users, items, rank)
+    return FactorModel(mean, users, items, rank)
 
 
 def _fit(ratings: DataFrame, key: str, penalties: list[float]) -> DataFrame:

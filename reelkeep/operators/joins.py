@@ -1,9 +1,12 @@
-"""Equi-joins on keys that may be very unevenly used."""
+"""Equi-joins on keys that may be very unevenly used.
+
+`join_skewed` is the usual choice and costs nothing extra. `join_salted` is for tables that may
+still hold a flood of identical rows, and `SaltedTable` for a join that a loop repeats.
+"""
 
 import itertools
 import math
 from collections.abc import Sequence
-from types import TracebackType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from reelkeep.workspace import shuffle_width
 
 _JOIN_NUMBERS = itertools.count()
 _SALT = "_salt"
+_BUCKETS_PER_PARTITION = 8
 
 
 def join_skewed(
@@ -45,24 +49,51 @@ def join_skewed(
     return rows.join(other.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
+    both_sides: bool = False,
+) -> DataFrame:
+    """Like `join_skewed`, but hot keys of `rows` are found by counting and are salted.
+
+    Adaptive execution goes by compressed size, and copies of one row compress to almost nothing.
+    So unless `other` is small enough for Spark to broadcast, one pass over the keys is made right
+    away. A hot key's rows are dealt over several tasks, and its partners repeated for each. An
+    inner join can do this for `both_sides`.
+    """
+    if both_sides and how != "inner":
+        raise ValueError("only an inner join can be salted on both sides")
+    keys = [keys] if isinstance(keys, str) else keys
+    sides, salts = [rows, other], []
+    counted = [] if _is_broadcast(other) else sides[: 2 if both_sides else 1]
+    for side, parts in enumerate([_parts_per_key(table, keys) for table in counted]):
+        if parts is not None:
+            salt = f"{_SALT}{side}"
+            # Copies differ only in where they lie. That stays the same when a task is retried.
+            sides[side] = sides[side].withColumn(salt, F.spark_partition_id() % parts)
+            sides[1 - side] = sides[1 - side].withColumn(salt, _every_part(parts))
+            salts.append(salt)
+    return join_skewed(*sides, [*keys, *salts], how, match_nulls=match_nulls).drop(*salts)
+
+
 class SaltedTable:
     """A large table that is joined many times on one key, shuffled and sorted only once.
 
-    The rows of a hot key are dealt over several partitions by the hash of `spread_by`, and the
-    other side's row for that key is repeated to match. Use it as a context manager: the
-    partitions stay cached inside the block, and lost ones are rebuilt from `rows`.
+    The rows of a hot key are dealt over several partitions by the hash of `spread_by`. Use it as
+    a context manager: the partitions stay cached inside the block, and lost ones are rebuilt.
     """
 
-    def __init__(self, rows: DataFrame, key: str, spread_by: str, row_count: int) -> None:
-        width = shuffle_width(rows.sparkSession)
-        share = max(row_count // (2 * width), 1)
-        # A hot key fills more than half a partition, so there are at most a few per partition.
-        hot = rows.groupBy(key).count().where(F.col("count") > share).collect()
+    def __init__(self, rows: DataFrame, key: str, spread_by: str) -> None:
+        parts = _parts_per_key(rows, [key])
         self._key = key
-        self._parts_by_key = {row[key]: math.ceil(row["count"] / share) for row in hot}
+        self._parts = F.lit(1) if parts is None else parts
         self._rows = (
-            rows.withColumn(_SALT, F.pmod(F.hash(spread_by), self._parts()))
-            .repartition(width, key, _SALT)
+            rows.withColumn(_SALT, F.pmod(F.hash(spread_by), self._parts))
+            .repartition(shuffle_width(rows.sparkSession), key, _SALT)
             .sortWithinPartitions(key, _SALT)
         )
 
@@ -70,23 +101,37 @@ class SaltedTable:
         self._rows.persist()
         return self
 
-    def __exit__(
-        self,
-        kind: type[BaseException] | None,
-        error: BaseException | None,
-        traceback: TracebackType | None,
-    ) -> None:
+    def __exit__(self, *_: object) -> None:
         self._rows.unpersist()
 
     def join(self, per_key: DataFrame) -> DataFrame:
         """Inner join with a table that has one row per key."""
-        salts = F.explode(F.sequence(F.lit(0), self._parts() - 1))
-        salted = per_key.withColumn(_SALT, salts).hint("merge")
+        salted = per_key.withColumn(_SALT, _every_part(self._parts)).hint("merge")
         return self._rows.join(salted, [self._key, _SALT]).drop(_SALT)
 
-    def _parts(self) -> Column:
-        if not self._parts_by_key:
-            return F.lit(1)
-        hot_keys = list(self._parts_by_key)
-        parts = F.map_from_arrays(F.lit(hot_keys), F.lit(list(self._parts_by_key.values())))
-        return F.when(F.col(self._key).isin(hot_keys), parts[F.col(self._key)]).otherwise(1)
+
+def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts of half a partition each key must be cut; None if no key is hot.
+
+    Rows are counted per hash bucket rather than per key. The number of buckets is fixed, so
+    little is shuffled and little comes back, however many keys there are.
+    """
+    width = shuffle_width(rows.sparkSession)
+    bucket = F.pmod(F.hash(*keys), F.lit(_BUCKETS_PER_PARTITION * width))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    partition = sum(sizes.values()) / width
+    hot = {number: math.ceil(2 * n / partition) for number, n in sizes.items() if n > partition}
+    if not hot:
+        return None
+    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(F.try_element_at(parts, bucket), F.lit(1))
+
+
+def _every_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table's size is within its limit for broadcasting."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

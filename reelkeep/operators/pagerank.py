@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.operators.fixed_point import fixed_point
 from reelkeep.operators.joins import SaltedTable
-from reelkeep.workspace import LoopState, materialize
+from reelkeep.workspace import materialize
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -17,7 +17,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     All jumps land evenly, so the scores are proportional to the solution of
     value = 1 + damping * inflow, which needs no account of the dead ends.
     """
-    edges, size = LoopState("edges").save(edges, edges=F.count("*"))
+    edges = materialize(edges, "edges")
     weight, nothing = F.col("weight"), F.lit(0)
     ends = edges.select("target", weight, nothing).union(edges.select("source", nothing, weight))
     totals = [F.sum(column).alias(column) for column in ("weight_in", "weight_out")]
@@ -25,7 +25,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     jumps = materialize(nodes, "nodes").withColumn("value", F.lit(1.0))
     share = F.try_divide(damping * F.col("value"), "weight_out")
 
-    with SaltedTable(edges, "source", "target", size["edges"]) as by_source:
+    with SaltedTable(edges, "source", "target") as by_source:
 
         def spread(values: DataFrame) -> DataFrame:
             shares = values.select("node", share).toDF("source", "share")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.functions.titles import genre_list
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import join_salted
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import usable_votes
 from reelkeep.schemas import DATE
@@ -24,7 +24,7 @@ def daily_genre_sketches(votes: DataFrame, basics: DataFrame) -> DataFrame:
     """One `sketch` of the voters per genre and day, small enough to keep for good."""
     genres = distinct_titles(basics, "genres").withColumn("genres", genre_list())
     return (
-        join_skewed(usable_votes(votes, "voter_id", "ts"), genres, "tconst")
+        join_salted(usable_votes(votes, "voter_id", "ts"), genres, "tconst")
         .withColumn("genre", F.explode("genres"))
         .groupBy("genre", F.col("ts").cast(DATE).alias("vote_date"))
         .agg(_voter_sketch().alias("sketch"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import join_salted, join_skewed
 from reelkeep.operators.ranking import latest_per_key
 from reelkeep.schemas import AKAS, BASICS
 from reelkeep.sources.lines import parse_lines
@@ -15,7 +15,12 @@ def join_catalog(akas: DataFrame, basics: DataFrame) -> DataFrame:
 
     Names with a null or unknown id and titles without names vanish; repeated rows multiply.
     """
-    return join_skewed(akas, basics.withColumnRenamed("tconst", "titleId"), "titleId")
+    return join_salted(akas, _by_title_id(basics), "titleId", both_sides=True)
+
+
+def join_titles(akas: DataFrame, titles: DataFrame) -> DataFrame:
+    """A cheaper `join_catalog` for a table that is known to hold each title once."""
+    return join_salted(akas, _by_title_id(titles), "titleId")
 
 
 def join_counted(akas: DataFrame, basics: DataFrame) -> DataFrame:
@@ -23,7 +28,8 @@ def join_counted(akas: DataFrame, basics: DataFrame) -> DataFrame:
     names = akas.groupBy(*akas.columns).agg(F.count("*").alias("_names"))
     titles = basics.groupBy(*basics.columns).agg(F.count("*").alias("_titles"))
     copies = F.col("_names") * F.col("_titles")
-    return join_catalog(names, titles).withColumn("copies", copies).drop("_names", "_titles")
+    joined = join_skewed(names, _by_title_id(titles), "titleId")
+    return joined.withColumn("copies", copies).drop("_names", "_titles")
 
 
 def load_catalog(spark: SparkSession, akas_path: str, basics_path: str) -> DataFrame:
@@ -50,3 +56,7 @@ def catalog_titles(catalog: DataFrame, *facts: str) -> DataFrame:
     """
     titles = catalog.select(F.col("titleId").alias("tconst"), *facts)
     return latest_per_key(titles, ["tconst"], facts)
+
+
+def _by_title_id(basics: DataFrame) -> DataFrame:
+    return basics.withColumnRenamed("tconst", "titleId")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.operators.compare import differing_keys
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import join_salted
 from reelkeep.plans.changes.feeds import differing_titles
 from reelkeep.schemas import BASICS, CATALOG, DATE, INT, schema
 from reelkeep.sources.batches import KeyedTable
@@ -35,10 +35,11 @@ class MergedCatalog:
         if not self._table.batches():
             self._table.upsert(numbered, load_no)
             return
-        differing = differing_keys(catalog, self.read(), "titleId").select("titleId")
         with temporary_tables(catalog.sparkSession):
-            differing = materialize(differing, "differing-titles")
-            replacements = join_skewed(numbered, differing, "titleId", "left_semi")
+            delivery = materialize(numbered, "delivery")
+            differing = differing_keys(delivery.drop("load_no"), self.read(), "titleId")
+            differing = materialize(differing.select("titleId"), "differing-titles")
+            replacements = join_salted(delivery, differing, "titleId", "left_semi")
             self._table.upsert(replacements, load_no, delete=differing)
 
 

@@ -9,7 +9,7 @@ from reelkeep.operators.gaps import first_unused_ranks
 from reelkeep.operators.joins import join_skewed
 from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.ranking import RANK
-from reelkeep.plans.catalog import distinct_titles, join_catalog
+from reelkeep.plans.catalog import distinct_titles, join_titles
 from reelkeep.plans.votes import title_totals
 
 
@@ -20,7 +20,7 @@ def coverage_by_region(akas: DataFrame, basics: DataFrame) -> DataFrame:
     are named there; ties take the least code.
     """
     titles = distinct_titles(basics, "originalTitle")
-    names = join_catalog(akas.dropna(subset=["region", "title"]), titles)
+    names = join_titles(akas.dropna(subset=["region", "title"]), titles)
     # Each name counts under its language and under null, which stands for the whole region.
     scopes = F.explode(F.array("language", F.lit(None)))
     per_scope = (

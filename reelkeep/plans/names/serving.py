@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from reelkeep.functions.picks import nulls_last
 from reelkeep.functions.text import has_text
 from reelkeep.functions.titles import genre_list
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import join_salted
 from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.schemas import INT, TEXT, schema
@@ -88,7 +88,7 @@ def build_name_pages(akas: DataFrame, basics: DataFrame, page_size: int = 100) -
 def _distinct_names(akas: DataFrame, basics: DataFrame) -> DataFrame:
     """Only names of known titles, or all those under a null or stray id would be gathered too."""
     names = akas.select(F.col("titleId").alias("tconst"), *DOCUMENT_NAME.names)
-    return join_skewed(names, distinct_titles(basics), "tconst", "left_semi").distinct()
+    return join_salted(names, distinct_titles(basics), "tconst", "left_semi").distinct()
 
 
 def _name_list() -> Column:

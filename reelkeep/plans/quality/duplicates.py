@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelkeep.functions.text import character_runs, fold, has_text, word_characters
 from reelkeep.functions.titles import is_movie
 from reelkeep.operators.components import connected_components
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import join_salted, join_skewed
 from reelkeep.operators.minhash import similar_pairs
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.workspace import materialize
@@ -54,7 +54,7 @@ def duplicate_clusters(akas: DataFrame, basics: DataFrame) -> DataFrame:
 def _names_by_year(akas: DataFrame, movies: DataFrame) -> DataFrame:
     dated = movies.where(F.col("startYear").isNotNull())
     own = dated.withColumn("title", F.explode(F.array("primaryTitle", "originalTitle")))
-    alternate = join_skewed(akas.select(F.col("titleId").alias("tconst"), "title"), dated, "tconst")
+    alternate = join_salted(akas.select(F.col("titleId").alias("tconst"), "title"), dated, "tconst")
     return (
         own.unionByName(alternate)
         .where(has_text(F.col("title")))

@@ -7,7 +7,7 @@ from reelkeep.operators.cores import core_edges
 from reelkeep.operators.fixed_point import fixed_point
 from reelkeep.operators.joins import SaltedTable
 from reelkeep.plans.votes import final_votes
-from reelkeep.workspace import LoopState, materialize
+from reelkeep.workspace import materialize
 
 
 def adjust_for_voters(votes: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9) -> DataFrame:
@@ -17,10 +17,8 @@ def adjust_for_voters(votes: DataFrame, penalty: float = 5.0, tolerance: float =
     by least squares with `penalty` times the squared offsets added. Each step solves exactly for
     the voters given the titles, and then for the titles given the voters.
     """
-    kept, overall = LoopState("final-votes").save(
-        final_votes(votes).drop("event_id"), votes=F.count("*"), mean=F.avg("rating")
-    )
-    mean = overall["mean"] or 0.0
+    kept = materialize(final_votes(votes).drop("event_id"), "final-votes")
+    mean = kept.agg(F.avg("rating")).first()[0] or 0.0
     best_offset = F.sum(F.col("rating") - mean - F.col("value")) / (F.count("*") + penalty)
 
     def fit_titles(with_voter_offsets: DataFrame) -> DataFrame:
@@ -31,8 +29,8 @@ def adjust_for_voters(votes: DataFrame, penalty: float = 5.0, tolerance: float =
         )
 
     with (
-        SaltedTable(kept, "tconst", "voter_id", overall["votes"]) as by_title,
-        SaltedTable(kept, "voter_id", "tconst", overall["votes"]) as by_voter,
+        SaltedTable(kept, "tconst", "voter_id") as by_title,
+        SaltedTable(kept, "voter_id", "tconst") as by_voter,
     ):
 
         def refit(titles: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.ranking import latest_per_key
+from reelkeep.operators.repeats import drop_repeats
 
 LOWEST_RATING = 1
 HIGHEST_RATING = 10
@@ -28,12 +29,8 @@ def usable_votes(votes: DataFrame, *filled: str) -> DataFrame:
 
 
 def distinct_votes(votes: DataFrame, *columns: str) -> DataFrame:
-    """Each vote once, however often it was delivered: its id, title, rating and `columns`.
-
-    On a stream this remembers every id, because a redelivery may come at any time.
-    """
-    narrow = votes.select("event_id", "tconst", "rating", *columns)
-    return narrow.dropDuplicates(["event_id"]) if votes.isStreaming else narrow.distinct()
+    """Each vote once, however often it was delivered: its id, title, rating and `columns`."""
+    return drop_repeats(votes.select("event_id", "tconst", "rating", *columns), ["event_id"])
 
 
 def title_totals(votes: DataFrame) -> DataFrame:

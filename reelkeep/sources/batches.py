@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import join_salted
 from reelkeep.schemas import LONG, schema
 from reelkeep.sources import files
 from reelkeep.sources.tables import empty_table
@@ -92,7 +92,7 @@ class KeyedTable:
         if overriding := (snapshot + later)[1:]:
             named = self._changes.read_batches(overriding).groupBy(*self.keys)
             newest = named.agg(F.max(_BATCH).alias("_newest"))
-            rows = join_skewed(rows, newest, self.keys, "left", match_nulls=True)
+            rows = join_salted(rows, newest, self.keys, "left", match_nulls=True)
             rows = rows.where(F.col(_BATCH) == F.coalesce("_newest", _BATCH))
         return rows.select(*self.columns.names)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkeep.schemas import INT, LONG, schema
+from reelkeep.sources import files
 from reelkeep.sources.tables import empty_table
 from reelkeep.workspace import is_local, shared_folder
 
@@ -156,9 +157,9 @@ def working_table(spark: SparkSession, label: str) -> DatabaseTable:
 
 def _embedded_url(spark: SparkSession) -> str:
     """This application's own database: in the shared folder if that is a disk, else in memory."""
-    folder = urlparse(shared_folder(spark))
-    medium = "directory" if folder.scheme in ("", "file") else "memory"
-    name = f"{folder.path}/reelkeep/database-{spark.sparkContext.applicationId}"
+    folder = shared_folder(spark)
+    medium = "directory" if files.on_local_disk(spark, folder) else "memory"
+    name = f"{urlparse(folder).path}/reelkeep/database-{spark.sparkContext.applicationId}"
     return f"jdbc:derby:{medium}:{name};create=true"
 
 

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether the path is reached through the operating system rather than a storage service."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's subfolders, sorted; none if the folder is missing."""
     return sorted(

@@ -5,18 +5,26 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelkeep.sources import files
 from reelkeep.workspace import session_settings, shuffle_width, temporary_tables
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # Used where the session says nothing else. No vote is too late, so state only grows: it is kept
 # on disk rather than on the heap, and a batch uploads only its changes.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Without Hadoop's native library, the usual way starts a process for each local checkpoint file.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its position, its state and its tables in one folder."""
@@ -33,9 +41,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(shuffle_width(self.spark))
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, self._settings()):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
@@ -46,6 +52,13 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The streaming plan with its sink."""
 
+    def _settings(self) -> dict[str, str]:
+        defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        defaults |= _STATE_DEFAULTS
+        if files.on_local_disk(self.spark, self.folder):
+            defaults |= _LOCAL_DISK_DEFAULTS
+        return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+
 
 class BatchStoringJob(StreamJob):
     """A job that stores each micro-batch itself.

@@ -1,149 +1,149 @@
-"""Rows\u0020at\u0020the\u0020edges\u0020of\u0020what\u0020the\u0020tables\u0020may\u0020hold.\u0020All\u0020of\u0020it,\u0020damage\u0020too,\u0020is\u0020made\u0020up\u0020for\u0020tests."""
-
-import\u0020random
-from\u0020datetime\u0020import\u0020datetime,\u0020timedelta
-
-from\u0020reelkeep\u0020import\u0020schemas
-
-INT_MAX\u0020=\u00202**31\u0020-\u00201
-INT_MIN\u0020=\u0020-(2**31)
-
-IDS\u0020=\u0020[f"tt999{number:04d}"\u0020for\u0020number\u0020in\u0020range(60)]
-STRAY_IDS\u0020=\u0020[None,\u0020"",\u0020"\\N",\u0020"TT9990001",\u0020"tt9990001\u0020",\u0020"tt9999999"]
-TYPES\u0020=\u0020["movie"]\u0020*\u00209\u0020+\u0020["tvSeries",\u0020"tvMiniSeries",\u0020"Movie",\u0020"movie\u0020",\u0020"",\u0020None,\u0020"a/b=c%",\u0020"007"]
-REGIONS\u0020=\u0020["US",\u0020"US",\u0020"us",\u0020"CA",\u0020"JP",\u0020"XWW",\u0020"NA",\u0020"",\u0020None,\u0020"ZZ"]
-LANGUAGES\u0020=\u0020["en",\u0020"fr",\u0020"ja",\u0020"",\u0020None,\u0020None]
-GENRES\u0020=\u0020["Drama",\u0020"Drama,Drama",\u0020"\u0020Drama\u0020,\u0020War",\u0020"drama",\u0020",",\u0020"",\u0020None,\u0020"Film\u0020Noir,,War",\u0020"\tWar"]
-YEARS\u0020=\u0020[1999,\u00202000,\u00202000,\u00202001,\u00201850,\u00202024,\u00202030,\u0020-5,\u00200,\u0020INT_MAX,\u0020INT_MIN\u0020+\u00208,\u0020None]
-RUNTIMES\u0020=\u0020[90,\u002090,\u00201,\u00202,\u00200,\u0020-7,\u002050_000,\u0020INT_MAX,\u0020INT_MAX,\u0020INT_MIN,\u0020None]
-ONE_LINE_NAMES\u0020=\u0020[
-\u0020\u0020\u0020\u0020"Night\u0020Train",
-\u0020\u0020\u0020\u0020"night\u0020\u0020train\u0020",
-\u0020\u0020\u0020\u0020"\u0020Night\u0020Train",
-\u0020\u0020\u0020\u0020"Night\u0020Trains",
-\u0020\u0020\u0020\u0020'"Open\u0020quote',
-\u0020\u0020\u0020\u0020'"Quoted"',
-\u0020\u0020\u0020\u0020'a,\u0020"b",\u0020c',
-\u0020\u0020\u0020\u0020"back\\slash\\",
-\u0020\u0020\u0020\u0020'\\"',
-\u0020\u0020\u0020\u0020"#\u0020hash",
-\u0020\u0020\u0020\u0020"Cafe\u0301",
-\u0020\u0020\u0020\u0020"Café",
-\u0020\u0020\u0020\u0020"\U0001f3ac\U0001f3a5\U0001f39e",
-\u0020\u0020\u0020\u0020"\uffee\u0020last\u0020in\u0020the\u0020basic\u0020plane",
-\u0020\u0020\u0020\u0020"\U00020000\U00020001\U00020002\U00020003",
-\u0020\u0020\u0020\u0020"İstanbul",
-\u0020\u0020\u0020\u0020"ΟΔΟΣ",
-\u0020\u0020\u0020\u0020"\ufeffmarked",
-\u0020\u0020\u0020\u0020"\x00nul\x00",
-\u0020\u0020\u0020\u0020"line separator",
-\u0020\u0020\u0020\u0020"null",
-\u0020\u0020\u0020\u0020"NA",
-\u0020\u0020\u0020\u0020"1984",
-\u0020\u0020\u0020\u0020"\\N",
-\u0020\u0020\u0020\u0020"",
-\u0020\u0020\u0020\u0020"\u0020\u0020\u0020",
-\u0020\u0020\u0020\u0020"very\u0020long\u0020"\u0020*\u00204000,
+"""Rows at the edges of what the tables may hold. All of it, damage too, is made up for tests."""
+
+import random
+from datetime import datetime, timedelta
+
+from reelkeep import schemas
+
+INT_MAX = 2**31 - 1
+INT_MIN = -(2**31)
+
+IDS = [f"tt999{number:04d}" for number in range(60)]
+STRAY_IDS = [None, "", "\\N", "TT9990001", "tt9990001 ", "tt9999999"]
+TYPES = ["movie"] * 9 + ["tvSeries", "tvMiniSeries", "Movie", "movie ", "", None, "a/b=c%", "007"]
+REGIONS = ["US", "US", "us", "CA", "JP", "XWW", "NA", "", None, "ZZ"]
+LANGUAGES = ["en", "fr", "ja", "", None, None]
+GENRES = ["Drama", "Drama,Drama", " Drama , War", "drama", ",", "", None, "Film Noir,,War", "\tWar"]
+YEARS = [1999, 2000, 2000, 2001, 1850, 2024, 2030, -5, 0, INT_MAX, INT_MIN + 8, None]
+RUNTIMES = [90, 90, 1, 2, 0, -7, 50_000, INT_MAX, INT_MAX, INT_MIN, None]
+ONE_LINE_NAMES = [
+    "Night Train",
+    "night  train ",
+    " Night Train",
+    "Night Trains",
+    '"Open quote',
+    '"Quoted"',
+    'a, "b", c',
+    "back\\slash\\",
+    '\\"',
+    "# hash",
+    "Cafe\u0301",
+    "Café",
+    "\U0001f3ac\U0001f3a5\U0001f39e",
+    "\uffee last in the basic plane",
+    "\U00020000\U00020001\U00020002\U00020003",
+    "İstanbul",
+    "ΟΔΟΣ",
+    "\ufeffmarked",
+    "\x00nul\x00",
+    "line\u2028separator",
+    "null",
+    "NA",
+    "1984",
+    "\\N",
+    "",
+    "   ",
+    "very long " * 4000,
 ]
-NAMES\u0020=\u0020[*ONE_LINE_NAMES,\u0020None,\u0020"two\nlines",\u0020"two\r\nlines",\u0020"return\r",\u0020"tab\tinside"]
-INTEGER_FIELDS\u0020=\u0020["1",\u0020"0",\u0020"2",\u0020"+1",\u0020"-0",\u0020"007",\u0020"\u00205",\u0020"5\u0020",\u0020"7.0",\u0020"1e3",\u0020"٣",\u0020"ten",\u0020""]
-INTEGER_FIELDS\u0020+=\u0020["\\N",\u0020"-",\u0020str(INT_MAX),\u0020str(INT_MAX\u0020+\u00201),\u0020str(INT_MIN),\u0020"0"\u0020*\u002030\u0020+\u0020"1"]
-TIME_FIELDS\u0020=\u0020[
-\u0020\u0020\u0020\u0020"2024-04-01T18:05:09",
-\u0020\u0020\u0020\u0020"2024-03-10T02:30:00",
-\u0020\u0020\u0020\u0020"2024-02-29T23:59:59",
-\u0020\u0020\u0020\u0020"1500-01-01T00:00:00",
-\u0020\u0020\u0020\u0020"9999-12-31T23:59:59",
-\u0020\u0020\u0020\u0020"2023-02-29T00:00:00",
-\u0020\u0020\u0020\u0020"2024-04-01T24:00:00",
-\u0020\u0020\u0020\u0020"2024-04-01T18:05:60",
-\u0020\u0020\u0020\u0020"2024-4-1T18:05:09",
-\u0020\u0020\u0020\u0020"2024-04-01\u002018:05:09",
-\u0020\u0020\u0020\u0020"2024-04-01T18:05:09Z",
-\u0020\u0020\u0020\u0020"2024-04-01T18:05:09\n",
-\u0020\u0020\u0020\u0020"0000-01-01T00:00:00",
-\u0020\u0020\u0020\u0020"",
+NAMES = [*ONE_LINE_NAMES, None, "two\nlines", "two\r\nlines", "return\r", "tab\tinside"]
+INTEGER_FIELDS = ["1", "0", "2", "+1", "-0", "007", " 5", "5 ", "7.0", "1e3", "٣", "ten", ""]
+INTEGER_FIELDS += ["\\N", "-", str(INT_MAX), str(INT_MAX + 1), str(INT_MIN), "0" * 30 + "1"]
+TIME_FIELDS = [
+    "2024-04-01T18:05:09",
+    "2024-03-10T02:30:00",
+    "2024-02-29T23:59:59",
+    "1500-01-01T00:00:00",
+    "9999-12-31T23:59:59",
+    "2023-02-29T00:00:00",
+    "2024-04-01T24:00:00",
+    "2024-04-01T18:05:60",
+    "2024-4-1T18:05:09",
+    "2024-04-01 18:05:09",
+    "2024-04-01T18:05:09Z",
+    "2024-04-01T18:05:09\n",
+    "0000-01-01T00:00:00",
+    "",
 ]
 
 
-def\u0020awkward_tables(seed:\u0020int\u0020=\u00201)\u0020->\u0020dict[str,\u0020list[tuple]]:
-\u0020\u0020\u0020\u0020"""Rows\u0020for\u0020each\u0020of\u0020the\u0020seven\u0020tables,\u0020with\u0020ids\u0020that\u0020the\u0020sample\u0020data\u0020does\u0020not\u0020use."""
-\u0020\u0020\u0020\u0020dice\u0020=\u0020random.Random(seed)
-\u0020\u0020\u0020\u0020return\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"title_basics":\u0020_with_copies(dice,\u0020_basics(dice)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"title_akas":\u0020_with_copies(dice,\u0020_akas(dice)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"basics_lines":\u0020_lines(dice,\u0020schemas.BASICS,\u0020150),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"akas_lines":\u0020_lines(dice,\u0020schemas.AKAS,\u0020600),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rating_votes":\u0020_with_copies(dice,\u0020_votes(dice)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rating_messages":\u0020_messages(dice),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rating_updates":\u0020_with_copies(dice,\u0020_updates(dice)),
-\u0020\u0020\u0020\u0020}
+def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
+    """Rows for each of the seven tables, with ids that the sample data does not use."""
+    dice = random.Random(seed)
+    return {
+        "title_basics": _with_copies(dice, _basics(dice)),
+        "title_akas": _with_copies(dice, _akas(dice)),
+        "basics_lines": _lines(dice, schemas.BASICS, 150),
+        "akas_lines": _lines(dice, schemas.AKAS, 600),
+        "rating_votes": _with_copies(dice, _votes(dice)),
+        "rating_messages": _messages(dice),
+        "rating_updates": _with_copies(dice, _updates(dice)),
+    }
 
 
-def\u0020_with_copies(dice:\u0020random.Random,\u0020rows:\u0020list[tuple])\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020return\u0020rows\u0020+\u0020dice.choices(rows,\u0020k=len(rows)\u0020//\u00205)
+def _with_copies(dice: random.Random, rows: list[tuple]) -> list[tuple]:
+    return rows + dice.choices(rows, k=len(rows) // 5)
 
 
-def\u0020_draw(dice:\u0020random.Random,\u0020*pools:\u0020list)\u0020->\u0020tuple:
-\u0020\u0020\u0020\u0020return\u0020tuple(dice.choice(pool)\u0020for\u0020pool\u0020in\u0020pools)
+def _draw(dice: random.Random, *pools: list) -> tuple:
+    return tuple(dice.choice(pool) for pool in pools)
 
 
-def\u0020_basics(dice:\u0020random.Random)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020facts\u0020=\u0020(TYPES,\u0020NAMES,\u0020NAMES,\u0020[0,\u00201,\u00202019,\u0020None],\u0020YEARS,\u0020YEARS,\u0020RUNTIMES,\u0020GENRES)
-\u0020\u0020\u0020\u0020return\u0020[(title,\u0020*_draw(dice,\u0020*facts))\u0020for\u0020title\u0020in\u0020IDS[:50]]
+def _basics(dice: random.Random) -> list[tuple]:
+    facts = (TYPES, NAMES, NAMES, [0, 1, 2019, None], YEARS, YEARS, RUNTIMES, GENRES)
+    return [(title, *_draw(dice, *facts)) for title in IDS[:50]]
 
 
-def\u0020_akas(dice:\u0020random.Random)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020orderings,\u0020flags\u0020=\u0020[1,\u00201,\u00202,\u00203,\u00203,\u00200,\u0020INT_MAX,\u0020INT_MIN,\u0020None],\u0020[0,\u00200,\u00200,\u00201,\u00202,\u0020None]
-\u0020\u0020\u0020\u0020remarks\u0020=\u0020["display",\u0020"",\u0020None]
-\u0020\u0020\u0020\u0020columns\u0020=\u0020(IDS[5:]\u0020+\u0020STRAY_IDS,\u0020orderings,\u0020NAMES,\u0020REGIONS,\u0020LANGUAGES,\u0020remarks,\u0020remarks,\u0020flags)
-\u0020\u0020\u0020\u0020return\u0020[_draw(dice,\u0020*columns)\u0020for\u0020_\u0020in\u0020range(700)]
+def _akas(dice: random.Random) -> list[tuple]:
+    orderings, flags = [1, 1, 2, 3, 3, 0, INT_MAX, INT_MIN, None], [0, 0, 0, 1, 2, None]
+    remarks = ["display", "", None]
+    columns = (IDS[5:] + STRAY_IDS, orderings, NAMES, REGIONS, LANGUAGES, remarks, remarks, flags)
+    return [_draw(dice, *columns) for _ in range(700)]
 
 
-def\u0020_lines(dice:\u0020random.Random,\u0020columns:\u0020schemas.StructType,\u0020count:\u0020int)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020pools\u0020=\u0020[INTEGER_FIELDS\u0020if\u0020c.dataType\u0020==\u0020schemas.INT\u0020else\u0020ONE_LINE_NAMES\u0020for\u0020c\u0020in\u0020columns]
-\u0020\u0020\u0020\u0020pools[0]\u0020=\u0020IDS\u0020+\u0020STRAY_IDS[1:]
-\u0020\u0020\u0020\u0020if\u0020"titleType"\u0020in\u0020columns.names:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pools[1]\u0020=\u0020["movie",\u0020"movie",\u0020"short",\u0020"\\N"]
-\u0020\u0020\u0020\u0020header\u0020=\u0020"\t".join(columns.names)
-\u0020\u0020\u0020\u0020texts\u0020=\u0020[header.upper(),\u0020header,\u0020"",\u0020"\u0020\t\u0020",\u0020"\t"\u0020*\u00208,\u0020"\u3000",\u0020"tt9990001"\u0020+\u0020"\t"\u0020*\u002025_000]
-\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(count):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020width\u0020=\u0020len(columns)\u0020+\u0020dice.choice([0]\u0020*\u00209\u0020+\u0020[-5,\u0020-1,\u00201])
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020texts.append("\t".join(_draw(dice,\u0020*pools,\u0020["",\u0020"extra"])[:width]))
-\u0020\u0020\u0020\u0020places\u0020=\u0020[("z-awkward.tsv",\u0020number)\u0020for\u0020number\u0020in\u0020range(1,\u0020len(texts)\u0020-\u00202)]
-\u0020\u0020\u0020\u0020places\u0020+=\u0020[("z-without-header.tsv",\u0020number)\u0020for\u0020number\u0020in\u0020(2,\u00203,\u00207)]
-\u0020\u0020\u0020\u0020return\u0020[(n,\u0020*place,\u0020text)\u0020for\u0020n,\u0020(place,\u0020text)\u0020in\u0020enumerate(zip(places,\u0020texts,\u0020strict=True))]
+def _lines(dice: random.Random, columns: schemas.StructType, count: int) -> list[tuple]:
+    pools = [INTEGER_FIELDS if c.dataType == schemas.INT else ONE_LINE_NAMES for c in columns]
+    pools[0] = IDS + STRAY_IDS[1:]
+    if "titleType" in columns.names:
+        pools[1] = ["movie", "movie", "short", "\\N"]
+    header = "\t".join(columns.names)
+    texts = [header.upper(), header, "", " \t ", "\t" * 8, "\u3000", "tt9990001" + "\t" * 25_000]
+    for _ in range(count):
+        width = len(columns) + dice.choice([0] * 9 + [-5, -1, 1])
+        texts.append("\t".join(_draw(dice, *pools, ["", "extra"])[:width]))
+    places = [("z-awkward.tsv", number) for number in range(1, len(texts) - 2)]
+    places += [("z-without-header.tsv", number) for number in (2, 3, 7)]
+    return [(n, *place, text) for n, (place, text) in enumerate(zip(places, texts, strict=True))]
 
 
-def\u0020_moment(dice:\u0020random.Random)\u0020->\u0020datetime:
-\u0020\u0020\u0020\u0020"""Mostly\u0020on\u0020a\u002015-minute\u0020grid,\u0020in\u0020the\u0020night\u0020in\u0020which\u0020American\u0020clocks\u0020skip\u0020an\u0020hour."""
-\u0020\u0020\u0020\u0020start\u0020=\u0020dice.choice([datetime(2024,\u00203,\u00209,\u002020)]\u0020*\u00209\u0020+\u0020[datetime(1969,\u002012,\u002031,\u002020)])
-\u0020\u0020\u0020\u0020return\u0020start\u0020+\u0020timedelta(minutes=15\u0020*\u0020dice.randrange(130),\u0020seconds=dice.choice([0,\u00200,\u00200,\u00201]))
+def _moment(dice: random.Random) -> datetime:
+    """Mostly on a 15-minute grid, in the night in which American clocks skip an hour."""
+    start = dice.choice([datetime(2024, 3, 9, 20)] * 9 + [datetime(1969, 12, 31, 20)])
+    return start + timedelta(minutes=15 * dice.randrange(130), seconds=dice.choice([0, 0, 0, 1]))
 
 
-def\u0020_votes(dice:\u0020random.Random)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020titles\u0020=\u0020IDS[:1]\u0020*\u002030\u0020+\u0020IDS\u0020+\u0020STRAY_IDS
-\u0020\u0020\u0020\u0020ratings\u0020=\u0020[*range(1,\u002011),\u00200,\u002011,\u0020INT_MAX,\u0020None]
-\u0020\u0020\u0020\u0020voters\u0020=\u0020[-(2**63),\u00202**63\u0020-\u00201,\u0020None,\u0020*range(-2,\u002012),\u0020*[1]\u0020*\u00208]
-\u0020\u0020\u0020\u0020votes\u0020=\u0020[]
-\u0020\u0020\u0020\u0020for\u0020event_id\u0020in\u0020range(-50,\u0020900):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020cast_at\u0020=\u0020_moment(dice)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020delay\u0020=\u0020timedelta(seconds=dice.choice([0,\u00200,\u0020-60,\u002086_400,\u002086_401,\u00203_000_000,\u0020-5_000_000]))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020drawn\u0020=\u0020_draw(dice,\u0020titles,\u0020ratings,\u0020[cast_at]\u0020*\u002019\u0020+\u0020[None],\u0020voters)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020votes.append((event_id,\u0020*drawn,\u0020cast_at\u0020+\u0020delay))
-\u0020\u0020\u0020\u0020return\u0020votes
+def _votes(dice: random.Random) -> list[tuple]:
+    titles = IDS[:1] * 30 + IDS + STRAY_IDS
+    ratings = [*range(1, 11), 0, 11, INT_MAX, None]
+    voters = [-(2**63), 2**63 - 1, None, *range(-2, 12), *[1] * 8]
+    votes = []
+    for event_id in range(-50, 900):
+        cast_at = _moment(dice)
+        delay = timedelta(seconds=dice.choice([0, 0, -60, 86_400, 86_401, 3_000_000, -5_000_000]))
+        drawn = _draw(dice, titles, ratings, [cast_at] * 19 + [None], voters)
+        votes.append((event_id, *drawn, cast_at + delay))
+    return votes
 
 
-def\u0020_messages(dice:\u0020random.Random)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020event_ids\u0020=\u0020["1",\u0020"+1",\u0020"2",\u0020"-3",\u0020str(2**63\u0020-\u00201)]\u0020*\u00203\u0020+\u0020[str(2**63),\u0020"1.0",\u0020"",\u0020"4\n"]
-\u0020\u0020\u0020\u0020fields\u0020=\u0020(IDS[:12]\u0020+\u0020STRAY_IDS[1:],\u0020["7",\u0020"10"]\u0020*\u002015\u0020+\u0020INTEGER_FIELDS,\u0020TIME_FIELDS,\u0020event_ids)
-\u0020\u0020\u0020\u0020payloads\u0020=\u0020["\t".join(_draw(dice,\u0020*fields))\u0020for\u0020_\u0020in\u0020range(500)]
-\u0020\u0020\u0020\u0020payloads\u0020+=\u0020[None,\u0020"",\u0020"\t\t\t",\u0020"\t\t\t\t",\u0020'{"rating":\u00207}',\u0020*dice.choices(payloads,\u0020k=100)]
-\u0020\u0020\u0020\u0020first\u0020=\u0020datetime(2024,\u00204,\u00201)
-\u0020\u0020\u0020\u0020return\u0020[(n,\u0020first\u0020+\u0020timedelta(hours=dice.randrange(168)),\u0020p)\u0020for\u0020n,\u0020p\u0020in\u0020enumerate(payloads)]
+def _messages(dice: random.Random) -> list[tuple]:
+    event_ids = ["1", "+1", "2", "-3", str(2**63 - 1)] * 3 + [str(2**63), "1.0", "", "4\n"]
+    fields = (IDS[:12] + STRAY_IDS[1:], ["7", "10"] * 15 + INTEGER_FIELDS, TIME_FIELDS, event_ids)
+    payloads = ["\t".join(_draw(dice, *fields)) for _ in range(500)]
+    payloads += [None, "", "\t\t\t", "\t\t\t\t", '{"rating": 7}', *dice.choices(payloads, k=100)]
+    first = datetime(2024, 4, 1)
+    return [(n, first + timedelta(hours=dice.randrange(168)), p) for n, p in enumerate(payloads)]
 
 
-def\u0020_updates(dice:\u0020random.Random)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020figures\u0020=\u0020[1.0,\u00207.5,\u00209.9,\u002010.0,\u002010.0,\u00200.9,\u002010.1,\u0020float("nan"),\u0020float("inf"),\u0020None]
-\u0020\u0020\u0020\u0020columns\u0020=\u0020(IDS[:1]\u0020*\u002030\u0020+\u0020IDS\u0020+\u0020STRAY_IDS,\u0020figures,\u0020[1,\u0020500,\u0020INT_MAX,\u00200,\u0020-1,\u0020None])
-\u0020\u0020\u0020\u0020return\u0020[(update_id,\u0020*_draw(dice,\u0020*columns),\u0020_moment(dice))\u0020for\u0020update_id\u0020in\u0020range(-20,\u0020500)]
+def _updates(dice: random.Random) -> list[tuple]:
+    figures = [1.0, 7.5, 9.9, 10.0, 10.0, 0.9, 10.1, float("nan"), float("inf"), None]
+    columns = (IDS[:1] * 30 + IDS + STRAY_IDS, figures, [1, 500, INT_MAX, 0, -1, None])
+    return [(update_id, *_draw(dice, *columns), _moment(dice)) for update_id in range(-20, 500)]

@@ -16,7 +16,7 @@ from reelkeep.operators.cores import core_edges
 from reelkeep.operators.factorization import factorize
 from reelkeep.operators.fixed_point import NotConverged, fixed_point
 from reelkeep.operators.gaps import first_unused_ranks
-from reelkeep.operators.joins import SaltedTable, join_skewed
+from reelkeep.operators.joins import SaltedTable, join_salted, join_skewed
 from reelkeep.operators.minhash import similar_pairs
 from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.overlap import overlapping_sets
@@ -39,10 +39,11 @@ def half_under_one_key(spark, rows=20_000):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skewed_join_gives_the_rows_of_a_plain_join(spark, how):
+@pytest.mark.parametrize("join", [join_skewed, join_salted])
+def test_joins_give_the_rows_of_a_plain_join(spark, join, how):
     rows = frame(spark, "key string, a int", [("x", 1), ("x", 2), ("", 3), (None, 4), ("y", 5)])
     other = frame(spark, "key string, b int", [("x", 6), ("x", 7), (None, 8), ("", 9), ("z", 0)])
-    assert_same_rows(join_skewed(rows, other, "key", how), tuples(rows.join(other, "key", how)))
+    assert_same_rows(join(rows, other, "key", how), tuples(rows.join(other, "key", how)))
 
 
 def test_skewed_join_is_split_where_a_plain_join_is_not(spark):
@@ -56,10 +57,31 @@ def test_skewed_join_is_split_where_a_plain_join_is_not(spark):
     assert not is_split(rows.join(counts, "key"))
 
 
+def test_keys_of_different_types_are_refused_because_they_hash_differently(spark):
+    with pytest.raises(TypeError):
+        join_skewed(frame(spark, "id int", [(1,)]), spark.range(2), "id")
+
+
+def test_salted_join_spreads_a_flood_of_copies_on_either_side(spark):
+    flooded = half_under_one_key(spark).select("key")
+    once = spark.range(-1, 999).toDF("key")
+    for left, right in ((flooded, once), (once, flooded)):
+        joined = join_salted(left, right, "key", both_sides=True)
+        assert largest_partition_share(joined) < 0.35
+        assert_same_rows(joined, tuples(flooded))
+
+
+def test_salted_join_multiplies_a_key_that_is_hot_on_both_sides(spark):
+    left = half_under_one_key(spark, rows=100)
+    right = left.withColumnRenamed("id", "other_id")
+    joined = join_salted(left, right, "key", both_sides=True).select("key", "id", "other_id")
+    assert_same_rows(joined, tuples(left.join(right, "key")))
+
+
 def test_salted_table_spreads_a_hot_key_and_joins_each_row_once(spark):
     rows = half_under_one_key(spark)
     counts = rows.groupBy("key").count()
-    with SaltedTable(rows, "key", "id", 20_000) as salted:
+    with SaltedTable(rows, "key", "id") as salted:
         joined = salted.join(counts)
         assert largest_partition_share(joined) < 0.3
         assert_same_rows(joined, tuples(rows.join(counts, "key")))

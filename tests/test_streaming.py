@@ -128,6 +128,15 @@ def test_every_vote_is_either_matched_or_parked_however_often_recovered(spark, d
     assert_matches_statement(stored, data_dir, "distinct_votes")
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state_store(spark, folder):
+    job = TitleTotals(spark, folder)
+    flood = [{"event_id": 1, "tconst": "a", "rating": 4}] * 50_000
+    frame(spark, VOTES, flood).write.parquet(f"{folder}/feed")
+    operators = resume(job, "rating_votes").lastProgress.stateOperators
+    assert sum(o.customMetrics.get("numDroppedDuplicateRows", 0) for o in operators) < 100
+    assert_same_rows(job.result(), [("a", 1, 4, 4.0, None)])
+
+
 def test_a_late_vote_joins_two_stored_sessions(spark, folder):
     noon = datetime(2024, 1, 1, 12)
 
