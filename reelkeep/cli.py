@@ -63,8 +63,9 @@ def _runtimes(spark: SparkSession, config: Config, arguments: argparse.Namespace
 
 
 def _sql(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
-    """Run Spark SQL on the published table `catalog`."""
-    _show(query_catalog(_published(spark, config, arguments.store), arguments.text), arguments)
+    """Run Spark SQL on the published catalog."""
+    catalog = _published(spark, config, arguments.store)
+    _show(query_catalog(catalog, arguments.text, arguments.table), arguments)
 
 
 def _reconcile(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> int:
@@ -129,7 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", _daily)
     add("report", _report, rows, store)
     add("runtimes", _runtimes, rows, store)
-    add("sql", _sql, rows, store).add_argument("text", help="the query")
+    sql = add("sql", _sql, rows, store)
+    sql.add_argument("text", help="the query")
+    sql.add_argument("--table", default="catalog", help="what the query calls the catalog")
     add("reconcile", _reconcile, rows)
     add("compact", _compact)
     ratings = add("ratings", _ratings, rows, store)

@@ -57,11 +57,8 @@ def _band_count(threshold: float, miss_rate: float) -> int:
 
 def _bands(distinct_sets: DataFrame, within: Sequence[str], count: int) -> DataFrame:
     """One row per set and band, with a key that two sets share if they agree on the whole band."""
-    minima = [
-        [F.min(F.xxhash64("_item", F.lit(band), F.lit(row))) for row in range(_HASHES_PER_BAND)]
-        for band in range(count)
-    ]
-    keys = F.array(*(F.xxhash64(*within, *band) for band in minima))
+    minima = [F.expr(f"min(xxhash64(_item ^ {n}))") for n in range(count * _HASHES_PER_BAND)]
+    keys = F.array(*(F.xxhash64(*within, *minima[band::count]) for band in range(count)))
     return (
         distinct_sets.repartition(shuffle_width(distinct_sets.sparkSession), "_set")
         .withColumn("_item", F.explode("items"))

@@ -1,14 +1,8 @@
 -- The ranked report on the raw delivery, in which one id may come with several runtimes.
--- uses: delivered_catalog
-WITH renamings AS (
+-- uses: delivered_renamings
+WITH picks AS (
     SELECT *
-    FROM delivered_catalog
-    WHERE titleType = 'movie' AND runtimeMinutes IS NOT NULL
-    QUALIFY bool_or(isOriginalTitle = 1) OVER (PARTITION BY titleId)
-        AND isOriginalTitle <> 1 AND title <> originalTitle AND ordering IS NOT NULL
-), picks AS (
-    SELECT *
-    FROM renamings
+    FROM delivered_renamings
     QUALIFY row_number() OVER (
         PARTITION BY titleId
         ORDER BY ordering DESC, runtimeMinutes DESC, title, region NULLS LAST, language NULLS LAST

@@ -159,7 +159,8 @@ def _embedded_url(spark: SparkSession) -> str:
     """This application's own database: in the shared folder if that is a disk, else in memory."""
     folder = shared_folder(spark)
     medium = "directory" if files.on_local_disk(spark, folder) else "memory"
-    name = f"{urlparse(folder).path}/reelkeep/database-{spark.sparkContext.applicationId}"
+    name = f"{urlparse(folder).path}/reelkeep-database-{spark.sparkContext.applicationId}"
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{name}.log")
     return f"jdbc:derby:{medium}:{name};create=true"
 
 

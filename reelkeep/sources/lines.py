@@ -83,7 +83,8 @@ def restore_files(lines: DataFrame) -> str:
     header, total = lines.agg(F.min_by("line", headed_file), F.count("*")).first()
     per_file = max(total // spark.sparkContext.defaultParallelism, _LEAST_LINES_PER_FILE)
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) % per_file == 0
-    text = F.concat_ws("\n", F.when(opens_file, header or "unnamed"), "line")
+    data = F.when(~is_header(), F.col("line"))
+    text = F.concat_ws("\n", F.when(opens_file, header or "unnamed"), data)
     folder = new_folder(spark, "delivery")
-    lines.where(~is_header()).select(text).write.option("maxRecordsPerFile", per_file).text(folder)
+    lines.select(text).write.option("maxRecordsPerFile", per_file).text(folder)
     return folder

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from operator import itemgetter
 from statistics import fmean, median
 
 import numpy as np

@@ -63,3 +63,10 @@ def test_a_tie_for_the_last_place_goes_to_the_lower_id(spark):
     rows = [name(key, "Heim", runtimeMinutes=minutes) for key, minutes in runtimes.items()]
     found = renamed.longest_renamed(frame(spark, CATALOG, rows + [*map(original, runtimes)]), n=2)
     assert_same_rows(found.select("row_rank", "titleId"), [(1, "z"), (2, "b")])
+
+
+def test_movers_rank_a_movie_with_two_runtimes_by_the_greater(spark):
+    old = [original("a"), name("a", "Heim"), original("b"), name("b", "Heim")]
+    new = [*old, name("b", "Casa", 1, runtimeMinutes=200)]
+    found = renamed.compare_reports(frame(spark, CATALOG, old), frame(spark, CATALOG, new), n=1)
+    assert_same_rows(found, [("a", 1, None), ("b", None, 1)])
