@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.operators.joins import join_skewed
 from reelkeep.schemas import INT
-from reelkeep.workspace import shuffle_width
+from reelkeep.workspace import partitions_for
 
 
 def candidate_pairs(
@@ -32,7 +32,7 @@ def candidate_pairs(
         F.explode(F.sequence(F.lit(0), F.col("_strips") - 1)).alias("_other"),
     )
     tile = [*bucket, "_row", "_column"]
-    width = shuffle_width(members.sparkSession)
+    width = partitions_for(members)
     left = placed.toDF(*bucket, "left", "_row", "_column").repartition(width, *tile)
     right = placed.toDF(*bucket, "right", "_column", "_row").repartition(width, *tile)
     return left.join(right, tile).where(F.col("left") < F.col("right")).select("left", "right")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.workspace import shuffle_width
+from reelkeep.workspace import estimated_bytes, partitions_for, shuffle_width
 
 _JOIN_NUMBERS = itertools.count()
 _SALT = "_salt"
@@ -93,7 +93,7 @@ class SaltedTable:
         self._parts = F.lit(1) if parts is None else parts
         self._rows = (
             rows.withColumn(_SALT, F.pmod(F.hash(spread_by), self._parts))
-            .repartition(shuffle_width(rows.sparkSession), key, _SALT)
+            .repartition(partitions_for(rows), key, _SALT)
             .sortWithinPartitions(key, _SALT)
         )
 
@@ -134,4 +134,4 @@ def _every_part(parts: Column) -> Column:
 def _is_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own estimate of the table's size is within its limit for broadcasting."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.operators.candidates import candidate_pairs
 from reelkeep.operators.joins import join_skewed
-from reelkeep.workspace import materialize, shuffle_width
+from reelkeep.workspace import materialize, partitions_for
 
 _HASHES_PER_BAND = 4
 
@@ -60,7 +60,7 @@ def _bands(distinct_sets: DataFrame, within: Sequence[str], count: int) -> DataF
     minima = [F.expr(f"min(xxhash64(_item ^ {n}))") for n in range(count * _HASHES_PER_BAND)]
     keys = F.array(*(F.xxhash64(*within, *minima[band::count]) for band in range(count)))
     return (
-        distinct_sets.repartition(shuffle_width(distinct_sets.sparkSession), "_set")
+        distinct_sets.repartition(partitions_for(distinct_sets), "_set")
         .withColumn("_item", F.explode("items"))
         .withColumn("_item", F.xxhash64("_item"))
         .groupBy("_set", *within)

@@ -28,7 +28,7 @@ def overlapping_sets(rows: DataFrame, set_id: str, element: str, min_shared: int
     prefixes = join_skewed(members, sets, "id").where(F.col("place") <= F.col("prefix_end"))
     prefixes = prefixes.select("element", F.struct("prefix_end", "id").alias("set"))
     pairs = (
-        candidate_pairs(prefixes, ["element"], "set")
+        candidate_pairs(materialize(prefixes, "prefixes"), ["element"], "set")
         .groupBy(F.col("left.id").alias("left"), F.col("right.id").alias("right"))
         .agg(F.count("*").alias("shared"))
     )

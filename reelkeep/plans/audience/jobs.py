@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkeep.plans.audience import affinity, reach
+from reelkeep.sources.lake import Lake
 from reelkeep.sources.tables import Tables
-from reelkeep.workspace import materialize
+from reelkeep.workspace import new_folder
 
 
 def approx_title_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +16,9 @@ def approx_title_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people rated each genre per day and trailing week, from stored sketches."""
     tables = Tables(spark, data_dir)
-    sketches = materialize(reach.daily_genre_sketches(tables.votes, tables.basics), "sketches")
-    return reach.trailing_reach(sketches)
+    stored = Lake(spark, new_folder(spark, "sketches"))
+    stored.write(reach.daily_genre_sketches(tables.votes, tables.basics))
+    return reach.trailing_reach(stored.read(reach.DAILY_SKETCHES))
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:

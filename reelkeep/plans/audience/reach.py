@@ -2,12 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from reelkeep.functions.titles import genre_list
 from reelkeep.operators.joins import join_salted
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import usable_votes
-from reelkeep.schemas import DATE
+from reelkeep.schemas import DATE, TEXT, schema
+
+DAILY_SKETCHES = schema(genre=TEXT, vote_date=DATE, sketch=BinaryType())
 
 # A sketch has at most 2^13 registers, for a standard error of about 1.1%. Small ones are sparse.
 _SKETCH_BITS = 13

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkeep.functions.text import character_runs, fold, has_text
 from reelkeep.plans.models.examples import is_training, row_kind
 from reelkeep.schemas import INT, TEXT
-from reelkeep.workspace import cached
+from reelkeep.workspace import materialize, partitions_for
 
 # The model has one weight per language and hashed piece, so these two bound its size.
 _MOST_LANGUAGES = 256
@@ -25,18 +25,18 @@ def fill_languages(akas: DataFrame) -> DataFrame:
         akas.where(F.col("titleId").isNotNull() & has_text(F.col("title")))
         .select("titleId", "title", "language")
         .distinct()
+        .repartition(partitions_for(akas), "titleId", "title", "language")
         .select("*", row_kind("titleId", F.col("language")))
     )
-    wanted = names.where(~is_training())
-    with cached(names.where(is_training())) as training:
-        by_use = training.groupBy("language").count().orderBy(F.desc("count"), "language")
-        codes = [row.language for row in by_use.take(_MOST_LANGUAGES)]
-        if not codes:
-            return wanted.withColumn("predicted_language", F.lit(None).cast(TEXT))
-        label = F.array_position(F.lit(codes), F.col("language")) - 1
-        labelled = training.withColumn("label", label)
-        bayes = NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol="")
-        model = bayes.fit(_with_features(labelled.where(F.col("label") >= 0)))
+    names = materialize(names, "names")
+    training, wanted = names.where(is_training()), names.where(~is_training())
+    by_use = training.groupBy("language").count().orderBy(F.desc("count"), "language")
+    codes = [row.language for row in by_use.take(_MOST_LANGUAGES)]
+    if not codes:
+        return wanted.withColumn("predicted_language", F.lit(None).cast(TEXT))
+    labelled = training.withColumn("label", F.array_position(F.lit(codes), F.col("language")) - 1)
+    bayes = NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol="")
+    model = bayes.fit(_with_features(labelled.where(F.col("label") >= 0)))
     language = F.lit(codes)[F.col("prediction").cast(INT)].alias("predicted_language")
     return model.transform(_with_features(wanted)).select(*names.columns, language)
 

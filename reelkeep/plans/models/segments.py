@@ -1,5 +1,7 @@
 """Grouping voters by the genres that they rate."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,11 +11,14 @@ from reelkeep.functions.titles import genre_list
 from reelkeep.operators.joins import join_skewed
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import usable_votes
-from reelkeep.workspace import cached, materialize, shuffle_width
+from reelkeep.workspace import cached, materialize, partitions_for, side_by_side
 
 # A profile has a dimension for each of this many commonest genres.
 _MOST_GENRES = 512
 
+# One run of k-means often settles in a poor optimum, so the best of several is taken.
+_STARTS = 3
+
 
 def audience_segments(
     votes: DataFrame, basics: DataFrame, segments: int = 6, min_titles: int = 10
@@ -30,6 +35,7 @@ def cluster_by_genres(rated: DataFrame, segments: int, min_titles: int) -> DataF
 
     `rated` has one row per `voter_id` and title, with the title's array of `genres`.
     """
+    spark = rated.sparkSession
     voters = materialize(_genre_counts(rated).where(F.col("titles") >= min_titles), "profiles")
     by_use = voters.select(F.explode("counts")).groupBy("key").agg(F.sum("value").alias("uses"))
     genres = [row.key for row in by_use.orderBy(F.desc("uses"), "key").take(_MOST_GENRES)]
@@ -40,10 +46,12 @@ def cluster_by_genres(rated: DataFrame, segments: int, min_titles: int) -> DataF
     )
     profiles = voters.select("voter_id", "titles", array_to_vector(shares).alias("features"))
     # The starting centres are drawn by position, so a fixed layout makes the result repeatable.
-    laid_out = profiles.repartition(shuffle_width(rated.sparkSession), "voter_id")
+    laid_out = profiles.repartition(partitions_for(voters), "voter_id")
     with cached(laid_out.sortWithinPartitions("voter_id")) as training:
-        model = KMeans(k=segments, seed=1, initSteps=3, predictionCol="segment").fit(training)
-    return model.transform(profiles).drop("features")
+        starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(_STARTS)]
+        models = side_by_side(spark, *(partial(start.fit, training) for start in starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(profiles).drop("features")
 
 
 def _genre_counts(rated: DataFrame) -> DataFrame:

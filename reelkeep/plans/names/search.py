@@ -7,6 +7,7 @@ from reelkeep.functions.text import fold, has_text, squeeze_spaces, words
 from reelkeep.operators.joins import join_skewed
 from reelkeep.operators.ranking import RANK, top_n
 from reelkeep.schemas import DOUBLE, LONG, TEXT, schema
+from reelkeep.sources.lake import Lake
 from reelkeep.workspace import materialize
 
 INDEX = schema(word=TEXT, titleId=TEXT, name_count=LONG, title_count=LONG, weight=DOUBLE)
@@ -51,8 +52,9 @@ def build_index(akas: DataFrame) -> DataFrame:
 
 def write_index(akas: DataFrame, folder: str) -> DataFrame:
     """Replace the index in the folder and return it. Files are sorted, so lookups skip most."""
-    build_index(akas).sortWithinPartitions("word").write.parquet(folder, mode="overwrite")
-    return akas.sparkSession.read.schema(INDEX).parquet(folder)
+    stored = Lake(akas.sparkSession, folder)
+    stored.write(build_index(akas).sortWithinPartitions("word"))
+    return stored.read(INDEX)
 
 
 def search(index: DataFrame, text: str, n: int = 10) -> DataFrame:

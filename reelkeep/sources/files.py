@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What Spark puts in an output folder: data files, partition folders and its own bookkeeping.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=|_SUCCESS$|_temporary$|__magic|\.spark-staging")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -35,6 +38,16 @@ def subfolders_holding(spark: SparkSession, folder: str, marker: str) -> list[st
     )
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark's own output, since overwriting would lose it."""
+    system, location = _locate(spark, path)
+    if system.isFile(location):
+        raise FileExistsError(f"{path} is a file, not an output folder")
+    for found in _glob(spark, path, "*"):
+        if not _SPARK_OUTPUT.match(name := found.getPath().getName()):
+            raise FileExistsError(f"{path} holds {name}, which is not earlier output")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of one small UTF-8 file."""
     system, location = _locate(spark, path)

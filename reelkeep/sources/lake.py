@@ -44,7 +44,7 @@ class Lake:
         self._finish_stopped_rewrite()
         name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
         matching = rows.where(F.col(self.partition_by) == value).drop(self.partition_by)
-        matching.write.parquet(f"{self.path}/{self.partition_by}={name}", mode="overwrite")
+        Lake(self.spark, f"{self.path}/{self.partition_by}={name}").write(matching)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the contents with rows computed from the lake itself, losing none on a stop.
@@ -83,5 +83,7 @@ class Lake:
         files.write_text(self.spark, f"{attempt}/{_APPLIED_MARKER}", "")
 
     def _save(self, rows: DataFrame, mode: str) -> None:
+        if mode == "overwrite":
+            files.check_replaceable(self.spark, self.path)
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode, partitionBy=self.partition_by)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from reelkeep.schemas import INT, LONG, TEXT, TIME
 from reelkeep.sources import files
 from reelkeep.streaming.job import StreamJob
-from reelkeep.workspace import new_folder
+from reelkeep.workspace import new_folder, partitions_for, session_settings
 
 # A message id holds the broker's offset in this many low bits, and its partition above them.
 _OFFSET_BITS = 48
@@ -56,15 +56,23 @@ def replay(job: StreamJob, archive: DataFrame, arrival: str, parts: int = 3) ->
     is started from its checkpoint, takes that part as one batch, and stops.
     """
     feed = new_folder(job.spark, "feed")
+    subfolders = _write_in_parts(archive, arrival, parts, feed)
+    width = {"spark.sql.shuffle.partitions": str(partitions_for(archive))}
+    with session_settings(job.spark, width):
+        for count in range(1, len(subfolders) + 1):
+            arrived = "{" + ",".join(subfolders[:count]) + "}"
+            stream = folder_feed(job.spark, f"{feed}/{arrived}", archive.schema)
+            job.start(stream).awaitTermination()
+    return job.result()
+
+
+def _write_in_parts(archive: DataFrame, arrival: str, parts: int, folder: str) -> list[str]:
+    """Write the parts, and return the names of their subfolders in order. Ties stay together."""
     shares = [part / parts for part in range(1, parts + 1)]
+    # The borders travel as text, because Python would read a zone into a time.
     ends = archive.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
     kind = archive.schema[arrival].dataType
-    later_than = ((F.col(arrival) > F.lit(end).cast(kind)).cast(INT) for end in ends or [])
-    archive.withColumn("part", sum(later_than, F.lit(0))).write.partitionBy("part").parquet(feed)
-
-    written = files.subfolders(job.spark, feed)
-    names = [name for part in range(parts + 1) if (name := f"part={part}") in written]
-    for count in range(1, len(names) + 1):
-        arrived = f"{feed}/{{{','.join(names[:count])}}}"
-        job.start(folder_feed(job.spark, arrived, archive.schema)).awaitTermination()
-    return job.result()
+    passed = ((F.col(arrival) > F.lit(end).cast(kind)).cast(INT) for end in (ends or [])[:-1])
+    archive.withColumn("part", sum(passed, F.lit(0))).write.partitionBy("part").parquet(folder)
+    written = files.subfolders(archive.sparkSession, folder)
+    return sorted(written, key=lambda name: int(name.removeprefix("part=")))

@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_STORED_BYTES_PER_PARTITION = 4 * 2**20
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -44,15 +45,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions for shuffles that adaptive execution cannot size.
-
-    That is the session's `spark.sql.shuffle.partitions` where someone has set it, and one per
-    core otherwise.
-    """
+    """`spark.sql.shuffle.partitions` where someone has set it, and one per core otherwise."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: true for stored tables, and generous for computed ones."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The width of a shuffle that adaptive execution cannot size: less for a small table."""
+    spark = rows.sparkSession
+    needed = estimated_bytes(rows) // _STORED_BYTES_PER_PARTITION
+    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_width(spark))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, then put back what was there."""

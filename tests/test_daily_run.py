@@ -127,7 +127,15 @@ def test_the_password_comes_from_the_environment_and_is_never_shown(monkeypatch)
     assert "made-up" not in repr(config)
 
 
-@pytest.mark.parametrize("mistake", [{"lake_mode": "merge"}, {"lake": "misspelled"}])
-def test_a_wrong_configuration_is_refused(mistake):
-    with pytest.raises(ValueError, match="lake"):
+@pytest.mark.parametrize(
+    ("mistake", "complaint"),
+    [
+        ({"lake_mode": "merge"}, "overwrite or append"),
+        ({"lake": "misspelled"}, "'lake'"),
+        ({"report_path": "c/"}, "overlap"),
+        ({"akas_path": "c/day=1"}, "overlap"),
+    ],
+)
+def test_a_wrong_configuration_is_refused(mistake, complaint):
+    with pytest.raises(ValueError, match=complaint):
         Config.from_json(json.dumps(PATHS | mistake))

@@ -34,6 +34,18 @@ def test_appending_leaves_earlier_files_alone_and_overwriting_does_not(spark, tm
     assert_same_rows(lake.read(COLUMNS), [(2, "b")])
 
 
+def test_a_path_with_other_peoples_files_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("not output")
+    rows = frame(spark, COLUMNS, [(1, "a")])
+    for path in (str(tmp_path), str(notes)):
+        with pytest.raises(FileExistsError):
+            Lake(spark, path).write(rows)
+        with pytest.raises(FileExistsError):
+            write_report(rows, path, "itemNo", COLUMNS.names)
+    assert notes.read_text() == "not output"
+
+
 def test_replacing_a_partition_touches_no_other_and_may_empty_it(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), partition_by="name")
     lake.write(frame(spark, COLUMNS, [(1, "a/b=c"), (2, "A"), (3, None), (4, "gone")]))
