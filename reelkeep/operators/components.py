@@ -16,15 +16,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes only logarithmically many steps, and a hub's neighbours are never gathered.
     """
     state = LoopState("edges")
-    edges, remaining = state.save(_simplify(edges.toDF("a", "b")), edges=F.count("*"))
+    edges = state.save(_simplify(edges.toDF("a", "b")))
     merges = []
-    while remaining["edges"] or not merges:
+    while not merges or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
         contracted = join_skewed(edges, leaders.toDF("a", "leader_a"), "a")
         contracted = join_skewed(contracted, leaders.toDF("b", "leader_b"), "b")
         contracted = contracted.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-        edges, remaining = state.save(_simplify(contracted), edges=F.count("*"))
+        edges = state.save(_simplify(contracted))
 
     labels = merges.pop()
     for earlier in reversed(merges):

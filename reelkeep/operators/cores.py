@@ -23,9 +23,9 @@ def core_edges(edges: DataFrame, left: str, right: str, k: int) -> DataFrame:
         lost = leaving.groupBy(other).agg(F.count("*").alias("lost"))
         lowered = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
         updated = degrees[other].join(lost, other, "left").select(other, lowered)
-        degrees[other], found = states[other].save(updated, weak=F.count_if(is_weak))
+        degrees[other] = states[other].save(updated)
         degrees[side] = degrees[side].where(~is_weak)
-        if not found["weak"]:
+        if degrees[other].where(is_weak).isEmpty():
             break
     for side, staying in degrees.items():
         edges = join_skewed(edges, staying, side, "left_semi")

@@ -60,8 +60,8 @@ def factorize(
         SaltedTable(centred, item, user) as by_item,
     ):
         for _ in range(sweeps):
-            items, _ = item_state.save(_fit(by_user.join(users), item, penalties))
-            users, _ = user_state.save(_fit(by_item.join(items), user, penalties))
+            items = item_state.save(_fit(by_user.join(users), item, penalties))
+            users = user_state.save(_fit(by_item.join(items), user, penalties))
     return FactorModel(mean, users, items, rank)
 
 

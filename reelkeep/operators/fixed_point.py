@@ -32,31 +32,29 @@ def fixed_point(
     """
     key = start.columns[0]
     state = LoopState("values")
-    table, _ = state.save(start)
+    table = state.save(start)
     products = np.zeros((memory, memory))
     for number in range(max_steps):
-        slot, slots = number % memory, range(min(number + 1, memory))
-        result, change = F.col(f"_result{slot}"), F.col(f"_change{slot}")
-        earlier = [f"_{kind}{n}" for kind in ("result", "change") for n in slots if n != slot]
-        stepped = (
+        # The remembered steps take turns in the columns `_result<slot>` and `_change<slot>`.
+        slot, filled = number % memory, min(number + 1, memory)
+        result, change = f"_result{slot}", f"_change{slot}"
+        remembered = table.drop(*set(start.columns) - {key, "value"}, result, change)
+        table = state.save(
             step(table.select(*start.columns))
-            .withColumnRenamed("value", f"_result{slot}")
-            .join(table.select(key, "value", *earlier), key)
-            .withColumn(f"_change{slot}", result - F.col("value"))
-            .drop("value")
+            .withColumnRenamed("value", result)
+            .join(remembered, key)
+            .withColumn(change, F.col(result) - F.col("value"))
         )
-        table, found = state.save(
-            stepped,
-            unsettled=F.count_if(F.abs(change) > tolerance * F.greatest(F.abs(result), F.lit(1.0))),
-            **{f"dot{other}": F.sum(change * F.col(f"_change{other}")) for other in slots},
-        )
-        if not found["unsettled"]:
-            return table.withColumn("value", result).select(*start.columns)
-        for other in slots:
-            products[slot, other] = products[other, slot] = found[f"dot{other}"]
-        weights = _mixing_weights(products[: len(slots), : len(slots)])
-        mix = sum(weight * F.col(f"_result{other}") for other, weight in enumerate(weights))
-        table = table.withColumn("value", mix)
+        unsettled, *dots = table.selectExpr(
+            f"count_if(abs({change}) > {tolerance}D * greatest(abs({result}), 1))",
+            *(f"sum({change} * _change{n})" for n in range(filled)),
+        ).first()
+        if not unsettled:
+            return table.withColumn("value", F.col(result)).select(*start.columns)
+        products[slot, :filled] = products[:filled, slot] = dots
+        weights = _mixing_weights(products[:filled, :filled])
+        mix = " + ".join(f"{weight}D * _result{n}" for n, weight in enumerate(weights))
+        table = table.withColumn("value", F.expr(mix))
     raise NotConverged(f"values still change by more than {tolerance} after {max_steps} steps")
 
 

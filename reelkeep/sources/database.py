@@ -55,7 +55,8 @@ class DatabaseTable:
         """Make the table hold exactly these rows, creating it if it is missing.
 
         The rows go to a side table, which takes the table's place in one transaction. Readers
-        keep the earlier contents until then, and for good if the load fails.
+        keep the earlier contents until then, and for good if the load fails. `rows` is read twice,
+        and by few tasks, so it should be a stored table.
         """
         spark = rows.sparkSession
         qualifier, name = re.fullmatch(r'(.*?)("[^"]+"|[^."]+)', self.table).groups()
@@ -160,7 +161,10 @@ def _embedded_url(spark: SparkSession) -> str:
     folder = shared_folder(spark)
     medium = "directory" if files.on_local_disk(spark, folder) else "memory"
     name = f"{urlparse(folder).path}/reelkeep-database-{spark.sparkContext.applicationId}"
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{name}.log")
+    settings = spark._jvm.System.getProperties()
+    settings.putIfAbsent("derby.stream.error.file", f"{name}.log")
+    # One task of a large load may come to lock the whole table; the others must wait it out.
+    settings.putIfAbsent("derby.locks.waitTimeout", "-1")
     return f"jdbc:derby:{medium}:{name};create=true"
 
 

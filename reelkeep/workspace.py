@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelkeep.sources import files
 
@@ -125,18 +125,14 @@ class LoopState:
         self._label = label
         self._own_folder: str | None = None
 
-    def save(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Write the next state, and evaluate the aggregate `measures` during the same pass."""
-        spark = rows.sparkSession
-        observation = Observation()
-        if measures:
-            rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
-        folder = new_folder(spark, self._label)
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the next state and return it without its lineage."""
+        folder = new_folder(rows.sparkSession, self._label)
         saved = _write_and_read(rows, folder)
         if self._own_folder:
-            files.remove_own_folder(spark, self._own_folder)
+            files.remove_own_folder(rows.sparkSession, self._own_folder)
         self._own_folder = folder
-        return saved, observation.get if measures else {}
+        return saved
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

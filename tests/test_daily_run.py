@@ -76,10 +76,10 @@ def test_an_appending_lake_differs_from_the_database_until_compacted(spark, conf
     assert tuples(compacted.select("copies")) == [(3,)] * 3
 
 
-def test_a_failed_lake_write_ends_the_run_before_database_and_report(spark, config):
+def test_a_failed_lake_write_ends_the_run_before_database_and_report(spark, config_path, config):
     config.database.overwrite(frame(spark, "marker string", [("untouched",)]))
-    below_a_file = replace(config, lake_path=f"{config.akas_path}/lake")
-    with pytest.raises(Exception, match="akas.tsv"):
+    below_a_file = replace(config, lake_path=f"{config_path}/lake")
+    with pytest.raises(Exception, match="daily.json"):
         run_daily(spark, below_a_file)
     assert tuples(config.database.read(spark)) == [("untouched",)]
     assert data_files(config.report_path) == {}

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelkeep import workspace
 from reelkeep.sources.database import working_table
@@ -26,9 +25,8 @@ def test_a_block_removes_its_own_tables_and_no_others(spark):
 
 def test_a_loop_keeps_only_its_newest_table(spark):
     state = workspace.LoopState("test")
-    first, _ = state.save(spark.range(3))
-    second, found = state.save(first.where("id > 1"), rows=F.count("*"))
-    assert found == {"rows": 1} and tuples(second) == [(2,)]
+    first = state.save(spark.range(3))
+    assert tuples(state.save(first.where("id > 1"))) == [(2,)]
     assert not folder_of(first).exists()
 
 
