@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from reelkeep.plans.reports.runtime import average_runtime_by_year
 from reelkeep.schemas import AKAS, BASICS, MESSAGES
 from reelkeep.sources.lake import Lake
 from reelkeep.sources.lines import read_lines
-from reelkeep.streaming.enrichment import EnrichedVotes, vote_leaderboard
+from reelkeep.streaming.enrichment import EnrichedVotes, ServedVotes, vote_leaderboard
 from reelkeep.streaming.feeds import folder_feed, kafka_feed
 from reelkeep.workspace import cached, temporary_tables
 
@@ -85,7 +86,12 @@ def _ratings(spark: SparkSession, config: Config, arguments: argparse.Namespace)
         feed = kafka_feed(spark, arguments.brokers, arguments.feed)
     else:
         feed = folder_feed(spark, arguments.feed, MESSAGES)
-    job = EnrichedVotes(spark, arguments.folder, _published(spark, config, arguments.store))
+    catalog = _published(spark, config, arguments.store)
+    if arguments.table:
+        table = replace(config.require("database"), table=arguments.table)
+        job = ServedVotes(spark, arguments.folder, catalog, table)
+    else:
+        job = EnrichedVotes(spark, arguments.folder, catalog)
     job.start(feed, arguments.every).awaitTermination()
     _show(vote_leaderboard(job.result(), arguments.rows), arguments)
 
@@ -138,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     ratings = add("ratings", _ratings, rows, store)
     ratings.add_argument("feed", help="a folder of Parquet messages, or a topic with --brokers")
     ratings.add_argument("folder", help="where the job keeps its position and the stored votes")
+    ratings.add_argument("--table", help="store the votes in this database table instead")
     ratings.add_argument("--brokers", help="Kafka bootstrap servers")
     ratings.add_argument("--every", help='keep running, with a batch every so often: "1 minute"')
     return parser

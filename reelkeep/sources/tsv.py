@@ -18,7 +18,8 @@ _WIDENING_TYPES = (INT, LONG, DOUBLE, TEXT)
 _NO_QUOTE = "\r"
 
 # Spark fails the whole load on a line with more fields than this; its own default is 20,480.
-_MOST_FIELDS = 1_000_000
+# A much higher limit slows down every line.
+_MOST_FIELDS = 100_000
 
 
 @dataclass(frozen=True)

@@ -104,14 +104,15 @@ def test_validation_names_a_file_whose_columns_have_moved(config_path, tmp_path,
     assert "akas.tsv" in capsys.readouterr().out
 
 
-def test_the_ratings_command_resumes_where_it_stopped(spark, config_path, tmp_path, capsys):
+@pytest.mark.parametrize("sink", [[], ["--table", "live_votes"]])
+def test_the_ratings_command_resumes_where_it_stopped(spark, config_path, tmp_path, capsys, sink):
     main(["refresh", config_path])
     feed = str(tmp_path / "feed")
     for number, rating in enumerate([4, 9]):
         payload = f"tt1\t{rating}\t2024-04-01T10:00:00\t{number}"
         messages = frame(spark, MESSAGES, [(number, datetime(2024, 4, 1), payload)])
         messages.write.parquet(feed, "append")
-        main(["ratings", config_path, feed, str(tmp_path / "ratings")])
+        main(["ratings", config_path, feed, str(tmp_path / "ratings"), *sink])
     assert "|1|tt1|TheLamp|2|6.5|" in capsys.readouterr().out.replace(" ", "")
 
 

@@ -88,6 +88,20 @@ def test_disorder_and_a_crash_change_nothing(spark, data_dir, folder, kind, tabl
     assert_matches_statement(result, data_dir, statement)
 
 
+def test_a_job_that_keeps_running_gives_the_same_result(spark, data_dir, folder):
+    Tables(spark, data_dir).votes.repartition(3).write.parquet(f"{folder}/feed")
+    settings = spark.conf.getAll
+    job = TrendingTitles(spark, folder)
+    query = job.start(folder_feed(spark, f"{folder}/feed", VOTES, files_per_batch=1), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    assert spark.conf.getAll == settings
+    assert_matches_statement(job.result(), data_dir, "trending_titles")
+
+
 def test_enriched_votes_land_once_and_an_idle_restart_adds_none(spark, data_dir, folder):
     job = EnrichedVotes(spark, folder, older_catalog(spark, data_dir))
     run_with_a_crash(job, "rating_messages", shuffled("rating_messages"))
