@@ -22,28 +22,34 @@ def first_unused_ranks(used: DataFrame, groups: Sequence[str], n: int) -> DataFr
     used one or the start, so only the blocks there are looked at, and the work grows with `used`
     rather than with groups times ranks.
     """
-    rank, block = F.coalesce(F.col("rank").cast(LONG), F.lit(0)), F.col("_block")
-    own_block = F.shiftright(rank, _BLOCK_BITS)
-    own_bit = F.call_function("shiftleft", F.lit(1).cast(LONG), (rank % _BLOCK).cast(INT))
-    masks = used.groupBy(*groups, own_block.alias("_own")).agg(F.bit_or(own_bit).alias("_mask"))
+    blocks = _with_nearby_blocks(_pack(used, groups), groups, n)
+    open_blocks = blocks.where(F.col("_mask") != _ALL_USED)
+    unused = (
+        top_n_per_group(open_blocks, groups, ["_block"], n)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK - 1))))
+        .where(F.getbit("_mask", "_bit") == 0)
+        .select(*groups, (F.col("_block") * _BLOCK + F.col("_bit")).alias("rank"))
+    )
+    return top_n_per_group(unused, groups, ["rank"], n)
+
+
+def _pack(used: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One `_mask` of used ranks for each block, `_own`, in which a group uses any."""
+    rank = F.coalesce(F.col("rank").cast(LONG), F.lit(0))
+    block = F.shiftright(rank, _BLOCK_BITS).alias("_own")
+    bit = F.call_function("shiftleft", F.lit(1).cast(LONG), (rank % _BLOCK).cast(INT))
+    return used.groupBy(*groups, block).agg(F.bit_or(bit).alias("_mask"))
 
+
+def _with_nearby_blocks(masks: DataFrame, groups: Sequence[str], n: int) -> DataFrame:
+    """The `_mask` of every `_block` within `n` ranks after the start or after a used block."""
     reach = math.ceil(n / _BLOCK)
     nearby = F.array_union(
         F.sequence(F.lit(0).cast(LONG), F.lit(reach)), F.sequence("_own", F.col("_own") + reach)
     )
+    block = F.col("_block")
+    own_bits = F.when(block == F.col("_own"), F.col("_mask")).otherwise(0)
     # There is no rank 0, so its bit counts as used.
-    mask = F.when(block == F.col("_own"), F.col("_mask")).otherwise(0)
-    mask = mask.bitwiseOR((block == 0).cast(LONG))
-    open_blocks = (
-        masks.withColumn("_block", F.explode(nearby))
-        .groupBy(*groups, block)
-        .agg(F.bit_or(mask).alias("_mask"))
-        .where(F.col("_mask") != _ALL_USED)
-    )
-    unused = (
-        top_n_per_group(open_blocks, groups, [block], n)
-        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK - 1))))
-        .where(F.getbit("_mask", "_bit") == 0)
-        .select(*groups, (block * _BLOCK + F.col("_bit")).alias("rank"))
-    )
-    return top_n_per_group(unused, groups, ["rank"], n)
+    rank_zero = (block == 0).cast(LONG)
+    blocks = masks.withColumn("_block", F.explode(nearby)).groupBy(*groups, block)
+    return blocks.agg(F.bit_or(own_bits.bitwiseOR(rank_zero)).alias("_mask"))

@@ -32,20 +32,7 @@ def similar_pairs(
     bands = materialize(_bands(distinct_sets, within, _band_count(threshold, miss_rate)), "bands")
     candidates = candidate_pairs(bands, ["_band"], "_set").distinct()
     alike = _verify(candidates, distinct_sets, within).where(F.col("similarity") >= threshold)
-
-    ids = members.select("_set", "id")
-    across = join_skewed(alike, ids.toDF("left", "_a"), "left")
-    across = join_skewed(across, ids.toDF("right", "_b"), "right").select(
-        F.least("_a", "_b").alias("left"),
-        F.greatest("_a", "_b").alias("right"),
-        *within,
-        "similarity",
-    )
-    copies = members.select("_set", F.struct("id", *within).alias("member"))
-    equal = candidate_pairs(copies, ["_set"], "member").select(
-        "left.id", "right.id", *(f"left.{column}" for column in within), F.lit(1.0)
-    )
-    return across.union(equal)
+    return _ids_of_alike_sets(alike, members, within).union(_ids_of_equal_sets(members, within))
 
 
 def _band_count(threshold: float, miss_rate: float) -> int:
@@ -75,3 +62,18 @@ def _verify(candidates: DataFrame, distinct_sets: DataFrame, within: Sequence[st
     shared = F.size(F.array_intersect("_a", "_b"))
     similarity = shared / (F.size("_a") + F.size("_b") - shared)
     return paired.select("left", "right", *within, similarity.alias("similarity"))
+
+
+def _ids_of_alike_sets(alike: DataFrame, members: DataFrame, within: Sequence[str]) -> DataFrame:
+    ids = members.select("_set", "id")
+    named = join_skewed(alike, ids.toDF("left", "_a"), "left")
+    named = join_skewed(named, ids.toDF("right", "_b"), "right")
+    in_order = named.withColumns({"left": F.least("_a", "_b"), "right": F.greatest("_a", "_b")})
+    return in_order.select("left", "right", *within, "similarity")
+
+
+def _ids_of_equal_sets(members: DataFrame, within: Sequence[str]) -> DataFrame:
+    copies = members.select("_set", F.struct("id", *within).alias("member"))
+    return candidate_pairs(copies, ["_set"], "member").select(
+        "left.id", "right.id", *(f"left.{column}" for column in within), F.lit(1.0)
+    )

@@ -17,7 +17,8 @@ class MergedCatalog:
     """The catalog, each row with the `load_no` of the load that last changed its title."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, schema(*CATALOG, load_no=INT), ["titleId"])
+        columns = schema(*CATALOG, load_no=INT)
+        self._table = KeyedTable(spark, path, columns, ["titleId"], has_copies=True)
 
     def read(self) -> DataFrame:
         """The catalog as of the last complete merge."""

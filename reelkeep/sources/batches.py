@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from reelkeep.operators.joins import join_salted
+from reelkeep.operators.joins import join_salted, join_skewed
 from reelkeep.schemas import LONG, schema
 from reelkeep.sources import files
 from reelkeep.sources.tables import empty_table
@@ -60,7 +60,8 @@ class KeyedTable:
 
     A batch writes only its changes; reading takes each key from the last batch that named it.
     After `batches_per_snapshot` batches the whole table is saved and readers start from there.
-    Older subfolders are then unused and may be expired. Null is a key like any other.
+    Older subfolders are then unused and may be expired. Null is a key like any other. Set
+    `has_copies` if a key may hold very many identical rows.
     """
 
     spark: SparkSession
@@ -68,6 +69,7 @@ class KeyedTable:
     columns: StructType
     keys: Sequence[str]
     batches_per_snapshot: int = 50
+    has_copies: bool = False
 
     def upsert(self, rows: DataFrame, batch: int, delete: DataFrame | None = None) -> None:
         """Give the keys of `rows` these rows. Keys that are only in `delete` lose theirs."""
@@ -92,7 +94,8 @@ class KeyedTable:
         if overriding := (snapshot + later)[1:]:
             named = self._changes.read_batches(overriding).groupBy(*self.keys)
             newest = named.agg(F.max(_BATCH).alias("_newest"))
-            rows = join_salted(rows, newest, self.keys, "left", match_nulls=True)
+            join = join_salted if self.has_copies else join_skewed
+            rows = join(rows, newest, self.keys, "left", match_nulls=True)
             rows = rows.where(F.col(_BATCH) == F.coalesce("_newest", _BATCH))
         return rows.select(*self.columns.names)
 

@@ -15,8 +15,6 @@ class HotTitles(BatchStoringJob):
     No estimate is too high, and none is too low by N / `counters` or more, however the stream is
     batched (Agarwal and others 2012). Titles are reported from that share on, so every title with
     twice the share is among them.
-
-    Rows that a counter gives up are booked under a null id, so a summary always adds up to N.
     """
 
     def __init__(self, spark: SparkSession, folder: str, counters: int = 10_000) -> None:
@@ -25,28 +23,25 @@ class HotTitles(BatchStoringJob):
         self._counters = counters
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("tconst").isNotNull()).select("tconst", F.lit(1).alias("rows"))
+        return stream.select("tconst").dropna()
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        merged = rows.union(self.summary(before=batch)).groupBy("tconst")
-        with cached(merged.agg(F.sum("rows").alias("rows"))) as counts:
-            titles = counts.where(F.col("tconst").isNotNull())
-            cut = self._count_to_cut(titles)
-            kept = titles.where(F.col("rows") > cut).withColumn("rows", F.col("rows") - cut)
-            lost = F.least("rows", F.when(F.col("tconst").isNotNull(), cut))
-            self._summaries.write(kept.union(counts.agg(F.lit(None), F.sum(lost))), batch)
+        merged = self.summary(before=batch).union(rows.rollup("tconst").count())
+        with cached(merged.groupBy("tconst").agg(F.sum("rows").alias("rows"))) as counts:
+            titles, total = counts.dropna(), counts.where(F.col("tconst").isNull())
+            lowered = titles.withColumn("rows", F.col("rows") - self._count_to_cut(titles))
+            self._summaries.write(lowered.where(F.col("rows") > 0).union(total), batch)
 
     def summary(self, before: int | None = None) -> DataFrame:
-        """The newest summary, or the one that batch `before` began with."""
+        """The newest summary, or the one that batch `before` began with. N is under the null id."""
         newest = self._summaries.batches(before)[-1:]
         return self._summaries.read_batches(newest).select("tconst", "rows")
 
     def result(self) -> DataFrame:
         summary = self.summary()
-        total = summary.agg(F.sum("rows")).scalar()
-        titles = summary.dropna(subset="tconst").withColumn("total_rows", total)
-        hot = titles.where(F.col("rows") * self._counters >= F.col("total_rows"))
-        return hot.withColumnRenamed("rows", "estimated_rows")
+        total = summary.where(F.col("tconst").isNull()).agg(F.sum("rows")).scalar()
+        titles = summary.dropna().toDF("tconst", "estimated_rows").withColumn("total_rows", total)
+        return titles.where(F.col("estimated_rows") * self._counters >= F.col("total_rows"))
 
     def _count_to_cut(self, titles: DataFrame) -> int:
         """The count of the first title that gets no counter, or 0 if all get one."""
