@@ -23,9 +23,12 @@ from reelkeep.workspace import cached, temporary_tables
 
 Command = Callable[[SparkSession, Config, argparse.Namespace], int | None]
 
+# Status 1 is a failure and 2 a wrong call, so that a scheduler can tell the three apart.
+FOUND_SOMETHING = 3
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. A check that finds something ends with status 1."""
+    """Run one command. A check that finds something ends with a status of its own."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelkeep").setLevel(logging.INFO)
@@ -111,7 +114,7 @@ def _show_findings(findings: DataFrame, arguments: argparse.Namespace) -> int:
         count = findings.count()
         _show(findings, arguments)
     print(f"{count} found")
-    return 1 if count else 0
+    return FOUND_SOMETHING if count else 0
 
 
 def _parser() -> argparse.ArgumentParser:

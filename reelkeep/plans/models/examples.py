@@ -24,6 +24,11 @@ def is_training() -> Column:
     return F.col("row_kind") == TRAIN
 
 
+def repeatable(prediction: Column) -> Column:
+    """The prediction to four decimals. Later ones vary with the order in which tasks finish."""
+    return F.round(prediction, 4)
+
+
 def release_tokens() -> Column:
     """The title's type, audience, decade, and whether it has ended."""
     return F.array(

@@ -13,6 +13,7 @@ from reelkeep.operators.joins import join_skewed
 from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.ranking import RANK
 from reelkeep.plans.catalog import distinct_titles
+from reelkeep.plans.models.examples import repeatable
 from reelkeep.plans.models.segments import cluster_by_genres
 from reelkeep.plans.votes import final_votes, onto_scale, usable_votes
 from reelkeep.schemas import TIME
@@ -25,7 +26,8 @@ def predict_held_out_votes(votes: DataFrame, one_in: int = 5) -> DataFrame:
     is_held_out = F.col("event_id") % one_in == 0
     model = factorize(kept.where(~is_held_out), "voter_id", "tconst")
     held_out = kept.where(is_held_out).select("event_id", "voter_id", "tconst", "rating")
-    return model.predict(held_out).withColumn("predicted", onto_scale(F.col("predicted")))
+    predicted = repeatable(onto_scale(F.col("predicted")))
+    return model.predict(held_out).withColumn("predicted", predicted)
 
 
 def recommend_movies(

@@ -12,6 +12,7 @@ from reelkeep.plans.models.examples import (
     is_training,
     name_tokens,
     release_tokens,
+    repeatable,
     row_kind,
     runtime_tokens,
 )
@@ -34,8 +35,9 @@ def impute_runtimes(basics: DataFrame) -> DataFrame:
     minutes = F.when(F.col("runtimeMinutes") > 0, F.col("runtimeMinutes"))
     titles = basics.distinct().withColumn("actual", minutes)
     tokens = F.concat(release_tokens(), genre_tokens(), name_tokens())
+    estimate = F.coalesce(F.exp("predicted"), F.lit(_USUAL_MINUTES))
     return _regress(titles, F.log("actual"), tokens, usual_error=0.25).withColumn(
-        "predicted", F.coalesce(F.exp("predicted"), F.lit(_USUAL_MINUTES))
+        "predicted", repeatable(F.greatest(estimate, F.lit(1.0)))
     )
 
 
@@ -45,7 +47,7 @@ def forecast_ratings(basics: DataFrame, updates: DataFrame) -> DataFrame:
     titles = basics.distinct().join(figures, "tconst", "left")
     tokens = F.concat(release_tokens(), genre_tokens(), runtime_tokens())
     predicted = _regress(titles, F.col("actual"), tokens, usual_error=1.0)
-    return predicted.withColumn("predicted", onto_scale(F.col("predicted")))
+    return predicted.withColumn("predicted", repeatable(onto_scale(F.col("predicted"))))
 
 
 def suggest_genres(basics: DataFrame, doubt: float = 2.0) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from reelkeep.cli import main
+from reelkeep.cli import FOUND_SOMETHING, main
 from reelkeep.config import Config
 from reelkeep.plans.publishing.refresh import refresh_catalog, run_daily
 from reelkeep.schemas import COUNTED_CATALOG, MESSAGES
@@ -67,7 +67,7 @@ def test_an_appending_lake_differs_from_the_database_until_compacted(spark, conf
     appending = replace(config, lake_mode="append")
     for _ in range(2):
         refresh_catalog(spark, appending)
-    assert main(["reconcile", config_path]) == 1
+    assert main(["reconcile", config_path]) == FOUND_SOMETHING
     main(["compact", config_path])
     refresh_catalog(spark, appending)
     main(["compact", config_path])
@@ -100,7 +100,7 @@ def test_either_store_answers_questions(config_path, config, capsys, store):
 def test_validation_names_a_file_whose_columns_have_moved(config_path, tmp_path, capsys):
     assert main(["validate", config_path]) == 0
     (tmp_path / "akas.tsv").write_text(AKAS_FILE.replace("region\tlanguage", "language\tregion"))
-    assert main(["validate", config_path]) == 1
+    assert main(["validate", config_path]) == FOUND_SOMETHING
     assert "akas.tsv" in capsys.readouterr().out
 
 
