@@ -11,28 +11,40 @@ from reelkeep.workspace import partitions_for
 
 
 def candidate_pairs(
-    members: DataFrame, bucket: Sequence[str], member: str, tile_size: int = 500
+    members: DataFrame,
+    bucket: Sequence[str],
+    member: str,
+    tile_size: int = 500,
+    passive: str | None = None,
 ) -> DataFrame:
     """One row, `left` before `right`, for each two members and bucket that they share.
 
     The caller's filter should keep buckets small. One that is large all the same is cut into
     tiles of about `tile_size` members squared, which go to different tasks; none is dropped.
+    Members for which the column `passive` is true meet the others but not each other.
     `members` is read more than once.
     """
-    strips = (
+    is_active = ~F.col(passive) if passive else F.lit(True)
+    grids = (
         members.groupBy(*bucket)
-        .count()
-        .where(F.col("count") > 1)
-        .select(*bucket, F.ceil(F.col("count") / tile_size).cast(INT).alias("_strips"))
+        .agg(F.count_if(is_active).alias("_rows"), F.count("*").alias("_columns"))
+        .where((F.col("_rows") > 0) & (F.col("_columns") > 1))
+        .withColumns({n: F.ceil(F.col(n) / tile_size).cast(INT) for n in ("_rows", "_columns")})
     )
-    placed = join_skewed(members, strips, bucket).select(
-        *bucket,
-        member,
-        F.pmod(F.hash(member), "_strips").alias("_own"),
-        F.explode(F.sequence(F.lit(0), F.col("_strips") - 1)).alias("_other"),
-    )
-    tile = [*bucket, "_row", "_column"]
-    width = partitions_for(members)
-    left = placed.toDF(*bucket, "left", "_row", "_column").repartition(width, *tile)
-    right = placed.toDF(*bucket, "right", "_column", "_row").repartition(width, *tile)
-    return left.join(right, tile).where(F.col("left") < F.col("right")).select("left", "right")
+    placed = join_skewed(members, grids, bucket)
+    tile, width = [*bucket, "_rows", "_columns"], partitions_for(members)
+
+    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        """Each member in all tiles of one row, or of one column, of its bucket's grid."""
+        return rows.select(
+            *bucket,
+            F.col(member).alias(name),
+            is_active.alias(f"_{name}_active"),
+            F.pmod(F.hash(member), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        ).repartition(width, *tile)
+
+    left = side(placed.where(is_active), "a", "_rows", "_columns")
+    right = side(placed, "b", "_columns", "_rows")
+    pairs = left.join(right, tile).where((F.col("a") < F.col("b")) | ~F.col("_b_active"))
+    return pairs.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"))

@@ -3,14 +3,19 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.candidates import candidate_pairs
 from reelkeep.operators.joins import join_skewed
 from reelkeep.workspace import materialize, partitions_for
 
-_HASHES_PER_BAND = 4
+_LEAST_HASHES_PER_BAND = 4
+
+# How alike two sets are taken to be that have nothing to do with each other.
+_CHANCE_SIMILARITY = 0.1
 
 
 def similar_pairs(
@@ -29,31 +34,42 @@ def similar_pairs(
     members = materialize(members.withColumn("_set", digest), "sets")
     distinct_sets = members.select("_set", *within, "items").distinct()
 
-    bands = materialize(_bands(distinct_sets, within, _band_count(threshold, miss_rate)), "bands")
+    largest_group = members.groupBy(*within).count().agg(F.max("count")).first()[0]
+    keys = _band_keys(within, *band_layout(largest_group or 1, threshold, miss_rate))
+    spread = distinct_sets.repartition(partitions_for(members), "_set")
+    bands = materialize(spread.select("_set", F.explode_outer(keys).alias("_band")), "bands")
     candidates = candidate_pairs(bands, ["_band"], "_set").distinct()
     alike = _verify(candidates, distinct_sets, within).where(F.col("similarity") >= threshold)
     return _ids_of_alike_sets(alike, members, within).union(_ids_of_equal_sets(members, within))
 
 
-def _band_count(threshold: float, miss_rate: float) -> int:
+def band_layout(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands, and of hashes in each, for a search among so many sets.
+
+    Bands widen with the logarithm of that number, so that a set meets about one stranger per band
+    however many there are. Their number then follows from the rate at which pairs may be missed.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    band_misses = 1 - threshold**_HASHES_PER_BAND
-    return math.ceil(math.log(miss_rate, band_misses)) if band_misses else 1
-
-
-def _bands(distinct_sets: DataFrame, within: Sequence[str], count: int) -> DataFrame:
-    """One row per set and band, with a key that two sets share if they agree on the whole band."""
-    minima = [F.expr(f"min(xxhash64(_item ^ {n}))") for n in range(count * _HASHES_PER_BAND)]
-    keys = F.array(*(F.xxhash64(*within, *minima[band::count]) for band in range(count)))
-    return (
-        distinct_sets.repartition(partitions_for(distinct_sets), "_set")
-        .withColumn("_item", F.explode("items"))
-        .withColumn("_item", F.xxhash64("_item"))
-        .groupBy("_set", *within)
-        .agg(keys.alias("_keys"))
-        .select("_set", F.explode("_keys").alias("_band"))
-    )
+    width = max(math.ceil(math.log(sets, 1 / _CHANCE_SIMILARITY)), _LEAST_HASHES_PER_BAND)
+    band_misses = 1 - threshold**width
+    return (math.ceil(math.log(miss_rate, band_misses)) if band_misses else 1), width
+
+
+def _band_keys(within: Sequence[str], bands: int, width: int) -> Column:
+    """For each band a key that two non-empty sets share if they agree on all of its hashes."""
+    # Multiplying by an odd number permutes the 64-bit integers.
+    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | 1
+
+    @F.arrow_udf("array<bigint>")
+    def band_keys(sets: pa.Array) -> pa.Array:
+        items, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        keys = [sum(np.minimum.reduceat(items * m, starts) for m in band) for band in multipliers]
+        flat = np.column_stack(keys).view(np.int64).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, flat.size + 1, bands), flat)
+
+    return band_keys(F.transform("items", lambda item: F.xxhash64(*within, item)))
 
 
 def _verify(candidates: DataFrame, distinct_sets: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -31,7 +31,7 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
-        """Slice rows by ascending `order`. The slices are stored, as their borders are sampled."""
+        """Slice rows by `order`. The slices are stored, as their borders are sampled."""
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         sliced = materialize(sliced, "slices")
         return cls(sliced, sliced, keys, order)
@@ -56,7 +56,7 @@ class OrderedGroups:
         return self._extend(totals, carried, sums)
 
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the last non-null input value among the group's earlier rows."""
+        """Add the last non-null input value among the group's earlier rows; the order ascends."""
         place = F.when(value.isNotNull(), F.struct(*self._order))
         lasts = self._per_slice({name: F.max_by(value, place)})
         carried = F.last(name, ignorenulls=True).over(self._earlier_slices())

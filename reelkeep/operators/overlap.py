@@ -1,16 +1,26 @@
 """An exact join of sets on their overlap, with a prefix filter (Chaudhuri and others 2006)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.functions.fingerprints import fingerprint
 from reelkeep.operators.candidates import candidate_pairs
 from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.ranking import top_n_per_group
 from reelkeep.schemas import INT
 from reelkeep.workspace import materialize
 
 
-def overlapping_sets(rows: DataFrame, set_id: str, element: str, min_shared: int) -> DataFrame:
+def overlapping_sets(
+    rows: DataFrame,
+    set_id: str,
+    element: str,
+    min_shared: int,
+    *,
+    best: int | None = None,
+    crowd: int = 1000,
+) -> DataFrame:
     """Each two sets, `left` before `right`, that have `min_shared` or more elements in common.
 
     `shared` is the exact number of these and `similarity` the exact Jaccard index.
@@ -18,32 +28,26 @@ def overlapping_sets(rows: DataFrame, set_id: str, element: str, min_shared: int
     Elements are ordered from rare to common. The last `min_shared` - 1 of a set are its tail and
     the others its prefix. If two sets overlap enough, the rarest element that they share is in
     both prefixes, so only prefixes propose candidates. An element that is in a great many sets
-    is mostly in their tails and so does not pair them with each other. Tail elements are then
-    looked up one by one, and a candidate is dropped as soon as it cannot reach `min_shared`.
+    is mostly in their tails and so does not pair them with each other.
+
+    Several such elements do relate all their sets. A caller that wants only each set's `best`
+    partners, by similarity and then id, is spared that: elements in more than `crowd` sets then
+    propose no pair that is proven to be on neither set's list. The lists stay exact.
     """
     members = rows.select(F.col(set_id).alias("id"), F.col(element).alias("element")).distinct()
     members = materialize(_with_frequency(members), "members")
     sets = materialize(_describe_sets(members, min_shared), "sets")
+    prefixes = join_skewed(members, sets, "id").where(_is_in_prefix())
+    prefixes = materialize(prefixes.select("id", "element", "place", "prefix_end"), "prefixes")
 
-    prefixes = join_skewed(members, sets, "id").where(F.col("place") <= F.col("prefix_end"))
-    prefixes = prefixes.select("element", F.struct("prefix_end", "id").alias("set"))
-    pairs = (
-        candidate_pairs(materialize(prefixes, "prefixes"), ["element"], "set")
-        .groupBy(F.col("left.id").alias("left"), F.col("right.id").alias("right"))
-        .agg(F.count("*").alias("shared"))
-    )
-    # The left prefix ends first, so every shared element not counted yet is in the left tail.
-    left_sets = sets.select(F.col("id").alias("left"), F.col("size").alias("left_size"), "tail")
-    pairs = join_skewed(pairs, left_sets, "left")
-    in_right = members.select(F.col("id").alias("right"), "element", F.lit(True).alias("found"))
-    for checked in range(1, min_shared):
-        probes = pairs.withColumn("element", F.element_at("tail", checked))
-        pairs = (
-            join_skewed(probes, in_right, ["right", "element"], "left")
-            .withColumn("shared", F.col("shared") + F.col("found").isNotNull().cast(INT))
-            .where(F.col("shared") > checked)
-            .drop("element", "found")
-        )
+    is_crowded = F.col("place.count") > crowd
+    if best is None or prefixes.where(is_crowded).isEmpty():
+        pairs = _count_in_prefixes(prefixes)
+    else:
+        outranked = materialize(_outranked(members.where(is_crowded), sets, best), "outranked")
+        pairs = _count_around_outranked(prefixes, outranked)
+
+    pairs = _count_in_tails(pairs, members, sets, min_shared)
     pairs = join_skewed(pairs, sets.select(F.col("id").alias("right"), "size"), "right")
     similarity = F.col("shared") / (F.col("left_size") + F.col("size") - F.col("shared"))
     return pairs.select(
@@ -69,3 +73,64 @@ def _describe_sets(members: DataFrame, min_shared: int) -> DataFrame:
     )
     sizes = members.groupBy("id").agg(F.count("*").alias("size"))
     return sizes.where(F.col("size") >= min_shared).join(ends, "id")
+
+
+def _is_in_prefix() -> Column:
+    return F.col("place") <= F.col("prefix_end")
+
+
+def _count_in_prefixes(prefixes: DataFrame, passive: str | None = None) -> DataFrame:
+    """The candidates with the number of elements that proposed them. The left prefix ends first."""
+    proposers = prefixes.withColumn("set", F.struct("prefix_end", "id"))
+    return (
+        candidate_pairs(proposers, ["element"], "set", passive=passive)
+        .groupBy(F.col("left.id").alias("left"), F.col("right.id").alias("right"))
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _outranked(crowded: DataFrame, sets: DataFrame, best: int) -> DataFrame:
+    """The prefix members whose set is, from that element on, the same as `best` sets before it.
+
+    Sets go by size, then id. Whoever shares nothing rarer with such a set shares at least as much
+    with each of those before it, and so prefers them.
+    """
+    prints = fingerprint("element")
+    from_the_end = OrderedGroups.of(crowded, ["id"], [F.desc("place")]).with_running_sums(**prints)
+    in_prefix = join_skewed(from_the_end.rows, sets, "id").where(_is_in_prefix())
+    first = top_n_per_group(in_prefix, ["element", *prints], ["size", "id"], best)
+    return in_prefix.join(first, ["id", "element"], "left_anti").select("id", "element")
+
+
+def _count_around_outranked(prefixes: DataFrame, outranked: DataFrame) -> DataFrame:
+    """Like `_count_in_prefixes`, but two outranked members only add to a pair found elsewhere."""
+    flagged = outranked.withColumn("outranked", F.lit(True))
+    marked = prefixes.join(flagged, ["id", "element"], "left").fillna(False, "outranked")
+    pairs = _count_in_prefixes(materialize(marked, "prefixes"), passive="outranked")
+    probes = join_skewed(pairs, outranked.toDF("left", "element"), "left", "left")
+    return (
+        join_skewed(probes, flagged.toDF("right", "element", "found"), ["right", "element"], "left")
+        .groupBy("left", "right")
+        .agg((F.max("shared") + F.count("found")).alias("shared"))
+    )
+
+
+def _count_in_tails(
+    pairs: DataFrame, members: DataFrame, sets: DataFrame, min_shared: int
+) -> DataFrame:
+    """Complete `shared`, dropping a candidate as soon as it cannot reach `min_shared`.
+
+    The left prefix ends first, so every shared element not counted yet is in the left tail.
+    """
+    left_sets = sets.select(F.col("id").alias("left"), F.col("size").alias("left_size"), "tail")
+    pairs = join_skewed(pairs, left_sets, "left")
+    in_right = members.select(F.col("id").alias("right"), "element", F.lit(True).alias("found"))
+    for checked in range(1, min_shared):
+        probes = pairs.withColumn("element", F.element_at("tail", checked))
+        pairs = (
+            join_skewed(probes, in_right, ["right", "element"], "left")
+            .withColumn("shared", F.col("shared") + F.col("found").isNotNull().cast(INT))
+            .where(F.col("shared") > checked)
+            .drop("element", "found")
+        )
+    return pairs

@@ -18,7 +18,7 @@ def liked_by_the_same(
     A fan is a known voter who gave `min_rating` or more. Two titles must share `min_shared` fans.
     """
     likes = usable_votes(votes, "voter_id").where(F.col("rating") >= min_rating)
-    pairs = overlapping_sets(likes, "tconst", "voter_id", min_shared)
+    pairs = overlapping_sets(likes, "tconst", "voter_id", min_shared, best=n)
     both_ways = F.array(
         F.struct(F.col("left").alias("tconst"), F.col("right").alias("similar_tconst")),
         F.struct(F.col("right").alias("tconst"), F.col("left").alias("similar_tconst")),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.compare import differing_keys
+from reelkeep.operators.compare import changed_keys
 from reelkeep.operators.joins import join_salted
 from reelkeep.plans.changes.feeds import differing_titles
 from reelkeep.schemas import BASICS, CATALOG, DATE, INT, schema
@@ -38,10 +38,10 @@ class MergedCatalog:
             return
         with temporary_tables(catalog.sparkSession):
             delivery = materialize(numbered, "delivery")
-            differing = differing_keys(delivery.drop("load_no"), self.read(), "titleId")
-            differing = materialize(differing.select("titleId"), "differing-titles")
-            replacements = join_salted(delivery, differing, "titleId", "left_semi")
-            self._table.upsert(replacements, load_no, delete=differing)
+            changed = changed_keys(delivery.drop("load_no"), self.read(), "titleId")
+            changed = materialize(changed, "changed-titles")
+            replacements = join_salted(delivery, changed, "titleId", "left_semi")
+            self._table.upsert(replacements, load_no, delete=changed)
 
 
 class TitleHistory:

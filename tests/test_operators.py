@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from reelkeep.operators.asof import join_as_of
 from reelkeep.operators.candidates import candidate_pairs
-from reelkeep.operators.compare import differing_keys
+from reelkeep.operators.compare import changed_keys, differing_keys
 from reelkeep.operators.components import connected_components
 from reelkeep.operators.cores import core_edges
 from reelkeep.operators.factorization import factorize
 from reelkeep.operators.fixed_point import NotConverged, fixed_point
 from reelkeep.operators.gaps import first_unused_ranks
 from reelkeep.operators.joins import SaltedTable, join_salted, join_skewed
-from reelkeep.operators.minhash import similar_pairs
+from reelkeep.operators.minhash import band_layout, similar_pairs
 from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.overlap import overlapping_sets
 from reelkeep.operators.pagerank import page_rank
@@ -146,6 +146,22 @@ def test_differing_keys_pairs_rows_off_one_to_one(spark):
     assert_same_rows(found, [("twice", 2, 1, 1, 0), ("blank", 1, 1, 1, 1), ("gone", 1, 0, 1, 0)])
 
 
+def test_changed_keys_notice_copies_and_values_that_only_moved(spark):
+    versions = {
+        "reordered": ([("x", None), ("y", "")], [("y", ""), ("x", None)]),
+        "two more copies": ([("x", "y")], [("x", "y")] * 3),
+        "null moved": ([("x", None)], [(None, "x")]),
+        "border moved": ([("xy", "z")], [("x", "yz")]),
+        "swapped between rows": ([("p", "x"), ("q", "y")], [("p", "y"), ("q", "x")]),
+        "blank": ([("", "x")], [(None, "x")]),
+        None: ([], [(None, None)]),
+    }
+    sides = ([(key, *row) for key, both in versions.items() for row in both[n]] for n in (0, 1))
+    left, right = (frame(spark, "key string, a string, b string", rows) for rows in sides)
+    expected = [(key,) for key in versions if key != "reordered"]
+    assert_same_rows(changed_keys(left, right, "key"), expected)
+
+
 @pytest.mark.parametrize("n", [1, 64, 150])
 def test_first_unused_ranks(spark, n):
     used = {
@@ -172,6 +188,29 @@ def test_a_large_bucket_is_tiled_without_losing_or_doubling_a_pair(spark):
     assert largest_partition_share(pairs) < 0.3
 
 
+def test_passive_members_meet_the_others_but_not_each_other(spark):
+    active = range(0, 60, 5)
+    members = [("mixed", n, n not in active) for n in range(60)] + [("idle", 1, True)] * 2
+    rows = frame(spark, "bucket string, id int, waits boolean", members)
+    pairs = candidate_pairs(rows, ["bucket"], "id", 10, passive="waits")
+    assert_same_rows(pairs, [pair for pair in combinations(range(60), 2) if {*pair} & {*active}])
+
+
+def test_bands_widen_with_the_data_and_keep_the_miss_rate():
+    for sets in (1, 10**4, 10**6, 10**9):
+        bands, width = band_layout(sets, 0.7, 0.002)
+        assert (1 - 0.7**width) ** bands <= 0.002
+        assert sets <= 10**width
+
+
+def test_similar_pairs_just_at_the_threshold_are_hardly_ever_missed(spark):
+    starts = range(0, 40_000, 20)
+    sets = [(n, [*range(n, n + 8)]) for n in starts]
+    sets += [(n + 1, [*range(n + 1, n + 10)]) for n in starts]
+    found = similar_pairs(frame(spark, "id int, items array<int>", sets), 0.7)
+    assert 1985 <= found.where("similarity = 0.7").count() == found.count()
+
+
 def test_similar_pairs_expand_copies_and_stay_within_their_group(spark):
     base, near, far = list("abcdefghij"), list("abcdefghiX"), list("abcdeVWXYZ")
     sets = [(1, 0, base), (2, 0, base[::-1] + base), (3, 0, near), (4, 0, far), (5, 1, base)]
@@ -194,6 +233,29 @@ def test_overlapping_sets_are_exact_with_elements_that_are_everywhere(spark, min
     assert_same_rows(found, [p for p in brute_force.jaccard_pairs(sets) if p[2] >= min_shared])
 
 
+@pytest.mark.parametrize("min_shared", [1, 3])
+def test_best_partners_stay_exact_without_pairing_all_sets_of_common_elements(spark, min_shared):
+    dice = random.Random(6)
+    sets = defaultdict(set)
+    for element, share in enumerate([1.0, 1.0, 1.0, 1.0, 0.9, 0.5, 0.3, *[0.02] * 90]):
+        for member in dice.sample(range(300), int(300 * share)):
+            sets[member].add(element)
+    rows = [(member, element) for member, elements in sets.items() for element in elements]
+
+    def best_three(pairs):
+        partners = defaultdict(list)
+        for left, right, _, similarity in pairs:
+            partners[left].append((-similarity, right))
+            partners[right].append((-similarity, left))
+        return {member: sorted(found)[:3] for member, found in partners.items()}
+
+    table = frame(spark, "id int, element int", rows)
+    found = tuples(overlapping_sets(table, "id", "element", min_shared, best=3, crowd=50))
+    related = {*brute_force.jaccard_pairs(sets)}
+    assert {*found} <= related and len(found) < len(related) / 5
+    assert best_three(found) == best_three(related)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     star = [(500, leaf) for leaf in range(300, 400)]
     edges = [*pairwise(range(150)), *star, (700, 701), (701, 700)]
