@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import join_salted, join_skewed
+from reelkeep.operators.joins import join_salted
 from reelkeep.operators.ranking import latest_per_key
 from reelkeep.schemas import AKAS, BASICS
 from reelkeep.sources.lines import parse_lines
@@ -23,13 +23,18 @@ def join_titles(akas: DataFrame, titles: DataFrame) -> DataFrame:
     return join_salted(akas, _by_title_id(titles), "titleId")
 
 
-def join_counted(akas: DataFrame, basics: DataFrame) -> DataFrame:
-    """The distinct rows of `join_catalog` with their numbers of `copies`, which are never made."""
-    names = akas.groupBy(*akas.columns).agg(F.count("*").alias("_names"))
-    titles = basics.groupBy(*basics.columns).agg(F.count("*").alias("_titles"))
-    copies = F.col("_names") * F.col("_titles")
-    joined = join_skewed(names, _by_title_id(titles), "titleId")
-    return joined.withColumn("copies", copies).drop("_names", "_titles")
+def count_rows_per_title(akas: DataFrame, basics: DataFrame, *facts: str) -> DataFrame:
+    """Each title of `join_catalog` with the named facts, and its number of rows as `copies`.
+
+    The repeats in `basics` must be copies. Both tables are counted per id first, so no id is hot
+    and the join needs no shuffle of its own.
+    """
+    names = akas.groupBy(F.col("titleId").alias("tconst")).agg(F.count("*").alias("_names"))
+    titles = basics.groupBy("tconst").agg(
+        F.count("*").alias("_titles"), *(F.any_value(fact).alias(fact) for fact in facts)
+    )
+    copies = (F.col("_names") * F.col("_titles")).alias("copies")
+    return names.join(titles, "tconst").select("tconst", *facts, copies)
 
 
 def load_catalog(spark: SparkSession, akas_path: str, basics_path: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Average movie runtime per year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.functions.titles import is_timed_movie
+from reelkeep.plans.catalog import count_rows_per_title
 
 
 def first_listings(names: DataFrame) -> DataFrame:
@@ -18,7 +19,18 @@ def average_runtime_by_year(catalog: DataFrame, exact: bool = False) -> DataFram
     column, as a compacted lake does, each row counts that often.
     """
     weight = F.coalesce("copies", F.lit(1)) if "copies" in catalog.columns else F.lit(1)
+    return _average_per_year(first_listings(catalog).where(is_timed_movie()), weight, exact)
+
+
+def average_runtime_of_tables(akas: DataFrame, basics: DataFrame, exact: bool = False) -> DataFrame:
+    """The same report straight from the two typed tables, without making their catalog."""
+    movies = basics.where(is_timed_movie())
+    listed = count_rows_per_title(first_listings(akas), movies, "startYear", "runtimeMinutes")
+    return _average_per_year(listed, F.col("copies"), exact)
+
+
+def _average_per_year(movies: DataFrame, weight: Column, exact: bool) -> DataFrame:
     minutes, rows = F.sum(F.col("runtimeMinutes") * weight), F.sum(weight)
     average = minutes / rows if exact else F.call_function("div", minutes, rows)
-    years = first_listings(catalog).where(is_timed_movie()).groupBy("startYear")
-    return years.agg(average.alias("avgRunTime")).select("avgRunTime", "startYear")
+    years = movies.groupBy("startYear").agg(average.alias("avgRunTime"))
+    return years.select("avgRunTime", "startYear")

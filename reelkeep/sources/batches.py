@@ -88,16 +88,18 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were when batch `before` began."""
         snapshot, later = self._parts(before)
-        rows = self._changes.read_batches(later).where(~F.col("deleted")).drop("deleted")
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_batches(snapshot))
+        rows = self._written(later[:-1]).unionByName(self._snapshots.read_batches(snapshot))
         if overriding := (snapshot + later)[1:]:
             named = self._changes.read_batches(overriding).groupBy(*self.keys)
             newest = named.agg(F.max(_BATCH).alias("_newest"))
             join = join_salted if self.has_copies else join_skewed
             rows = join(rows, newest, self.keys, "left", match_nulls=True)
-            rows = rows.where(F.col(_BATCH) == F.coalesce("_newest", _BATCH))
-        return rows.select(*self.columns.names)
+            rows = rows.where(F.col(_BATCH) == F.coalesce("_newest", _BATCH)).drop("_newest")
+        # Nothing overrides the last batch, so its rows go around the join.
+        return rows.unionByName(self._written(later[-1:])).select(*self.columns.names)
+
+    def _written(self, batches: Sequence[int]) -> DataFrame:
+        return self._changes.read_batches(batches).where(~F.col("deleted")).drop("deleted")
 
     @property
     def _changes(self) -> BatchLog:

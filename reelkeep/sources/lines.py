@@ -1,5 +1,6 @@
 """Deliveries kept as tables of numbered raw lines, and the way between such tables and files."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from reelkeep.functions.parsing import computed_once, convert, is_blank, present, split_fields
 from reelkeep.operators.joins import join_skewed
-from reelkeep.workspace import materialize, new_folder
+from reelkeep.workspace import estimated_bytes, materialize, new_folder
 
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
 _ROW_BITS = 33
+
+# These two only decide over how many files a small delivery is spread.
+_STORED_BYTES_PER_LINE = 20
 _LEAST_LINES_PER_FILE = 5000
 
 
@@ -74,17 +78,18 @@ def restore_files(lines: DataFrame) -> str:
     """Write a table of lines as loadable text files to a new working folder, and return that.
 
     A load does not depend on which file holds a line, so nothing is shuffled and a huge file is
-    not put together again. Each task writes its own lines, in files of no more than one core's
-    share, and every file gets the header of the delivery's first one.
+    not put together again. Each task writes its own lines, in files of about one core's share
+    at most, and every file gets the header of the delivery's first one.
     """
     spark = lines.sparkSession
     # A blank first line would make the reader drop the first row of data in its place.
-    headed_file = F.when(is_header() & ~is_blank(F.col("line")), F.col("file_name"))
-    header, total = lines.agg(F.min_by("line", headed_file), F.count("*")).first()
+    first = lines.where(is_header() & ~is_blank(F.col("line"))).orderBy("file_name").first()
+    header = first.line if first else "unnamed"
+    total = min(estimated_bytes(lines) // _STORED_BYTES_PER_LINE, sys.maxsize)
     per_file = max(total // spark.sparkContext.defaultParallelism, _LEAST_LINES_PER_FILE)
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) % per_file == 0
     data = F.when(~is_header(), F.col("line"))
-    text = F.concat_ws("\n", F.when(opens_file, header or "unnamed"), data)
+    text = F.concat_ws("\n", F.when(opens_file, header), data)
     folder = new_folder(spark, "delivery")
     lines.select(text).write.option("maxRecordsPerFile", per_file).text(folder)
     return folder

@@ -37,6 +37,10 @@ def test_average_runtime_pushes_its_filters_and_reads_only_its_columns(spark, sa
     }
 
 
+def test_average_runtime_joins_on_the_partitioning_of_its_counts(spark, sample_dir):
+    assert final_plan(reports.avg_runtime_by_year(spark, sample_dir)).count("Exchange") == 3
+
+
 def test_a_report_on_a_partitioned_lake_opens_only_the_movies(spark, sample_dir, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), partition_by="titleType")
     lake.write(build_catalog(spark, sample_dir))
