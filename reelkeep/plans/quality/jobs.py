@@ -1,10 +1,11 @@
-"""Quality checks over the typed title tables of a data folder."""
+"""Quality checks over the typed tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkeep.operators.compare import stack
 from reelkeep.plans.quality.audits import audit_keys, count_join_rows, profile_columns
 from reelkeep.plans.quality.duplicates import duplicate_clusters, near_duplicates
+from reelkeep.plans.quality.feeds import daily_feed_health, stray_ids
 from reelkeep.sources.tables import Tables
 
 
@@ -27,6 +28,22 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_keys(tables.akas, tables.basics)
 
 
+def stray_title_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids under which names, votes and updates get lost, each with the one probably meant."""
+    tables = Tables(spark, data_dir)
+    return stray_ids(
+        tables.basics,
+        names=tables.akas.select("titleId"),
+        votes=tables.votes.select("tconst"),
+        updates=tables.updates.select("tconst"),
+    )
+
+
+def vote_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many votes came in twice, unusable, early or overdue."""
+    return daily_feed_health(Tables(spark, data_dir).votes)
+
+
 def near_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of movies of one year with nearly the same primary title, as candidates for merging."""
     return near_duplicates(Tables(spark, data_dir).basics)
