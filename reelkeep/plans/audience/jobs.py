@@ -16,9 +16,9 @@ def approx_title_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people rated each genre per day and trailing week, from stored sketches."""
     tables = Tables(spark, data_dir)
-    stored = Lake(spark, new_folder(spark, "sketches"))
+    stored = Lake(spark, new_folder(spark, "sketches"), columns=reach.DAILY_SKETCHES)
     stored.write(reach.daily_genre_sketches(tables.votes, tables.basics))
-    return reach.trailing_reach(stored.read(reach.DAILY_SKETCHES))
+    return reach.trailing_reach(stored.read())
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:

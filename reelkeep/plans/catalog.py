@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reelkeep.operators.joins import join_salted
 from reelkeep.operators.ranking import latest_per_key
-from reelkeep.schemas import AKAS, BASICS
+from reelkeep.schemas import AKAS, BASICS, LEGACY_AKAS
 from reelkeep.sources.lines import parse_lines
-from reelkeep.sources.tsv import read_tsv
+from reelkeep.sources.tsv import DELIVERY, LEGACY, read_tsv
 
 
 def join_catalog(akas: DataFrame, basics: DataFrame) -> DataFrame:
@@ -37,9 +37,14 @@ def count_rows_per_title(akas: DataFrame, basics: DataFrame, *facts: str) -> Dat
     return names.join(titles, "tconst").select("tconst", *facts, copies)
 
 
-def load_catalog(spark: SparkSession, akas_path: str, basics_path: str) -> DataFrame:
-    """The catalog of a delivery that lies in tab-separated files."""
-    return join_catalog(read_tsv(spark, akas_path, AKAS), read_tsv(spark, basics_path, BASICS))
+def load_catalog(
+    spark: SparkSession, akas_path: str, basics_path: str, legacy_format: bool = False
+) -> DataFrame:
+    """The catalog of a delivery that lies in tab-separated files, optionally as the old table."""
+    names, dialect = (LEGACY_AKAS, LEGACY) if legacy_format else (AKAS, DELIVERY)
+    return join_catalog(
+        read_tsv(spark, akas_path, names, dialect), read_tsv(spark, basics_path, BASICS, dialect)
+    )
 
 
 def distinct_titles(basics: DataFrame, *facts: str) -> DataFrame:

@@ -1,12 +1,29 @@
-"""The catalogs of the two deliveries in a data folder."""
+"""The two deliveries in a data folder: putting them there, and their catalogs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkeep.plans.catalog import join_catalog, load_catalog
+from reelkeep.plans.catalog import delivered_titles, join_catalog, load_catalog
+from reelkeep.schemas import AKAS
 from reelkeep.sources.lake import Lake
-from reelkeep.sources.lines import restore_files
+from reelkeep.sources.lines import read_lines, restore_files
 from reelkeep.sources.tables import Tables
-from reelkeep.workspace import new_folder, side_by_side
+from reelkeep.sources.tsv import read_tsv
+from reelkeep.workspace import new_folder, side_by_side, temporary_tables
+
+
+def store_older_delivery(spark: SparkSession, akas: str, basics: str, data_dir: str) -> None:
+    """Make a folder's typed tables from files. Of several lines for one title the last stands."""
+    with temporary_tables(spark):
+        titles = delivered_titles(read_lines(spark, basics))
+        Tables(spark, data_dir).create(title_akas=read_tsv(spark, akas, AKAS), title_basics=titles)
+
+
+def store_newer_delivery(spark: SparkSession, akas: str, basics: str, data_dir: str) -> None:
+    """Make a folder's tables of raw lines from files."""
+    with temporary_tables(spark):
+        Tables(spark, data_dir).create(
+            akas_lines=read_lines(spark, akas), basics_lines=read_lines(spark, basics)
+        )
 
 
 def older_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from reelkeep.schemas import AKAS, BASICS, LEGACY_AKAS
 from reelkeep.sources.lake import Lake
 from reelkeep.sources.lines import restore_files
 from reelkeep.sources.tables import Tables
-from reelkeep.sources.tsv import Dialect, describe_tsv, read_tsv
+from reelkeep.sources.tsv import LEGACY, Dialect, describe_tsv, read_tsv
 from reelkeep.workspace import new_folder, side_by_side
 
 
@@ -37,14 +37,14 @@ def tsv_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     Enclosing quotes are stripped, and an unclosed one swallows the rest of its line.
     """
     folder = restore_files(Tables(spark, data_dir).akas_lines)
-    return read_tsv(spark, folder, LEGACY_AKAS, Dialect(missing=None, quote='"'))
+    return read_tsv(spark, folder, LEGACY_AKAS, LEGACY)
 
 
 def load_repartitioned(spark: SparkSession, data_dir: str, pieces: int = 200) -> DataFrame:
     """The title files stored as `pieces` evenly filled Parquet files, as read back."""
-    lake = Lake(spark, new_folder(spark, "basics"))
+    lake = Lake(spark, new_folder(spark, "basics"), columns=BASICS)
     lake.write(load_basics(spark, data_dir).repartition(pieces))
-    return lake.read(BASICS)
+    return lake.read()
 
 
 def tsv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

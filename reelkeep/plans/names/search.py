@@ -52,9 +52,9 @@ def build_index(akas: DataFrame) -> DataFrame:
 
 def write_index(akas: DataFrame, folder: str) -> DataFrame:
     """Replace the index in the folder and return it. Files are sorted, so lookups skip most."""
-    stored = Lake(akas.sparkSession, folder)
+    stored = Lake(akas.sparkSession, folder, columns=INDEX)
     stored.write(build_index(akas).sortWithinPartitions("word"))
-    return stored.read(INDEX)
+    return stored.read()
 
 
 def search(index: DataFrame, text: str, n: int = 10) -> DataFrame:

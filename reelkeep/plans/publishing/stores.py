@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.compare import differing_keys
-from reelkeep.schemas import CATALOG, COUNTED_CATALOG
+from reelkeep.schemas import LONG, schema
 from reelkeep.sources.lake import Lake
 from reelkeep.workspace import session_settings
 
@@ -41,10 +41,12 @@ def reconcile(in_lake: DataFrame, in_database: DataFrame) -> DataFrame:
     )
 
 
-def compact(lake: Lake) -> None:
-    """Keep each distinct catalog row once, with the number of `copies` that it stands for.
+def read_counted(lake: Lake) -> DataFrame:
+    """The lake's rows with the `copies` that each stands for: one, unless it was compacted."""
+    return lake.read(schema(*lake.columns, copies=LONG)).fillna(1, "copies")
 
-    Rows appended since an earlier compaction count as one copy each, so this can be repeated.
-    """
-    copies = F.sum(F.coalesce("copies", F.lit(1))).alias("copies")
-    lake.rewrite(lake.read(COUNTED_CATALOG).groupBy(*CATALOG.names).agg(copies))
+
+def compact(lake: Lake) -> None:
+    """Keep each distinct catalog row once, with its number of `copies`. This can be repeated."""
+    distinct = read_counted(lake).groupBy(*lake.columns.names)
+    lake.rewrite(distinct.agg(F.sum("copies").alias("copies")))

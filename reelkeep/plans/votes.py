@@ -9,6 +9,9 @@ from reelkeep.operators.repeats import drop_repeats
 LOWEST_RATING = 1
 HIGHEST_RATING = 10
 
+# The watermarked column of a vote stream whose ids may be forgotten.
+FIRST_SEEN = "first_seen"
+
 
 def is_rating(value: Column) -> Column:
     """Whether the value lies on the rating scale."""
@@ -30,7 +33,9 @@ def usable_votes(votes: DataFrame, *filled: str) -> DataFrame:
 
 def distinct_votes(votes: DataFrame, *columns: str) -> DataFrame:
     """Each vote once, however often it was delivered: its id, title, rating and `columns`."""
-    return drop_repeats(votes.select("event_id", "tconst", "rating", *columns), ["event_id"])
+    identity = ["event_id", FIRST_SEEN] if FIRST_SEEN in votes.columns else ["event_id"]
+    needed = votes.select(*identity, "tconst", "rating", *columns)
+    return drop_repeats(needed, identity).drop(FIRST_SEEN)
 
 
 def title_totals(votes: DataFrame) -> DataFrame:

@@ -56,10 +56,12 @@ LEGACY_AKAS = schema(*(StructField("types", INT) if f.name == "types" else f for
 
 TITLE_FACTS = schema(*BASICS.fields[1:])
 CATALOG = schema(*AKAS, *TITLE_FACTS)
+LEGACY_CATALOG = schema(*LEGACY_AKAS, *TITLE_FACTS)
 COUNTED_CATALOG = schema(*CATALOG, copies=LONG)
 
 LINES = schema(line_id=LONG, file_name=TEXT, line_no=LONG, line=TEXT)
 VOTES = schema(event_id=LONG, tconst=TEXT, rating=INT, ts=TIME, voter_id=LONG, received_at=TIME)
 MESSAGES = schema(msg_id=LONG, received_at=TIME, payload=TEXT)
 PAYLOAD = schema(tconst=TEXT, rating=INT, ts=TIME, event_id=LONG)
-UPDATES = schema(update_id=LONG, tconst=TEXT, averageRating=DOUBLE, numVotes=INT, published_at=TIME)
+RATINGS_FILE = schema(tconst=TEXT, averageRating=DOUBLE, numVotes=INT)
+UPDATES = schema(*schema(update_id=LONG), *RATINGS_FILE, published_at=TIME)

@@ -6,6 +6,7 @@ a batch again replaces it. A table has one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,13 @@ class BatchLog:
         writer = rows.select(*self.columns.names).write.options(**files.WRITE_SUCCESS_MARKER)
         writer.parquet(self._folder(batch), mode="overwrite")
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches in ascending order, optionally below `before`."""
-        complete = files.subfolders_holding(self.spark, self.path, files.SUCCESS_MARKER)
-        numbers = sorted(int(name.removeprefix(f"{_BATCH}=")) for name in complete)
-        return [number for number in numbers if before is None or number < before]
+    def batches(self, before: int | None = None, after: int = -1) -> list[int]:
+        """The numbers of the complete batches in ascending order, optionally between two others."""
+        return [n for n in self._begun(before) if n > after and self._is_complete(n)]
+
+    def newest(self, before: int | None = None) -> list[int]:
+        """The last of `batches`, as a list of one or none. Older ones are not looked into."""
+        return list(islice(filter(self._is_complete, reversed(self._begun(before))), 1))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those below `before`."""
@@ -50,6 +53,14 @@ class BatchLog:
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
+    def _begun(self, before: int | None) -> list[int]:
+        names = (name.partition("=") for name in files.subfolders(self.spark, self.path))
+        numbers = sorted(int(number) for kind, _, number in names if kind == _BATCH)
+        return [number for number in numbers if before is None or number < before]
+
+    def _is_complete(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch)}/{files.SUCCESS_MARKER}")
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_BATCH}={batch}"
 
@@ -112,6 +123,5 @@ class KeyedTable:
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, as a list of one or none, and the batches after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        changes = self._changes.batches(before)
-        return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
+        snapshot = self._snapshots.newest(before)
+        return snapshot, self._changes.batches(before, after=max(snapshot, default=-1))

@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def modified_at(spark: SparkSession, folder: str, name: str) -> int | None:
+    """When the folder's file of that name was written, in milliseconds; None if it is missing."""
+    return next((found.getModificationTime() for found in _glob(spark, folder, name)), None)
+
+
 def on_local_disk(spark: SparkSession, path: str) -> bool:
     """Whether the path is reached through the operating system rather than a storage service."""
     system, _ = _locate(spark, path)
@@ -31,13 +36,6 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
-def subfolders_holding(spark: SparkSession, folder: str, marker: str) -> list[str]:
-    """The names of the subfolders in which there is a file called `marker`, sorted."""
-    return sorted(
-        found.getPath().getParent().getName() for found in _glob(spark, folder, f"*/{marker}")
-    )
-
-
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but Spark's own output, since overwriting would lose it."""
     system, location = _locate(spark, path)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +25,19 @@ class Lake:
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    columns: StructType = field(default_factory=lambda: CATALOG)
 
-    def read(self, columns: StructType = CATALOG) -> DataFrame:
-        """The lake's rows; a column that some files lack is null there."""
+    def read(self, columns: StructType | None = None) -> DataFrame:
+        """The lake's rows, by its own or the given columns; one that a file lacks is null there."""
+        columns = columns or self.columns
         attempt = self._stopped_rewrite()
         folder = f"{attempt}/{_STAGED}" if attempt else self.path
         return self.spark.read.schema(columns).parquet(folder).select(*columns.names)
 
+    def version(self) -> int | None:
+        """A number that every complete write changes; None while the lake is being replaced."""
+        return files.modified_at(self.spark, self.path, files.SUCCESS_MARKER)
+
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Store rows under one of Spark's save modes, usually `overwrite` or `append`."""
         self._finish_stopped_rewrite()
@@ -85,5 +91,5 @@ class Lake:
     def _save(self, rows: DataFrame, mode: str) -> None:
         if mode == "overwrite":
             files.check_replaceable(self.spark, self.path)
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.options(partitionOverwriteMode="static", **files.WRITE_SUCCESS_MARKER)
         writer.parquet(self.path, mode, partitionBy=self.partition_by)

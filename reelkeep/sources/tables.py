@@ -57,5 +57,13 @@ class Tables:
         """The publisher's ratings, one row per change. Rows with one `update_id` are copies."""
         return self._read("rating_updates", schemas.UPDATES)
 
+    def create(self, **tables: DataFrame) -> None:
+        """Add the named tables to the folder; fails on one that it already has."""
+        for name, rows in tables.items():
+            rows.write.parquet(self._path(name))
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from reelkeep.functions.parsing import MISSING, convert
@@ -32,6 +33,9 @@ class Dialect:
 
 DELIVERY = Dialect()
 
+# How the old table was loaded: markers stay in text, and quotes are read as in CSV.
+LEGACY = Dialect(missing=None, quote='"')
+
 
 def read_tsv(
     spark: SparkSession, path: str, columns: StructType, dialect: Dialect = DELIVERY
@@ -41,8 +45,16 @@ def read_tsv(
     Fields are bound by position, whatever the header says. Extra fields are dropped. Absent,
     empty, missing and unparsable ones are null, and the rest of their row survives.
     """
-    fields = _read_fields(spark, path, columns.names, dialect)
-    return fields.select(*(convert(fields[f.name], f.dataType).alias(f.name) for f in columns))
+    return _read_fields(spark.read, path, columns.names, dialect).select(*_typed(columns))
+
+
+def stream_tsv(
+    spark: SparkSession, path: str, columns: StructType, dialect: Dialect = DELIVERY
+) -> DataFrame:
+    """`read_tsv` as a stream of the files that appear at a path, with when each was `written`."""
+    fields = _read_fields(spark.readStream, path, columns.names, dialect)
+    written = F.col("_metadata.file_modification_time").alias("written")
+    return fields.select(*_typed(columns), written)
 
 
 def describe_tsv(spark: SparkSession, path: str, dialect: Dialect = DELIVERY) -> DataFrame:
@@ -52,7 +64,7 @@ def describe_tsv(spark: SparkSession, path: str, dialect: Dialect = DELIVERY) ->
     `data_type` that fits all of its values, and the `non_null` count.
     """
     names = _first_header(spark, path)
-    fields = _read_fields(spark, path, _numbered(names), dialect)
+    fields = _read_fields(spark.read, path, _numbered(names), dialect)
     described = [
         F.struct(
             F.lit(number).alias("column_no"),
@@ -77,8 +89,10 @@ def read_tsv_inferred(spark: SparkSession, path: str, dialect: Dialect = DELIVER
     return read_tsv(spark, path, schema(*fields), dialect).toDF(*names)
 
 
-def _read_fields(spark: SparkSession, path: str, names: list[str], dialect: Dialect) -> DataFrame:
-    return spark.read.csv(
+def _read_fields(
+    reader: DataFrameReader | DataStreamReader, path: str, names: list[str], dialect: Dialect
+) -> DataFrame:
+    return reader.csv(
         path,
         schema(**dict.fromkeys(names, TEXT)),
         sep="\t",
@@ -90,6 +104,10 @@ def _read_fields(spark: SparkSession, path: str, names: list[str], dialect: Dial
     )
 
 
+def _typed(columns: StructType) -> list[Column]:
+    return [convert(F.col(column.name), column.dataType).alias(column.name) for column in columns]
+
+
 def _numbered(names: list[str]) -> list[str]:
     """Stand-ins for header names, which may be empty or repeated."""
     return [f"field_{number}" for number in range(len(names))]

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkeep.schemas import INT, LONG, TEXT, TIME
+from reelkeep.plans.votes import FIRST_SEEN
+from reelkeep.schemas import INT, LONG, RATINGS_FILE, TEXT, TIME
 from reelkeep.sources import files
+from reelkeep.sources.tsv import stream_tsv
 from reelkeep.streaming.job import StreamJob
 from reelkeep.workspace import new_folder, partitions_for, session_settings
 
@@ -25,6 +27,30 @@ def folder_feed(
     return reader.parquet(path)
 
 
+def publisher_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of updates from the publisher's tab-separated ratings files, as they appear.
+
+    A file has a header and the columns `tconst`, `averageRating` and `numVotes`. Its figures count
+    as published when the file was written, and each needs a name that no earlier file had.
+    """
+    rows = stream_tsv(spark, path, RATINGS_FILE)
+    update_id = F.xxhash64(*rows.columns).alias("update_id")
+    return rows.select(update_id, *RATINGS_FILE.names, _in_utc("written").alias("published_at"))
+
+
+def with_horizon(votes: DataFrame, horizon: str) -> DataFrame:
+    """The vote stream for jobs that are to forget vote ids after a time, such as "2 days".
+
+    This bounds their memory of ids, and rests on a promise: no vote is first delivered after one
+    whose `received_at` is later by the horizon or more. A copy keeps the `received_at` of its
+    first delivery, so a row from beyond the horizon is then a copy, and is dropped unseen.
+    """
+    # A watermark starts in 1970 and drops what is older, so this clock counts from the year 0.
+    elapsed = F.col("received_at") - F.lit("0000-01-01").cast(TIME)
+    first_seen = F.timestamp_seconds(elapsed.cast("decimal(20,6)"))
+    return votes.withColumn(FIRST_SEEN, first_seen).withWatermark(FIRST_SEEN, horizon)
+
+
 def kafka_feed(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -41,16 +67,15 @@ def kafka_feed(
 def broker_messages(records: DataFrame) -> DataFrame:
     """Kafka records of one topic as messages: `msg_id`, `received_at` in UTC, and `payload`."""
     msg_id = F.shiftleft(F.col("partition").cast(LONG), _OFFSET_BITS) + F.col("offset")
-    since_epoch = F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
     return records.select(
         msg_id.alias("msg_id"),
-        (F.lit("1970-01-01").cast(TIME) + since_epoch).alias("received_at"),
+        _in_utc("timestamp").alias("received_at"),
         F.col("value").cast(TEXT).alias("payload"),
     )
 
 
 def replay(job: StreamJob, archive: DataFrame, arrival: str, parts: int = 3) -> DataFrame:
-    """Stream an archived feed through a new job, in order of arrival, and return its result.
+    """Stream an archived feed through a job, in order of arrival, and return its result.
 
     The archive is cut by the column `arrival` into about equal parts. For each part the job
     is started from its checkpoint, takes that part as one batch, and stops.
@@ -66,6 +91,12 @@ def replay(job: StreamJob, archive: DataFrame, arrival: str, parts: int = 3) ->
     return job.result()
 
 
+def _in_utc(instant: str) -> Column:
+    """The instant as a time without a zone, whatever the session's zone is."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.lit("1970-01-01").cast(TIME) + since_epoch
+
+
 def _write_in_parts(archive: DataFrame, arrival: str, parts: int, folder: str) -> list[str]:
     """Write the parts, and return the names of their subfolders in order. Ties stay together."""
     shares = [part / parts for part in range(1, parts + 1)]

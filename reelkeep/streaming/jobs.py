@@ -3,11 +3,16 @@
 Each archive is replayed in several batches, with a stop and a restart between them.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkeep.plans.catalog import delivered_titles
-from reelkeep.plans.deliveries import published_catalog
+from reelkeep.plans.deliveries import newer_catalog, older_catalog, published_catalog
+from reelkeep.schemas import TIME
 from reelkeep.sources.database import working_table
+from reelkeep.sources.lake import Lake
 from reelkeep.sources.tables import Tables
 from reelkeep.streaming import enrichment
 from reelkeep.streaming.feeds import replay
@@ -39,6 +44,23 @@ def ratings_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.vote_leaderboard(ratings_stream_sink(spark, data_dir))
 
 
+def ratings_catalog_refresh(
+    spark: SparkSession, data_dir: str, refreshed_at: datetime = datetime(2024, 4, 2)
+) -> DataFrame:
+    """The stored votes of a feed during which the newer delivery replaced the catalog.
+
+    Each vote has the title facts that were published when the broker received it.
+    """
+    messages = Tables(spark, data_dir).messages
+    lake, folder = Lake(spark, new_folder(spark, "lake")), new_folder(spark, "enriched-votes")
+    is_early = F.col("received_at") < F.lit(refreshed_at.isoformat()).cast(TIME)
+    for catalog, arrivals in ((older_catalog, is_early), (newer_catalog, ~is_early)):
+        lake.write(catalog(spark, data_dir))
+        job = enrichment.EnrichedVotes(spark, folder, lake.read())
+        replay(job, messages.where(arrivals), "received_at", parts=1)
+    return job.result()
+
+
 def ratings_stream_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database table of the feed's votes on published titles, free of doubles, as read back."""
     catalog, table = published_catalog(spark, data_dir), working_table(spark, "votes")

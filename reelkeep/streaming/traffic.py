@@ -34,8 +34,7 @@ class HotTitles(BatchStoringJob):
 
     def summary(self, before: int | None = None) -> DataFrame:
         """The newest summary, or the one that batch `before` began with. N is under the null id."""
-        newest = self._summaries.batches(before)[-1:]
-        return self._summaries.read_batches(newest).select("tconst", "rows")
+        return self._summaries.read_batches(self._summaries.newest(before)).select("tconst", "rows")
 
     def result(self) -> DataFrame:
         summary = self.summary()

@@ -1,15 +1,19 @@
 """The daily jobs from files to both stores, driven as an operator would: by the command line."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from reelkeep.cli import FOUND_SOMETHING, main
 from reelkeep.config import Config
-from reelkeep.plans.publishing.refresh import refresh_catalog, run_daily
-from reelkeep.schemas import COUNTED_CATALOG, MESSAGES
+from reelkeep.plans.deliveries import restore_delivery
+from reelkeep.plans.publishing.jobs import legacy_refresh
+from reelkeep.plans.publishing.refresh import DeliveryRefused, refresh_catalog, run_daily
+from reelkeep.schemas import BASICS, COUNTED_CATALOG, LEGACY_AKAS, MESSAGES
 from reelkeep.sources.database import working_table
 from reelkeep.sources.lake import Lake
 from tests.support import assert_same_rows, data_files, frame, tuples
@@ -76,6 +80,46 @@ def test_an_appending_lake_differs_from_the_database_until_compacted(spark, conf
     assert tuples(compacted.select("copies")) == [(3,)] * 3
 
 
+def test_compaction_does_not_change_the_average_runtime(spark, config_path, config, capsys):
+    appending = replace(config, lake_mode="append")
+    for minutes in ("97", "97", "1"):
+        Path(config.basics_path).write_text(BASICS_FILE.replace("97", minutes))
+        refresh_catalog(spark, appending)
+    for command in ("runtimes", "compact", "runtimes"):
+        main([command, config_path])
+    assert capsys.readouterr().out.replace(" ", "").count("|65|2011|") == 2
+
+
+def test_a_delivery_that_was_cut_off_is_refused_and_touches_neither_store(spark, config):
+    refresh_catalog(spark, replace(config, least_title_share=0.9))
+    published = data_files(config.lake_path)
+    Path(config.basics_path).write_text(BASICS_FILE.split("tt2")[0])
+    with pytest.raises(DeliveryRefused, match="has 1 titles, but the lake has 2"):
+        refresh_catalog(spark, replace(config, least_title_share=0.9))
+    assert data_files(config.lake_path) == published
+    assert config.database.read(spark).count() == 3
+    refresh_catalog(spark, replace(config, least_title_share=0.5))
+    assert config.lake(spark).read().count() == config.database.read(spark).count() == 2
+
+
+def test_the_legacy_format_reaches_both_stores_and_the_report(spark, config):
+    legacy = replace(config, legacy_format=True)
+    assert run_daily(spark, legacy).count() == 1
+    in_lake = legacy.lake(spark).read()
+    assert tuples(in_lake.where("ordering = 2").select("region", "types")) == [("\\N", None)]
+    assert legacy.database.read(spark).dtypes == in_lake.dtypes
+    assert_same_rows(legacy.database.read(spark), tuples(in_lake))
+
+
+def test_the_legacy_lake_is_the_plain_join_of_sparks_typed_csv_reads(spark, sample_dir):
+    akas, basics = (
+        spark.read.csv(folder, columns, sep="\t", header=True)
+        for folder, columns in zip(restore_delivery(spark, sample_dir), (LEGACY_AKAS, BASICS))
+    )
+    expected = akas.join(basics, akas.titleId == basics.tconst).drop("tconst")
+    assert_same_rows(legacy_refresh(spark, sample_dir), tuples(expected))
+
+
 def test_a_failed_lake_write_ends_the_run_before_database_and_report(spark, config_path, config):
     config.database.overwrite(frame(spark, "marker string", [("untouched",)]))
     below_a_file = replace(config, lake_path=f"{config_path}/lake")
@@ -116,6 +160,29 @@ def test_the_ratings_command_resumes_where_it_stopped(spark, config_path, tmp_pa
     assert "|1|tt1|TheLamp|2|6.5|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_newest_ratings_file_stands_even_if_an_older_comes_later(config_path, tmp_path, capsys):
+    main(["refresh", config_path])
+    (tmp_path / "feed").mkdir()
+    for hour, figure, current in [(1, 6.1, 6.1), (3, 7.4, 7.4), (2, 9.9, 7.4), (4, "\\N", 7.4)]:
+        file = tmp_path / "feed" / f"ratings-{hour}.tsv"
+        file.write_text(f"tconst\taverageRating\tnumVotes\ntt1\t{figure}\t20\ntt3\t9.0\t5\n")
+        os.utime(file, (0, 1_700_000_000 + 3600 * hour))
+        main(["published", config_path, str(tmp_path / "feed"), str(tmp_path / "ratings")])
+        shown = capsys.readouterr().out.replace(" ", "")
+        assert f"|1|tt1|TheLamp|2011|{current}|20|" in shown and "tt3" not in shown
+
+
+def test_two_imported_deliveries_can_be_compared(spark, config_path, config, tmp_path):
+    data_dir, out = str(tmp_path / "data"), str(tmp_path / "changes")
+    main(["import", config_path, data_dir])
+    Path(config.basics_path).write_text(BASICS_FILE.replace("97", "98"))
+    main(["import", config_path, data_dir, "--next"])
+    main(["run", "title_changes", data_dir, "--out", out])
+    assert tuples(spark.read.parquet(out)) == [("tt1", "changed", "runtimeMinutes")]
+    with pytest.raises(Exception, match="already exists"):
+        main(["import", config_path, data_dir])
+
+
 def test_the_password_comes_from_the_environment_and_is_never_shown(monkeypatch):
     # The credentials are made up for this test.
     login = {"options": {"user": "me"}, "password_env": "DB_SECRET"}
@@ -132,6 +199,7 @@ def test_the_password_comes_from_the_environment_and_is_never_shown(monkeypatch)
     ("mistake", "complaint"),
     [
         ({"lake_mode": "merge"}, "overwrite or append"),
+        ({"least_title_share": 90}, "between 0 and 1"),
         ({"lake": "misspelled"}, "'lake'"),
         ({"report_path": "c/"}, "overlap"),
         ({"akas_path": "c/day=1"}, "overlap"),

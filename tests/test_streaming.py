@@ -8,13 +8,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from reelkeep.cli import main
 from reelkeep.plans.catalog import delivered_titles
 from reelkeep.plans.deliveries import older_catalog
-from reelkeep.schemas import VOTES
+from reelkeep.schemas import CATALOG, MESSAGES, VOTES
 from reelkeep.sources.database import working_table
+from reelkeep.sources.lake import Lake
 from reelkeep.sources.tables import Tables
-from reelkeep.streaming.enrichment import EnrichedVotes, ServedVotes
-from reelkeep.streaming.feeds import broker_messages, folder_feed
+from reelkeep.streaming.enrichment import EnrichedVotes, ServedVotes, follow_refreshes
+from reelkeep.streaming.feeds import broker_messages, folder_feed, with_horizon
 from reelkeep.streaming.messages import Ingest
 from reelkeep.streaming.milestones import VoteMilestones
 from reelkeep.streaming.parking import VoteParking
@@ -109,6 +111,67 @@ def test_enriched_votes_land_once_and_an_idle_restart_adds_none(spark, data_dir,
     assert_matches_statement(job.result(), data_dir, "enriched_votes")
 
 
+def test_a_running_job_picks_up_the_titles_of_a_refreshed_lake(spark, folder):
+    lake, jobs = Lake(spark, f"{folder}/lake"), []
+
+    def deliver(first_id):
+        votes = [f"{title}\t5\t2024-04-01T10:00:00\t1" for title in ("old", "new")]
+        messages = [(number, None, vote) for number, vote in enumerate(votes, first_id)]
+        frame(spark, MESSAGES, messages).write.parquet(f"{folder}/feed", "append")
+
+    def start(catalog):
+        deliver(10 * len(jobs))
+        jobs.append(EnrichedVotes(spark, folder, catalog))
+        query = jobs[-1].start(folder_feed(spark, f"{folder}/feed", MESSAGES), "1 second")
+        query.processAllAvailable()
+        if len(jobs) == 1:
+            lake.write(frame(spark, CATALOG, [{"titleId": "new"}]))
+        else:
+            query.stop()
+        return query
+
+    with pytest.raises(FileNotFoundError):
+        follow_refreshes(lake, start)
+    lake.write(frame(spark, CATALOG, [{"titleId": "old"}]))
+    follow_refreshes(lake, start, check_seconds=0.1)
+    assert_same_rows(jobs[-1].result().select("msg_id", "tconst"), [(0, "old"), (11, "new")])
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [
+        (TitleTotals, "title_totals"),
+        (TrendingTitles, "trending_titles"),
+        (VoterSessions, "voter_sessions"),
+        (VoteMilestones, "vote_milestones"),
+    ],
+)
+def test_a_horizon_frees_state_and_late_copies_still_count_once(
+    spark, data_dir, folder, kind, statement
+):
+    in_order = sorted(ROWS["rating_votes"], key=lambda vote: (vote[-1], vote[0]))
+    job, forgotten = kind(spark, folder), 0
+    for rows in (in_order[:600], in_order[600:] + in_order[:50]):
+        frame(spark, VOTES, rows).write.parquet(f"{folder}/feed", "append")
+        query = job.start(with_horizon(folder_feed(spark, f"{folder}/feed", VOTES), "1 hour"))
+        query.awaitTermination()
+        forgotten += sum(o.numRowsRemoved for p in query.recentProgress for o in p.stateOperators)
+    assert forgotten > 400
+    assert_matches_statement(job.result(), data_dir, statement)
+
+
+def test_the_follow_command_runs_a_job_and_checks_its_options(spark, data_dir, folder):
+    tables = Tables(spark, data_dir)
+    tables.votes.write.parquet(f"{folder}/feed")
+    call = ["follow", "hourly", f"{folder}/feed", folder, "--horizon", "1 day"]
+    with pytest.raises(SystemExit, match="2"):
+        main(call)
+    assert main([*call, "--titles", data_dir]) == 0
+    stored = HourlyVotes(spark, folder, tables.basics).result()
+    assert_matches_statement(stored, data_dir, "hourly_votes")
+
+
 def test_the_database_gets_no_double_from_resent_messages_or_a_replay(spark, data_dir, folder):
     job = ServedVotes(spark, folder, older_catalog(spark, data_dir), working_table(spark, "votes"))
     result = run_with_a_crash(job, "rating_messages", shuffled("rating_messages"))
