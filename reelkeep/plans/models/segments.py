@@ -13,8 +13,10 @@ from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import usable_votes
 from reelkeep.workspace import cached, materialize, partitions_for, side_by_side
 
-# A profile has a dimension for each of this many commonest genres.
-_MOST_GENRES = 512
+# The commonest genres have a dimension each, and any others are hashed onto a few more. So every
+# genre counts, and a voter's profile stays small whatever the column holds.
+_OWN_DIMENSIONS = 512
+_SHARED_DIMENSIONS = 64
 
 # One run of k-means often settles in a poor optimum, so the best of several is taken.
 _STARTS = 3
@@ -27,22 +29,32 @@ def audience_segments(
     titles = distinct_titles(basics, "genres").withColumn("genres", genre_list())
     rated = usable_votes(votes, "voter_id").select("voter_id", "tconst").distinct()
     rated = join_skewed(rated, titles.where(F.size("genres") > 0), "tconst")
-    return cluster_by_genres(rated, segments, min_titles)
+    return cluster_by_genres(rated, commonest_genres(titles), segments, min_titles)
 
 
-def cluster_by_genres(rated: DataFrame, segments: int, min_titles: int) -> DataFrame:
+def commonest_genres(titles: DataFrame) -> list[str]:
+    """The genres that get a dimension of their own, from titles with an array of `genres`."""
+    counted = titles.select(F.explode("genres").alias("genre")).groupBy("genre").count()
+    return [row.genre for row in counted.orderBy(F.desc("count"), "genre").take(_OWN_DIMENSIONS)]
+
+
+def cluster_by_genres(
+    rated: DataFrame, genres: list[str], segments: int, min_titles: int
+) -> DataFrame:
     """Segments from 0 by k-means on the share of each genre among a voter's titles.
 
-    `rated` has one row per `voter_id` and title, with the title's array of `genres`.
+    `rated` has one row per `voter_id` and title, with the title's array of `genres`. The list
+    comes from `commonest_genres`.
     """
     spark = rated.sparkSession
-    voters = materialize(_genre_counts(rated).where(F.col("titles") >= min_titles), "profiles")
-    by_use = voters.select(F.explode("counts")).groupBy("key").agg(F.sum("value").alias("uses"))
-    genres = [row.key for row in by_use.orderBy(F.desc("uses"), "key").take(_MOST_GENRES)]
-    if not genres:
+    voters = _genre_counts(rated, genres).where(F.col("titles") >= min_titles)
+    voters = materialize(voters, "profiles")
+    if not genres or voters.isEmpty():
         return voters.select("voter_id", "titles", F.lit(0).alias("segment"))
+    width = len(genres) + (_SHARED_DIMENSIONS if len(genres) == _OWN_DIMENSIONS else 0)
     shares = F.transform(
-        F.lit(genres), lambda genre: F.coalesce(F.col("counts")[genre], F.lit(0)) / F.col("titles")
+        F.sequence(F.lit(1), F.lit(width)),
+        lambda dimension: F.coalesce(F.col("counts")[dimension], F.lit(0)) / F.col("titles"),
     )
     profiles = voters.select("voter_id", "titles", array_to_vector(shares).alias("features"))
     # The starting centres are drawn by position, so a fixed layout makes the result repeatable.
@@ -54,12 +66,15 @@ def cluster_by_genres(rated: DataFrame, segments: int, min_titles: int) -> DataF
     return tightest.transform(profiles).drop("features")
 
 
-def _genre_counts(rated: DataFrame) -> DataFrame:
-    """Per voter the number of `titles`, and a map of `counts` from genre to titles that have it."""
-    entry = F.when(F.col("genre").isNotNull(), F.struct("genre", "count"))
+def _genre_counts(rated: DataFrame, genres: list[str]) -> DataFrame:
+    """Per voter the number of `titles`, and a map of `counts` from dimension to titles there."""
+    own = F.array_position(F.lit(genres).cast("array<string>"), F.col("genre"))
+    shared = len(genres) + 1 + F.pmod(F.hash("genre"), F.lit(_SHARED_DIMENSIONS))
+    dimension = F.when(own == 0, shared).otherwise(own).alias("dimension")
+    entry = F.when(F.col("dimension").isNotNull(), F.struct("dimension", "count"))
     return (
         rated.select("voter_id", F.posexplode_outer("genres").alias("place", "genre"))
-        .groupBy("voter_id", "genre")
+        .groupBy("voter_id", dimension)
         .agg(
             F.count("*").alias("count"),
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("as_first_genre"),

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkeep.plans.models import jobs, languages, tastes, title_facts
+from reelkeep.plans.models.segments import audience_segments
 from reelkeep.schemas import BASICS, VOTES
 from reelkeep.sources.tables import Tables
 from tests import brute_force
@@ -206,3 +207,12 @@ def test_voter_segments(spark, rough_dir):
     assert set(segments) == set(range(6))
     within_segments = sum(spread(profiles[segments == number]) for number in range(6))
     assert within_segments <= 0.7 * spread(profiles)
+
+
+def test_genres_beyond_the_commonest_still_tell_voters_apart(spark):
+    titles = [{"tconst": f"{n}", "genres": f"common {n // 2}"} for n in range(1200)]
+    titles += [{"tconst": "a", "genres": "rare"}, {"tconst": "b", "genres": "rarer"}]
+    votes = [{"voter_id": n, "tconst": "ab"[n % 2], "rating": 5} for n in range(6)]
+    found = audience_segments(frame(spark, VOTES, votes), frame(spark, BASICS, titles), 2, 1)
+    tastes_and_segments = {(voter % 2, segment) for voter, _, segment in tuples(found)}
+    assert tastes_and_segments in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
