@@ -2,16 +2,18 @@
 
 `join_skewed` is the usual choice and costs nothing extra. `join_salted` is for tables that may
 still hold a flood of identical rows, and `SaltedTable` for a join that a loop repeats.
+`BatchKeys` spares a large table the shuffle when it meets a small batch.
 """
 
 import itertools
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.workspace import estimated_bytes, partitions_for, shuffle_width
+from reelkeep.workspace import estimated_bytes, materialize, partitions_for, shuffle_width
 
 _JOIN_NUMBERS = itertools.count()
 _SALT = "_salt"
@@ -110,6 +112,28 @@ class SaltedTable:
         return self._rows.join(salted, [self._key, _SALT]).drop(_SALT)
 
 
+class BatchKeys:
+    """The keys of a stream's batch, by which stored tables are cut down before they are joined.
+
+    Otherwise every small batch would shuffle those tables whole. The batch is read once more for
+    this, so it should be stored or cached.
+    """
+
+    def __init__(self, batch: DataFrame, key: str) -> None:
+        self._batch = batch
+        self._key = key
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows under these keys; all rows if the table is small or the keys are too many."""
+        if _is_broadcast(table) or not _is_broadcast(self._keys):
+            return table
+        return table.join(self._keys, self._key, "left_semi").select(*table.columns)
+
+    @cached_property
+    def _keys(self) -> DataFrame:
+        return materialize(self._batch.select(self._key).distinct(), "batch-keys")
+
+
 def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts of half a partition each key must be cut; None if no key is hot.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from reelkeep.operators.joins import join_salted, join_skewed
+from reelkeep.operators.joins import BatchKeys, join_salted, join_skewed
 from reelkeep.schemas import LONG, schema
 from reelkeep.sources import files
 from reelkeep.sources.tables import empty_table
@@ -96,10 +96,21 @@ class KeyedTable:
         """The numbers of the complete batches that have not been expired, in ascending order."""
         return sorted({*self._snapshots.batches(), *self._changes.batches()})
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were when batch `before` began."""
+    def read(self, before: int | None = None, wanted: BatchKeys | None = None) -> DataFrame:
+        """The current rows, or the rows as they were when batch `before` began.
+
+        If only some values of a key column are `wanted`, the other keys may be left out.
+        """
+
+        def scan(log: BatchLog, batches: Sequence[int]) -> DataFrame:
+            rows = log.read_batches(batches)
+            return wanted.narrow(rows) if wanted else rows
+
+        def written(batches: Sequence[int]) -> DataFrame:
+            return scan(self._changes, batches).where(~F.col("deleted")).drop("deleted")
+
         snapshot, later = self._parts(before)
-        rows = self._written(later[:-1]).unionByName(self._snapshots.read_batches(snapshot))
+        rows = written(later[:-1]).unionByName(scan(self._snapshots, snapshot))
         if overriding := (snapshot + later)[1:]:
             named = self._changes.read_batches(overriding).groupBy(*self.keys)
             newest = named.agg(F.max(_BATCH).alias("_newest"))
@@ -107,10 +118,7 @@ class KeyedTable:
             rows = join(rows, newest, self.keys, "left", match_nulls=True)
             rows = rows.where(F.col(_BATCH) == F.coalesce("_newest", _BATCH)).drop("_newest")
         # Nothing overrides the last batch, so its rows go around the join.
-        return rows.unionByName(self._written(later[-1:])).select(*self.columns.names)
-
-    def _written(self, batches: Sequence[int]) -> DataFrame:
-        return self._changes.read_batches(batches).where(~F.col("deleted")).drop("deleted")
+        return rows.unionByName(written(later[-1:])).select(*self.columns.names)
 
     @property
     def _changes(self) -> BatchLog:

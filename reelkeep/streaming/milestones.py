@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import BatchKeys, join_skewed
 from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.plans.votes import distinct_votes, usable_votes
 from reelkeep.schemas import DOUBLE, LONG, TEXT, TIME, schema
@@ -36,7 +36,8 @@ class VoteMilestones(BatchStoringJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         votes = materialize(rows, "votes")
-        progress = materialize(_advance(self._progress.read(before=batch), votes), "progress")
+        earlier = self._progress.read(before=batch, wanted=BatchKeys(votes, "tconst"))
+        progress = materialize(_advance(earlier, votes), "progress")
         self._announced.write(_announce(progress, votes), batch)
         self._progress.upsert(progress, batch)
 

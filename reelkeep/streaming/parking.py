@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import BatchKeys, join_skewed
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import distinct_votes, usable_votes
 from reelkeep.schemas import TEXT, VOTES, schema
@@ -30,10 +30,12 @@ class VoteParking(BatchStoringJob):
         return distinct_votes(usable_votes(stream), "ts", "voter_id", "received_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        known = self._titles.withColumn("is_known", F.lit(True))
-        with cached(join_skewed(rows, known, "tconst", "left")) as votes:
-            self._streamed.write(votes.where("is_known"), batch)
-            self._ever_parked.write(votes.where(F.col("is_known").isNull()), batch)
+        with cached(rows):
+            titles = BatchKeys(rows, "tconst").narrow(self._titles)
+            flagged = titles.withColumn("known", F.lit(True))
+            with cached(join_skewed(rows, flagged, "tconst", "left")) as votes:
+                self._streamed.write(votes.where("known"), batch)
+                self._ever_parked.write(votes.where(F.col("known").isNull()), batch)
 
     def recover(self, basics: DataFrame) -> None:
         """Move the parked votes on these titles to the matched ones.

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import BatchKeys, join_skewed
 from reelkeep.plans.votes import distinct_votes, usable_votes
 from reelkeep.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
 from reelkeep.sources.batches import BatchLog, KeyedTable
@@ -41,11 +41,13 @@ class VoterSessions(BatchStoringJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._votes.write(rows, batch)
-        touched = self._merge(self._votes.read_batches([batch]), self._sessions.read(before=batch))
-        touched = materialize(touched, "touched-sessions")
+        votes = self._votes.read_batches([batch])
+        voters = BatchKeys(votes, "voter_id")
+        stored = self._sessions.read(before=batch, wanted=voters)
+        touched = materialize(self._merge(votes, stored), "touched-sessions")
         absorbed = touched.select("voter_id", F.explode("absorbed").alias("first_ts"))
-        recounted = self._count(touched, self._votes.read(before=batch + 1))
-        self._sessions.upsert(recounted, batch, delete=absorbed)
+        all_votes = voters.narrow(self._votes.read(before=batch + 1))
+        self._sessions.upsert(self._count(touched, all_votes), batch, delete=absorbed)
 
     def result(self) -> DataFrame:
         return self._sessions.read()

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import BatchKeys, join_skewed
 from reelkeep.operators.ranking import latest_per_key, top_n_per_group
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import distinct_votes, usable_votes
@@ -50,7 +50,8 @@ class HourlyVotes(BatchStoringJob):
         is_overdue = F.col("received_at") > F.col("ts") + F.lit(self._grace)
         with cached(rows):
             self.overdue.write(rows.where(is_overdue), batch)
-            added = join_skewed(rows, self._types, "tconst", "left").select(
+            types = BatchKeys(rows, "tconst").narrow(self._types)
+            added = join_skewed(rows, types, "tconst", "left").select(
                 F.window("ts", "1 hour")["start"].alias("hour_start"),
                 "titleType",
                 (~is_overdue).cast(LONG).alias("votes"),

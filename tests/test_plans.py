@@ -4,15 +4,18 @@ import re
 
 import pytest
 
+from reelkeep.operators.joins import BatchKeys
 from reelkeep.plans.names.jobs import localization_gaps
 from reelkeep.plans.publishing.jobs import build_catalog
 from reelkeep.plans.quality.jobs import row_counts
 from reelkeep.plans.ratings.jobs import rating_breakdown, weighted_top_by_genre
 from reelkeep.plans.reports import jobs as reports
 from reelkeep.plans.reports.runtime import average_runtime_by_year
+from reelkeep.schemas import LONG, schema
+from reelkeep.sources.batches import KeyedTable
 from reelkeep.sources.lake import Lake
 from reelkeep.workspace import session_settings
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -67,3 +70,16 @@ def test_lists_per_group_are_cut_before_the_shuffle_and_need_no_product(spark, s
 def test_counts_and_medians_come_from_aggregates_alone(spark, sample_dir):
     for job in (row_counts, rating_breakdown):
         assert not re.search("Join|Window|Sort", final_plan(job(spark, sample_dir)))
+
+
+def test_a_stored_table_is_cut_to_a_small_batchs_keys_before_its_first_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schema(value=LONG, id=LONG), ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id", "id AS value"), 0)
+    table.upsert(spark.range(0, 50_000, 2).selectExpr("id", "-id AS value"), 1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        narrowed = table.read(wanted=BatchKeys(spark.range(3, 5), "id"))
+        assert_same_rows(narrowed, [(3, 3), (-4, 4)])
+        first_branch = final_plan(narrowed).split("FileScan")[0]
+        assert "LeftSemi, BuildRight" in first_branch.split("Exchange hashpartitioning")[-1]
+        whole = table.read(wanted=BatchKeys(spark.range(40_000), "id"))
+        assert "LeftSemi" not in final_plan(whole)

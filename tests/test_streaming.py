@@ -24,6 +24,7 @@ from reelkeep.streaming.sessions import VoterSessions
 from reelkeep.streaming.traffic import HotTitles
 from reelkeep.streaming.upserts import CurrentVotes, PublishedRatings, TitleTotals
 from reelkeep.streaming.windows import HourlyVotes, TrendingTitles
+from reelkeep.workspace import session_settings
 from tests.awkward import awkward_tables
 from tests.support import (
     TABLES,
@@ -90,6 +91,18 @@ def test_disorder_and_a_crash_change_nothing(spark, data_dir, folder, kind, tabl
     assert_matches_statement(result, data_dir, statement)
 
 
+@pytest.mark.parametrize(
+    ("kind", "statement"), [(VoterSessions, "voter_sessions"), (VoteMilestones, "vote_milestones")]
+)
+def test_looking_up_only_a_batchs_keys_changes_nothing(spark, data_dir, folder, kind, statement):
+    in_order = sorted(ROWS["rating_votes"], key=lambda vote: (vote[-1], vote[0]))
+    batches = in_order[:700], in_order[700:720], in_order[720:]
+    # Under this limit the keys of a batch count as small, and the stored tables as large.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        result = run_with_a_crash(kind(spark, folder), "rating_votes", batches)
+    assert_matches_statement(result, data_dir, statement)
+
+
 def test_a_job_that_keeps_running_gives_the_same_result(spark, data_dir, folder):
     Tables(spark, data_dir).votes.repartition(3).write.parquet(f"{folder}/feed")
     settings = spark.conf.getAll
