@@ -13,6 +13,7 @@ __all__ = ["FOUND_SOMETHING", "main"]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A check that finds something ends with a status of its own."""
     parser = argparse.ArgumentParser(prog="reelkeep", description=__doc__)
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(dest="name", required=True, metavar="command")
     for group in (daily, streams, folders):
         group.add_commands(commands.add_parser)

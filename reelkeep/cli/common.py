@@ -34,7 +34,8 @@ def add_command(add: AddParser, name: str, command: Command, *shared: str) -> Ar
 
 def session(arguments: Namespace) -> SparkSession:
     """The running session, or a new one named after the command."""
-    return SparkSession.builder.appName(f"reelkeep {arguments.name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"reelkeep {arguments.name}")
+    return builder.config("spark.ui.enabled", arguments.web_ui).getOrCreate()
 
 
 def configured(arguments: Namespace) -> tuple[SparkSession, Config]:

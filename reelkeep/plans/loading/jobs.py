@@ -9,7 +9,7 @@ from reelkeep.operators.compare import stack
 from reelkeep.plans.loading.screening import load_with_quarantine, validate_files
 from reelkeep.schemas import AKAS, BASICS, LEGACY_AKAS
 from reelkeep.sources.lake import Lake
-from reelkeep.sources.lines import restore_files
+from reelkeep.sources.lines import first_header, restore_files
 from reelkeep.sources.tables import Tables
 from reelkeep.sources.tsv import LEGACY, Dialect, describe_tsv, read_tsv
 from reelkeep.workspace import new_folder, side_by_side
@@ -49,7 +49,12 @@ def load_repartitioned(spark: SparkSession, data_dir: str, pieces: int = 200) ->
 
 def tsv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that the delivered files suggest without a declared schema."""
-    return _per_source(spark, data_dir, lambda lines, _: describe_tsv(spark, restore_files(lines)))
+
+    def describe(lines: DataFrame, _: StructType) -> DataFrame:
+        columns = describe_tsv(spark, restore_files(lines))
+        return columns if first_header(lines) else columns.limit(0)
+
+    return _per_source(spark, data_dir, describe)
 
 
 def tsv_scan_malformed(spark: SparkSession, data_dir: str) -> DataFrame:

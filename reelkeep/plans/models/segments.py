@@ -1,5 +1,6 @@
 """Grouping voters by the genres that they rate."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -62,7 +63,9 @@ def cluster_by_genres(
     with cached(laid_out.sortWithinPartitions("voter_id")) as training:
         starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(_STARTS)]
         models = side_by_side(spark, *(partial(start.fit, training) for start in starts))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    # Starts that find the same groups number them differently; rounding must not pick among them.
+    least_cost = min(model.summary.trainingCost for model in models)
+    tightest = next(m for m in models if math.isclose(m.summary.trainingCost, least_cost))
     return tightest.transform(profiles).drop("features")
 
 

@@ -13,8 +13,12 @@ WITH cells AS (
                                      'endYear', 'runtimeMinutes')
                 THEN CAST(cell AS INTEGER) ELSE CAST(length(cell) AS INTEGER) END AS size
     FROM cells
+), listed AS (
+    SELECT 'title_akas' AS table_name, column_name FROM (DESCRIBE title_akas)
+    UNION ALL SELECT 'title_basics', column_name FROM (DESCRIBE title_basics)
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT table_name, column_name, count(sized.column_name) AS row_count,
+       count(sized.column_name) - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count, min(size) AS lowest, max(size) AS highest
-FROM sized
+FROM listed LEFT JOIN sized USING (table_name, column_name)
 GROUP BY table_name, column_name

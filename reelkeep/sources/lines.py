@@ -74,6 +74,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def first_header(lines: DataFrame) -> str | None:
+    """The header of the first file, by name, that has one which is not blank."""
+    first = lines.where(is_header() & ~is_blank(F.col("line"))).orderBy("file_name").first()
+    return first.line if first else None
+
+
 def restore_files(lines: DataFrame) -> str:
     """Write a table of lines as loadable text files to a new working folder, and return that.
 
@@ -83,8 +89,7 @@ def restore_files(lines: DataFrame) -> str:
     """
     spark = lines.sparkSession
     # A blank first line would make the reader drop the first row of data in its place.
-    first = lines.where(is_header() & ~is_blank(F.col("line"))).orderBy("file_name").first()
-    header = first.line if first else "unnamed"
+    header = first_header(lines) or "unnamed"
     total = min(estimated_bytes(lines) // _STORED_BYTES_PER_LINE, sys.maxsize)
     per_file = max(total // spark.sparkContext.defaultParallelism, _LEAST_LINES_PER_FILE)
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) % per_file == 0
