@@ -2,9 +2,11 @@
 
 from argparse import Namespace
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.cli.common import AddParser, add_command, configured, published, show, show_findings
+from reelkeep.config import Config
 from reelkeep.plans.loading.screening import validate_files
 from reelkeep.plans.publishing.refresh import refresh_catalog, run_daily
 from reelkeep.plans.publishing.stores import compact, query_catalog, read_counted, reconcile
@@ -12,7 +14,7 @@ from reelkeep.plans.reports.renamed import RANKED_COLUMNS, export_longest_rename
 from reelkeep.plans.reports.runtime import average_runtime_by_year
 from reelkeep.schemas import AKAS, BASICS
 from reelkeep.sources.lines import read_lines
-from reelkeep.workspace import temporary_tables
+from reelkeep.workspace import size_shuffles, temporary_tables
 
 
 def add_commands(add: AddParser) -> None:
@@ -31,7 +33,7 @@ def add_commands(add: AddParser) -> None:
 
 def _validate(arguments: Namespace) -> int:
     """List the delivered files whose header or shape is wrong."""
-    spark, config = configured(arguments)
+    spark, config = _sized(arguments)
     with temporary_tables(spark):
         akas = validate_files(read_lines(spark, config.akas_path), AKAS)
         basics = validate_files(read_lines(spark, config.basics_path), BASICS)
@@ -40,24 +42,24 @@ def _validate(arguments: Namespace) -> int:
 
 def _refresh(arguments: Namespace) -> None:
     """Load the delivery and publish the catalog."""
-    refresh_catalog(*configured(arguments))
+    refresh_catalog(*_sized(arguments))
 
 
 def _daily(arguments: Namespace) -> None:
     """Refresh the catalog, then the CSV report."""
-    run_daily(*configured(arguments))
+    run_daily(*_sized(arguments))
 
 
 def _report(arguments: Namespace) -> None:
     """Replace the CSV report of the longest renamed movies."""
-    spark, config = configured(arguments)
+    spark, config = _sized(arguments)
     catalog = published(spark, config, arguments.store)
     export_longest_renamed(catalog, config.require("report_path"), arguments.rows, RANKED_COLUMNS)
 
 
 def _runtimes(arguments: Namespace) -> None:
     """Show the average movie runtime per year, latest first."""
-    spark, config = configured(arguments)
+    spark, config = _sized(arguments)
     if arguments.store == "lake":
         catalog = read_counted(config.lake(spark))
     else:
@@ -67,18 +69,24 @@ def _runtimes(arguments: Namespace) -> None:
 
 def _sql(arguments: Namespace) -> None:
     """Run Spark SQL on the published catalog."""
-    catalog = published(*configured(arguments), arguments.store)
+    catalog = published(*_sized(arguments), arguments.store)
     show(query_catalog(catalog, arguments.text, arguments.table), arguments)
 
 
 def _reconcile(arguments: Namespace) -> int:
     """List the titles on which lake and database disagree."""
-    spark, config = configured(arguments)
+    spark, config = _sized(arguments)
     stores = (published(spark, config, store) for store in ("lake", "database"))
     return show_findings(reconcile(*stores), arguments)
 
 
 def _compact(arguments: Namespace) -> None:
     """Shrink a lake of appended snapshots to its distinct rows."""
-    spark, config = configured(arguments)
+    spark, config = _sized(arguments)
     compact(config.lake(spark))
+
+
+def _sized(arguments: Namespace) -> tuple[SparkSession, Config]:
+    spark, config = configured(arguments)
+    size_shuffles(spark, config.akas_path, config.basics_path, config.lake_path)
+    return spark, config

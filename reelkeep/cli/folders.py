@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import reelkeep
 from reelkeep.cli.common import AddParser, add_command, configured, session, show
 from reelkeep.plans.deliveries import store_newer_delivery, store_older_delivery
-from reelkeep.workspace import temporary_tables
+from reelkeep.workspace import size_shuffles, temporary_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,7 @@ def all_jobs() -> dict[str, Job]:
 def _import(arguments: Namespace) -> None:
     """Put the configured delivery into a data folder."""
     spark, config = configured(arguments)
+    size_shuffles(spark, config.akas_path, config.basics_path)
     store = store_newer_delivery if arguments.next else store_older_delivery
     store(spark, config.akas_path, config.basics_path, arguments.data_dir)
 
@@ -55,6 +56,7 @@ def _list_jobs(_: Namespace) -> None:
 def _run(arguments: Namespace) -> None:
     """Run one job over a data folder, and show or store its rows."""
     spark = session(arguments)
+    size_shuffles(spark, arguments.data_dir)
     with temporary_tables(spark):
         rows = all_jobs()[arguments.job](spark, arguments.data_dir)
         if arguments.out:

@@ -4,7 +4,7 @@ A window partitioned by key sorts a whole group in one task. Here the rows are c
 filled slices by range of (key, order), so a large group spans many slices. Each slice is worked
 on its own, and then completed with what the group's earlier slices carry over. Only the first
 group of a slice can have begun earlier, so what is carried has one entry per slice at most,
-whatever the size of the data, and is broadcast.
+whatever the size of the data. It is broadcast unless there are very many slices.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelkeep.workspace import materialize
 
 _SLICE = "_slice"
+_MOST_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class OrderedGroups:
             .where(F.col("_next").isNotNull())
         )
         ends = (
-            self._extended.join(F.broadcast(continued), [*self._keys, _SLICE], "left_semi")
+            self._extended.join(_broadcast_if_few(continued), [*self._keys, _SLICE], "left_semi")
             .withColumn("_later", F.lead(number, offset).over(self._in_slice()))
             .where(F.col("_later").isNull())
             .select(
@@ -88,7 +89,7 @@ class OrderedGroups:
         )
         extended = (
             self._extended.withColumn(name, F.lag(column, offset).over(self._in_slice()))
-            .join(F.broadcast(ends), [*self._keys, number], "left")
+            .join(_broadcast_if_few(ends, offset), [*self._keys, number], "left")
             .withColumn(name, F.coalesce(name, _carried(name)))
             .drop(_carried(name))
         )
@@ -102,7 +103,7 @@ class OrderedGroups:
             *self._keys, _SLICE, *(value.alias(_carried(name)) for name, value in carried.items())
         ).dropna(how="all", subset=names)
         extended = (
-            self._extended.join(F.broadcast(carry), [*self._keys, _SLICE], "left")
+            self._extended.join(_broadcast_if_few(carry), [*self._keys, _SLICE], "left")
             .withColumns(added)
             .drop(*names)
         )
@@ -122,3 +123,10 @@ class OrderedGroups:
 
 def _carried(name: str) -> str:
     return f"_carried_{name}"
+
+
+def _broadcast_if_few(table: DataFrame, rows_per_slice: int = 1) -> DataFrame:
+    conf = table.sparkSession.conf
+    slices = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    most_rows = int(slices or conf.get("spark.sql.shuffle.partitions")) * rows_per_slice
+    return F.broadcast(table) if most_rows <= _MOST_BROADCAST_ROWS else table

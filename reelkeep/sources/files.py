@@ -23,6 +23,13 @@ def modified_at(spark: SparkSession, folder: str, name: str) -> int | None:
     return next((found.getModificationTime() for found in _glob(spark, folder, name)), None)
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below a path, which may have wildcards; 0 if there are none."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(found.getPath()).getLength() for found in matches)
+
+
 def on_local_disk(spark: SparkSession, path: str) -> bool:
     """Whether the path is reached through the operating system rather than a storage service."""
     system, _ = _locate(spark, path)

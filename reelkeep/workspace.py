@@ -18,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _STORED_BYTES_PER_PARTITION = 4 * 2**20
+_MOST_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MOST_PARTITIONS = 200_000
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -50,6 +52,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
+def size_shuffles(spark: SparkSession, *inputs: str) -> None:
+    """Unless someone has chosen, make shuffles wide enough for the files at the given paths.
+
+    Adaptive execution merges partitions that turn out small, but cannot add any.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        size = sum(files.total_bytes(spark, path) for path in inputs)
+        needed = min(size // _MOST_INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, shuffle_width(spark)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: true for stored tables, and generous for computed ones."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

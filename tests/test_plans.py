@@ -14,6 +14,8 @@ from reelkeep.plans.reports.runtime import average_runtime_by_year
 from reelkeep.schemas import LONG, schema
 from reelkeep.sources.batches import KeyedTable
 from reelkeep.sources.lake import Lake
+from reelkeep.sources.tables import Tables
+from reelkeep.streaming.enrichment import vote_leaderboard
 from reelkeep.workspace import session_settings
 from tests.support import assert_same_rows, final_plan
 
@@ -83,3 +85,10 @@ def test_a_stored_table_is_cut_to_a_small_batchs_keys_before_its_first_shuffle(s
         assert "LeftSemi, BuildRight" in first_branch.split("Exchange hashpartitioning")[-1]
         whole = table.read(wanted=BatchKeys(spark.range(40_000), "id"))
         assert "LeftSemi" not in final_plan(whole)
+
+
+def test_the_leaderboard_looks_its_names_up_without_shuffling_the_votes_again(spark, sample_dir):
+    votes = Tables(spark, sample_dir).votes.selectExpr("*", "'movie' titleType", "'x' primaryTitle")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = final_plan(vote_leaderboard(votes))
+    assert "Exchange" not in plan.split("BroadcastHashJoin")[1].split("FileScan")[0]

@@ -38,6 +38,19 @@ def test_settings_are_put_back_even_after_a_failure(spark):
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
 
 
+def test_shuffles_are_sized_by_their_input_unless_someone_has_chosen(spark, tmp_path):
+    for name in ("a.tsv", "b.tsv"):
+        with open(tmp_path / name, "wb") as sparse:
+            sparse.truncate(2**27)
+    inputs = [f"{tmp_path}/*.tsv", f"{tmp_path}/missing", *[str(tmp_path)] * 249]
+    with workspace.session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        workspace.size_shuffles(spark, *inputs)
+        assert workspace.shuffle_width(spark) == 3
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        workspace.size_shuffles(spark, *inputs)
+        assert workspace.shuffle_width(spark) == 1000
+
+
 def test_a_cluster_never_falls_back_to_what_only_one_machine_can_see():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
