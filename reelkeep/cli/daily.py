@@ -1,13 +1,18 @@
 """Commands that load a delivery, and that ask or keep the published catalog."""
 
 from argparse import Namespace
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkeep.cli.common import AddParser, add_command, configured, published, show, show_findings
 from reelkeep.config import Config
-from reelkeep.plans.loading.screening import validate_files
+from reelkeep.operators.compare import stack
+from reelkeep.plans.catalog import delivered_titles, load_catalog
+from reelkeep.plans.changes.stored import MergedCatalog, TitleHistory
+from reelkeep.plans.loading.screening import load_with_quarantine, validate_files
 from reelkeep.plans.publishing.refresh import refresh_catalog, run_daily
 from reelkeep.plans.publishing.stores import compact, query_catalog, read_counted, reconcile
 from reelkeep.plans.reports.renamed import RANKED_COLUMNS, export_longest_renamed
@@ -20,6 +25,8 @@ from reelkeep.workspace import size_shuffles, temporary_tables
 def add_commands(add: AddParser) -> None:
     """Add this module's commands to the command line."""
     add_command(add, "validate", _validate, "config", "--rows")
+    screen = add_command(add, "screen", _screen, "config", "--rows")
+    screen.add_argument("folder", help="a new folder for the sound rows and the faulty lines")
     add_command(add, "refresh", _refresh, "config")
     add_command(add, "daily", _daily, "config")
     add_command(add, "report", _report, "config", "--rows", "--store")
@@ -29,6 +36,12 @@ def add_commands(add: AddParser) -> None:
     sql.add_argument("--table", default="catalog", help="what the query calls the catalog")
     add_command(add, "reconcile", _reconcile, "config", "--rows")
     add_command(add, "compact", _compact, "config")
+    merge = add_command(add, "merge", _merge, "config")
+    merge.add_argument("folder", help="where the merged catalog is kept")
+    merge.add_argument("load_no", type=int, help="the delivery's number, above all earlier ones")
+    history = add_command(add, "history", _history, "config")
+    history.add_argument("folder", help="where the history is kept")
+    history.add_argument("day", type=date.fromisoformat, help="the delivery's day: 2024-04-01")
 
 
 def _validate(arguments: Namespace) -> int:
@@ -40,6 +53,20 @@ def _validate(arguments: Namespace) -> int:
         return show_findings(akas.union(basics).where(~F.col("accepted")), arguments)
 
 
+def _screen(arguments: Namespace) -> int:
+    """Store the delivery's sound lines as rows, and quarantine and list the faulty ones."""
+    spark, config = _sized(arguments)
+
+    def load(source: str, path: str, columns: StructType) -> DataFrame:
+        rows, quarantine = (f"{arguments.folder}/{kind}/{source}" for kind in ("rows", "faulty"))
+        return load_with_quarantine(read_lines(spark, path), columns, rows, quarantine)
+
+    with temporary_tables(spark):
+        akas = load("akas", config.akas_path, AKAS)
+        basics = load("basics", config.basics_path, BASICS)
+    return show_findings(stack("source", akas=akas, basics=basics), arguments)
+
+
 def _refresh(arguments: Namespace) -> None:
     """Load the delivery and publish the catalog."""
     refresh_catalog(*_sized(arguments))
@@ -86,6 +113,21 @@ def _compact(arguments: Namespace) -> None:
     compact(config.lake(spark))
 
 
+def _merge(arguments: Namespace) -> None:
+    """Merge the delivery into a stored catalog, writing only the titles that changed."""
+    spark, config = _sized(arguments)
+    catalog = load_catalog(spark, config.akas_path, config.basics_path)
+    MergedCatalog(spark, arguments.folder).merge(catalog, arguments.load_no)
+
+
+def _history(arguments: Namespace) -> None:
+    """Add the delivery's changes to the history of every title's facts."""
+    spark, config = _sized(arguments)
+    with temporary_tables(spark):
+        titles = delivered_titles(read_lines(spark, config.basics_path))
+        TitleHistory(spark, arguments.folder).apply(titles, arguments.day)
+
+
 def _sized(arguments: Namespace) -> tuple[SparkSession, Config]:
     spark, config = configured(arguments)
     size_shuffles(spark, config.akas_path, config.basics_path, config.lake_path)

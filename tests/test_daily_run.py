@@ -3,16 +3,18 @@
 import json
 import os
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from reelkeep.cli import FOUND_SOMETHING, main
 from reelkeep.config import Config
+from reelkeep.plans.changes.stored import MergedCatalog, TitleHistory
 from reelkeep.plans.deliveries import restore_delivery
 from reelkeep.plans.publishing.jobs import legacy_refresh
 from reelkeep.plans.publishing.refresh import DeliveryRefused, refresh_catalog, run_daily
+from reelkeep.plans.publishing.stores import compact
 from reelkeep.schemas import BASICS, COUNTED_CATALOG, LEGACY_AKAS, MESSAGES
 from reelkeep.sources.database import working_table
 from reelkeep.sources.lake import Lake
@@ -90,6 +92,38 @@ def test_compaction_does_not_change_the_average_runtime(spark, config_path, conf
     assert capsys.readouterr().out.replace(" ", "").count("|65|2011|") == 2
 
 
+def test_a_lake_by_type_keeps_its_layout_and_loses_types_that_are_gone(spark, config):
+    by_type = replace(config, lake_by_type=True)
+    assert run_daily(spark, by_type).count() == 1
+    compact(by_type.lake(spark))
+    folders = {file.parent.name for file in data_files(config.lake_path)}
+    assert folders == {"titleType=movie", "titleType=short"}
+    Path(config.basics_path).write_text(BASICS_FILE.split("tt2")[0])
+    refresh_catalog(spark, by_type)
+    assert {file.parent.name for file in data_files(config.lake_path)} == {"titleType=movie"}
+    assert_same_rows(config.database.read(spark), tuples(by_type.lake(spark).read()))
+
+
+def test_merge_and_history_take_in_each_delivery_once(spark, config_path, config, tmp_path):
+    merged, history = str(tmp_path / "merged"), str(tmp_path / "history")
+    for day, minutes in [(1, "97"), (2, "98"), (2, "98")]:
+        Path(config.basics_path).write_text(BASICS_FILE.replace("97", minutes))
+        main(["merge", config_path, merged, str(day)])
+        main(["history", config_path, history, f"2024-04-0{day}"])
+    loads = MergedCatalog(spark, merged).read().select("titleId", "load_no")
+    assert_same_rows(loads, [("tt1", 2), ("tt1", 2), ("tt2", 1)])
+    versions = TitleHistory(spark, history).read().select("runtimeMinutes", "valid_to")
+    assert_same_rows(versions, [(97, date(2024, 4, 2)), (98, None), (9, None)])
+
+
+def test_screening_names_the_place_of_a_faulty_line(spark, config_path, config, tmp_path, capsys):
+    assert main(["screen", config_path, str(tmp_path / "sound")]) == 0
+    Path(config.basics_path).write_text(BASICS_FILE.replace("2012", "soon"))
+    assert main(["screen", config_path, str(tmp_path / "damaged")]) == FOUND_SOMETHING
+    assert "|basics.tsv|3|" in capsys.readouterr().out.replace(" ", "")
+    assert spark.read.parquet(str(tmp_path / "damaged/rows/basics")).count() == 1
+
+
 def test_a_delivery_that_was_cut_off_is_refused_and_touches_neither_store(spark, config):
     refresh_catalog(spark, replace(config, least_title_share=0.9))
     published = data_files(config.lake_path)
