@@ -2,7 +2,7 @@
 
 `join_skewed` is the usual choice and costs nothing extra. `join_salted` is for tables that may
 still hold a flood of identical rows, and `SaltedTable` for a join that a loop repeats.
-`BatchKeys` spares a large table the shuffle when it meets a small batch.
+`join_batch` spares a large table the shuffle when it meets a small batch.
 """
 
 import itertools
@@ -82,6 +82,11 @@ def join_salted(
     return join_skewed(*sides, [*keys, *salts], how, match_nulls=match_nulls).drop(*salts)
 
 
+def join_batch(batch: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`join_skewed` for a stream's stored or cached batch, with the table cut to its keys."""
+    return join_skewed(batch, BatchKeys(batch, key).narrow(table), key, how)
+
+
 class SaltedTable:
     """A large table that is joined many times on one key, shuffled and sorted only once.
 

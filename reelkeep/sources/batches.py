@@ -42,8 +42,15 @@ class BatchLog:
         return list(islice(filter(self._is_complete, reversed(self._begun(before))), 1))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those below `before`."""
-        return self.read_batches(self.batches(before)).drop(_BATCH)
+        """The rows of all complete batches, or of those below `before`.
+
+        This is for writers that, like a stream, finish a batch before they begin the next. So
+        only the last one is looked into, however long the log has grown.
+        """
+        batches = self._begun(before)
+        if batches and not self._is_complete(batches[-1]):
+            batches.pop()
+        return self.read_batches(batches).drop(_BATCH)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with the number of its `batch`."""

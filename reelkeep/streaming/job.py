@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from reelkeep.sources import files
 from reelkeep.workspace import session_settings, shuffle_width, temporary_tables
@@ -27,7 +27,13 @@ _LOCAL_DISK_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps its position, its state and its tables in one folder."""
+    """A streaming job that keeps its position, its state and its tables in one folder.
+
+    After a stop Spark hands over the unfinished batch again, under the same number. So `store`
+    must write under that number, and read its own tables only as they were before it.
+    """
+
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -40,35 +46,15 @@ class StreamJob(ABC):
         arrived so far and then stops.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._run_batch)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+        )
         with session_settings(self.spark, self._settings()):
             return writer.trigger(**trigger).start()
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """What the job has stored so far."""
-
-    @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The streaming plan with its sink."""
-
-    def _settings(self) -> dict[str, str]:
-        defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        defaults |= _STATE_DEFAULTS
-        if files.on_local_disk(self.spark, self.folder):
-            defaults |= _LOCAL_DISK_DEFAULTS
-        return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
-
-
-class BatchStoringJob(StreamJob):
-    """A job that stores each micro-batch itself.
-
-    After a stop Spark hands over the unfinished batch again, under the same number. So `store`
-    must write under that number, and read its own tables only as they were before it.
-    """
-
-    output_mode = "append"
-
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, whose state Spark keeps."""
@@ -77,9 +63,9 @@ class BatchStoringJob(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         """Store one batch of prepared rows."""
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self._run_batch)
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         # Spark switches adaptive execution off for a stream with state. The joins in `store`
@@ -87,3 +73,10 @@ class BatchStoringJob(StreamJob):
         adaptive = session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
         with adaptive, temporary_tables(self.spark):
             self.store(rows, batch)
+
+    def _settings(self) -> dict[str, str]:
+        defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
+        defaults |= _STATE_DEFAULTS
+        if files.on_local_disk(self.spark, self.folder):
+            defaults |= _LOCAL_DISK_DEFAULTS
+        return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}

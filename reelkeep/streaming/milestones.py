@@ -8,7 +8,7 @@ from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.plans.votes import distinct_votes, usable_votes
 from reelkeep.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from reelkeep.sources.batches import BatchLog, KeyedTable
-from reelkeep.streaming.job import BatchStoringJob
+from reelkeep.streaming.job import StreamJob
 from reelkeep.workspace import materialize
 
 ANNOUNCEMENTS = schema(
@@ -18,7 +18,7 @@ ANNOUNCEMENTS = schema(
 _MILESTONES = [10**power for power in range(1, 19)]
 
 
-class VoteMilestones(BatchStoringJob):
+class VoteMilestones(StreamJob):
     """Appends one announcement per title and power of ten: that vote, and the mean up to it.
 
     Votes are numbered batch by batch, and within a batch by `received_at` and `event_id`. Only

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import BatchKeys, join_skewed
+from reelkeep.operators.joins import join_batch, join_skewed
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import distinct_votes, usable_votes
 from reelkeep.schemas import TEXT, VOTES, schema
 from reelkeep.sources.batches import BatchLog
-from reelkeep.streaming.job import BatchStoringJob
+from reelkeep.streaming.job import StreamJob
 from reelkeep.workspace import cached, materialize
 
 MATCHED_VOTES = schema(*VOTES, titleType=TEXT, primaryTitle=TEXT)
@@ -16,7 +16,7 @@ MATCHED_VOTES = schema(*VOTES, titleType=TEXT, primaryTitle=TEXT)
 _FACTS = ("titleType", "primaryTitle")
 
 
-class VoteParking(BatchStoringJob):
+class VoteParking(StreamJob):
     """Stores each vote once: matched with its title, or else parked."""
 
     def __init__(self, spark: SparkSession, folder: str, basics: DataFrame) -> None:
@@ -30,12 +30,10 @@ class VoteParking(BatchStoringJob):
         return distinct_votes(usable_votes(stream), "ts", "voter_id", "received_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            titles = BatchKeys(rows, "tconst").narrow(self._titles)
-            flagged = titles.withColumn("known", F.lit(True))
-            with cached(join_skewed(rows, flagged, "tconst", "left")) as votes:
-                self._streamed.write(votes.where("known"), batch)
-                self._ever_parked.write(votes.where(F.col("known").isNull()), batch)
+        known = self._titles.withColumn("is_known", F.lit(True))
+        with cached(rows), cached(join_batch(rows, known, "tconst", "left")) as votes:
+            self._streamed.write(votes.where("is_known"), batch)
+            self._ever_parked.write(votes.where(F.col("is_known").isNull()), batch)
 
     def recover(self, basics: DataFrame) -> None:
         """Move the parked votes on these titles to the matched ones.

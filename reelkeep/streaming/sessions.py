@@ -9,7 +9,7 @@ from reelkeep.operators.joins import BatchKeys, join_skewed
 from reelkeep.plans.votes import distinct_votes, usable_votes
 from reelkeep.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
 from reelkeep.sources.batches import BatchLog, KeyedTable
-from reelkeep.streaming.job import BatchStoringJob
+from reelkeep.streaming.job import StreamJob
 from reelkeep.workspace import materialize
 
 SESSIONS = schema(
@@ -17,7 +17,7 @@ SESSIONS = schema(
 )
 
 
-class VoterSessions(BatchStoringJob):
+class VoterSessions(StreamJob):
     """Each voter's runs of votes without a pause longer than `gap`, the open ones included.
 
     Spark's own session windows would need a watermark, and a set of titles per session in one

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from reelkeep.schemas import LONG, TEXT, schema
 from reelkeep.sources.batches import BatchLog
-from reelkeep.streaming.job import BatchStoringJob
+from reelkeep.streaming.job import StreamJob
 from reelkeep.workspace import cached
 
 
-class HotTitles(BatchStoringJob):
+class HotTitles(StreamJob):
     """Keeps at most `counters` titles with estimates of their rows, valid or not, among all N.
 
     No estimate is too high, and none is too low by N / `counters` or more, however the stream is

@@ -10,10 +10,10 @@ from reelkeep.operators.ranking import latest_per_key
 from reelkeep.plans.votes import current_updates, distinct_votes, usable_votes
 from reelkeep.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
 from reelkeep.sources.batches import KeyedTable
-from reelkeep.streaming.job import BatchStoringJob
+from reelkeep.streaming.job import StreamJob
 
 
-class _UpsertJob(BatchStoringJob):
+class _UpsertJob(StreamJob):
     output_mode = "update"
     columns: StructType
     keys: Sequence[str]

@@ -9,17 +9,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import BatchKeys, join_skewed
+from reelkeep.operators.joins import join_batch, join_skewed
 from reelkeep.operators.ranking import latest_per_key, top_n_per_group
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import distinct_votes, usable_votes
 from reelkeep.schemas import DOUBLE, INT, LONG, TEXT, TIME, VOTES, schema
 from reelkeep.sources.batches import BatchLog, KeyedTable
-from reelkeep.streaming.job import BatchStoringJob
+from reelkeep.streaming.job import StreamJob
 from reelkeep.workspace import cached, materialize
 
 
-class HourlyVotes(BatchStoringJob):
+class HourlyVotes(StreamJob):
     """Vote counts and mean rating per hour and title type.
 
     A vote that came in more than `grace` after it was cast is only counted as overdue, and is
@@ -50,8 +50,7 @@ class HourlyVotes(BatchStoringJob):
         is_overdue = F.col("received_at") > F.col("ts") + F.lit(self._grace)
         with cached(rows):
             self.overdue.write(rows.where(is_overdue), batch)
-            types = BatchKeys(rows, "tconst").narrow(self._types)
-            added = join_skewed(rows, types, "tconst", "left").select(
+            added = join_batch(rows, self._types, "tconst", "left").select(
                 F.window("ts", "1 hour")["start"].alias("hour_start"),
                 "titleType",
                 (~is_overdue).cast(LONG).alias("votes"),
@@ -71,7 +70,7 @@ class HourlyVotes(BatchStoringJob):
         return self._hours.read().select(*self._KEYS, "votes", mean, "overdue_votes")
 
 
-class TrendingTitles(BatchStoringJob):
+class TrendingTitles(StreamJob):
     """The `n` most-voted titles of every sliding window.
 
     Counts only grow, so a window's new list comes from its old list and the titles whose counts
