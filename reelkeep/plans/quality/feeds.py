@@ -13,14 +13,14 @@ from reelkeep.plans.votes import is_rating
 from reelkeep.schemas import DATE, LONG
 
 
-def stray_ids(basics: DataFrame, **references: DataFrame) -> DataFrame:
+def stray_ids(basics: DataFrame, **sources: DataFrame) -> DataFrame:
     """Each non-null `title_id` that a `source` uses but no title has, with its `row_count`.
 
     A source is a table with one column of ids. The joins silently drop all these rows. Where just
     one title has the same id but for case and outer spaces, that is the `suggested_id`.
     """
     known = distinct_titles(basics).toDF("title_id")
-    used = stack("source", **references).toDF("source", "title_id").dropna()
+    used = stack("source", **sources).toDF("source", "title_id").dropna()
     counted = used.groupBy("source", "title_id").agg(F.count("*").alias("row_count"))
     tidy_id = fold(F.col("title_id")).alias("tidy_id")
     stray = counted.join(known, "title_id", "left_anti").select("*", tidy_id)
