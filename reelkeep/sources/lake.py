@@ -28,11 +28,20 @@ class Lake:
     columns: StructType = field(default_factory=lambda: CATALOG)
 
     def read(self, columns: StructType | None = None) -> DataFrame:
-        """The lake's rows, by its own or the given columns; one that a file lacks is null there."""
+        """The lake's rows, by its own or the given columns; one that a file lacks is null there.
+
+        A lake that is being replaced, or whose replacement failed, is refused. It would otherwise
+        pass for an empty or a smaller one.
+        """
         columns = columns or self.columns
-        attempt = self._stopped_rewrite()
-        folder = f"{attempt}/{_STAGED}" if attempt else self.path
-        return self.spark.read.schema(columns).parquet(folder).select(*columns.names)
+        reader = self.spark.read.schema(columns)
+        if attempt := self._stopped_rewrite():
+            return reader.parquet(f"{attempt}/{_STAGED}").select(*columns.names)
+        if (version := self.version()) is not None:
+            listed = reader.parquet(self.path).select(*columns.names)
+            if self.version() == version:
+                return listed
+        raise FileNotFoundError(f"there is no complete lake at {self.path}")
 
     def version(self) -> int | None:
         """A number that every complete write changes; None while the lake is being replaced."""

@@ -154,6 +154,19 @@ def test_the_legacy_lake_is_the_plain_join_of_sparks_typed_csv_reads(spark, samp
     assert_same_rows(legacy_refresh(spark, sample_dir), tuples(expected))
 
 
+def test_a_lake_whose_replacement_failed_does_not_pass_for_an_empty_one(spark, config_path, config):
+    main(["daily", config_path])
+    report = data_files(config.report_path)
+    failing = spark.range(1).selectExpr("string(raise_error('stopped on purpose')) AS titleId")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        config.lake(spark).write(failing)
+    for command in ("report", "compact"):
+        with pytest.raises(FileNotFoundError, match="no complete lake"):
+            main([command, config_path])
+    assert data_files(config.report_path) == report
+    assert main(["daily", config_path]) == main(["reconcile", config_path]) == 0
+
+
 def test_a_failed_lake_write_ends_the_run_before_database_and_report(spark, config_path, config):
     config.database.overwrite(frame(spark, "marker string", [("untouched",)]))
     below_a_file = replace(config, lake_path=f"{config_path}/lake")
