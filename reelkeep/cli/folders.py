@@ -9,7 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import reelkeep
+from reelkeep import plans, streaming
 from reelkeep.cli.common import AddParser, add_command, configured, session, show
 from reelkeep.plans.deliveries import store_newer_delivery, store_older_delivery
 from reelkeep.workspace import size_shuffles, temporary_tables
@@ -66,8 +66,12 @@ def _run(arguments: Namespace) -> None:
 
 
 def _job_modules() -> list[ModuleType]:
-    modules = pkgutil.walk_packages(reelkeep.__path__, f"{reelkeep.__name__}.")
-    return [import_module(module.name) for module in modules if module.name.endswith(".jobs")]
+    return [
+        import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if module.name.endswith(".jobs")
+    ]
 
 
 def _jobs_in(module: ModuleType) -> dict[str, Job]:

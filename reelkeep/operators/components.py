@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reelkeep.operators.joins import join_skewed
 from reelkeep.workspace import LoopState, materialize
 
+_ORDERED_STEPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the least node of its `component` and that component's `size`.
@@ -13,13 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns and no direction. Nodes that are linked only to themselves are left
     out. In each step every node merges into the member of its neighbourhood with the least hash,
     which leaves a constant share of the nodes whatever the graph's shape. So even a long chain
-    takes only logarithmically many steps, and a hub's neighbours are never gathered.
+    takes only logarithmically many steps, and a hub's neighbours are never gathered. The first
+    few steps go by the least node instead, which is all that stars and cliques of copies need.
     """
     state = LoopState("edges")
     edges = state.save(_simplify(edges.toDF("a", "b")))
     merges = []
     while not merges or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
+        leaders = materialize(_choose_leaders(edges, step=len(merges)), "leaders")
         merges.append(leaders)
         contracted = join_skewed(edges, leaders.toDF("a", "leader_a"), "a")
         contracted = join_skewed(contracted, leaders.toDF("b", "leader_b"), "b")
@@ -38,8 +41,9 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    lots = [F.xxhash64(end, F.lit(step)) if step >= _ORDERED_STEPS else F.lit(0) for end in "ab"]
+    ends = [F.struct(lot, F.col(end).alias("node")) for lot, end in zip(lots, "ab")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 

@@ -65,10 +65,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small UTF-8 file; fails if the path is taken."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Create one small file; fails if the path is taken."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(contents)
     finally:
         stream.close()
 
