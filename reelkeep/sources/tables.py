@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkeep import schemas
+from reelkeep.workspace import size_shuffles
 
 
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
@@ -17,7 +18,10 @@ def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables in a data folder, each stored as `<name>.parquet`."""
+    """The tables in a data folder, each stored as `<name>.parquet`.
+
+    Opening a large table widens the session's shuffles, unless someone has chosen their width.
+    """
 
     spark: SparkSession
     folder: str
@@ -60,10 +64,13 @@ class Tables:
     def create(self, **tables: DataFrame) -> None:
         """Add the named tables to the folder; fails on one that it already has."""
         for name, rows in tables.items():
-            rows.write.parquet(self._path(name))
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+            rows.write.parquet(self.path(name))
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where the named table is stored."""
         return f"{self.folder}/{name}.parquet"
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        size_shuffles(self.spark, rows)
+        return rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkeep.sources import files
-from reelkeep.workspace import session_settings, shuffle_width, temporary_tables
+from reelkeep.workspace import session_settings, temporary_tables
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -43,7 +43,7 @@ class StreamJob(ABC):
         """Start or resume the job.
 
         It takes a batch `every` interval, such as "1 minute". Without one it works off what has
-        arrived so far and then stops.
+        arrived so far and then stops. Its state keeps the shuffle width of its first start.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -75,8 +75,7 @@ class StreamJob(ABC):
             self.store(rows, batch)
 
     def _settings(self) -> dict[str, str]:
-        defaults = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        defaults |= _STATE_DEFAULTS
+        defaults = dict(_STATE_DEFAULTS)
         if files.on_local_disk(self.spark, self.folder):
             defaults |= _LOCAL_DISK_DEFAULTS
         return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+# Holds the width while it is one that `size_shuffles` has set, rather than someone's choice.
+_SIZED_WIDTH_SETTING = "spark.reelkeep.shuffle.sizedPartitions"
 _STORED_BYTES_PER_PARTITION = 4 * 2**20
 _MOST_INPUT_BYTES_PER_PARTITION = 64 * 2**20
 _MOST_PARTITIONS = 200_000
@@ -42,25 +45,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/reelkeep/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet; see `temporary_tables`."""
+    folder = f"{shared_folder(spark)}/reelkeep/{label}-{uuid.uuid4().hex}"
+    _made_in_block.get([]).append(folder)
+    return folder
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """`spark.sql.shuffle.partitions` where someone has set it, and one per core otherwise."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    """The number of partitions with which Spark begins a shuffle."""
+    return int(spark.conf.get(_WIDTH_SETTING))
 
 
-def size_shuffles(spark: SparkSession, *inputs: str) -> None:
-    """Unless someone has chosen, make shuffles wide enough for the files at the given paths.
+def size_shuffles(spark: SparkSession, *inputs: DataFrame | str) -> None:
+    """Unless someone has chosen a width, widen shuffles to suit the given tables or paths.
 
     Adaptive execution merges partitions that turn out small, but cannot add any.
     """
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        size = sum(files.total_bytes(spark, path) for path in inputs)
-        needed = min(size // _MOST_INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-        spark.conf.set("spark.sql.shuffle.partitions", max(needed, shuffle_width(spark)))
+    if _is_width_chosen(spark):
+        return
+    size = sum(
+        files.total_bytes(spark, source) if isinstance(source, str) else input_bytes(source)
+        for source in inputs
+    )
+    needed = min(size // _MOST_INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if (width := max(needed, spark.sparkContext.defaultParallelism)) > shuffle_width(spark):
+        spark.conf.set(_WIDTH_SETTING, width)
+        spark.conf.set(_SIZED_WIDTH_SETTING, width)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -68,11 +78,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows are computed from, as far as Spark knows it."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
+    return sum(size for size in sizes if size != unknown)
+
+
 def partitions_for(rows: DataFrame) -> int:
-    """The width of a shuffle that adaptive execution cannot size: less for a small table."""
+    """The width of a shuffle that adaptive execution cannot size.
+
+    It grows with the input, from one partition per core up to the width that someone has chosen.
+    """
     spark = rows.sparkSession
-    needed = estimated_bytes(rows) // _STORED_BYTES_PER_PARTITION
-    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_width(spark))
+    needed = input_bytes(rows) // _STORED_BYTES_PER_PARTITION
+    most = shuffle_width(spark) if _is_width_chosen(spark) else _MOST_PARTITIONS
+    return min(max(needed, spark.sparkContext.defaultParallelism), most)
 
 
 @contextmanager
@@ -94,7 +116,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 
@@ -108,7 +131,7 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the intermediate tables that were written inside it."""
+    """When the block ends, remove all working folders and tables that were made inside it."""
     made: list[str] = []
     token = _made_in_block.set(made)
     try:
@@ -148,7 +171,11 @@ class LoopState:
         return saved
 
 
+def _is_width_chosen(spark: SparkSession) -> bool:
+    width, sized = (spark.conf.get(key, None) for key in (_WIDTH_SETTING, _SIZED_WIDTH_SETTING))
+    return width not in (None, sized)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    _made_in_block.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

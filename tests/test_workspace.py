@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from reelkeep import workspace
+from reelkeep.cli import main
 from reelkeep.sources.database import working_table
-from tests.support import tuples
+from tests.awkward import awkward_tables
+from tests.support import tuples, write_data_folder
 
 
 def folder_of(rows):
@@ -23,6 +25,22 @@ def test_a_block_removes_its_own_tables_and_no_others(spark):
     assert not inside.exists() and folder_of(outside).exists()
 
 
+def test_a_block_also_removes_what_parallel_steps_have_made(spark):
+    with workspace.temporary_tables(spark):
+        (table,) = workspace.side_by_side(spark, lambda: workspace.materialize(spark.range(3)))
+        folder = folder_of(table)
+    assert not folder.exists()
+
+
+@pytest.mark.parametrize("job", ["tsv_scan_inferred", "ratings_stream_ingest"])
+def test_running_a_job_leaves_no_copy_of_a_delivery_or_feed(spark, tmp_path, job):
+    data_dir = write_data_folder(tmp_path / "data", **awkward_tables())
+    shared = Path(workspace.shared_folder(spark), "reelkeep")
+    before = set(shared.glob("*"))
+    assert main(["run", job, data_dir, "--out", str(tmp_path / "out")]) == 0
+    assert set(shared.glob("*")) == before
+
+
 def test_a_loop_keeps_only_its_newest_table(spark):
     state = workspace.LoopState("test")
     first = state.save(spark.range(3))
@@ -49,6 +67,19 @@ def test_shuffles_are_sized_by_their_input_unless_someone_has_chosen(spark, tmp_
         spark.conf.unset("spark.sql.shuffle.partitions")
         workspace.size_shuffles(spark, *inputs)
         assert workspace.shuffle_width(spark) == 1000
+        workspace.size_shuffles(spark, spark.range(2**34))
+        workspace.size_shuffles(spark, spark.range(1))
+        assert workspace.shuffle_width(spark) == 2048
+
+
+def test_a_fixed_width_grows_with_the_input_unless_someone_has_chosen(spark):
+    small, huge = spark.range(1000), spark.range(10**12)
+    with workspace.session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        assert workspace.partitions_for(huge) == 300
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        assert workspace.partitions_for(huge) == 200_000
+        often_joined = small.join(small, "id").join(small, "id").join(small, "id")
+        assert workspace.partitions_for(often_joined) == spark.sparkContext.defaultParallelism
 
 
 def test_a_cluster_never_falls_back_to_what_only_one_machine_can_see():
