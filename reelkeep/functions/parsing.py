@@ -8,6 +8,9 @@ from reelkeep.schemas import DOUBLE, INT, LONG, TEXT, TIME
 
 MISSING = "\\N"
 
+# `monotonically_increasing_id` counts the rows of a task in this many low bits.
+_ROW_BITS = 33
+
 # How a value of each type must be spelled. Spark's casts alone would let padding and other
 # date formats through.
 _INTEGER = "[+-]?[0-9]+"
@@ -27,9 +30,17 @@ def computed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def split_fields(line: Column) -> Column:
-    """The tab-separated fields of a line; empty ones count, at the end too."""
-    return F.split(line, "\t", -1)
+def row_in_task() -> Column:
+    """How many rows the task has read before this one."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+
+
+def split_fields(line: Column, wanted: int | None = None) -> Column:
+    """The tab-separated fields of a line; empty ones count, at the end too.
+
+    If only the first few are `wanted`, the rest of the line is left in one more field.
+    """
+    return F.split(line, "\t", -1 if wanted is None else wanted + 1)
 
 
 def is_blank(line: Column) -> Column:

@@ -7,13 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkeep.functions.parsing import computed_once, convert, is_blank, present, split_fields
+from reelkeep.functions.parsing import (
+    computed_once,
+    convert,
+    is_blank,
+    present,
+    row_in_task,
+    split_fields,
+)
 from reelkeep.operators.joins import join_skewed
 from reelkeep.workspace import estimated_bytes, materialize, new_folder
 
-# `monotonically_increasing_id` counts the rows of a task in this many low bits.
-_ROW_BITS = 33
-
 # These two only decide over how many files a small delivery is spread.
 _STORED_BYTES_PER_LINE = 20
 _LEAST_LINES_PER_FILE = 5000
@@ -88,11 +92,11 @@ def restore_files(lines: DataFrame) -> str:
     at most, and every file gets the header of the delivery's first one.
     """
     spark = lines.sparkSession
-    # A blank first line would make the reader drop the first row of data in its place.
+    # After a blank first line, Spark's CSV reader would drop the first row of data instead.
     header = first_header(lines) or "unnamed"
     total = min(estimated_bytes(lines) // _STORED_BYTES_PER_LINE, sys.maxsize)
     per_file = max(total // spark.sparkContext.defaultParallelism, _LEAST_LINES_PER_FILE)
-    opens_file = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) % per_file == 0
+    opens_file = row_in_task() % per_file == 0
     data = F.when(~is_header(), F.col("line"))
     text = F.concat_ws("\n", F.when(opens_file, header), data)
     folder = new_folder(spark, "delivery")

@@ -3,24 +3,30 @@
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from reelkeep.functions.parsing import MISSING, convert
+from reelkeep.functions.parsing import (
+    MISSING,
+    computed_once,
+    convert,
+    is_blank,
+    present,
+    row_in_task,
+    split_fields,
+)
 from reelkeep.schemas import DOUBLE, INT, LONG, TEXT, schema
 from reelkeep.sources.tables import empty_table
 
 # Candidates for an inferred column. Each type holds all values of those before it.
 _WIDENING_TYPES = (INT, LONG, DOUBLE, TEXT)
 
-# Spark takes an empty quote option to mean NUL, which a field can hold. It cannot hold a line end.
-_NO_QUOTE = "\r"
-
-# Spark fails the whole load on a line with more fields than this; its own default is 20,480.
-# A much higher limit slows down every line.
-_MOST_FIELDS = 100_000
+# Spark's CSV parser fails on very many fields, and ends a line at U+FFFF. So later tabs and that
+# character pass through it under stand-ins with a carriage return, which no line can hold.
+_PARSED_TABS = 20_000
+_TAB_STAND_IN = ("\t", "\rt")
+_END_STAND_IN = ("\uffff", "\re")
 
 
 @dataclass(frozen=True)
@@ -45,16 +51,20 @@ def read_tsv(
     Fields are bound by position, whatever the header says. Extra fields are dropped. Absent,
     empty, missing and unparsable ones are null, and the rest of their row survives.
     """
-    return _read_fields(spark.read, path, columns.names, dialect).select(*_typed(columns))
+    fields = _fields(_lines_below_headers(spark, path), columns.names, dialect)
+    return fields.select(*_typed(columns))
 
 
 def stream_tsv(
     spark: SparkSession, path: str, columns: StructType, dialect: Dialect = DELIVERY
 ) -> DataFrame:
-    """`read_tsv` as a stream of the files that appear at a path, with when each was `written`."""
-    fields = _read_fields(spark.readStream, path, columns.names, dialect)
-    written = F.col("_metadata.file_modification_time").alias("written")
-    return fields.select(*_typed(columns), written)
+    """`read_tsv` as a stream of the files that appear at a path, with when each was `written`.
+
+    Here Spark's CSV reader drops the headers, and it takes lines of control characters for blank.
+    """
+    lines = spark.readStream.csv(path, "line string", header=True, sep="\r\r", quote="\r")
+    lines = lines.withColumn("written", F.col("_metadata.file_modification_time"))
+    return _fields(lines, columns.names, dialect, "written").select(*_typed(columns), "written")
 
 
 def describe_tsv(spark: SparkSession, path: str, dialect: Dialect = DELIVERY) -> DataFrame:
@@ -64,7 +74,7 @@ def describe_tsv(spark: SparkSession, path: str, dialect: Dialect = DELIVERY) ->
     `data_type` that fits all of its values, and the `non_null` count.
     """
     names = _first_header(spark, path)
-    fields = _read_fields(spark.read, path, _numbered(names), dialect)
+    fields = _fields(_lines_below_headers(spark, path), _numbered(names), dialect)
     described = [
         F.struct(
             F.lit(number).alias("column_no"),
@@ -89,19 +99,58 @@ def read_tsv_inferred(spark: SparkSession, path: str, dialect: Dialect = DELIVER
     return read_tsv(spark, path, schema(*fields), dialect).toDF(*names)
 
 
-def _read_fields(
-    reader: DataFrameReader | DataStreamReader, path: str, names: list[str], dialect: Dialect
-) -> DataFrame:
-    return reader.csv(
-        path,
-        schema(**dict.fromkeys(names, TEXT)),
-        sep="\t",
-        header=True,
-        quote=dialect.quote or _NO_QUOTE,
-        nullValue=dialect.missing,
-        maxColumns=_MOST_FIELDS,
-        mode="PERMISSIVE",
-    )
+def _lines_below_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` but the first of each file, from one splittable scan.
+
+    Each task reads a single block, so a header is the first row of a task whose block starts its
+    file. A scan is planned by the settings of the session that opened it, even after the union
+    has brought it into the caller's session.
+    """
+    scanned = _one_block_per_task(spark).read.text(path)
+    place = F.col("_metadata.file_block_start") + row_in_task()
+    lines = scanned.select("value", place.alias("place")).where("place > 0").select("value")
+    return empty_table(spark, schema(line=TEXT)).union(lines)
+
+
+def _one_block_per_task(spark: SparkSession) -> SparkSession:
+    """A like session in which opening a file seems to cost so much that it fills a task."""
+    twin = spark.newSession()
+    for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            twin.conf.set(key, value)
+    block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    twin.conf.set("spark.sql.files.openCostInBytes", block_bytes)
+    twin.conf.unset("spark.sql.files.maxPartitionNum")
+    return twin
+
+
+def _fields(lines: DataFrame, names: list[str], dialect: Dialect, *kept: str) -> DataFrame:
+    """The first fields of each `line` that is not blank, under the names; null where absent."""
+    line = F.col("line")
+    if dialect.quote:
+        fields = _split_quoted(line, len(names), dialect.quote)
+    else:
+        fields = split_fields(line, len(names))
+    split = lines.where(~is_blank(line)).select(computed_once(fields.alias("fields")), *kept)
+    values = (present(F.get("fields", place), dialect.missing) for place in range(len(names)))
+    return split.select(*(value.alias(name) for value, name in zip(values, names)), *kept)
+
+
+def _split_quoted(line: Column, wanted: int, quote: str) -> Column:
+    def swap(text: Column, old: str, new: str) -> Column:
+        return F.replace(text, F.lit(old), F.lit(new))
+
+    def restore(field: Column) -> Column:
+        return swap(swap(field, *reversed(_TAB_STAND_IN)), *reversed(_END_STAND_IN))
+
+    head = F.substring_index(line, "\t", _PARSED_TABS)
+    rest = swap(F.substr(line, F.length(head) + 1), *_TAB_STAND_IN)
+    names = _numbered([""] * max(wanted, 1))
+    layout = ", ".join(f"{name} string" for name in names)
+    options = {"sep": "\t", "quote": quote}
+    row = F.from_csv(swap(F.concat(head, rest), *_END_STAND_IN), layout, options)
+    # Inside a lambda the row is a variable, so the line is parsed once and not for each field.
+    return F.transform(F.array(row), lambda once: F.array(*(restore(once[n]) for n in names)))[0]
 
 
 def _typed(columns: StructType) -> list[Column]:

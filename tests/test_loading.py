@@ -1,16 +1,18 @@
 """Reading delivered files. The damaged lines here are made up for the tests."""
 
 import gzip
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkeep.plans.loading.jobs import load_akas, load_repartitioned, tsv_scan_quoted
 from reelkeep.plans.loading.screening import screen_lines, validate_files
 from reelkeep.schemas import INT, LINES, TEXT, schema
 from reelkeep.sources.lines import parse_lines, read_lines, restore_files
-from reelkeep.sources.tsv import Dialect, describe_tsv, read_tsv, read_tsv_inferred
+from reelkeep.sources.tsv import LEGACY, Dialect, describe_tsv, read_tsv, read_tsv_inferred
 from reelkeep.workspace import session_settings
-from tests.support import assert_same_rows, frame, tuples, write_data_folder
+from tests.support import assert_same_rows, final_plan, frame, tuples, write_data_folder
 
 COLUMNS = schema(id=TEXT, number=INT, name=TEXT)
 HEADER = "id\tnumber\tname"
@@ -37,6 +39,10 @@ def test_files_and_line_tables_parse_alike_and_lose_only_the_damaged_field(spark
         "other digits\t٣\t\\\\N": ("other digits", None, "\\\\N"),
         '"open\t2\t"closed"': ('"open', 2, '"closed"'),
         "\x00\t3\t#": ("\x00", 3, "#"),
+        "\x1a": ("\x1a", None, None),
+        "\x00\x00": ("\x00\x00", None, None),
+        "\x0b\t\t\x0c": ("\x0b", None, "\x0c"),
+        "wide\t4\tx" + "\t" * 200_000: ("wide", 4, "x"),
         HEADER: ("id", None, "name"),
     }
     lines = [HEADER, "", " \t", *cases]
@@ -51,6 +57,28 @@ def test_each_file_loses_its_header_whatever_it_says_and_however_it_is_packed(sp
     assert_same_rows(read_tsv(spark, str(tmp_path), COLUMNS), [("a", 1, "x"), ("b", 2, "y")])
 
 
+def test_one_scan_splits_a_large_file_and_drops_only_the_first_line_of_each(spark, tmp_path):
+    write_lines(tmp_path / "large.tsv", HEADER, *(f"large\t{n}\tx" for n in range(300)))
+    for number in range(20):
+        write_lines(tmp_path / f"{number}.tsv", "", f"small\t{number}\tx")
+    packing = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, packing | {"spark.sql.files.maxPartitionNum": "2"}):
+        rows = read_tsv(spark, str(tmp_path), COLUMNS)
+        sizes = {"large": 300, "small": 20}
+        assert_same_rows(rows, [(kind, n, "x") for kind in sizes for n in range(sizes[kind])])
+    assert rows.where("id = 'large'").select(F.spark_partition_id()).distinct().count() > 4
+    plan = final_plan(rows)
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Python|Arrow", plan)
+
+
+def test_quoted_lines_may_be_of_any_width_and_hold_any_character(spark, tmp_path):
+    tabs = "\tx" * 200_000
+    lines = [f'"a\tb"\t1\tc{tabs}', f'a\t2\t"open{tabs}', "\x1a", "\uffffb\t3\tc"]
+    rows = [("a\tb", 1, "c"), ("a", 2, f"open{tabs}"), ("\x1a", None, None), ("\uffffb", 3, "c")]
+    path = write_lines(tmp_path / "a.tsv", HEADER, *lines)
+    assert_same_rows(read_tsv(spark, path, COLUMNS, LEGACY), rows)
+
+
 def test_without_a_marker_it_stays_in_text_columns(spark, tmp_path):
     path = write_lines(tmp_path / "a.tsv", HEADER, "\\N\t\\N\t")
     assert_same_rows(read_tsv(spark, path, COLUMNS, Dialect(missing=None)), [("\\N", None, None)])
