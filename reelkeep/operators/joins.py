@@ -1,8 +1,11 @@
 """Equi-joins on keys that may be very unevenly used.
 
-`join_skewed` is the usual choice and costs nothing extra. `join_salted` is for tables that may
-still hold a flood of identical rows, and `SaltedTable` for a join that a loop repeats.
-`join_batch` spares a large table the shuffle when it meets a small batch.
+`join_skewed` is the usual choice where a key may be hot. It costs the reuse of partitionings: both
+sides are shuffled even if they are already partitioned by the key, and a later step on that key
+shuffles again. Where both sides have one row per key, a plain join is therefore cheaper.
+
+`join_salted` is for tables that may still hold a flood of identical rows, and `SaltedTable` for a
+join that a loop repeats. `join_batch` spares a large table the shuffle when it meets a small batch.
 """
 
 import itertools
@@ -13,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.functions.fingerprints import fingerprint
 from reelkeep.workspace import estimated_bytes, materialize, partitions_for, shuffle_width
 
 _JOIN_NUMBERS = itertools.count()
@@ -39,7 +43,7 @@ def join_skewed(
     `how` is inner, left, left_semi or left_anti. The columns of `rows` come first, in their order.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+    if any(dict(rows.dtypes)[key] != dict(other.dtypes)[key] for key in keys):
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     twins = {key: f"_other_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
@@ -64,19 +68,19 @@ def join_salted(
 
     Adaptive execution goes by compressed size, and copies of one row compress to almost nothing.
     So unless `other` is small enough for Spark to broadcast, one pass over the keys is made right
-    away. A hot key's rows are dealt over several tasks, and its partners repeated for each. An
-    inner join can do this for `both_sides`.
+    away, which is cheap only if the table is stored by column. A hot key's rows are dealt over
+    several tasks in turn, and its partners repeated for each. An inner join can do this for
+    `both_sides`.
     """
     if both_sides and how != "inner":
         raise ValueError("only an inner join can be salted on both sides")
     keys = [keys] if isinstance(keys, str) else keys
     sides, salts = [rows, other], []
-    counted = [] if _is_broadcast(other) else sides[: 2 if both_sides else 1]
+    counted = [] if is_broadcast(other) else sides[: 2 if both_sides else 1]
     for side, parts in enumerate([_parts_per_key(table, keys) for table in counted]):
         if parts is not None:
             salt = f"{_SALT}{side}"
-            # Copies differ only in where they lie. That stays the same when a task is retried.
-            sides[side] = sides[side].withColumn(salt, F.spark_partition_id() % parts)
+            sides[side] = _dealt_in_turn(sides[side], salt, parts)
             sides[1 - side] = sides[1 - side].withColumn(salt, _every_part(parts))
             salts.append(salt)
     return join_skewed(*sides, [*keys, *salts], how, match_nulls=match_nulls).drop(*salts)
@@ -130,7 +134,7 @@ class BatchKeys:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows under these keys; all rows if the table is small or the keys are too many."""
-        if _is_broadcast(table) or not _is_broadcast(self._keys):
+        if is_broadcast(table) or not is_broadcast(self._keys):
             return table
         return table.join(self._keys, self._key, "left_semi").select(*table.columns)
 
@@ -139,6 +143,12 @@ class BatchKeys:
         return materialize(self._batch.select(self._key).distinct(), "batch-keys")
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table's size is within its limit for broadcasting."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
 def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts of half a partition each key must be cut; None if no key is hot.
 
@@ -156,11 +166,15 @@ def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.try_element_at(parts, bucket), F.lit(1))
 
 
-def _every_part(parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), parts - 1))
+def _dealt_in_turn(rows: DataFrame, salt: str, parts: Column) -> DataFrame:
+    """Salt rows by their position in their task, which is all that tells copies apart.
 
+    The sort makes a retried task deal the same rows alike, in whatever order they reach it.
+    """
+    in_order = rows.sortWithinPartitions(*fingerprint(*rows.columns).values())
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return in_order.withColumn(salt, (turn % parts).cast("int"))
 
-def _is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own estimate of the table's size is within its limit for broadcasting."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+
+def _every_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))

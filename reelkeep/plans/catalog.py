@@ -1,13 +1,16 @@
 """The catalog: one row per alternate name, with the facts of its title."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import join_salted
+from reelkeep.operators.joins import is_broadcast, join_salted
 from reelkeep.operators.ranking import latest_per_key
 from reelkeep.schemas import AKAS, BASICS, LEGACY_AKAS
 from reelkeep.sources.lines import parse_lines
 from reelkeep.sources.tsv import DELIVERY, LEGACY, read_tsv
+from reelkeep.workspace import materialize, side_by_side
 
 
 def join_catalog(akas: DataFrame, basics: DataFrame) -> DataFrame:
@@ -40,11 +43,18 @@ def count_rows_per_title(akas: DataFrame, basics: DataFrame, *facts: str) -> Dat
 def load_catalog(
     spark: SparkSession, akas_path: str, basics_path: str, legacy_format: bool = False
 ) -> DataFrame:
-    """The catalog of a delivery that lies in tab-separated files, optionally as the old table."""
+    """The catalog of a delivery that lies in tab-separated files, optionally as the old table.
+
+    The text is read once. If the titles are too many to broadcast, it is parsed into Parquet
+    first, where the search for hot ids reads a single column.
+    """
     names, dialect = (LEGACY_AKAS, LEGACY) if legacy_format else (AKAS, DELIVERY)
-    return join_catalog(
-        read_tsv(spark, akas_path, names, dialect), read_tsv(spark, basics_path, BASICS, dialect)
-    )
+    akas = read_tsv(spark, akas_path, names, dialect)
+    basics = read_tsv(spark, basics_path, BASICS, dialect)
+    if not is_broadcast(basics):
+        parsing = (partial(materialize, rows, "parsed") for rows in (akas, basics))
+        akas, basics = side_by_side(spark, *parsing)
+    return join_catalog(akas, basics)
 
 
 def distinct_titles(basics: DataFrame, *facts: str) -> DataFrame:

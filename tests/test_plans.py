@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reelkeep.operators.joins import BatchKeys
+from reelkeep.plans.catalog import load_catalog
 from reelkeep.plans.names.jobs import localization_gaps
 from reelkeep.plans.publishing.jobs import build_catalog
 from reelkeep.plans.quality.jobs import row_counts
@@ -33,6 +34,13 @@ def test_the_catalog_join_shuffles_each_side_once_and_forces_no_broadcast(spark,
     assert len(re.findall("Exchange hashpartitioning", plan)) == plan.count("Exchange") == 2
 
 
+def test_a_large_delivery_is_parsed_once_before_its_ids_are_counted(spark, tmp_path):
+    for name, line in [("akas", "tt1\t1\tName"), ("basics", "tt1\tmovie")]:
+        (tmp_path / name).write_text(f"header\n{line}\n")
+    catalog = load_catalog(spark, str(tmp_path / "akas"), str(tmp_path / "basics"))
+    assert "FileScan text" not in final_plan(catalog) and catalog.count() == 1
+
+
 def test_average_runtime_pushes_its_filters_and_reads_only_its_columns(spark, sample_dir):
     plan = final_plan(reports.avg_runtime_by_year(spark, sample_dir))
     assert "EqualTo(ordering,1)" in plan and "EqualTo(titleType,movie)" in plan
