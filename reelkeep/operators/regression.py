@@ -1,13 +1,20 @@
 """Ridge regression on categorical facts, which a few wild labels cannot bend."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.schemas import DOUBLE
+from reelkeep.workspace import materialize
 
 _REFITS = 2
+_STEPS_PER_FIT = 30
+# A token's weight is the sum of this many hashed slots. Two tokens can then be told apart unless
+# they share them all.
+_SLOTS_PER_TOKEN = 2
+_ROOM_PER_SLOT = 4
+_MOST_SLOTS = 2**22
 
 
 def regress_on_tokens(
@@ -15,42 +22,52 @@ def regress_on_tokens(
     wanted: DataFrame,
     *,
     usual_error: float,
-    penalty: float = 3.0,
-    model_size: int = 500,
-    min_examples: int = 5,
+    fact_penalty: float = 3.0,
+    hint_penalty: float = 30.0,
 ) -> DataFrame:
-    """Learn `label` from the array of `tokens`, and add it as `predicted` to the wanted rows.
+    """Learn `label` from arrays of `facts` and `hints`; add it as `predicted` to the wanted rows.
 
-    The model has a weight for each of the `model_size` commonest tokens with `min_examples` or
-    more. It is fitted again with less weight on the rows that it missed by far more than
-    `usual_error`. Each fit is one pass over `training`, which should be stored. Without training
-    rows the prediction is null.
+    Every token reaches the model, however rare. The model is fitted again with less weight on the
+    rows that it missed by far more than `usual_error`. `training` is read several times and should
+    be stored. Without training rows the prediction is null.
+
+    A penalty is a number of assumed examples in which the token stands alone and has no effect.
+    That equals a ridge penalty, but MLlib's own would converge very slowly with rare tokens.
     """
-    examples, mean = training.agg(F.count("*"), F.avg("label")).first()
-    common = (
-        training.select(F.explode(F.array_distinct("tokens")).alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count").between(min_examples, examples - 1))
-        .orderBy(F.desc("count"), "token")
-        .take(model_size)
-    )
-    if not common:
+    mean, spread = training.agg(F.avg("label"), F.std("label")).first()
+    if not spread:
         return wanted.withColumn("predicted", F.lit(mean).cast(DOUBLE))
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.token for row in common], "tokens", "features", binary=True
+    assumed = _alone(training, "facts", fact_penalty).union(_alone(training, "hints", hint_penalty))
+    assumed = materialize(assumed, "tokens")
+    slots = min(_ROOM_PER_SLOT * _SLOTS_PER_TOKEN * (assumed.count() + 1), _MOST_SLOTS)
+    assumed = _with_features(assumed, F.array("token"), slots).drop("token")
+    training, wanted = (
+        _with_features(rows, F.concat("facts", "hints"), slots) for rows in (training, wanted)
     )
+
     ridge = LinearRegression(
-        predictionCol="predicted",
-        weightCol="trust",
-        regParam=penalty / examples,
-        standardization=False,
-        solver="normal",
+        weightCol="trust", fitIntercept=False, solver="l-bfgs", maxIter=_STEPS_PER_FIT
     )
-    encoded = encoder.transform(training)
-    model = ridge.fit(encoded.withColumn("trust", F.lit(1.0)))
-    surprise = (F.col("label") - F.col("predicted")) / (2 * usual_error)
-    for _ in range(_REFITS):
-        weighed = model.transform(encoded).withColumn("trust", 1 / (1 + surprise**2))
-        model = ridge.fit(weighed.drop("predicted"))
-    return model.transform(encoder.transform(wanted)).drop("features")
+    centred = training.withColumn("label", F.col("label") - mean)
+    fitted = centred.withColumn("prediction", F.col("label"))
+    surprise = (F.col("label") - F.col("prediction")) / (2 * usual_error)
+    for _ in range(1 + _REFITS):
+        weighed = fitted.withColumn("trust", 1 / (1 + surprise**2))
+        model = ridge.fit(assumed.union(weighed.select(*assumed.columns)))
+        fitted = model.transform(centred)
+    predicted = model.transform(wanted).withColumn("predicted", mean + F.col("prediction"))
+    return predicted.drop("features", "prediction")
+
+
+def _alone(training: DataFrame, tokens: str, weight: float) -> DataFrame:
+    distinct = training.select(F.explode(tokens).alias("token")).distinct()
+    return distinct.withColumns({"label": F.lit(0.0), "trust": F.lit(weight)})
+
+
+def _with_features(rows: DataFrame, tokens: Column, slots: int) -> DataFrame:
+    def keys(token: Column) -> Column:
+        return F.array(*(F.xxhash64(token, F.lit(seed)) for seed in range(_SLOTS_PER_TOKEN)))
+
+    hashing = HashingTF(inputCol="_keys", outputCol="features", numFeatures=slots)
+    keyed = rows.withColumn("_keys", F.flatten(F.transform(tokens, keys)))
+    return hashing.transform(keyed).drop("_keys")

@@ -1,25 +1,29 @@
 """Telling a name's language from its spelling."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.functions.picks import highest_first, least_row
 from reelkeep.functions.text import character_runs, fold, has_text
+from reelkeep.operators.joins import join_skewed
 from reelkeep.plans.models.examples import is_training, row_kind
-from reelkeep.schemas import INT, TEXT
+from reelkeep.schemas import LONG
 from reelkeep.workspace import materialize, partitions_for
 
-# The model has one weight per language and hashed piece, so these two bound its size.
-_MOST_LANGUAGES = 256
-_HASHED_PIECES = 2**16
+# Every piece counts as seen this often more in each language, out of so many possible pieces.
+_SMOOTHING = 0.05
+_POSSIBLE_PIECES = 2**16
+
+# Evidence is summed as integers, so that the order of the additions cannot decide a tie.
+_EVIDENCE_UNITS = 10**9
 
 
 def fill_languages(akas: DataFrame) -> DataFrame:
     """A `predicted_language` for each distinct name without one, and for the held-out ones.
 
     It comes from naive Bayes over the name's pieces of one to three characters, and from nothing
-    but the name. Predicting needs no shuffle.
+    but the name. The model is a table, so there may be any number of pieces and languages. A piece
+    meets only the languages in which it was seen.
     """
     names = (
         akas.where(F.col("titleId").isNotNull() & has_text(F.col("title")))
@@ -30,21 +34,43 @@ def fill_languages(akas: DataFrame) -> DataFrame:
     )
     names = materialize(names, "names")
     training, wanted = names.where(is_training()), names.where(~is_training())
-    by_use = training.groupBy("language").count().orderBy(F.desc("count"), "language")
-    codes = [row.language for row in by_use.take(_MOST_LANGUAGES)]
-    if not codes:
-        return wanted.withColumn("predicted_language", F.lit(None).cast(TEXT))
-    labelled = training.withColumn("label", F.array_position(F.lit(codes), F.col("language")) - 1)
-    bayes = NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol="")
-    model = bayes.fit(_with_features(labelled.where(F.col("label") >= 0)))
-    language = F.lit(codes)[F.col("prediction").cast(INT)].alias("predicted_language")
-    return model.transform(_with_features(wanted)).select(*names.columns, language)
-
-
-def _with_features(names: DataFrame) -> DataFrame:
-    padded = F.concat(F.lit(" "), fold(F.col("title")), F.lit(" "))
-    pieces = F.concat(*(character_runs(padded, length) for length in (1, 2, 3)))
-    hashing = HashingTF(
-        inputCol="pieces", outputCol="features", numFeatures=_HASHED_PIECES, binary=True
+    counts = training.select("language", F.explode(_pieces()).alias("piece"))
+    counts = materialize(counts.groupBy("piece", "language").count(), "piece-counts")
+    titles = wanted.select("title").distinct().repartition(partitions_for(names), "title")
+    return join_skewed(wanted, _likeliest_languages(titles, counts), "title", "left")
+
+
+def _likeliest_languages(titles: DataFrame, counts: DataFrame) -> DataFrame:
+    """A language starts as if it had none of a name's pieces, and gains by each that it has."""
+    gain = F.struct("language", _in_units(F.log1p(F.col("count") / _SMOOTHING)).alias("gain"))
+    gains = materialize(counts.groupBy("piece").agg(F.array_agg(gain).alias("gains")), "gains")
+    # Every name has the piece " ", so a language's highest count is its number of names.
+    unseen = _SMOOTHING / (F.sum("count") + _SMOOTHING * _POSSIBLE_PIECES)
+    starts = counts.groupBy("language").agg(
+        _in_units(F.log(F.max("count"))).alias("prior"), _in_units(F.log(unseen)).alias("unseen")
+    )
+
+    cut = titles.withColumn("pieces", _pieces())
+    cut = cut.select("title", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
+    gained = (
+        join_skewed(cut, gains, "piece")
+        .select("title", "size", F.inline("gains"))
+        .groupBy("title", "size", "language")
+        .agg(F.sum("gain").alias("gain"))
     )
-    return hashing.transform(names.withColumn("pieces", pieces))
+    best = least_row(["language"], [highest_first("evidence"), "language"])["language"]
+    return (
+        join_skewed(gained, materialize(starts, "languages"), "language")
+        .selectExpr("title", "language", "prior + size * unseen + gain AS evidence")
+        .groupBy("title")
+        .agg(best.alias("predicted_language"))
+    )
+
+
+def _pieces() -> Column:
+    padded = F.concat(F.lit(" "), fold(F.col("title")), F.lit(" "))
+    return F.array_distinct(F.concat(*(character_runs(padded, length) for length in (1, 2, 3))))
+
+
+def _in_units(evidence: Column) -> Column:
+    return (evidence * _EVIDENCE_UNITS).cast(LONG)

@@ -4,21 +4,18 @@ import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.functions.titles import genre_list
+from reelkeep.functions.vectors import sparse_vector
 from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import usable_votes
+from reelkeep.schemas import TEXT
 from reelkeep.workspace import cached, materialize, partitions_for, side_by_side
 
-# The commonest genres have a dimension each, and any others are hashed onto a few more. So every
-# genre counts, and a voter's profile stays small whatever the column holds.
-_OWN_DIMENSIONS = 512
-_SHARED_DIMENSIONS = 64
-
 # One run of k-means often settles in a poor optimum, so the best of several is taken.
 _STARTS = 3
 
@@ -30,36 +27,21 @@ def audience_segments(
     titles = distinct_titles(basics, "genres").withColumn("genres", genre_list())
     rated = usable_votes(votes, "voter_id").select("voter_id", "tconst").distinct()
     rated = join_skewed(rated, titles.where(F.size("genres") > 0), "tconst")
-    return cluster_by_genres(rated, commonest_genres(titles), segments, min_titles)
-
+    return cluster_by_genres(rated, segments, min_titles)
 
-def commonest_genres(titles: DataFrame) -> list[str]:
-    """The genres that get a dimension of their own, from titles with an array of `genres`."""
-    counted = titles.select(F.explode("genres").alias("genre")).groupBy("genre").count()
-    return [row.genre for row in counted.orderBy(F.desc("count"), "genre").take(_OWN_DIMENSIONS)]
 
-
-def cluster_by_genres(
-    rated: DataFrame, genres: list[str], segments: int, min_titles: int
-) -> DataFrame:
+def cluster_by_genres(rated: DataFrame, segments: int, min_titles: int) -> DataFrame:
     """Segments from 0 by k-means on the share of each genre among a voter's titles.
 
-    `rated` has one row per `voter_id` and title, with the title's array of `genres`. The list
-    comes from `commonest_genres`.
+    `rated` has one row per `voter_id` and title, with the title's array of `genres`. Every genre
+    has a dimension of its own, however many there are.
     """
     spark = rated.sparkSession
-    voters = _genre_counts(rated, genres).where(F.col("titles") >= min_titles)
-    voters = materialize(voters, "profiles")
-    if not genres or voters.isEmpty():
-        return voters.select("voter_id", "titles", F.lit(0).alias("segment"))
-    width = len(genres) + (_SHARED_DIMENSIONS if len(genres) == _OWN_DIMENSIONS else 0)
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda dimension: F.coalesce(F.col("counts")[dimension], F.lit(0)) / F.col("titles"),
-    )
-    profiles = voters.select("voter_id", "titles", array_to_vector(shares).alias("features"))
+    profiles = _profiles(materialize(_genre_counts(rated), "genre-counts"), min_titles)
+    if profiles.isEmpty():
+        return profiles.select("voter_id", "titles", F.lit(0).alias("segment"))
     # The starting centres are drawn by position, so a fixed layout makes the result repeatable.
-    laid_out = profiles.repartition(partitions_for(voters), "voter_id")
+    laid_out = profiles.repartition(partitions_for(profiles), "voter_id")
     with cached(laid_out.sortWithinPartitions("voter_id")) as training:
         starts = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(_STARTS)]
         models = side_by_side(spark, *(partial(start.fit, training) for start in starts))
@@ -69,22 +51,24 @@ def cluster_by_genres(
     return tightest.transform(profiles).drop("features")
 
 
-def _genre_counts(rated: DataFrame, genres: list[str]) -> DataFrame:
-    """Per voter the number of `titles`, and a map of `counts` from dimension to titles there."""
-    own = F.array_position(F.lit(genres).cast("array<string>"), F.col("genre"))
-    shared = len(genres) + 1 + F.pmod(F.hash("genre"), F.lit(_SHARED_DIMENSIONS))
-    dimension = F.when(own == 0, shared).otherwise(own).alias("dimension")
-    entry = F.when(F.col("dimension").isNotNull(), F.struct("dimension", "count"))
-    return (
-        rated.select("voter_id", F.posexplode_outer("genres").alias("place", "genre"))
-        .groupBy("voter_id", dimension)
-        .agg(
-            F.count("*").alias("count"),
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("as_first_genre"),
-        )
+def _genre_counts(rated: DataFrame) -> DataFrame:
+    """Per voter and `genre` the `count` of titles. The null genre counts all their titles."""
+    genres = F.array_append(F.nvl("genres", F.array()), F.lit(None).cast(TEXT))
+    return rated.withColumn("genre", F.explode(genres)).groupBy("voter_id", "genre").count()
+
+
+def _profiles(counts: DataFrame, min_titles: int) -> DataFrame:
+    """Per voter the number of `titles`, and a sparse vector of shares with a place per genre."""
+    genres = OrderedGroups.of(counts.select("genre").dropna().distinct(), [], ["genre"])
+    genres = materialize(genres.with_running_sums(number=F.lit(1)).rows, "genres")
+    entry = F.when(F.isnotnull("genre"), F.struct("number", "count"))
+    voters = (
+        join_skewed(counts, genres, "genre", "left")
         .groupBy("voter_id")
-        .agg(
-            F.sum("as_first_genre").alias("titles"),
-            F.map_from_entries(F.collect_list(entry)).alias("counts"),
-        )
+        .agg(F.max("count").alias("titles"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .where(F.col("titles") >= min_titles)
     )
+    places = F.transform("entries.number", lambda number: number - 1)
+    shares = F.transform("entries.count", lambda count: count / F.col("titles"))
+    features = sparse_vector(max(genres.count(), 1), places, shares).alias("features")
+    return materialize(voters.select("voter_id", "titles", features), "profiles")

@@ -14,7 +14,7 @@ from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.ranking import RANK
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.models.examples import repeatable
-from reelkeep.plans.models.segments import cluster_by_genres, commonest_genres
+from reelkeep.plans.models.segments import cluster_by_genres
 from reelkeep.plans.votes import final_votes, onto_scale, usable_votes
 from reelkeep.schemas import TIME
 from reelkeep.workspace import materialize
@@ -50,7 +50,7 @@ def recommend_movies(
     rated = usable_votes(early, "voter_id").select("voter_id", "tconst").distinct()
     rated = materialize(join_skewed(rated, movies, "tconst"), "rated-movies")
 
-    regulars = cluster_by_genres(rated, commonest_genres(movies), segments, min_movies)
+    regulars = cluster_by_genres(rated, segments, min_movies)
     rated = join_skewed(rated.drop("genres"), regulars.drop("titles"), "voter_id", "left")
     rankings = materialize(_rank_per_segment(rated, segments), "rankings")
     used = join_skewed(rated, rankings, ["segment", "tconst"])

@@ -34,19 +34,21 @@ def impute_runtimes(basics: DataFrame) -> DataFrame:
     """
     minutes = F.when(F.col("runtimeMinutes") > 0, F.col("runtimeMinutes"))
     titles = basics.distinct().withColumn("actual", minutes)
-    tokens = F.concat(release_tokens(), genre_tokens(), name_tokens())
+    facts = F.concat(release_tokens(), genre_tokens())
     estimate = F.coalesce(F.exp("predicted"), F.lit(_USUAL_MINUTES))
-    return _regress(titles, F.log("actual"), tokens, usual_error=0.25).withColumn(
-        "predicted", repeatable(F.greatest(estimate, F.lit(1.0)))
+    predicted = _regress(
+        titles, F.log("actual"), facts, name_tokens(), usual_error=0.25, fact_penalty=0.5
     )
+    return predicted.withColumn("predicted", repeatable(F.greatest(estimate, F.lit(1.0))))
 
 
 def forecast_ratings(basics: DataFrame, updates: DataFrame) -> DataFrame:
     """The `predicted` published rating of titles that have none yet, and of the held-out ones."""
     figures = current_updates(updates).select("tconst", F.col("averageRating").alias("actual"))
     titles = basics.distinct().join(figures, "tconst", "left")
-    tokens = F.concat(release_tokens(), genre_tokens(), runtime_tokens())
-    predicted = _regress(titles, F.col("actual"), tokens, usual_error=1.0)
+    facts = F.concat(release_tokens(), genre_tokens(), runtime_tokens())
+    no_hints = F.array().cast("array<string>")
+    predicted = _regress(titles, F.col("actual"), facts, no_hints, usual_error=1.0)
     return predicted.withColumn("predicted", repeatable(onto_scale(F.col("predicted"))))
 
 
@@ -83,12 +85,13 @@ def suggest_genres(basics: DataFrame, doubt: float = 2.0) -> DataFrame:
     )
 
 
-def _regress(titles: DataFrame, label: Column, tokens: Column, usual_error: float) -> DataFrame:
-    examples = titles.select(
-        "tconst", row_kind("tconst", label), "actual", label.alias("label"), tokens.alias("tokens")
-    )
+def _regress(
+    titles: DataFrame, label: Column, facts: Column, hints: Column, **settings: float
+) -> DataFrame:
+    described = label.alias("label"), facts.alias("facts"), hints.alias("hints")
+    examples = titles.select("tconst", row_kind("tconst", label), "actual", *described)
     examples = materialize(examples, "examples")
     predicted = regress_on_tokens(
-        examples.where(is_training()), examples.where(~is_training()), usual_error=usual_error
+        examples.where(is_training()), examples.where(~is_training()), **settings
     )
     return predicted.select("tconst", "row_kind", "actual", "predicted")

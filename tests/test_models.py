@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.plans.models import jobs, languages, tastes, title_facts
 from reelkeep.plans.models.segments import audience_segments
-from reelkeep.schemas import BASICS, VOTES
+from reelkeep.schemas import AKAS, BASICS, VOTES
 from reelkeep.sources.tables import Tables
 from tests import brute_force
 from tests.support import ask, assert_same_rows, frame, records, tuples
@@ -209,10 +209,35 @@ def test_voter_segments(spark, rough_dir):
     assert within_segments <= 0.7 * spread(profiles)
 
 
-def test_genres_beyond_the_commonest_still_tell_voters_apart(spark):
+def test_every_one_of_very_many_genres_tells_voters_apart(spark):
     titles = [{"tconst": f"{n}", "genres": f"common {n // 2}"} for n in range(1200)]
-    titles += [{"tconst": "a", "genres": "rare"}, {"tconst": "b", "genres": "rarer"}]
-    votes = [{"voter_id": n, "tconst": "ab"[n % 2], "rating": 5} for n in range(6)]
-    found = audience_segments(frame(spark, VOTES, votes), frame(spark, BASICS, titles), 2, 1)
-    tastes_and_segments = {(voter % 2, segment) for voter, _, segment in tuples(found)}
-    assert tastes_and_segments in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+    titles += [{"tconst": f"rare {n}", "genres": f"rare {n}"} for n in range(70)]
+    votes = [{"voter_id": -1, "tconst": f"{n}", "rating": 5} for n in range(1200)]
+    votes += [{"voter_id": n, "tconst": f"rare {n // 2}", "rating": 5} for n in range(140)]
+    found = audience_segments(frame(spark, VOTES, votes), frame(spark, BASICS, titles), 71, 1)
+    tastes_and_segments = {(n // 2, segment) for n, _, segment in tuples(found) if n >= 0}
+    assert len(tastes_and_segments) == len({segment for _, segment in tastes_and_segments}) == 70
+
+
+def test_all_of_three_hundred_languages_are_learned(spark):
+    # Each made-up language writes with one character of its own.
+    names = [
+        {"titleId": f"tt{n}{ending}", "title": chr(0x4E00 + n) * 4, "language": f"l{n}"}
+        for n in range(300)
+        for ending in (0, 1)
+    ]
+    found = languages.fill_languages(frame(spark, AKAS, names))
+    assert found.where("predicted_language = language").count() == 300
+
+
+def test_rare_types_count_beside_hundreds_of_commoner_words(spark):
+    def titles(kind, minutes, number, words):
+        facts = {"titleType": kind, "runtimeMinutes": minutes}
+        rows = [{"tconst": f"{kind}{n}1", "primaryTitle": words(n), **facts} for n in range(number)]
+        return [*rows, {"tconst": kind, "titleType": kind}]
+
+    usual = titles("movie", 90, 3000, lambda n: " ".join(f"w{(6 * n + k) % 600}" for k in range(6)))
+    rows = usual + titles("clip", 2, 20, lambda _: "") + titles("epic", 600, 20, lambda _: "")
+    found = title_facts.impute_runtimes(frame(spark, BASICS, rows))
+    predicted = dict(tuples(found.select("tconst", "predicted")))
+    assert predicted["clip"] < 5 and 80 < predicted["movie"] < 100 and predicted["epic"] > 300
