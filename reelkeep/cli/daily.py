@@ -1,6 +1,7 @@
 """Commands that load a delivery, and that ask or keep the published catalog."""
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql.types import StructType
 from reelkeep.cli.common import AddParser, add_command, configured, published, show, show_findings
 from reelkeep.config import Config
 from reelkeep.operators.compare import stack
-from reelkeep.plans.catalog import delivered_titles, load_catalog
+from reelkeep.plans.catalog import delivered_titles
 from reelkeep.plans.changes.stored import MergedCatalog, TitleHistory
 from reelkeep.plans.loading.screening import load_with_quarantine, validate_files
-from reelkeep.plans.publishing.refresh import refresh_catalog, run_daily
+from reelkeep.plans.publishing.migration import migrate_legacy_files
+from reelkeep.plans.publishing.refresh import delivered_catalog, refresh_catalog, run_daily
 from reelkeep.plans.publishing.stores import compact, query_catalog, read_counted, reconcile
 from reelkeep.plans.reports.renamed import RANKED_COLUMNS, export_longest_renamed
 from reelkeep.plans.reports.runtime import average_runtime_by_year
@@ -36,6 +38,7 @@ def add_commands(add: AddParser) -> None:
     sql.add_argument("--table", default="catalog", help="what the query calls the catalog")
     add_command(add, "reconcile", _reconcile, "config", "--rows")
     add_command(add, "compact", _compact, "config")
+    add_command(add, "migrate", _migrate, "config")
     merge = add_command(add, "merge", _merge, "config")
     merge.add_argument("folder", help="where the merged catalog is kept")
     merge.add_argument("load_no", type=int, help="the delivery's number, above all earlier ones")
@@ -113,11 +116,18 @@ def _compact(arguments: Namespace) -> None:
     compact(config.lake(spark))
 
 
+def _migrate(arguments: Namespace) -> None:
+    """Bring the lake's files in the legacy format to the corrected schema."""
+    spark, config = _sized(arguments)
+    migrate_legacy_files(config.lake(spark))
+
+
 def _merge(arguments: Namespace) -> None:
     """Merge the delivery into a stored catalog, writing only the titles that changed."""
     spark, config = _sized(arguments)
-    catalog = load_catalog(spark, config.akas_path, config.basics_path)
-    MergedCatalog(spark, arguments.folder).merge(catalog, arguments.load_no)
+    with temporary_tables(spark):
+        catalog = delivered_catalog(spark, replace(config, legacy_format=False))
+        MergedCatalog(spark, arguments.folder).merge(catalog, arguments.load_no)
 
 
 def _history(arguments: Namespace) -> None:

@@ -48,5 +48,6 @@ def read_counted(lake: Lake) -> DataFrame:
 
 def compact(lake: Lake) -> None:
     """Keep each distinct catalog row once, with its number of `copies`. This can be repeated."""
+    lake.recover()
     distinct = read_counted(lake).groupBy(*lake.columns.names)
     lake.rewrite(distinct.agg(F.sum("copies").alias("copies")))

@@ -1,75 +1,177 @@
 """Parquet tables that grow by numbered batches, so that a stopped write can simply be repeated.
 
-Each batch has a subfolder of its own and counts only once Spark has marked it complete. Writing
-a batch again replaces it. A table has one writer at a time.
+Each batch gets a subfolder of its own, and counts once the table's manifest names it. Writing the
+last batch again replaces it. Readers go by the manifest, so no folder is ever listed to find the
+batches. A table has one writer at a time, which removes only subfolders that it has made itself
+since it was started.
 """
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import islice
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from reelkeep.operators.joins import BatchKeys, join_salted, join_skewed
-from reelkeep.schemas import LONG, schema
+from reelkeep.schemas import LONG, TEXT, schema
 from reelkeep.sources import files
 from reelkeep.sources.tables import empty_table
 
 _BATCH = "batch"
+_LARGE_ENOUGH_BYTES = 2**30
+_made_in_this_run: set[str] = set()
+
+
+class _Segment(NamedTuple):
+    """A subfolder with the batches from `first` to `last`, after so many `merges`."""
+
+    first: int
+    last: int
+    merges: int = 0
+    size: int = 0
+    partitions: Sequence[str] = ()
+
+    @property
+    def name(self) -> str:
+        return f"{_BATCH}={self.first}-{self.last}" if self.merges else f"{_BATCH}={self.last}"
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that is only appended to."""
+    """A table that is only appended to, optionally laid out by a whole-number column.
+
+    Whenever the writer has made `merge_every` small subfolders of one generation, it merges them
+    into one of the next. Their number thus grows with the logarithm of the number of batches.
+    """
 
     spark: SparkSession
     path: str
     columns: StructType
+    partition_by: str | None = None
+    merge_every: int | None = 16
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows as the given batch."""
-        writer = rows.select(*self.columns.names).write.options(**files.WRITE_SUCCESS_MARKER)
-        writer.parquet(self._folder(batch), mode="overwrite")
+        """Store the rows as the given batch, which is a new one or the last one."""
+        serial, segments = self._manifest()
+        if segments and segments[-1].last > batch:
+            raise ValueError(f"batch {batch} is older than batch {segments[-1].last}")
+        if segments and segments[-1].last == batch:
+            serial = self._publish(serial, segments := segments[:-1])
+        while due := self._due_for_merging(segments):
+            segments = [*segments[: -len(due)], self._merge(due)]
+            serial = self._publish(serial, segments)
+            self._remove_own(due)
+
+        folder = self._folder(_Segment(batch, batch))
+        if not files.exists(self.spark, folder):
+            _made_in_this_run.add(folder)
+        self._publish(serial, [*segments, _Segment(batch, batch, 0, *self._save(rows, folder))])
+
+    def expire(self, before: int) -> None:
+        """Forget the batches below a number. Subfolders of earlier runs are left, but not read."""
+        serial, segments = self._manifest()
+        if expired := [segment for segment in segments if segment.last < before]:
+            self._publish(serial, segments[len(expired) :])
+            self._remove_own(expired)
 
     def batches(self, before: int | None = None, after: int = -1) -> list[int]:
-        """The numbers of the complete batches in ascending order, optionally between two others."""
-        return [n for n in self._begun(before) if n > after and self._is_complete(n)]
+        """The last batch of each subfolder in ascending order, optionally between two others."""
+        return [segment.last for segment in self._segments(before) if segment.last > after]
 
     def newest(self, before: int | None = None) -> list[int]:
-        """The last of `batches`, as a list of one or none. Older ones are not looked into."""
-        return list(islice(filter(self._is_complete, reversed(self._begun(before))), 1))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those below `before`.
-
-        This is for writers that, like a stream, finish a batch before they begin the next. So
-        only the last one is looked into, however long the log has grown.
-        """
-        batches = self._begun(before)
-        if batches and not self._is_complete(batches[-1]):
-            batches.pop()
-        return self.read_batches(batches).drop(_BATCH)
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with the number of its `batch`."""
-        numbered = schema(*self.columns, batch=LONG)
-        if not batches:
-            return empty_table(self.spark, numbered)
-        reader = self.spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
-    def _begun(self, before: int | None) -> list[int]:
-        names = (name.partition("=") for name in files.subfolders(self.spark, self.path))
-        numbers = sorted(int(number) for kind, _, number in names if kind == _BATCH)
-        return [number for number in numbers if before is None or number < before]
-
-    def _is_complete(self, batch: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(batch)}/{files.SUCCESS_MARKER}")
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_BATCH}={batch}"
+        """The last of `batches`, as a list of one or none."""
+        return self.batches(before)[-1:]
+
+    def read(
+        self, before: int | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of all batches, or of those below `before`, optionally of some partitions."""
+        return self._scan(self._segments(before), partitions).drop(_BATCH)
+
+    def read_batches(
+        self, batches: Sequence[int], partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of some batches that have not been merged, with the number of their `batch`."""
+        chosen = [segment for segment in self._segments() if segment.last in batches]
+        return self._scan(chosen, partitions).withColumn(_BATCH, F.col(_BATCH).cast(LONG))
+
+    def _due_for_merging(self, segments: list[_Segment]) -> list[_Segment]:
+        def is_like_the_last(segment: _Segment) -> bool:
+            is_own = self._folder(segment) in _made_in_this_run
+            is_small = segment.size < _LARGE_ENOUGH_BYTES
+            return is_own and is_small and segment.merges == segments[-1].merges
+
+        alike = list(takewhile(is_like_the_last, reversed(segments)))[::-1]
+        return alike if self.merge_every and len(alike) >= self.merge_every else []
+
+    def _merge(self, segments: list[_Segment]) -> _Segment:
+        """Write under a hidden name, so that no other engine reads the rows twice meanwhile."""
+        hidden = f"{self.path}/_merging-{uuid.uuid4().hex}"
+        contents = self._save(self._scan(segments, None).hint("rebalance"), hidden)
+        merged = _Segment(segments[0].first, segments[-1].last, segments[0].merges + 1, *contents)
+        files.move(self.spark, hidden, self._folder(merged))
+        _made_in_this_run.add(self._folder(merged))
+        return merged
+
+    def _save(self, rows: DataFrame, folder: str) -> tuple[int, list[str]]:
+        """Write the rows, and return their size and the partitions that they fill."""
+        rows = rows.select(*self.columns.names)
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite", partitionBy=self.partition_by)
+        partitions = files.subfolders(self.spark, folder) if self.partition_by else [""]
+        return files.total_bytes(self.spark, folder), partitions
+
+    def _scan(self, segments: list[_Segment], partitions: Collection[int] | None) -> DataFrame:
+        wanted = {f"{self.partition_by}={value}" for value in partitions or ()}
+        folders = [
+            f"{self._folder(segment)}/{name}"
+            for segment in segments
+            for name in segment.partitions
+            if partitions is None or name in wanted
+        ]
+        named = schema(*self.columns, batch=TEXT)
+        if not folders:
+            return empty_table(self.spark, named)
+        reader = self.spark.read.schema(named).option("basePath", self.path)
+        return reader.parquet(*folders).select(*named.names)
+
+    def _segments(self, before: int | None = None) -> list[_Segment]:
+        _, segments = self._manifest()
+        return [segment for segment in segments if before is None or segment.last < before]
+
+    def _manifest(self) -> tuple[int, list[_Segment]]:
+        """The newest manifest and its number. Two files take turns, so one is always whole."""
+        versions = [[0, []]]
+        for path in map(self._manifest_file, (0, 1)):
+            if files.exists(self.spark, path):
+                with suppress(json.JSONDecodeError):
+                    versions.append(json.loads(files.read_text(self.spark, path)))
+        serial, segments = max(versions)
+        return serial, [_Segment(*fields) for fields in segments]
+
+    def _publish(self, serial: int, segments: list[_Segment]) -> int:
+        manifest = json.dumps([serial + 1, segments])
+        files.write_text(self.spark, self._manifest_file(serial + 1), manifest, renewed=True)
+        return serial + 1
+
+    def _remove_own(self, segments: list[_Segment]) -> None:
+        for folder in _made_in_this_run.intersection(map(self._folder, segments)):
+            files.remove_own_folder(self.spark, folder)
+            _made_in_this_run.remove(folder)
+
+    def _manifest_file(self, serial: int) -> str:
+        return f"{self.path}/_manifest-{serial % 2}.json"
+
+    def _folder(self, segment: _Segment) -> str:
+        return f"{self.path}/{segment.name}"
 
 
 @dataclass(frozen=True)
@@ -78,8 +180,8 @@ class KeyedTable:
 
     A batch writes only its changes; reading takes each key from the last batch that named it.
     After `batches_per_snapshot` batches the whole table is saved and readers start from there.
-    Older subfolders are then unused and may be expired. Null is a key like any other. Set
-    `has_copies` if a key may hold very many identical rows.
+    What came before the snapshot before that is then expired. Null is a key like any other. Set
+    `has_copies` if a key may hold very many identical rows. `partition_by` may name a key column.
     """
 
     spark: SparkSession
@@ -88,6 +190,7 @@ class KeyedTable:
     keys: Sequence[str]
     batches_per_snapshot: int = 50
     has_copies: bool = False
+    partition_by: str | None = None
 
     def upsert(self, rows: DataFrame, batch: int, delete: DataFrame | None = None) -> None:
         """Give the keys of `rows` these rows. Keys that are only in `delete` lose theirs."""
@@ -96,21 +199,30 @@ class KeyedTable:
             removals = delete.select(*self.keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._changes.write(changes, batch)
-        if len(self._parts(batch + 1)[1]) >= self.batches_per_snapshot:
+        snapshot, later = self._parts(batch + 1)
+        if len(later) >= self.batches_per_snapshot:
             self._snapshots.write(self.read(batch + 1), batch)
+            self._snapshots.expire(before=max(snapshot, default=batch))
+            self._changes.expire(before=later[0])
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches that have not been expired, in ascending order."""
         return sorted({*self._snapshots.batches(), *self._changes.batches()})
 
-    def read(self, before: int | None = None, wanted: BatchKeys | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        wanted: BatchKeys | None = None,
+        partitions: Collection[int] | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they were when batch `before` began.
 
-        If only some values of a key column are `wanted`, the other keys may be left out.
+        If only some values of a key column are `wanted`, the other keys may be left out. If
+        `partitions` are given, no others are opened.
         """
 
         def scan(log: BatchLog, batches: Sequence[int]) -> DataFrame:
-            rows = log.read_batches(batches)
+            rows = log.read_batches(batches, partitions)
             return wanted.narrow(rows) if wanted else rows
 
         def written(batches: Sequence[int]) -> DataFrame:
@@ -130,11 +242,11 @@ class KeyedTable:
     @property
     def _changes(self) -> BatchLog:
         columns = schema(*self.columns, deleted=BooleanType())
-        return BatchLog(self.spark, f"{self.path}/changes", columns)
+        return BatchLog(self.spark, f"{self.path}/changes", columns, self.partition_by, None)
 
     @property
     def _snapshots(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/snapshots", self.columns)
+        return BatchLog(self.spark, f"{self.path}/snapshots", self.columns, self.partition_by, None)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, as a list of one or none, and the batches after it."""

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# What Spark puts in an output folder: data files, partition folders and its own bookkeeping.
-_SPARK_OUTPUT = re.compile(r"part-|\w+=|_SUCCESS$|_temporary$|__magic|\.spark-staging")
+# What an output folder holds: data files, partition folders, and Spark's or a lake's bookkeeping.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=|_SUCCESS$|_DELIVERIES$|_temporary$|__magic|\.spark-staging")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,6 +43,28 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file below a folder that Spark would read, by its path from there."""
+    sizes = {}
+    for found in _glob(spark, folder, "[^_.]*"):
+        name = found.getPath().getName()
+        if found.isDirectory():
+            below = data_files(spark, f"{folder}/{name}")
+            sizes |= {f"{name}/{file}": size for file, size in below.items()}
+        else:
+            sizes[name] = found.getLen()
+    return sizes
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, which must be free. Missing folders are made."""
+    system, old = _locate(spark, source)
+    new = _location(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but Spark's own output, since overwriting would lose it."""
     system, location = _locate(spark, path)
@@ -63,15 +85,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create one small UTF-8 file; fails if the path is taken."""
-    write_bytes(spark, path, text.encode())
+def write_text(spark: SparkSession, path: str, text: str, renewed: bool = False) -> None:
+    """Write one small UTF-8 file; fails if the path is taken, unless that is to be `renewed`."""
+    write_bytes(spark, path, text.encode(), renewed)
 
 
-def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
-    """Create one small file; fails if the path is taken."""
+def write_bytes(spark: SparkSession, path: str, contents: bytes, renewed: bool = False) -> None:
+    """Write one small file; fails if the path is taken, unless that is to be `renewed`."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, renewed)
     try:
         stream.write(contents)
     finally:
@@ -91,5 +113,9 @@ def _glob(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _location(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _location(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,23 +1,45 @@
-"""The lake: a plain Parquet folder that any engine can query."""
+"""The lake: a plain Parquet folder that any engine can query.
 
+A change to a lake is first staged in full beside it. If a run stops before that is complete, the
+lake is untouched. If it stops later, `read` answers as if the change had been applied, and the next
+write finishes applying it.
+"""
+
+import json
 import re
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkeep.schemas import CATALOG
+from reelkeep.schemas import CATALOG, TEXT
 from reelkeep.sources import files
+from reelkeep.sources.tables import empty_table
 
 _STAGED = "rows"
+_CHANGE = "change.json"
 _APPLIED_MARKER = "_APPLIED"
+_DELIVERIES = "_DELIVERIES"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
+@dataclass(frozen=True)
+class _Change:
+    """What staged rows take the place of, and which deliveries the lake holds afterwards."""
+
+    deliveries: Sequence[str]
+    everything: bool = False
+    partitions: Sequence[str] = ()
+    files: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Lake:
     """A Parquet folder with one writer at a time, optionally with a subfolder per value."""
@@ -27,78 +49,178 @@ class Lake:
     partition_by: str | None = None
     columns: StructType = field(default_factory=lambda: CATALOG)
 
-    def read(self, columns: StructType | None = None) -> DataFrame:
+    def read(
+        self, columns: StructType | None = None, partitions: Collection[str | None] | None = None
+    ) -> DataFrame:
         """The lake's rows, by its own or the given columns; one that a file lacks is null there.
 
-        A lake that is being replaced, or whose replacement failed, is refused. It would otherwise
-        pass for an empty or a smaller one.
+        If the values of some `partitions` are given, no other subfolder is even listed. A folder
+        that no write has completed is refused, as it would pass for an empty or a smaller lake.
         """
         columns = columns or self.columns
-        reader = self.spark.read.schema(columns)
-        if attempt := self._stopped_rewrite():
-            return reader.parquet(f"{attempt}/{_STAGED}").select(*columns.names)
+        if attempt := self._stopped_attempt():
+            return self._within(self._read_with(attempt, columns), partitions)
         if (version := self.version()) is not None:
-            listed = reader.parquet(self.path).select(*columns.names)
-            if self.version() == version:
+            listed = self._scan(self.path, self._present(partitions), columns)
+            if self.version() == version and not self._stopped_attempt():
                 return listed
         raise FileNotFoundError(f"there is no complete lake at {self.path}")
 
+    def read_files(self, names: Sequence[str], columns: StructType | None = None) -> DataFrame:
+        """The rows of some `data_files`, by the given columns or else by all that they have."""
+        if columns:
+            return self._scan(self.path, names, columns)
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
     def version(self) -> int | None:
-        """A number that every complete write changes; None while the lake is being replaced."""
+        """A number that every complete write changes; None while there is no complete lake."""
         return files.modified_at(self.spark, self.path, files.SUCCESS_MARKER)
 
+    def deliveries(self) -> list[str]:
+        """The names under which rows were appended since the lake was last overwritten."""
+        if attempt := self._stopped_attempt():
+            return list(self._change_of(attempt)[0].deliveries)
+        record = f"{self.path}/{_DELIVERIES}"
+        is_kept = files.exists(self.spark, record)
+        return json.loads(files.read_text(self.spark, record)) if is_kept else []
+
+    def data_files(self, partitions: Collection[str | None] | None = None) -> dict[str, int]:
+        """The size of each file of the lake, or of some partitions, by its path in the lake."""
+        return {
+            f"{folder}/{name}".lstrip("/"): size
+            for folder in self._present(partitions)
+            for name, size in files.data_files(self.spark, f"{self.path}/{folder}").items()
+        }
+
+    def recover(self) -> None:
+        """Finish a stopped change. Writers that compute rows from the lake must do this first."""
+        if attempt := self._stopped_attempt():
+            self._apply(attempt)
+
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Store rows under one of Spark's save modes, usually `overwrite` or `append`."""
-        self._finish_stopped_rewrite()
-        self._save(rows, mode)
-
-    def replace_partition(self, rows: DataFrame, value: str) -> None:
-        """Replace one value's subfolder with the rows that have that value, even if none has."""
-        if self.partition_by is None or not value:
-            raise ValueError("replacing a partition needs a partitioned lake and a non-empty value")
-        self._finish_stopped_rewrite()
-        name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
-        matching = rows.where(F.col(self.partition_by) == value).drop(self.partition_by)
-        Lake(self.spark, f"{self.path}/{self.partition_by}={name}").write(matching)
+        """Store rows in place of the lake's (`overwrite`), or beside them (`append`)."""
+        if mode not in ("overwrite", "append"):
+            raise ValueError(f"the mode must be overwrite or append, not {mode!r}")
+        if not files.exists(self.spark, self.path) and not self._stopped_attempt():
+            self._save(rows, self.path)
+        elif mode == "append":
+            self._change(rows, _Change(self.deliveries()))
+        else:
+            files.check_replaceable(self.spark, self.path)
+            self._change(rows, _Change([], everything=True))
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the contents with rows computed from the lake itself, losing none on a stop.
+    def append_once(self, rows: DataFrame, delivery: str) -> None:
+        """Add rows under a delivery's name, unless that delivery has been added already."""
+        if delivery in (appended := self.deliveries()):
+            self.recover()
+        else:
+            self._change(rows, _Change([*appended, delivery]))
 
-        The rows are first staged in full beside the lake. If the run stops before that is
-        complete, the lake is untouched. If it stops later, `read` answers from the staged copy
-        and the next write finishes the move.
-        """
-        self._finish_stopped_rewrite()
-        attempt = f"{self._staging_area}/{uuid.uuid4().hex}"
-        rows.write.options(**files.WRITE_SUCCESS_MARKER).parquet(f"{attempt}/{_STAGED}")
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the contents with rows computed from the lake itself."""
+        files.check_replaceable(self.spark, self.path)
+        self._change(rows, _Change(self.deliveries(), everything=True))
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[str | None]) -> None:
+        """Replace each value's subfolder with the rows that have that value, even if none has."""
+        if self.partition_by is None or "" in values:
+            raise ValueError("replacing partitions needs a partitioned lake and non-empty values")
+        change = _Change(self.deliveries(), partitions=[*map(self._subfolder, values)])
+        for subfolder in change.partitions:
+            files.check_replaceable(self.spark, f"{self.path}/{subfolder}")
+        self._change(self._within(rows, values), change)
+
+    def replace_files(self, rows: DataFrame, names: Collection[str]) -> None:
+        """Put rows in the place of some `data_files`, which are kept in `<path>.replaced`."""
+        self._change(rows, _Change(self.deliveries(), files=list(names)))
+
+    def _change(self, rows: DataFrame, change: _Change) -> None:
+        self.recover()
+        attempt = f"{self._beside('rewrites')}/{uuid.uuid4().hex}"
+        described = {"change": asdict(change), "columns": rows.schema.jsonValue()}
+        files.write_text(self.spark, f"{attempt}/{_CHANGE}", json.dumps(described))
+        self._save(rows, f"{attempt}/{_STAGED}")
         self._apply(attempt)
         # The rows go before the marker, or a half-removed copy would pass for a pending one.
         files.remove_own_folder(self.spark, f"{attempt}/{_STAGED}")
         files.remove_own_folder(self.spark, attempt)
 
-    @property
-    def _staging_area(self) -> str:
-        return f"{self.path.rstrip('/')}.rewrites"
+    def _apply(self, attempt: str) -> None:
+        """Bring the staged rows into the lake. Every step can be repeated after a stop."""
+        (change, columns), staged = self._change_of(attempt), f"{attempt}/{_STAGED}"
+        if change.everything:
+            self._save(self._scan(staged, [""], columns), self.path)
+        elif change.partitions:
+            self._overwrite_partitions(staged, change.partitions, columns)
+        else:
+            for name in change.files:
+                if files.exists(self.spark, old := f"{self.path}/{name}"):
+                    files.move(self.spark, old, f"{self._beside('replaced')}/{name}")
+            for name in files.data_files(self.spark, staged):
+                files.move(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
+        records = {_DELIVERIES: json.dumps(change.deliveries), files.SUCCESS_MARKER: ""}
+        for name, text in records.items():
+            files.write_text(self.spark, f"{self.path}/{name}", text, renewed=True)
+        files.write_text(self.spark, f"{attempt}/{_APPLIED_MARKER}", "")
 
-    def _stopped_rewrite(self) -> str | None:
+    def _overwrite_partitions(self, staged: str, names: Sequence[str], columns: StructType) -> None:
+        rows = self._scan(staged, [""], columns)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", partitionBy=self.partition_by)
+        for emptied in set(names) - set(files.subfolders(self.spark, staged)):
+            nothing = rows.drop(self.partition_by).limit(0)
+            nothing.write.parquet(f"{self.path}/{emptied}", "overwrite")
+
+    def _read_with(self, attempt: str, columns: StructType) -> DataFrame:
+        """The rows that the lake will have once the attempt has been applied."""
+        change, _ = self._change_of(attempt)
+        parts = [self._scan(f"{attempt}/{_STAGED}", [""], columns)]
+        if not change.everything:
+            present = files.data_files(self.spark, self.path).keys() - set(change.files)
+            staying = [name for name in present if name.split("/")[0] not in change.partitions]
+            parts.append(self._scan(self.path, staying, columns))
+        return reduce(DataFrame.union, parts)
+
+    def _stopped_attempt(self) -> str | None:
         complete = f"{_STAGED}/{files.SUCCESS_MARKER}"
-        for name in files.subfolders(self.spark, self._staging_area):
-            attempt = f"{self._staging_area}/{name}"
+        for name in files.subfolders(self.spark, self._beside("rewrites")):
+            attempt = f"{self._beside('rewrites')}/{name}"
             staged = files.exists(self.spark, f"{attempt}/{complete}")
             if staged and not files.exists(self.spark, f"{attempt}/{_APPLIED_MARKER}"):
                 return attempt
         return None
 
-    def _finish_stopped_rewrite(self) -> None:
-        if attempt := self._stopped_rewrite():
-            self._apply(attempt)
-
-    def _apply(self, attempt: str) -> None:
-        self._save(self.spark.read.parquet(f"{attempt}/{_STAGED}"), "overwrite")
-        files.write_text(self.spark, f"{attempt}/{_APPLIED_MARKER}", "")
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        if mode == "overwrite":
-            files.check_replaceable(self.spark, self.path)
+    def _change_of(self, attempt: str) -> tuple[_Change, StructType]:
+        described = json.loads(files.read_text(self.spark, f"{attempt}/{_CHANGE}"))
+        return _Change(**described["change"]), StructType.fromJson(described["columns"])
+
+    def _beside(self, suffix: str) -> str:
+        return f"{self.path.rstrip('/')}.{suffix}"
+
+    def _subfolder(self, value: str | None) -> str:
+        name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value or "")
+        return f"{self.partition_by}={name or _NULL_PARTITION}"
+
+    def _present(self, partitions: Collection[str | None] | None) -> list[str]:
+        """The subfolders that the partitions have; the lake's own folder if none are named."""
+        if partitions is None:
+            return [""]
+        names = map(self._subfolder, partitions)
+        return [name for name in names if files.exists(self.spark, f"{self.path}/{name}")]
+
+    def _within(self, rows: DataFrame, partitions: Collection[str | None] | None) -> DataFrame:
+        if partitions is None:
+            return rows
+        value = F.nvl(F.col(self.partition_by).cast(TEXT), F.lit(""))
+        return rows.where(value.isin([partition or "" for partition in partitions]))
+
+    def _scan(self, root: str, names: Sequence[str], columns: StructType) -> DataFrame:
+        if not names:
+            return empty_table(self.spark, columns)
+        reader = self.spark.read.schema(columns).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in names)).select(*columns.names)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.options(partitionOverwriteMode="static", **files.WRITE_SUCCESS_MARKER)
-        writer.parquet(self.path, mode, partitionBy=self.partition_by)
+        writer.parquet(folder, "overwrite", partitionBy=self.partition_by)

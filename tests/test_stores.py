@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelkeep.schemas import INT, TEXT, schema
+from reelkeep.plans.publishing.migration import migrate_legacy_files
+from reelkeep.schemas import CATALOG, INT, LEGACY_CATALOG, TEXT, schema
+from reelkeep.sources import batches, files
 from reelkeep.sources.batches import BatchLog, KeyedTable
 from reelkeep.sources.database import DatabaseTable, IncompleteLoad, working_table
 from reelkeep.sources.exports import read_report, write_report
@@ -13,6 +15,11 @@ from tests.support import assert_same_rows, data_files, frame, tuples
 
 COLUMNS = schema(itemNo=INT, name=TEXT)
 TEXTS = list(enumerate(NAMES))
+CHANGES = {
+    "all": Lake.write,
+    "partition": lambda lake, rows: lake.replace_partitions(rows, ["a"]),
+    "append": lambda lake, rows: lake.append_once(rows, "today"),
+}
 
 
 def failing(rows):
@@ -23,6 +30,18 @@ def stops():
     return pytest.raises(Exception, match="stopped on purpose")
 
 
+def stop_at(patch, operation, part_of_path):
+    """Make a file operation fail on the paths that hold the given part."""
+    original = getattr(files, operation)
+
+    def unlucky(spark, path, *arguments, **options):
+        if part_of_path in path:
+            raise OSError("stopped on purpose")
+        original(spark, path, *arguments, **options)
+
+    patch.setattr(files, operation, unlucky)
+
+
 def test_appending_leaves_earlier_files_alone_and_overwriting_does_not(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.write(frame(spark, COLUMNS, [(1, "a")]), "append")
@@ -50,12 +69,64 @@ def test_replacing_a_partition_touches_no_other_and_may_empty_it(spark, tmp_path
     lake = Lake(spark, str(tmp_path / "lake"), partition_by="name")
     lake.write(frame(spark, COLUMNS, [(1, "a/b=c"), (2, "A"), (3, None), (4, "gone")]))
     others = data_files(f"{lake.path}/name=A")
-    lake.replace_partition(frame(spark, COLUMNS, [(5, "a/b=c"), (6, "A")]), "a/b=c")
-    lake.replace_partition(frame(spark, COLUMNS, []), "gone")
+    version = lake.version()
+    lake.replace_partitions(frame(spark, COLUMNS, [(5, "a/b=c"), (6, "A")]), ["a/b=c"])
+    assert lake.version() != version
+    lake.replace_partitions(frame(spark, COLUMNS, []), ["gone"])
     assert data_files(f"{lake.path}/name=A") == others != {}
     assert_same_rows(lake.read(COLUMNS), [(5, "a/b=c"), (2, "A"), (3, None)])
 
 
+@pytest.mark.parametrize("change", CHANGES)
+def test_a_change_that_fails_on_its_rows_leaves_the_earlier_ones_readable(spark, tmp_path, change):
+    lake = Lake(spark, str(tmp_path / "lake"), "name", COLUMNS)
+    lake.write(frame(spark, COLUMNS, [(1, "a"), (2, "b")]))
+    version = lake.version()
+    with stops():
+        CHANGES[change](lake, failing(frame(spark, COLUMNS, [(3, "a")]).repartition(2)))
+    assert lake.version() == version
+    assert_same_rows(lake.read(), [(1, "a"), (2, "b")])
+
+
+@pytest.mark.parametrize("step", ["_DELIVERIES", "_APPLIED"])
+@pytest.mark.parametrize(
+    ("change", "numbers"), [("all", [3]), ("partition", [2, 3]), ("append", [1, 2, 3])]
+)
+def test_a_change_that_stops_once_staged_counts_once(
+    spark, tmp_path, monkeypatch, change, numbers, step
+):
+    lake = Lake(spark, str(tmp_path / "lake"), "name", COLUMNS)
+    lake.write(frame(spark, COLUMNS, [(1, "a"), (2, "b")]))
+    with monkeypatch.context() as patch, stops():
+        stop_at(patch, "write_text", step)
+        CHANGES[change](lake, frame(spark, COLUMNS, [(3, "a")]))
+    assert_same_rows(lake.read().select("itemNo"), zip(numbers))
+    CHANGES[change](lake, frame(spark, COLUMNS, [(3, "a")]))
+    assert_same_rows(spark.read.parquet(lake.path).select("itemNo"), zip(numbers))
+
+
+def test_a_migration_that_stops_halfway_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    def names(columns, *rows):
+        keys = ["titleId", "region", "types"]
+        return frame(spark, columns, [dict(zip(keys, row)) for row in rows])
+
+    corrected = [("one", None, "x"), ("one", None, None), ("two", "US", "x"), ("two", "US", "y")]
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.write(names(CATALOG, *corrected))
+    untouched = data_files(lake.path)
+    legacy = names(LEGACY_CATALOG, ("one", "\\N"), ("one", "\\N"), ("one", ""), ("two", "US"))
+    lake.write(legacy.repartition(2), "append")
+    with monkeypatch.context() as patch, stops():
+        stop_at(patch, "move", "rewrites")
+        migrate_legacy_files(lake)
+    migrated = [("one", None, "x")] * 2 + [("one", "", None), ("two", "US", None)]
+    for _ in range(3):
+        assert_same_rows(lake.read().select("titleId", "region", "types"), corrected + migrated)
+        migrate_legacy_files(lake)
+    assert untouched.items() < data_files(lake.path).items()
+    assert_same_rows(spark.read.parquet(f"{lake.path}.replaced"), tuples(legacy))
+
+
 def test_a_rewrite_that_stops_while_staging_leaves_the_lake_as_it_was(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.write(frame(spark, COLUMNS, [(1, "a")]))
@@ -68,8 +139,12 @@ def test_a_rewrite_that_stops_while_replacing_loses_nothing(spark, tmp_path, mon
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.write(frame(spark, COLUMNS, [(1, "a"), (1, "a")]))
     save = Lake._save
+
+    def save_failing_in_the_lake(self, rows, folder):
+        save(self, failing(rows) if folder == lake.path else rows, folder)
+
     with monkeypatch.context() as patch, stops():
-        patch.setattr(Lake, "_save", lambda self, rows, mode: save(self, failing(rows), mode))
+        patch.setattr(Lake, "_save", save_failing_in_the_lake)
         lake.rewrite(lake.read(COLUMNS).distinct())
     assert data_files(lake.path) == {}
     assert_same_rows(lake.read(COLUMNS), [(1, "a")])
@@ -129,6 +204,46 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert_same_rows(log.read(before=10), [(2, "a")])
 
 
+def test_a_log_keeps_few_folders_over_hundreds_of_batches(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), spark.range(0).schema, merge_every=8)
+    for batch in range(200):
+        log.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert len(list(tmp_path.glob("batch=*"))) <= 18
+    assert_same_rows(log.read(before=199), zip(range(199)))
+    assert_same_rows(spark.read.parquet(log.path).select("id"), zip(range(200)))
+
+
+def test_a_log_removes_no_folder_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, str(tmp_path), COLUMNS, partition_by="itemNo", merge_every=2)
+    for batch in range(5):
+        if batch == 2:
+            monkeypatch.setattr(batches, "_made_in_this_run", set())
+        log.write(frame(spark, COLUMNS, [(batch % 2, str(batch))]), batch)
+    assert_same_rows(log.read(partitions=[1]), [(1, "1"), (1, "3")])
+    log.expire(before=4)
+    assert sorted(path.name for path in tmp_path.glob("b*")) == ["batch=0", "batch=1", "batch=4"]
+    assert_same_rows(log.read(), [(0, "4")])
+
+
+def test_a_manifest_that_was_cut_off_leaves_the_one_before_in_force(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), COLUMNS)
+    for batch in (0, 1):
+        log.write(frame(spark, COLUMNS, [(batch, "a")]), batch)
+    files.write_text(spark, f"{tmp_path}/_manifest-0.json", "[2, [[0,", renewed=True)
+    assert log.batches() == [0]
+    log.write(frame(spark, COLUMNS, [(1, "again")]), 1)
+    assert_same_rows(log.read(), [(0, "a"), (1, "again")])
+
+
+def test_a_keyed_table_expires_what_its_snapshots_have_superseded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["itemNo"], batches_per_snapshot=3)
+    for batch in [*range(12), 11]:
+        table.upsert(frame(spark, COLUMNS, [(batch % 5, str(batch))]), batch)
+    assert len(list(tmp_path.glob("*/batch=*"))) == 5
+    assert_same_rows(table.read(), [(n % 5, str(n)) for n in range(7, 12)])
+    assert_same_rows(table.read(before=11), [(n % 5, str(n)) for n in range(6, 11)])
+
+
 @pytest.mark.parametrize("batches_per_snapshot", [2, 50])
 def test_a_keyed_table_takes_each_key_from_its_last_batch(spark, tmp_path, batches_per_snapshot):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["itemNo"], batches_per_snapshot)
