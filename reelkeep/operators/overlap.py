@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reelkeep.functions.fingerprints import fingerprint
 from reelkeep.operators.candidates import candidate_pairs
 from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.masks import MASK_BITS, PARTNER_COLUMNS, nearest_masks
 from reelkeep.operators.ordered import OrderedGroups
-from reelkeep.operators.ranking import top_n_per_group
-from reelkeep.schemas import INT
+from reelkeep.operators.ranking import RANK, top_n_per_group
+from reelkeep.schemas import INT, LONG
 from reelkeep.workspace import materialize
 
 
@@ -34,18 +35,51 @@ def overlapping_sets(
     partners, by similarity and then id, is spared that: elements in more than `crowd` sets then
     propose no pair that is proven to be on neither set's list. The lists stay exact.
     """
-    members = rows.select(F.col(set_id).alias("id"), F.col(element).alias("element")).distinct()
-    members = materialize(_with_frequency(members), "members")
-    sets = materialize(_describe_sets(members, min_shared), "sets")
-    prefixes = join_skewed(members, sets, "id").where(_is_in_prefix())
-    prefixes = materialize(prefixes.select("id", "element", "place", "prefix_end"), "prefixes")
+    members = _members(rows, set_id, element)
+    sets = _describe_sets(members, min_shared, [])
+    return _overlaps(members, sets, min_shared, best, crowd, [])
+
+
+def best_partners(
+    rows: DataFrame, set_id: str, element: str, min_shared: int, best: int, *, crowd: int = 250
+) -> DataFrame:
+    """Each set's `id` with the `row_rank`, `partner`, `shared` and `similarity` of its `best`.
+
+    The lists are exact. Up to 64 of the elements that are in more than `crowd` sets, the bulk, are
+    kept as a bit mask per set and propose no pairs. Sets that share only bulk elements find each
+    other through a search among the masks, which each set's own last place prunes.
+    """
+    members = _members(rows, set_id, element)
+    crowded = members.where(F.col("place.count") > crowd).select("place").distinct()
+    bulk = [row.place.element for row in crowded.orderBy(F.desc("place")).take(MASK_BITS)][::-1]
+    sets = _describe_sets(members, min_shared, bulk)
+
+    pairs = _overlaps(members, sets, min_shared, best, crowd, bulk)
+    both_ways = "inline(array(struct(left, right), struct(right AS left, left AS right)))"
+    found = pairs.selectExpr(both_ways, "shared", "similarity").toDF(*PARTNER_COLUMNS)
+    if len(bulk) >= min_shared:
+        by_bulk = nearest_masks(sets.select("id", "size", "mask"), len(bulk), min_shared, best)
+        highest = (F.max(name).alias(name) for name in ("shared", "similarity"))
+        found = found.union(by_bulk).groupBy("id", "partner").agg(*highest)
+    ranked = top_n_per_group(found, ["id"], [F.desc("similarity"), "partner"], best)
+    return ranked.select("id", RANK, *PARTNER_COLUMNS[1:])
+
+
+def _overlaps(
+    members: DataFrame, sets: DataFrame, min_shared: int, best: int | None, crowd: int, bulk: list
+) -> DataFrame:
+    """The pairs of `overlapping_sets` that share at least one element outside the bulk."""
+    proposes = ~F.col("element").isin(bulk)
+    prefixes = join_skewed(members.where(proposes), sets, "id").where(_is_in_prefix())
+    prefixes = prefixes.select("id", "element", "place", "prefix_end", "mask", "prefix_mask")
+    prefixes = materialize(prefixes, "prefixes")
 
     is_crowded = F.col("place.count") > crowd
     if best is None or prefixes.where(is_crowded).isEmpty():
         pairs = _count_in_prefixes(prefixes)
     else:
-        outranked = materialize(_outranked(members.where(is_crowded), sets, best), "outranked")
-        pairs = _count_around_outranked(prefixes, outranked)
+        outranked = _outranked(members.where(is_crowded), sets, best).where(proposes)
+        pairs = _count_around_outranked(prefixes, materialize(outranked, "outranked"))
 
     pairs = _count_in_tails(pairs, members, sets, min_shared)
     pairs = join_skewed(pairs, sets.select(F.col("id").alias("right"), "size"), "right")
@@ -58,21 +92,34 @@ def overlapping_sets(
     )
 
 
-def _with_frequency(members: DataFrame) -> DataFrame:
-    """Add the element's `place` in the order from rare to common."""
+def _members(rows: DataFrame, set_id: str, element: str) -> DataFrame:
+    """Each `id` and `element` once, with the element's `place` in the order from rare to common."""
+    members = rows.select(F.col(set_id).alias("id"), F.col(element).alias("element")).distinct()
     counted = join_skewed(members, members.groupBy("element").count(), "element")
-    return counted.select("id", "element", F.struct("count", "element").alias("place"))
+    place = F.struct("count", "element").alias("place")
+    return materialize(counted.select("id", "element", place), "members")
+
+
+def _describe_sets(members: DataFrame, min_shared: int, bulk: list) -> DataFrame:
+    """`size`, `tail` and `prefix_end` of every set that is large enough to be in a pair.
+
+    `mask` has a bit for each of the set's bulk elements, and `prefix_mask` for those in its prefix.
+    """
 
+    def bit(element: Column) -> Column:
+        places = F.array_position(F.lit(bulk), element) if bulk else F.lit(0)
+        return F.call_function("shiftleft", (places > 0).cast(LONG), places.cast(INT) - 1)
 
-def _describe_sets(members: DataFrame, min_shared: int) -> DataFrame:
-    """`size`, `tail` and `prefix_end` of every set that is large enough to be in a pair."""
     commonest = top_n_per_group(members, ["id"], [F.desc("place")], min_shared)
     places = F.sort_array(F.collect_list("place"))
     ends = commonest.groupBy("id").agg(
         places[0].alias("prefix_end"), F.slice(places, 2, min_shared)["element"].alias("tail")
     )
-    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
-    return sizes.where(F.col("size") >= min_shared).join(ends, "id")
+    mask = F.bit_or(bit(F.col("element"))).alias("mask")
+    sizes = members.groupBy("id").agg(F.count("*").alias("size"), mask)
+    prefix_mask = F.aggregate("tail", F.col("mask"), lambda left, last: left.bitwiseXOR(bit(last)))
+    sets = sizes.where(F.col("size") >= min_shared).join(ends, "id")
+    return materialize(sets.withColumn("prefix_mask", prefix_mask), "sets")
 
 
 def _is_in_prefix() -> Column:
@@ -80,12 +127,13 @@ def _is_in_prefix() -> Column:
 
 
 def _count_in_prefixes(prefixes: DataFrame, passive: str | None = None) -> DataFrame:
-    """The candidates with the number of elements that proposed them. The left prefix ends first."""
-    proposers = prefixes.withColumn("set", F.struct("prefix_end", "id"))
+    """The candidates with the number of elements in both prefixes. The left prefix ends first."""
+    proposers = prefixes.withColumn("set", F.struct("prefix_end", "id", "mask", "prefix_mask"))
+    in_bulk = F.bit_count(F.col("left.prefix_mask").bitwiseAND(F.col("right.mask")))
     return (
         candidate_pairs(proposers, ["element"], "set", passive=passive)
         .groupBy(F.col("left.id").alias("left"), F.col("right.id").alias("right"))
-        .agg(F.count("*").alias("shared"))
+        .agg((F.count("*") + F.max(in_bulk)).alias("shared"))
     )
 
 

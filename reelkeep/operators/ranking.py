@@ -34,6 +34,24 @@ def top_n_per_group(
     return rows.withColumn(RANK, _position(groups, order)).where(F.col(RANK) <= n)
 
 
+def top_n_per_step(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first `n` rows of each `step`, where a row holds from step `since` until before `until`.
+
+    Steps are positive integers. A row is not repeated for each of its steps: its span is cut into
+    aligned blocks of 2^k steps, two per size at most, and only the first `n` of a block go on.
+    """
+    width = F.expr("shiftleft(1, _level)")
+    low, high = F.ceil(F.col("since") / width), F.floor(F.col("until") / width)
+    ends = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
+    levels = F.sequence(F.lit(0), F.length(F.bin(F.col("until") - F.col("since"))) - 1)
+    blocks = rows.withColumn("_level", F.explode(levels)).where(low < high)
+    blocks = blocks.withColumn("_block", F.explode(F.array_compact(ends)))
+    leading = top_n_per_group(blocks, ["_level", "_block"], order, n)
+    steps = F.sequence(F.col("_block") * width, (F.col("_block") + 1) * width - 1)
+    spread = leading.select(*rows.columns, F.explode(steps).alias("step")).drop("since", "until")
+    return top_n_per_group(spread, ["step"], order, n)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the row that sorts last, keys first. Works on streams too."""
     values = [column for column in rows.columns if column not in keys]

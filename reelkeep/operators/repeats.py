@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 def drop_repeats(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Each row once, given that rows which agree in the `identity` columns are copies.
 
-    A stream remembers every identity for good, unless a column of it has a watermark. Unlike an
-    aggregation, Spark's streaming deduplication does not combine rows before its shuffle, and a
-    flood of copies would all go to one task. So each Arrow batch is thinned where it is read.
+    A stream remembers every identity for good. Unlike an aggregation, Spark's streaming
+    deduplication does not combine rows before its shuffle, and a flood of copies would all go to
+    one task. So each Arrow batch is thinned where it is read.
     """
     if not rows.isStreaming:
         return rows.distinct()

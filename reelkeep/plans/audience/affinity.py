@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.ordered import OrderedGroups
-from reelkeep.operators.overlap import overlapping_sets
+from reelkeep.operators.overlap import best_partners
 from reelkeep.operators.pagerank import page_rank
-from reelkeep.operators.ranking import RANK, top_n_per_group
+from reelkeep.operators.ranking import RANK
 from reelkeep.plans.votes import distinct_votes, usable_votes
 
 
@@ -18,14 +18,8 @@ def liked_by_the_same(
     A fan is a known voter who gave `min_rating` or more. Two titles must share `min_shared` fans.
     """
     likes = usable_votes(votes, "voter_id").where(F.col("rating") >= min_rating)
-    pairs = overlapping_sets(likes, "tconst", "voter_id", min_shared, best=n)
-    both_ways = F.array(
-        F.struct(F.col("left").alias("tconst"), F.col("right").alias("similar_tconst")),
-        F.struct(F.col("right").alias("tconst"), F.col("left").alias("similar_tconst")),
-    )
-    related = pairs.select(F.inline(both_ways), F.col("shared").alias("shared_fans"), "similarity")
-    best = top_n_per_group(related, ["tconst"], [F.desc("similarity"), "similar_tconst"], n)
-    return best.select("tconst", RANK, "similar_tconst", "shared_fans", "similarity")
+    best = best_partners(likes, "tconst", "voter_id", min_shared, n)
+    return best.toDF("tconst", RANK, "similar_tconst", "shared_fans", "similarity")
 
 
 def count_moves(votes: DataFrame) -> DataFrame:

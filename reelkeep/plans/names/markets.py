@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.functions.fingerprints import fingerprint
 from reelkeep.functions.picks import highest_first
 from reelkeep.functions.titles import is_movie
+from reelkeep.operators.candidates import candidate_pairs
 from reelkeep.operators.gaps import first_unused_ranks
 from reelkeep.operators.joins import join_skewed
 from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.ranking import RANK
 from reelkeep.plans.catalog import distinct_titles, join_titles
 from reelkeep.plans.votes import title_totals
+from reelkeep.workspace import materialize
 
 
 def coverage_by_region(akas: DataFrame, basics: DataFrame) -> DataFrame:
@@ -45,24 +48,13 @@ def coverage_by_region(akas: DataFrame, basics: DataFrame) -> DataFrame:
 def overlap_between_regions(akas: DataFrame) -> DataFrame:
     """For each two regions that share a title: their title counts, and the Jaccard `overlap`.
 
-    Titles are first counted per combination of markets. Regions are paired only within those
-    combinations, so neither the number of titles nor a title's number of names multiplies.
+    Titles are first counted per combination of markets, which a fingerprint tells apart. Regions
+    are paired only for one title of each combination, and in tiles if that has very many.
     """
-    listed = akas.dropna(subset=["titleId", "region"])
-    combinations = (
-        listed.groupBy("titleId")
-        .agg(F.sort_array(F.collect_set("region")).alias("regions"))
-        .groupBy("regions")
-        .count()
-        .select("*", F.posexplode("regions").alias("place", "region_a"))
-    )
-    sizes = combinations.groupBy("region_a").agg(F.sum("count").alias("titles_a"))
-    later_regions = F.slice("regions", F.col("place") + 2, F.size("regions"))
-    shared = (
-        combinations.withColumn("region_b", F.explode(later_regions))
-        .groupBy("region_a", "region_b")
-        .agg(F.sum("count").alias("shared_titles"))
-    )
+    listed = materialize(akas.select("titleId", "region").dropna().distinct(), "listings")
+    sizes = listed.groupBy("region").count().toDF("region_a", "titles_a")
+    shared = region_pairs(listed).groupBy("region_a", "region_b")
+    shared = shared.agg(F.sum("titles").alias("shared_titles"))
     in_either = F.col("titles_a") + F.col("titles_b") - F.col("shared_titles")
     return (
         shared.join(sizes, "region_a")
@@ -88,3 +80,18 @@ def most_wanted_gaps(
     used = join_skewed(names.distinct(), ranked, "tconst", "left").select("region", "rank")
     gaps = join_skewed(first_unused_ranks(used, ["region"], n), ranked, "rank")
     return gaps.select("region", RANK, "tconst", "primaryTitle", "votes")
+
+
+def region_pairs(listed: DataFrame) -> DataFrame:
+    """Each two regions of each combination of markets, with the `titles` that have just that."""
+    prints = fingerprint("region")
+    combinations = (
+        listed.groupBy("titleId")
+        .agg(*(F.sum(value).alias(name) for name, value in prints.items()))
+        .groupBy(*prints)
+        .agg(F.min("titleId").alias("titleId"), F.count("*").alias("titles"))
+    )
+    members = materialize(join_skewed(listed, combinations.drop(*prints), "titleId"), "markets")
+    members = members.withColumn("market", F.struct("region", "titles"))
+    pairs = candidate_pairs(members, ["titleId"], "market")
+    return pairs.selectExpr("left.region AS region_a", "right.region AS region_b", "left.titles")

@@ -1,12 +1,14 @@
 """Lists of the best-rated movies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkeep.functions.titles import genre_list, is_movie
-from reelkeep.operators.ranking import RANK, top_n, top_n_per_group
+from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.ranking import RANK, top_n, top_n_per_group, top_n_per_step
 from reelkeep.plans.catalog import distinct_titles
-from reelkeep.plans.votes import title_totals
+from reelkeep.plans.votes import distinct_votes, title_totals, usable_votes
+from reelkeep.workspace import materialize
 
 
 def rank_by_mean(totals: DataFrame, n: int) -> DataFrame:
@@ -26,6 +28,47 @@ def best_rated(
     )
 
 
+def daily_charts(
+    votes: DataFrame, basics: DataFrame, n: int = 100, min_votes: int = 10
+) -> DataFrame:
+    """`best_rated` as it stood at the end of each `chart_date` on which a movie received a vote.
+
+    `previous_rank` is the movie's place on the chart before, if it had one, and `days_listed`
+    counts its charts so far. A movie's standing is worked out only for the days on which it
+    changed, and no window holds more than a row per day of the calendar.
+    """
+    counted = distinct_votes(usable_votes(votes), "received_at")
+    daily = counted.groupBy("tconst", F.col("received_at").cast("date").alias("chart_date")).agg(
+        F.count("*").alias("votes"), F.sum("rating").alias("rating_sum")
+    )
+    movies = distinct_titles(basics.where(is_movie()))
+    daily = materialize(daily.join(movies, "tconst", "left_semi"), "daily-votes")
+    in_time = Window.orderBy("chart_date")
+    dates = daily.select("chart_date").distinct().withColumn("step", F.row_number().over(in_time))
+    dates = materialize(dates, "chart-dates")
+
+    so_far = Window.partitionBy("tconst").orderBy("step")
+    standings = join_skewed(daily, dates, "chart_date").select(
+        "tconst",
+        F.sum("votes").over(so_far).alias("votes"),
+        (F.sum("rating_sum").over(so_far) / F.sum("votes").over(so_far)).alias("avg_rating"),
+        F.col("step").alias("since"),
+        F.lead("step", default=dates.count() + 1).over(so_far).alias("until"),
+    )
+    eligible = standings.where(F.col("votes") >= min_votes)
+    listed = top_n_per_step(eligible, [F.desc("avg_rating"), "tconst"], n).join(dates, "step")
+    was_listed = F.lag("step").over(so_far) == F.col("step") - 1
+    return listed.select(
+        "chart_date",
+        RANK,
+        "tconst",
+        "votes",
+        "avg_rating",
+        F.when(was_listed, F.lag(RANK).over(so_far)).alias("previous_rank"),
+        F.count("*").over(so_far).alias("days_listed"),
+    )
+
+
 def best_per_genre(
     votes: DataFrame, basics: DataFrame, n: int = 25, prior_votes: int = 25
 ) -> DataFrame:

@@ -12,6 +12,12 @@ def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.best_rated(tables.votes, tables.basics)
 
 
+def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That chart for every past day, with each movie's previous place and its days on the chart."""
+    tables = Tables(spark, data_dir)
+    return charts.daily_charts(tables.votes, tables.basics)
+
+
 def weighted_top_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 best movies of each genre, with thinly voted ones pulled toward the overall mean."""
     tables = Tables(spark, data_dir)

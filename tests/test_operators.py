@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelkeep.operators import masks
 from reelkeep.operators.asof import join_as_of
 from reelkeep.operators.candidates import candidate_pairs
 from reelkeep.operators.compare import changed_keys, differing_keys
@@ -19,9 +20,11 @@ from reelkeep.operators.gaps import first_unused_ranks
 from reelkeep.operators.joins import SaltedTable, join_salted, join_skewed
 from reelkeep.operators.minhash import band_layout, similar_pairs
 from reelkeep.operators.ordered import OrderedGroups
-from reelkeep.operators.overlap import overlapping_sets
+from reelkeep.operators.overlap import best_partners, overlapping_sets
 from reelkeep.operators.pagerank import page_rank
-from reelkeep.operators.ranking import top_n_per_group
+from reelkeep.operators.ranking import top_n_per_group, top_n_per_step
+from reelkeep.plans.names import markets
+from reelkeep.workspace import LoopState
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, frame, tuples
 
@@ -71,6 +74,14 @@ def test_salted_join_spreads_a_flood_of_copies_on_either_side(spark):
         assert_same_rows(joined, tuples(flooded))
 
 
+def test_salted_join_spreads_a_flood_that_lies_in_a_single_split(spark):
+    flooded = spark.range(30_000, numPartitions=3).selectExpr("greatest(id, 9999) AS key")
+    joined = join_salted(flooded, spark.range(30_000).toDF("key"), "key")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+    shares = [rows for key, _, rows in tuples(tasks) if key == 9999]
+    assert sum(shares) == 10_000 and len(shares) >= 3
+
+
 def test_salted_join_multiplies_a_key_that_is_hot_on_both_sides(spark):
     left = half_under_one_key(spark, rows=100)
     right = left.withColumnRenamed("id", "other_id")
@@ -117,6 +128,18 @@ def test_ordered_groups_carry_over_any_number_of_slices(spark, offset):
     assert_same_rows(ordered.rows.select("n", "number", "total", "last_mark", "lagged"), expected)
 
 
+def test_top_n_per_step(spark):
+    dice = random.Random(4)
+    rows = [(n, *sorted(dice.sample(range(1, 70), 2))) for n in range(200)]
+    expected = [
+        (n, step, rank)
+        for step in range(70)
+        for rank, n in enumerate([n for n, since, until in rows if since <= step < until][:3], 1)
+    ]
+    spans = frame(spark, "n int, since int, until int", rows)
+    assert_same_rows(top_n_per_step(spans, ["n"], 3), expected)
+
+
 def test_ordered_groups_spread_a_hot_key(spark):
     ordered = OrderedGroups.of(half_under_one_key(spark), ["key"], ["id"])
     numbered = ordered.with_running_sums(number=F.lit(1)).rows
@@ -256,6 +279,44 @@ def test_best_partners_stay_exact_without_pairing_all_sets_of_common_elements(sp
     assert best_three(found) == best_three(related)
 
 
+def assert_best_partners_are_exact(spark, shares, sets, **options):
+    dice, contents = random.Random(8), defaultdict(set)
+    for element, share in enumerate(shares):
+        for member in dice.sample(range(sets), int(sets * share)):
+            contents[member].add(element)
+    rows = [(member, element) for member, elements in contents.items() for element in elements]
+    found = best_partners(frame(spark, "id int, item int", rows), "id", "item", 3, 10, **options)
+
+    has = np.zeros((sets, len(shares)), int)
+    has[tuple(np.transpose(rows))] = 1
+    shared = has @ has.T * (1 - np.eye(sets, dtype=int))
+    similarity = shared / np.maximum(has.sum(1)[:, None] + has.sum(1) - shared, 1) * (shared >= 3)
+    expected = [
+        (member, rank, partner, int(shared[member, partner]), float(similarity[member, partner]))
+        for member, best in enumerate(np.argsort(-similarity, kind="stable")[:, :10].tolist())
+        for rank, partner in enumerate(best, start=1)
+        if similarity[member, partner]
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_unrelated_bulk_elements_pair_few_of_the_sets(spark, monkeypatch):
+    propose, proposed = masks.proposed_pairs, []
+
+    def counted(*arguments):
+        proposed.append((pairs := propose(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(masks, "proposed_pairs", counted)
+    assert_best_partners_are_exact(spark, [0.6] * 20, 4000)
+    assert 0 < sum(proposed) < 0.3 * 4000**2
+
+
+@pytest.mark.parametrize("crowded", [[1.0, 1.0, 0.9, 0.5, 0.3], [1.0] * 66 + [0.3] * 6])
+def test_best_partners_are_exact_with_bulk_and_rare_elements(spark, crowded):
+    assert_best_partners_are_exact(spark, [*crowded, *[0.03] * 90], 200, crowd=20)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     star = [(500, leaf) for leaf in range(300, 400)]
     edges = [*pairwise(range(150)), *star, (700, 701), (701, 700)]
@@ -272,6 +333,29 @@ def test_core_peels_a_tail_that_unravels_one_node_at_a_time(spark):
     assert_same_rows(core_edges(edges, "voter", "title", 3), [])
 
 
+def test_later_passes_of_the_core_search_read_fewer_edges(spark, monkeypatch):
+    block = [(voter, title) for voter in (1, 2) for title in (1, 2)]
+    tail = [(2, 3), (3, 3), (3, 4), (4, 4), (4, 5)]
+    one_off = [(voter, 1) for voter in range(10, 200)]
+    save, rewritten = LoopState.save, []
+
+    def watched_save(state, rows):
+        saved = save(state, rows)
+        rewritten.extend([saved.count()] if "voter" in rows.columns else [])
+        return saved
+
+    monkeypatch.setattr(LoopState, "save", watched_save)
+    edges = frame(spark, "voter int, title int", block + tail + one_off)
+    assert_same_rows(core_edges(edges, "voter", "title", 2), block)
+    assert rewritten[0] == 8 and rewritten[-1] < 8
+
+
+def test_the_regions_of_one_title_are_paired_in_several_tasks(spark):
+    listed = spark.range(2000).selectExpr("'tt1' AS titleId", "string(id) AS region")
+    pairs = markets.region_pairs(listed)
+    assert pairs.count() == 2000 * 1999 // 2 and largest_partition_share(pairs) < 0.5
+
+
 def test_page_rank_with_a_dead_end_and_a_closed_cycle(spark):
     edges = [("a", "b", 3), ("a", "end", 1), ("b", "c", 1), ("c", "b", 2), ("start", "a", 1)]
     moves = [(source, target) for source, target, weight in edges for _ in range(weight)]
