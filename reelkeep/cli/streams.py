@@ -5,14 +5,15 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelkeep.cli.common import AddParser, add_command, configured, published, session, show
 from reelkeep.config import Config
 from reelkeep.schemas import MESSAGES, UPDATES, VOTES
 from reelkeep.sources.tables import Tables
 from reelkeep.streaming import enrichment
-from reelkeep.streaming.feeds import folder_feed, kafka_feed, publisher_feed, with_horizon
+from reelkeep.streaming.archive import VoteArchive
+from reelkeep.streaming.feeds import folder_feed, kafka_feed, publisher_feed
 from reelkeep.streaming.job import StreamJob
 from reelkeep.streaming.messages import Ingest
 from reelkeep.streaming.milestones import VoteMilestones
@@ -21,11 +22,12 @@ from reelkeep.streaming.sessions import VoterSessions
 from reelkeep.streaming.traffic import HotTitles
 from reelkeep.streaming.upserts import CurrentVotes, PublishedRatings, TitleTotals
 from reelkeep.streaming.windows import HourlyVotes, TrendingTitles
-from reelkeep.workspace import temporary_tables
+from reelkeep.workspace import size_shuffles, temporary_tables
 
 # What `follow` can run: each job with the columns of its feed.
 _FOLLOWERS = {
     "ingest": (Ingest, MESSAGES),
+    "archive": (VoteArchive, MESSAGES),
     "published-ratings": (PublishedRatings, UPDATES),
     "totals": (TitleTotals, VOTES),
     "current-votes": (CurrentVotes, VOTES),
@@ -49,12 +51,12 @@ def add_commands(add: AddParser) -> None:
 
     figures = add_command(add, "published", _published_ratings, *with_catalog)
     _add_places(figures, "a folder in which the publisher's tab-separated ratings files appear")
+    figures.add_argument("--table", help="store the ratings in this database table instead")
 
     follow = add_command(add, "follow", _follow, "--rows", "--every")
     follow.add_argument("job", choices=_FOLLOWERS)
     _add_places(follow, "a folder in which Parquet files of the job's feed appear")
     follow.add_argument("--titles", help=f"a data folder, for {' and '.join(_NEED_TITLES)}")
-    follow.add_argument("--horizon", help='forget vote ids received so long ago: "2 days"')
     follow.set_defaults(refuse=follow.error)
 
 
@@ -70,11 +72,8 @@ def _ratings(arguments: Namespace) -> None:
         feed = kafka_feed(spark, arguments.brokers, arguments.feed)
     else:
         feed = folder_feed(spark, arguments.feed, MESSAGES)
-    if arguments.table:
-        table = replace(config.require("database"), table=arguments.table)
-        job = partial(enrichment.ServedVotes, spark, arguments.folder, table=table)
-    else:
-        job = partial(enrichment.EnrichedVotes, spark, arguments.folder)
+        size_shuffles(spark, arguments.feed)
+    job = _for_sink(enrichment.EnrichedVotes, enrichment.ServedVotes, spark, config, arguments)
     _enrich(feed, job, enrichment.vote_leaderboard, config, arguments)
 
 
@@ -82,7 +81,8 @@ def _published_ratings(arguments: Namespace) -> None:
     """Store the publisher's ratings with their titles' facts, and show the best-rated movies."""
     spark, config = configured(arguments)
     feed = publisher_feed(spark, arguments.feed)
-    job = partial(enrichment.EnrichedUpdates, spark, arguments.folder)
+    size_shuffles(spark, arguments.feed)
+    job = _for_sink(enrichment.EnrichedUpdates, enrichment.ServedUpdates, spark, config, arguments)
     _enrich(feed, job, enrichment.published_leaderboard, config, arguments)
 
 
@@ -91,13 +91,10 @@ def _follow(arguments: Namespace) -> None:
     kind, columns = _FOLLOWERS[arguments.job]
     if (arguments.job in _NEED_TITLES) != bool(arguments.titles):
         arguments.refuse(f"--titles is needed for {' and '.join(_NEED_TITLES)}, and only there")
-    if arguments.horizon and columns != VOTES:
-        arguments.refuse("--horizon is only for feeds of votes")
     spark = session(arguments)
     titles = [Tables(spark, arguments.titles).basics] if arguments.titles else []
     feed = folder_feed(spark, arguments.feed, columns)
-    if arguments.horizon:
-        feed = with_horizon(feed, arguments.horizon)
+    size_shuffles(spark, arguments.feed)
     with temporary_tables(spark):
         job = kind(spark, arguments.folder, *titles)
         if isinstance(job, VoteParking):
@@ -106,6 +103,19 @@ def _follow(arguments: Namespace) -> None:
     show(job.result(), arguments)
 
 
+def _for_sink(
+    to_lake: type[StreamJob],
+    to_database: type[StreamJob],
+    spark: SparkSession,
+    config: Config,
+    arguments: Namespace,
+) -> Callable[[DataFrame], StreamJob]:
+    if not arguments.table:
+        return partial(to_lake, spark, arguments.folder)
+    table = replace(config.require("database"), table=arguments.table)
+    return partial(to_database, spark, arguments.folder, table=table)
+
+
 def _enrich(
     feed: DataFrame,
     job_for: Callable[[DataFrame], StreamJob],

@@ -1,12 +1,11 @@
 """Where streams come from: a broker, a folder of arriving files, or an archive played again."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkeep.plans.votes import FIRST_SEEN
 from reelkeep.schemas import INT, LONG, RATINGS_FILE, TEXT, TIME
 from reelkeep.sources import files
 from reelkeep.sources.tsv import stream_tsv
@@ -16,6 +15,9 @@ from reelkeep.workspace import new_folder, partitions_for, session_settings
 # A message id holds the broker's offset in this many low bits, and its partition above them.
 _OFFSET_BITS = 48
 
+# So many rows are looked at to find the borders between an archive's parts.
+_PLACES_FOR_BORDERS = 1000
+
 
 def folder_feed(
     spark: SparkSession, path: str, columns: StructType, files_per_batch: int | None = None
@@ -38,19 +40,6 @@ def publisher_feed(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(update_id, *RATINGS_FILE.names, _in_utc("written").alias("published_at"))
 
 
-def with_horizon(votes: DataFrame, horizon: str) -> DataFrame:
-    """The vote stream for jobs that are to forget vote ids after a time, such as "2 days".
-
-    This bounds their memory of ids, and rests on a promise: no vote is first delivered after one
-    whose `received_at` is later by the horizon or more. A copy keeps the `received_at` of its
-    first delivery, so a row from beyond the horizon is then a copy, and is dropped unseen.
-    """
-    # A watermark starts in 1970 and drops what is older, so this clock counts from the year 0.
-    elapsed = F.col("received_at") - F.lit("0000-01-01").cast(TIME)
-    first_seen = F.timestamp_seconds(elapsed.cast("decimal(20,6)"))
-    return votes.withColumn(FIRST_SEEN, first_seen).withWatermark(FIRST_SEEN, horizon)
-
-
 def kafka_feed(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -74,14 +63,15 @@ def broker_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def replay(job: StreamJob, archive: DataFrame, arrival: str, parts: int = 3) -> DataFrame:
+def replay(job: StreamJob, archive: DataFrame, order: Sequence[str], parts: int = 3) -> DataFrame:
     """Stream an archived feed through a job, in order of arrival, and return its result.
 
-    The archive is cut by the column `arrival` into about equal parts. For each part the job
-    is started from its checkpoint, takes that part as one batch, and stops.
+    The archive is cut into about equal parts by the columns in `order`: the time of arrival, and
+    then the row's id. For each part the job is started from its checkpoint, takes that part as
+    one batch, and stops.
     """
     feed = new_folder(job.spark, "feed")
-    subfolders = _write_in_parts(archive, arrival, parts, feed)
+    subfolders = _write_in_parts(archive, order, parts, feed)
     width = {"spark.sql.shuffle.partitions": str(partitions_for(archive))}
     with session_settings(job.spark, width):
         for count in range(1, len(subfolders) + 1):
@@ -97,13 +87,16 @@ def _in_utc(instant: str) -> Column:
     return F.lit("1970-01-01").cast(TIME) + since_epoch
 
 
-def _write_in_parts(archive: DataFrame, arrival: str, parts: int, folder: str) -> list[str]:
+def _write_in_parts(archive: DataFrame, order: Sequence[str], parts: int, folder: str) -> list[str]:
     """Write the parts, and return the names of their subfolders in order. Ties stay together."""
-    shares = [part / parts for part in range(1, parts + 1)]
     # The borders travel as text, because Python would read a zone into a time.
-    ends = archive.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
-    kind = archive.schema[arrival].dataType
-    passed = ((F.col(arrival) > F.lit(end).cast(kind)).cast(INT) for end in (ends or [])[:-1])
-    archive.withColumn("part", sum(passed, F.lit(0))).write.partitionBy("part").parquet(folder)
+    places = archive.select(*order).orderBy(F.xxhash64(*order)).limit(_PLACES_FOR_BORDERS)
+    places = places.distinct().orderBy(*order).select(*(F.col(c).cast(TEXT) for c in order))
+    known, part = places.collect(), F.lit(0)
+    for number in range(1, parts if known else 0):
+        border = known[number * len(known) // parts]
+        values = (F.lit(border[c]).cast(archive.schema[c].dataType).alias(c) for c in order)
+        part += (F.struct(*order) >= F.struct(*values)).cast(INT)
+    archive.withColumn("part", part).write.partitionBy("part").parquet(folder)
     written = files.subfolders(archive.sparkSession, folder)
     return sorted(written, key=lambda name: int(name.removeprefix("part=")))

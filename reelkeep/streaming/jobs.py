@@ -15,6 +15,7 @@ from reelkeep.sources.database import working_table
 from reelkeep.sources.lake import Lake
 from reelkeep.sources.tables import Tables
 from reelkeep.streaming import enrichment
+from reelkeep.streaming.archive import VoteArchive
 from reelkeep.streaming.feeds import replay
 from reelkeep.streaming.job import StreamJob
 from reelkeep.streaming.messages import Ingest
@@ -26,6 +27,8 @@ from reelkeep.streaming.upserts import CurrentVotes, PublishedRatings, TitleTota
 from reelkeep.streaming.windows import HourlyVotes, TrendingTitles
 from reelkeep.workspace import new_folder
 
+_MESSAGE_ORDER = ["received_at", "msg_id"]
+
 
 def ratings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker message as a typed vote, or with the reason for which it was quarantined."""
@@ -57,7 +60,7 @@ def ratings_catalog_refresh(
     for catalog, arrivals in ((older_catalog, is_early), (newer_catalog, ~is_early)):
         lake.write(catalog(spark, data_dir))
         job = enrichment.EnrichedVotes(spark, folder, lake.read())
-        replay(job, messages.where(arrivals), "received_at", parts=1)
+        replay(job, messages.where(arrivals), _MESSAGE_ORDER, parts=1)
     return job.result()
 
 
@@ -75,6 +78,20 @@ def published_ratings_leaderboard(spark: SparkSession, data_dir: str) -> DataFra
     return enrichment.published_leaderboard(_replay_updates(job, data_dir))
 
 
+def published_ratings_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database table of the publisher's updates with their titles, free of doubles, read back."""
+    catalog, table = published_catalog(spark, data_dir), working_table(spark, "updates")
+    job = enrichment.ServedUpdates(spark, new_folder(spark, "served-updates"), catalog, table)
+    return _replay_updates(job, data_dir)
+
+
+def vote_archive_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One archive laid out by day: the past votes, and then those of the live feed, each once."""
+    archive = VoteArchive(spark, new_folder(spark, "vote-archive"))
+    archive.backfill(Tables(spark, data_dir).votes)
+    return _replay_messages(archive, data_dir)
+
+
 def published_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's current published rating, from a feed with late and repeated updates."""
     return _replay_updates(PublishedRatings(spark, new_folder(spark, "published")), data_dir)
@@ -126,12 +143,12 @@ def parked_votes_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_messages(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, Tables(job.spark, data_dir).messages, "received_at")
+    return replay(job, Tables(job.spark, data_dir).messages, _MESSAGE_ORDER)
 
 
 def _replay_updates(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, Tables(job.spark, data_dir).updates, "update_id")
+    return replay(job, Tables(job.spark, data_dir).updates, ["update_id"])
 
 
 def _replay_votes(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, Tables(job.spark, data_dir).votes, "received_at")
+    return replay(job, Tables(job.spark, data_dir).votes, ["received_at", "event_id"])

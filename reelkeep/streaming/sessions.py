@@ -16,6 +16,10 @@ SESSIONS = schema(
     voter_id=LONG, first_ts=TIME, last_ts=TIME, votes=LONG, titles=LONG, avg_rating=DOUBLE
 )
 
+_DAY = timedelta(days=1)
+# Sessions are stored under the day on which they begin, or under this one if they outlast a day.
+_LONG_SESSIONS = -1
+
 
 class VoterSessions(StreamJob):
     """Each voter's runs of votes without a pause longer than `gap`, the open ones included.
@@ -24,44 +28,46 @@ class VoterSessions(StreamJob):
     task. Here time is cut into slots as long as the gap, so the votes of a slot are always in
     one session. A batch's slots are merged with the stored sessions, which a late vote may join,
     and only the sessions that it touched are counted again. However many votes a voter has, the
-    merge sees at most two rows per slot of the calendar.
+    merge sees at most two rows per slot of the calendar. Votes and sessions are stored by day,
+    and a batch opens only the days that it touches.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)
     ) -> None:
         super().__init__(spark, folder)
-        columns = schema(voter_id=LONG, ts=TIME, tconst=TEXT, rating=INT)
-        self._votes = BatchLog(spark, f"{folder}/votes", columns)
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["voter_id", "first_ts"])
+        votes = schema(voter_id=LONG, ts=TIME, tconst=TEXT, rating=INT, day=LONG)
+        sessions, keys = schema(*SESSIONS, day=LONG), ["voter_id", "first_ts", "day"]
+        self._votes = BatchLog(spark, f"{folder}/votes", votes, partition_by="day")
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", sessions, keys, partition_by="day")
         self._gap = gap
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_votes(usable_votes(stream, "voter_id", "ts"), "voter_id", "ts")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._votes.write(rows, batch)
+        self._votes.write(rows.withColumn("day", _period(F.col("ts"), _DAY)), batch)
         votes = self._votes.read_batches([batch])
         voters = BatchKeys(votes, "voter_id")
-        stored = self._sessions.read(before=batch, wanted=voters)
+        near = _days(votes, F.col("ts") - F.lit(self._gap + _DAY), F.col("ts") + F.lit(self._gap))
+        stored = self._sessions.read(batch, voters, partitions=[_LONG_SESSIONS, *near])
         touched = materialize(self._merge(votes, stored), "touched-sessions")
-        absorbed = touched.select("voter_id", F.explode("absorbed").alias("first_ts"))
-        all_votes = voters.narrow(self._votes.read(before=batch + 1))
-        self._sessions.upsert(self._count(touched, all_votes), batch, delete=absorbed)
+        absorbed = touched.select("voter_id", F.inline("absorbed"))
+        spanned = _days(touched, F.col("first_ts"), F.col("last_ts"))
+        their_votes = voters.narrow(self._votes.read(batch + 1, partitions=spanned))
+        self._sessions.upsert(self._count(touched, their_votes), batch, delete=absorbed)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("day")
 
     def _merge(self, votes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The spans of the sessions with new votes, and the starts of those they `absorbed`."""
+        """The spans of the sessions with new votes, and the keys of those they `absorbed`."""
         spans = (
             votes.groupBy("voter_id", self._slot("ts"))
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-            .select("voter_id", "first_ts", "last_ts", F.lit(True).alias("is_new"))
+            .select("voter_id", "first_ts", "last_ts", F.lit(None).cast(LONG).alias("day"))
         )
-        earliest = votes.agg(F.min("ts") - F.lit(self._gap)).scalar()
-        within_reach = stored.where(F.col("last_ts") >= earliest)
-        spans = spans.union(within_reach.select("voter_id", "first_ts", "last_ts", F.lit(False)))
+        spans, is_new = spans.union(stored.select(*spans.columns)), F.isnull("day")
 
         in_time = Window.partitionBy("voter_id").orderBy("first_ts")
         reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -72,8 +78,8 @@ class VoterSessions(StreamJob):
             .agg(
                 F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
-                F.collect_list(F.when(~F.col("is_new"), F.col("first_ts"))).alias("absorbed"),
-                F.bool_or("is_new").alias("is_touched"),
+                F.collect_list(F.when(~is_new, F.struct("first_ts", "day"))).alias("absorbed"),
+                F.bool_or(is_new).alias("is_touched"),
             )
             .where("is_touched")
         )
@@ -81,17 +87,30 @@ class VoterSessions(StreamJob):
     def _count(self, sessions: DataFrame, votes: DataFrame) -> DataFrame:
         slots = F.explode(F.sequence(self._slot("first_ts"), self._slot("last_ts")))
         covered = sessions.select("voter_id", "first_ts", "last_ts", slots.alias("slot"))
-        recent = votes.where(F.col("ts") >= sessions.agg(F.min("first_ts")).scalar())
+        is_long = F.col("last_ts") - F.col("first_ts") > F.lit(_DAY)
+        day = F.when(is_long, _LONG_SESSIONS).otherwise(_period(F.col("first_ts"), _DAY))
         return (
-            join_skewed(recent.withColumn("slot", self._slot("ts")), covered, ["voter_id", "slot"])
+            join_skewed(votes.withColumn("slot", self._slot("ts")), covered, ["voter_id", "slot"])
             .groupBy("voter_id", "first_ts", "last_ts")
             .agg(
                 F.count("*").alias("votes"),
                 F.count_distinct("tconst").alias("titles"),
                 F.avg("rating").alias("avg_rating"),
             )
+            .withColumn("day", day)
         )
 
     def _slot(self, time: str) -> Column:
-        seconds = (F.col(time) - F.lit("0001-01-01").cast(TIME)).cast(LONG)
-        return F.floor(seconds / int(self._gap.total_seconds()))
+        return _period(F.col(time), self._gap)
+
+
+def _period(time: Column, length: timedelta) -> Column:
+    """The number of the period of this length in which the time lies."""
+    seconds = (time - F.lit("0001-01-01").cast(TIME)).cast(LONG)
+    return F.floor(seconds / int(length.total_seconds()))
+
+
+def _days(rows: DataFrame, start: Column, end: Column) -> list[int]:
+    """The days that any row's span touches. The calendar bounds their number."""
+    days = rows.select(F.explode(F.sequence(_period(start, _DAY), _period(end, _DAY))))
+    return [day for (day,) in days.distinct().collect()]

@@ -19,7 +19,8 @@ class HotTitles(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, counters: int = 10_000) -> None:
         super().__init__(spark, folder)
-        self._summaries = BatchLog(spark, f"{folder}/summaries", schema(tconst=TEXT, rows=LONG))
+        columns = schema(tconst=TEXT, rows=LONG)
+        self._summaries = BatchLog(spark, f"{folder}/summaries", columns, merge_every=None)
         self._counters = counters
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -31,6 +32,7 @@ class HotTitles(StreamJob):
             titles, total = counts.dropna(), counts.where(F.col("tconst").isNull())
             lowered = titles.withColumn("rows", F.col("rows") - self._count_to_cut(titles))
             self._summaries.write(lowered.where(F.col("rows") > 0).union(total), batch)
+        self._summaries.expire(before=max(self._summaries.newest(before=batch), default=batch))
 
     def summary(self, before: int | None = None) -> DataFrame:
         """The newest summary, or the one that batch `before` began with. N is under the null id."""

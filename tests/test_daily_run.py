@@ -71,17 +71,34 @@ def test_two_daily_runs_leave_one_snapshot_in_each_store_and_one_report(spark, c
 
 def test_an_appending_lake_differs_from_the_database_until_compacted(spark, config_path, config):
     appending = replace(config, lake_mode="append")
-    for _ in range(2):
+
+    def load_a_new_delivery():
+        Path(config.basics_path).write_text(BASICS_FILE)
         refresh_catalog(spark, appending)
+
+    for _ in range(2):
+        load_a_new_delivery()
     assert main(["reconcile", config_path]) == FOUND_SOMETHING
     main(["compact", config_path])
-    refresh_catalog(spark, appending)
+    load_a_new_delivery()
     main(["compact", config_path])
     assert main(["reconcile", config_path]) == 0
     compacted = Lake(spark, config.lake_path).read(COUNTED_CATALOG)
     assert tuples(compacted.select("copies")) == [(3,)] * 3
 
 
+def test_a_retried_append_adds_one_snapshot_even_after_a_compaction(spark, config):
+    appending = replace(config, lake_mode="append")
+    unreachable = replace(appending, database=replace(config.database, url="jdbc:unreachable"))
+    with pytest.raises(Exception, match="No suitable"):
+        refresh_catalog(spark, unreachable)
+    refresh_catalog(spark, appending)
+    compact(config.lake(spark))
+    refresh_catalog(spark, appending)
+    assert tuples(config.lake(spark).read(COUNTED_CATALOG).select("copies")) == [(1,)] * 3
+    assert config.database.read(spark).count() == 3
+
+
 def test_compaction_does_not_change_the_average_runtime(spark, config_path, config, capsys):
     appending = replace(config, lake_mode="append")
     for minutes in ("97", "97", "1"):
@@ -154,16 +171,14 @@ def test_the_legacy_lake_is_the_plain_join_of_sparks_typed_csv_reads(spark, samp
     assert_same_rows(legacy_refresh(spark, sample_dir), tuples(expected))
 
 
-def test_a_lake_whose_replacement_failed_does_not_pass_for_an_empty_one(spark, config_path, config):
-    main(["daily", config_path])
-    report = data_files(config.report_path)
+def test_a_lake_whose_first_write_failed_does_not_pass_for_an_empty_one(spark, config_path, config):
     failing = spark.range(1).selectExpr("string(raise_error('stopped on purpose')) AS titleId")
     with pytest.raises(Exception, match="stopped on purpose"):
         config.lake(spark).write(failing)
     for command in ("report", "compact"):
         with pytest.raises(FileNotFoundError, match="no complete lake"):
             main([command, config_path])
-    assert data_files(config.report_path) == report
+    assert data_files(config.report_path) == {}
     assert main(["daily", config_path]) == main(["reconcile", config_path]) == 0
 
 
@@ -207,14 +222,17 @@ def test_the_ratings_command_resumes_where_it_stopped(spark, config_path, tmp_pa
     assert "|1|tt1|TheLamp|2|6.5|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_the_newest_ratings_file_stands_even_if_an_older_comes_later(config_path, tmp_path, capsys):
+@pytest.mark.parametrize("sink", [[], ["--table", "published_ratings"]])
+def test_the_newest_ratings_file_stands_even_if_an_older_comes_later(
+    config_path, tmp_path, capsys, sink
+):
     main(["refresh", config_path])
     (tmp_path / "feed").mkdir()
     for hour, figure, current in [(1, 6.1, 6.1), (3, 7.4, 7.4), (2, 9.9, 7.4), (4, "\\N", 7.4)]:
         file = tmp_path / "feed" / f"ratings-{hour}.tsv"
         file.write_text(f"tconst\taverageRating\tnumVotes\ntt1\t{figure}\t20\ntt3\t9.0\t5\n")
         os.utime(file, (0, 1_700_000_000 + 3600 * hour))
-        main(["published", config_path, str(tmp_path / "feed"), str(tmp_path / "ratings")])
+        main(["published", config_path, str(tmp_path / "feed"), str(tmp_path / "ratings"), *sink])
         shown = capsys.readouterr().out.replace(" ", "")
         assert f"|1|tt1|TheLamp|2011|{current}|20|" in shown and "tt3" not in shown
 

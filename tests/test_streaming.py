@@ -1,6 +1,7 @@
 """The streaming jobs give one result whatever the order of arrival, and wherever they stop."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -12,11 +13,18 @@ from reelkeep.cli import main
 from reelkeep.plans.catalog import delivered_titles
 from reelkeep.plans.deliveries import older_catalog
 from reelkeep.schemas import CATALOG, MESSAGES, VOTES
+from reelkeep.sources.batches import BatchLog
 from reelkeep.sources.database import working_table
 from reelkeep.sources.lake import Lake
 from reelkeep.sources.tables import Tables
-from reelkeep.streaming.enrichment import EnrichedVotes, ServedVotes, follow_refreshes
-from reelkeep.streaming.feeds import broker_messages, folder_feed, with_horizon
+from reelkeep.streaming.archive import VoteArchive
+from reelkeep.streaming.enrichment import (
+    EnrichedVotes,
+    ServedUpdates,
+    ServedVotes,
+    follow_refreshes,
+)
+from reelkeep.streaming.feeds import broker_messages, folder_feed, replay
 from reelkeep.streaming.messages import Ingest
 from reelkeep.streaming.milestones import VoteMilestones
 from reelkeep.streaming.parking import VoteParking
@@ -31,6 +39,7 @@ from tests.support import (
     arrow_table,
     assert_matches_statement,
     assert_same_rows,
+    data_files,
     frame,
     records,
     tuples,
@@ -160,24 +169,36 @@ def test_a_running_job_picks_up_the_titles_of_a_refreshed_lake(spark, folder):
         (VoteMilestones, "vote_milestones"),
     ],
 )
-def test_a_horizon_frees_state_and_late_copies_still_count_once(
-    spark, data_dir, folder, kind, statement
-):
+def test_copies_that_come_much_later_still_count_once(spark, data_dir, folder, kind, statement):
     in_order = sorted(ROWS["rating_votes"], key=lambda vote: (vote[-1], vote[0]))
-    job, forgotten = kind(spark, folder), 0
+    job = kind(spark, folder)
     for rows in (in_order[:600], in_order[600:] + in_order[:50]):
         frame(spark, VOTES, rows).write.parquet(f"{folder}/feed", "append")
-        query = job.start(with_horizon(folder_feed(spark, f"{folder}/feed", VOTES), "1 hour"))
-        query.awaitTermination()
-        forgotten += sum(o.numRowsRemoved for p in query.recentProgress for o in p.stateOperators)
-    assert forgotten > 400
+        resume(job, "rating_votes")
     assert_matches_statement(job.result(), data_dir, statement)
 
 
+def test_an_archive_with_one_arrival_time_is_still_replayed_in_several_batches(spark, folder):
+    messages = frame(spark, MESSAGES, [(n, datetime(2024, 4, 1), "junk") for n in range(3000)])
+    job = Ingest(spark, folder)
+    assert replay(job, messages, ["received_at", "msg_id"]).count() == 3000
+    sizes = tuples(job.quarantine.read_batches([0, 1, 2]).groupBy("batch").count())
+    assert len(sizes) == 3 and all(size > 800 for _, size in sizes)
+
+
+def test_a_new_streams_state_is_not_tied_to_the_cores_at_hand(spark, folder):
+    frame(spark, VOTES, [{"tconst": "a"}]).write.parquet(f"{folder}/feed")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        resume(HotTitles(spark, folder), "rating_votes")
+    recorded = Path(folder, "checkpoint", "offsets", "0").read_text()
+    assert '"spark.sql.shuffle.partitions":"200"' in recorded
+
+
 def test_the_follow_command_runs_a_job_and_checks_its_options(spark, data_dir, folder):
     tables = Tables(spark, data_dir)
     tables.votes.write.parquet(f"{folder}/feed")
-    call = ["follow", "hourly", f"{folder}/feed", folder, "--horizon", "1 day"]
+    call = ["follow", "hourly", f"{folder}/feed", folder]
     with pytest.raises(SystemExit, match="2"):
         main(call)
     assert main([*call, "--titles", data_dir]) == 0
@@ -191,6 +212,37 @@ def test_the_database_gets_no_double_from_resent_messages_or_a_replay(spark, dat
     assert_matches_statement(result, data_dir, "served_votes")
 
 
+def test_the_database_gets_no_double_from_redelivered_updates_or_a_replay(spark, data_dir, folder):
+    table = working_table(spark, "updates")
+    job = ServedUpdates(spark, folder, older_catalog(spark, data_dir), table)
+    first, second = shuffled("rating_updates")
+    result = run_with_a_crash(job, "rating_updates", (first, second + first))
+    assert_matches_statement(result, data_dir, "served_updates")
+
+
+def test_the_archive_is_the_same_after_disorder_merges_and_a_crash(spark, data_dir, folder):
+    job = VoteArchive(spark, folder, small_files=1)
+    for _ in range(2):
+        job.backfill(Tables(spark, data_dir).votes)
+    result = run_with_a_crash(job, "rating_messages", shuffled("rating_messages"))
+    assert_matches_statement(result, data_dir, "archived_votes")
+
+
+def test_the_archive_keeps_few_files_and_touches_only_a_batchs_dates(spark, folder):
+    noon, job = datetime(2024, 4, 2, 12), VoteArchive(spark, folder, small_files=2)
+    past = [(100, "a", 5, noon, 7, noon), (101, "a", 5, datetime(2024, 1, 1), None, noon)]
+    job.backfill(frame(spark, VOTES, past))
+    other_date = data_files(f"{job.lake.path}/vote_date=2024-01-01")
+    for batch, event in enumerate([1, 2, 100, 3, 1, 4]):
+        message = (batch, noon - timedelta(hours=batch), f"a\t5\t{noon.isoformat()}\t{event}")
+        job.store(job.prepare(frame(spark, MESSAGES, [message])), batch)
+        assert len(data_files(f"{job.lake.path}/vote_date=2024-04-02")) <= 2
+    assert data_files(f"{job.lake.path}/vote_date=2024-01-01") == other_date
+    received = job.result().selectExpr("event_id", "voter_id", "hour(received_at)")
+    streamed = [(1, None, 8), (2, None, 11), (3, None, 9), (4, None, 7)]
+    assert_same_rows(received, [(100, 7, 12), (101, None, 12), *streamed])
+
+
 def test_hourly_figures_and_the_overdue_votes_set_aside(spark, data_dir, folder):
     job = HourlyVotes(spark, folder, Tables(spark, data_dir).basics)
     result = run_with_a_crash(job, "rating_votes", shuffled("rating_votes"))
@@ -240,6 +292,34 @@ def test_a_late_vote_joins_two_stored_sessions(spark, folder):
     assert_same_rows(result, [joined, (1, alone, alone, 1, 1, 6.0)])
 
 
+def test_a_batch_opens_only_the_days_of_the_sessions_that_it_touches(spark, folder, monkeypatch):
+    def votes(*days):
+        times = [datetime(2024, 1, 1, 12) + timedelta(days=day) for day in days]
+        return frame(spark, VOTES, [(0, "a", 6, time, 1, time) for time in times])
+
+    job, scan, opened = VoterSessions(spark, folder), BatchLog._scan, set()
+    job.store(votes(*range(20)), 0)
+
+    def watched_scan(*arguments):
+        rows = scan(*arguments)
+        opened.update(re.findall(r"day=(\d+)", " ".join(rows.inputFiles())))
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchLog, "_scan", watched_scan)
+        job.store(votes(1.01, 19.01), 1)
+    assert len(opened) == 4
+    assert sorted(tuples(job.result().select("votes"))) == [(1,)] * 18 + [(2,)] * 2
+
+
+def test_a_session_of_several_days_is_found_by_a_vote_at_its_end(spark, folder):
+    times = [datetime(2024, 1, 1) + n * timedelta(minutes=30) for n in range(200)]
+    rows = [(n, "a", 6, time, 1, time) for n, time in enumerate(times)]
+    batches = rows[:40], rows[40:-1], rows[-1:]
+    result = run_with_a_crash(VoterSessions(spark, folder), "rating_votes", batches)
+    assert_same_rows(result, [(1, times[0], times[-1], 200, 1, 6.0)])
+
+
 def test_the_traffic_summary_stays_small_and_within_its_error(spark, folder):
     titles = ["early"] * 300 + [f"rare {n % 350}" for n in range(500)] + ["late"] * 200
     rows = [{"tconst": title} for title in titles]
