@@ -1,8 +1,9 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
 Each `.sql` file lies beside the code that it describes and reads the tables of a data folder
-under their own names. The jobs never run these statements; the tests compare with them. A line
-`-- uses: a, b` names other statements that a file reads as tables.
+under their own names. The jobs never run these statements, and they are not installed with the
+package; the tests compare with them. A line `-- uses: a, b` names other statements that a file
+reads as tables.
 """
 
 import re
