@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements of HTML: those that do not break a line, those that have no end tag, those that show no
@@ -36,13 +36,26 @@ _FURNITURE_WORDS = frozenset(
     search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
-_STATE_WORDS = frozenset("category has is no tag with without".split())
+_STATE_WORDS = frozenset("category closed enabled has is no open tag with without".split())
+# Whatever starts like markup matches, if need be up to the page's end, as in a browser. So the time
+# is linear on any input, which that of Python's own HTML parser is not.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# Eight digits are enough to tell that a reference is out of range; thousands could not be decoded.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Zone(IntEnum):
-    """What the markup calls a block. An element's zone is never lower than its parent's."""
+    """What the markup calls a block. Only `main` can have a lower zone than its parent."""
 
     UNMARKED = 0
     MAIN = 1
@@ -62,17 +75,23 @@ class Block(NamedTuple):
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made one space."""
-    reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader.close()
+    reader, position = _BlockReader(), int(html.startswith("\N{BYTE ORDER MARK}"))
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            reader.end_element(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.start_element(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
+    reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Keeps a stack of open elements, and forgives missing and stray end tags as browsers do."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [("", Zone.UNMARKED)]
         self._depths: Counter[str] = Counter()
@@ -81,42 +100,37 @@ class _BlockReader(HTMLParser):
         self._zone = Zone.UNMARKED
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag not in _INLINE and tag not in _UNSEEN:
-            self._end_block()
+            self.end_block()
             self._close_implied_by(tag)
         self._tags.append(f"<{tag}>")
-        if tag not in _VOID:
-            around = self._open[-1][1]
-            self._open.append((tag, max(around, _zone_of(tag, attrs, around))))
+        if tag not in _VOID and (tag in _INLINE or not attributes.endswith("/")):
+            self._open.append((tag, _zone_of(tag, attributes, around=self._open[-1][1])))
             self._depths[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN:
-            self._end_block()
+            self.end_block()
         if self._depths[tag]:
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         zone = self._open[-1][1]
-        if zone == Zone.UNSEEN or (not self._parts and data.isspace()):
+        if zone == Zone.UNSEEN or not data or (not self._parts and data.isspace()):
             return
         if zone < self._zone == Zone.FURNITURE:
-            self._end_block()
+            self.end_block()
         if not self._parts:
             self._zone = zone
         if zone < Zone.FURNITURE or self._zone == Zone.FURNITURE:
-            self._parts.append(data)
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", data)))
             self._linked += len(data.strip()) if self._depths["a"] else 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
@@ -125,10 +139,9 @@ class _BlockReader(HTMLParser):
         self._tags, self._parts, self._linked = [], [], 0
 
     def _close_implied_by(self, tag: str) -> None:
-        ended = _ENDS_OPEN.get(tag, ())
-        while self._depths["p"] and self._open[-1][1] != Zone.UNSEEN:
+        while self._depths["p"] and self._open[-1][0] not in _UNSEEN:
             self._pop()
-        while self._open[-1][0] == "p" or self._open[-1][0] in ended:
+        while self._open[-1][0] in _ENDS_OPEN.get(tag, ()):
             self._pop()
 
     def _pop(self) -> str:
@@ -137,26 +150,29 @@ class _BlockReader(HTMLParser):
         return tag
 
 
-def _zone_of(tag: str, attributes: list[tuple[str, str | None]], around: Zone) -> Zone:
-    if tag in _UNSEEN:
+def _zone_of(tag: str, attributes: str, around: Zone) -> Zone:
+    if tag in _UNSEEN or around == Zone.UNSEEN:
         return Zone.UNSEEN
     if tag in ("html", "body"):
-        return Zone.UNMARKED
+        return around
+    if tag == "main":
+        return Zone.MAIN
     if tag in _FURNITURE or (tag == "header" and around == Zone.UNMARKED):
         return Zone.FURNITURE
-    zone = Zone.ARTICLE if tag == "article" else Zone.MAIN if tag == "main" else Zone.UNMARKED
-    for name, value in attributes:
-        if name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
+    zones = [around, Zone.ARTICLE] if tag == "article" else [around]
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             return Zone.UNSEEN
-        if value and name in ("class", "id", "role", "itemprop"):
-            zone = max(zone, *map(_zone_of_name, value.split() or [""]))
-    return zone
+        if name in ("class", "id", "role", "itemprop"):
+            zones += map(_zone_of_name, value.split())
+    return max(zones)
 
 
 @lru_cache(maxsize=4096)
 def _zone_of_name(name: str) -> Zone:
     words = [word.lower() for word in _WORD.findall(name)]
-    if not words or words[0] in _STATE_WORDS:
+    if not words or _STATE_WORDS.intersection(words):
         return Zone.UNMARKED
     if _FURNITURE_WORDS.intersection(words):
         return Zone.FURNITURE
