@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.workspace import size_shuffles
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -44,7 +46,9 @@ class Corpus:
         return self._read("conversations")
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        size_shuffles(self.spark, rows)
+        return rows
 
 
 def held_out_of_classifiers() -> Column:
