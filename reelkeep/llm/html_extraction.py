@@ -31,6 +31,7 @@ from reelkeep.llm.tasks import Columns, map_groups, per_text
 from reelkeep.operators.joins import join_skewed
 from reelkeep.workspace import materialize, partitions_for
 
+_HEADLINE = "<h1>"
 _COVERED_SHARE = 0.8
 _MOST_PAGES = 0.75
 _LEAST_PAGES_IN_ARTICLE = 4
@@ -118,7 +119,7 @@ def _candidates(page: list[Block]) -> list[int]:
         number
         for number, block in enumerate(page)
         if (block.zone == zone and (zone == Zone.ARTICLE or not block.is_links))
-        or (block.zone < zone and "<h1>" in block.tags and not block.is_links)
+        or (block.zone < zone and _HEADLINE in block.tags and not block.is_links)
     ]
 
 
@@ -127,7 +128,30 @@ def _main_text(page: list[Block], spread: np.ndarray, host_pages: int) -> tuple[
     most = max(math.ceil(_MOST_PAGES * host_pages), 2)
     in_article = any(page[number].zone == Zone.ARTICLE for number in candidates)
     bars = (max(most, _LEAST_PAGES_IN_ARTICLE), math.inf) if in_article else (2, most)
-    strict, lenient = ([page[n].text for n in candidates if spread[n] < bar] for bar in bars)
-    is_copy = sum(map(len, strict)) < _LEAST_OWN_SHARE * sum(map(len, lenient))
-    kept = lenient if is_copy else strict
-    return "\n".join(kept), len(page), int((spread > 1).sum()), len(kept)
+    strict, lenient = ([number for number in candidates if spread[number] < bar] for bar in bars)
+    is_copy = _length(page, strict) < _LEAST_OWN_SHARE * _length(page, lenient)
+    unique = lenient if is_copy else strict
+    kept = unique if in_article else _run_under_headline(page, unique)
+    text = "\n".join(page[number].text for number in kept)
+    return text, len(page), int((spread > 1).sum()), len(kept)
+
+
+def _run_under_headline(page: list[Block], unique: list[int]) -> list[int]:
+    """The unique blocks in the smallest element that has the headline and most of the other text.
+
+    This leaves out comments and teasers that nothing marks. Without a headline, all blocks stay.
+    """
+    headline = next((number for number in unique if _HEADLINE in page[number].tags), None)
+    if headline is None or len(unique) == 1:
+        return unique
+    depths = np.array([block.shared_depth for block in page])
+    before, after = map(np.minimum.accumulate, (depths[headline:0:-1], depths[headline + 1 :]))
+    shared = np.concatenate([before[::-1], [depths.max()], after])
+    others = sorted(set(unique) - {headline}, key=lambda number: -shared[number])
+    gathered = np.cumsum([len(page[number].text) for number in others])
+    enough = shared[others[np.searchsorted(gathered, gathered[-1] / 2, side="right")]]
+    return [number for number in unique if shared[number] >= enough]
+
+
+def _length(page: list[Block], numbers: list[int]) -> int:
+    return sum(len(page[number].text) for number in numbers)

@@ -65,12 +65,17 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """A block's text, the start tags since the block before, and whether it is mostly links."""
+    """A block's text, its zone, and whether it is mostly links.
+
+    `tags` are the start tags since the block before, and `shared_depth` counts the elements that
+    hold both blocks.
+    """
 
     text: str
     tags: str
     zone: Zone
     is_links: bool
+    shared_depth: int
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -99,6 +104,7 @@ class _BlockReader:
         self._parts: list[str] = []
         self._zone = Zone.UNMARKED
         self._linked = 0
+        self._shared_depth = self._least_depth = 0
 
     def start_element(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -125,7 +131,8 @@ class _BlockReader:
         if zone < self._zone == Zone.FURNITURE:
             self.end_block()
         if not self._parts:
-            self._zone = zone
+            self._zone, self._shared_depth = zone, self._least_depth
+            self._least_depth = len(self._open)
         if zone < Zone.FURNITURE or self._zone == Zone.FURNITURE:
             self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", data)))
             self._linked += len(data.strip()) if self._depths["a"] else 0
@@ -134,8 +141,8 @@ class _BlockReader:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            tags = " ".join(self._tags)
-            self.blocks.append(Block(text, tags, self._zone, 2 * self._linked > len(text)))
+            tags, is_links = " ".join(self._tags), 2 * self._linked > len(text)
+            self.blocks.append(Block(text, tags, self._zone, is_links, self._shared_depth))
         self._tags, self._parts, self._linked = [], [], 0
 
     def _close_implied_by(self, tag: str) -> None:
@@ -147,6 +154,7 @@ class _BlockReader:
     def _pop(self) -> str:
         tag, _ = self._open.pop()
         self._depths[tag] -= 1
+        self._least_depth = min(self._least_depth, len(self._open))
         return tag
 
 

@@ -87,6 +87,16 @@ def test_a_template_that_nothing_marks_is_found_by_its_repetition_on_one_host(sp
     assert found[6].startswith(line("top"))
 
 
+def test_unique_text_apart_from_the_headlines_run_is_left_out(spark):
+    def page(n):
+        sections = unmarked(*(f"<p>{line(f'{n} {size}', size)}</p>" for size in (90, 10)))
+        story = f"<div><h1>Title {n}</h1><p>Lead {n}</p></div>{sections}"
+        return unmarked(line("top"), line(f"teaser {n}"), story, unmarked(line(f"reply {n}")))
+
+    texts = [f"Title {n}\nLead {n}\n{line(f'{n} 90', 90)}\n{line(f'{n} 10', 10)}" for n in (0, 1)]
+    assert texts_of(spark, [("a.test", page(n)) for n in (0, 1)]) == texts
+
+
 def test_copies_and_near_copies_keep_their_text(spark):
     story = [line(f"story {n}") for n in range(9)]
     bodies = [story, story, [*story, "A late note"], *([line(n)] for n in range(6))]
