@@ -105,13 +105,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(Corpus(spark, data_dir).documents)
+    return pack_documents(Corpus(spark, data_dir).documents, with_ids=False)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2048 tokens, with checksums in place of the pieces' ids."""
+def pack_documents(documents: DataFrame, *, with_ids: bool = True) -> DataFrame:
+    """Pack documents into sequences of 2048 tokens: a row per piece, with a checksum of its ids.
+
+    Where only the layout is wanted, the ids themselves need not be shuffled.
+    """
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     pieces = token_pieces(documents, tokenizer, max_length=SEQUENCE_LENGTH, end_id=END_ID)
-    pieces = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    described = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    pieces = pieces.select(*described, "ids") if with_ids else pieces.select(*described)
     groups = packing_groups(documents, max_length=SEQUENCE_LENGTH)
     return pack(pieces, max_length=SEQUENCE_LENGTH, groups=groups)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from reelkeep.llm.kernels.encoders import TextEncoder, WordEncoder, encoder_for
 from reelkeep.llm.kernels.first_fit import first_fit_decreasing
 from reelkeep.llm.packing import pack, packing_groups, sequences, token_pieces
-from reelkeep.llm.queries import PACKING_TOKENIZER, packed_pieces, packing_manifest
+from reelkeep.llm.queries import PACKING_TOKENIZER, pack_documents, packed_pieces
 from reelkeep.llm.tables import Corpus
 from reelkeep.llm.vocabularies import tokenizer_file
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
@@ -101,4 +101,4 @@ def test_the_sample_documents_fill_their_sequences_without_gaps(spark, sample_di
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert tuples(packing_manifest(documents(spark, []))) == []
+    assert tuples(pack_documents(documents(spark, []))) == []
