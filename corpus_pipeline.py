@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkeep.llm.decontamination import benchmark_overlaps, drop_contaminated
 from reelkeep.llm.language import fit_language_identifier
 from reelkeep.llm.quality import fit_quality_classifier
-from reelkeep.llm.queries import packing_manifest
+from reelkeep.llm.queries import pack_documents
 from reelkeep.llm.simhash import drop_near_duplicates, simhash_groups
 from reelkeep.llm.tables import Corpus, held_out_of_classifiers
-from reelkeep.workspace import materialize
+from reelkeep.workspace import new_folder, temporary_tables
 
 MIN_QUALITY = 0.5
 MIN_LANGUAGE_SHARE = 0.5
@@ -57,8 +57,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each row lies in the sequences. A null text is only an end token."""
-    return packing_manifest(docs)
+    """Each row's token ids, in pieces with their places. A null text is only an end token."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -74,5 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a data folder's documents, storing each result in the shared folder."""
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
