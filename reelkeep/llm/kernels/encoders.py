@@ -1,5 +1,6 @@
 """Turning batches of texts into token ids with an existing tokenizer."""
 
+import re
 from itertools import chain
 
 import numpy as np
@@ -11,6 +12,8 @@ from reelkeep.llm.kernels.arrays import offsets_of
 from reelkeep.llm.kernels.words import Words
 
 _WORDS_PER_CALL = 500
+# A stop after a letter is taken as a word of its own, which leaves far fewer distinct words.
+_STOP = "([a-z])([.,])"
 
 
 class TextEncoder:
@@ -27,13 +30,17 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """For tokenizers that drop white space: encodes a word once, and then remembers its ids.
+    """For tokenizers that split at white space and stops: encodes a word once, then remembers it.
 
     When the words and their ids fill `memory_bytes`, the half used longest ago is forgotten.
     """
 
     def __init__(self, tokenizer: Tokenizer, memory_bytes: int = 48 * 2**20) -> None:
         super().__init__(tokenizer)
+        ending = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False) if ending else {}
+        self._ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+        self._ends_word[[id for token, id in vocabulary.items() if token.endswith(ending)]] = True
         self._memory_bytes = memory_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -41,7 +48,7 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. Null is empty."""
-        words = Words.between_spaces(texts)
+        words = Words.between_spaces(pc.replace_substring_regex(texts, _STOP, r"\1 \2"))
         distinct, codes = words.encode()
         ids = self._recall(distinct).take(codes)
         return ids.flatten().to_numpy(), words.sum_per_text(ids.value_lengths().to_numpy())
@@ -54,22 +61,29 @@ class WordEncoder(TextEncoder):
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        unknown = np.flatnonzero(entries < 0)
+        unknown = unknown[pc.sort_indices(pc.utf8_is_alpha(distinct.take(unknown))).to_numpy()]
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
 
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.to_pylist())])
+        new = distinct.take(unknown)
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         self._words = pa.concat_arrays([self._words, new])
         self._idle_batches = np.pad(np.where(places < 0, self._idle_batches + 1, 0), (0, len(new)))
         return self._ids.take(entries)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            np.add.at(lengths, start + np.array(encoded.word_ids, np.int64), 1)
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(ids, np.uint32))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters go faster as one text, if its ids show exactly one end for each."""
+        if self._ends_word.any() and pc.all(pc.utf8_is_alpha(words)).as_py():
+            text = " ".join(words.to_pylist())
+            (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32)
+            if len(lasts := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, lasts + 1), ids)
+        encode = self._tokenizer.encode
+        encoded = encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoded.ids, np.uint32))
 
 
 def encoder_for(definition: str) -> TextEncoder:
@@ -78,8 +92,8 @@ def encoder_for(definition: str) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     splitter = tokenizer.pre_tokenizer
-    spaced = splitter.pre_tokenize_str("a b\tc\nd\ve\ff\rg") if splitter else []
-    drops_space = [word for word, _ in spaced] == list("abcdefg")
+    probe = splitter.pre_tokenize_str("a b\tc\nd\ve\ff\rg.h,i") if splitter else []
+    splits_words = [word for word, _ in probe] == list("abcdefg.h,i")
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    is_wordwise = drops_space and all(content.split() == [content] for content in added)
+    is_wordwise = splits_words and not any(re.search(r"[\s.,]", content) for content in added)
     return WordEncoder(tokenizer) if is_wordwise else TextEncoder(tokenizer)
