@@ -101,7 +101,8 @@ def _statistics(text: str) -> Column:
 
 def _moments_per_class(examples: DataFrame) -> np.ndarray:
     """For both classes, the sum of the outer products of their examples' statistics."""
-    spread = examples.select("*", F.posexplode("statistics").alias("row", "factor"))
+    # Before an inner explode Spark would add a filter, and compute the statistics again for it.
+    spread = examples.select("*", F.posexplode_outer("statistics").alias("row", "factor"))
     products = [F.sum(F.col("factor") * F.col("statistics")[n]) for n in range(_WIDTH + 1)]
     moments = np.zeros((2, _WIDTH + 1, _WIDTH + 1))
     for quality, row, *sums in spread.groupBy("quality", "row").agg(*products).collect():
