@@ -28,16 +28,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
-def format_turns(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
+def format_turns(turns: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """One row per conversation: its `keys`, its formatted `text`, and the `loss_spans` in that.
 
     `turns` has the keys, `position`, `role` and `text`, where a null role or text is empty. A loss
-    span is the `start` and `end`, in code points from 0, of one text of the assistant. The turns
-    of a conversation end in one row, so they must fit in one.
+    span is the `start` and `end`, in code points from 0, of one text of the assistant. `carried`
+    names further columns with one value per conversation. The turns of a conversation end in one
+    row, so they must fit in one.
     """
     head = F.concat(F.lit(TURN_START), F.url_encode(F.nvl("role", F.lit(""))), F.lit("\n"))
     body = escape(F.nvl("text", F.lit("")))
-    parts = turns.select(*keys, "position", "role", head.alias("head"), body.alias("body"))
+    parts = turns.withColumns({"head": head, "body": body})
 
     in_order = Window.partitionBy(*keys).orderBy("position")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -49,6 +50,7 @@ def format_turns(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
         parts.withColumn("end", end)
         .groupBy(*keys)
         .agg(
+            *(F.min(name).alias(name) for name in carried),
             F.array_join(F.sort_array(F.collect_list(turn))["text"], "").alias("text"),
             F.sort_array(F.collect_list(loss_span)).alias("loss_spans"),
         )

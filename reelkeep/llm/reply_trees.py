@@ -114,4 +114,4 @@ def _add_ancestors(paths: DataFrame, level: DataFrame) -> DataFrame:
 
 def _format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     turns = join_skewed(paths, messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return format_turns(turns, ["tree_id", "branch", "branch_score"])
+    return format_turns(turns, ["tree_id", "branch"], carried=["branch_score"])
