@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.llm.kernels.word_tagger import WordTagger
 from reelkeep.llm.kernels.words import Words
-from reelkeep.llm.tasks import per_text
+from reelkeep.llm.tasks import SLICE_BYTES, per_text
 
 UNDETERMINED = "und"
 
@@ -41,7 +41,8 @@ class LanguageIdentifier:
         """
         if not self.tagger:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        return per_text(self._identify, text, "struct<lang: string, score: double>")
+        kind = "struct<lang: string, score: double>"
+        return per_text(self._identify, text, kind, self._slice_bytes)
 
     def label_words(self, text: Column | str) -> Column:
         """An array of each lower-cased `word` with its likeliest `lang` and that `probability`.
@@ -49,7 +50,14 @@ class LanguageIdentifier:
         It is empty if the text is null or has no words, or if no language was learned.
         """
         kind = "array<struct<word: string, lang: string, probability: float>>"
-        return per_text(self._label_words, text, kind) if self.tagger else F.array().cast(kind)
+        if not self.tagger:
+            return F.array().cast(kind)
+        return per_text(self._label_words, text, kind, self._slice_bytes)
+
+    @property
+    def _slice_bytes(self) -> int:
+        """Each word takes memory for each language, so more languages get less text at a time."""
+        return min(SLICE_BYTES, 8 * SLICE_BYTES // len(self.languages))
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = Words.of_letters(texts)

@@ -60,7 +60,8 @@ def pack(pieces: DataFrame, *, max_length: int, groups: int, seed: int = 0) -> D
 
     `pieces` has `doc_id`, `start`, and a `length` of at most `max_length`, where null counts as 0.
     Other columns, such as the ids, are carried along, unless they have one of the two new names.
-    The result depends on the rows and the `seed`, but not on their order or partitioning.
+    The result depends on the rows and the `seed`, but not on their order or partitioning. Copies
+    of a text are therefore spread over the groups by their `doc_id`.
     """
     pieces = pieces.drop("sequence_id", "offset")
     lot = F.xxhash64(F.lit(seed), F.struct("*"))

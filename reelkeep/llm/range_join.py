@@ -9,6 +9,7 @@ No link is missed. The price is that evenly spread vectors of many dimensions ar
 borders, so the work on them grows with the square of a label's size, although in bounded tasks.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -34,7 +35,7 @@ _SLACK = 1e-6
 
 
 def embedding_groups(
-    embeddings: DataFrame, *, min_cosine: float = 0.93, cell_size: int = 2048
+    embeddings: DataFrame, *, min_cosine: float = 0.93, cell_numbers: int = 2**20
 ) -> DataFrame:
     """Each row's `vec_id`, `n_links`, `component_id` (the least id that links lead to) and `kept`.
 
@@ -43,7 +44,8 @@ def embedding_groups(
     precision. A row links with nothing if its id, label or vector is null, or if the vector is
     empty, zero, or holds a null or non-finite number; with a null id, it is not kept either.
     Repeated rows are linked to each other, and each gets a result row. Equal vectors are searched
-    for once, however many there are.
+    for once, however many there are. The vectors of a cell hold about `cell_numbers` numbers in
+    all, which bounds a task's memory whatever their length.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
@@ -62,6 +64,7 @@ def embedding_groups(
         "distinct-vectors",
     )
     radius = np.sqrt(2 - 2 * min_cosine) + _SLACK
+    cell_size = F.ceil(cell_numbers / F.col("dimensions"))
     placed = materialize(place_in_cells(classes.drop("content"), radius, cell_size), "cells")
     found = materialize(_join_cells(placed, min_cosine, cell_size), "links")
 
@@ -79,7 +82,7 @@ def embedding_groups(
     )
 
 
-def place_in_cells(vectors: DataFrame, radius: float, cell_size: int) -> DataFrame:
+def place_in_cells(vectors: DataFrame, radius: float, cell_size: Column | int) -> DataFrame:
     """Add `cells`: the vector's home cell, then those that it visits.
 
     A label's vectors are dealt into chunks of about `cell_size`, and each chunk is handed the
@@ -101,8 +104,8 @@ def place_in_cells(vectors: DataFrame, radius: float, cell_size: int) -> DataFra
 
     def place(chunk: pa.Table, pivots: pa.Table) -> pa.Table:
         points, centres = _unit_rows(chunk["vector"]), _unit_rows(pivots.sort_by("cell")["pivot"])
-        placed = chunk.drop_columns("chunk").append_column("cells", _cells(points, centres, radius))
-        return placed.cast(columns)
+        cells = pa.concat_arrays([*_cells(points, centres, radius)])
+        return chunk.drop_columns("chunk").append_column("cells", cells).cast(columns)
 
     chunks, pivots = (
         side.repartition(width, *_SPACE, "chunk").groupBy(*_SPACE, "chunk")
@@ -125,30 +128,31 @@ def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> pa.Array:
-    """Each point's home cell and the cells that it must visit.
+def _cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> Iterator[pa.Array]:
+    """Each point's home cell and the cells that it must visit, for some points at a time.
 
     If a partner lives in cell c, then d(x, c) <= d(x, home) + 2 radius by the triangle inequality,
     and x lies within the radius of the plane halfway between the two pivots. Both partners pass
     these tests, so the visits between two cells go one way only, which parity decides.
     """
-    cosines = points @ pivots.T
-    home = cosines.argmax(axis=1)[:, None]
-    nearest = np.take_along_axis(cosines, home, axis=1)
-    in_reach = _chord(cosines) <= _chord(nearest) + 2 * radius
-    in_reach &= nearest - cosines <= radius * (_chord(pivots @ pivots.T)[home[:, 0]] + _SLACK)
-    others = np.arange(len(pivots))
-    travels = (others != home) & ((others > home) == ((others + home) % 2 == 1))
-    chosen = np.hstack([np.ones_like(home, bool), in_reach & travels])
-    cells = np.hstack([home, np.broadcast_to(others, in_reach.shape)])[chosen]
-    return pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), cells.astype(np.int32))
+    others, apart = np.arange(len(pivots)), _chord(pivots @ pivots.T) + _SLACK
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        cosines = points[start : start + _ROWS_AT_ONCE] @ pivots.T
+        home = cosines.argmax(axis=1)[:, None]
+        nearest = np.take_along_axis(cosines, home, axis=1)
+        in_reach = _chord(cosines) <= _chord(nearest) + 2 * radius
+        in_reach &= nearest - cosines <= radius * apart[home[:, 0]]
+        travels = (others != home) & ((others > home) == ((others + home) % 2 == 1))
+        chosen = np.hstack([np.ones_like(home, bool), in_reach & travels])
+        cells = np.hstack([home, np.broadcast_to(others, in_reach.shape)])[chosen]
+        yield pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), cells.astype(np.int32))
 
 
 def _chord(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
-def _join_cells(placed: DataFrame, min_cosine: float, cell_size: int) -> DataFrame:
+def _join_cells(placed: DataFrame, min_cosine: float, cell_size: Column) -> DataFrame:
     """Per tile and linked vector: its `id`, its `partners` there, and its `root` among them.
 
     A cell's residents are dealt into the first parts and its visitors into the rest. A tile is two

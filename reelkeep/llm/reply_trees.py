@@ -1,7 +1,7 @@
 """Choosing conversations from trees of replies.
 
 Self-joins double how far each message has seen towards its root, so a depth of d takes log2(d)
-rounds. That gives every root-to-leaf path its length and score. The pointers of those rounds then
+joins. That gives every root-to-leaf path its length and score. The pointers of those joins then
 unfold the chosen paths. Only ids and scores take part; texts are joined once, at the end.
 """
 
@@ -86,7 +86,7 @@ def _climb(steps: DataFrame) -> list[DataFrame]:
     levels, climbing_before = [steps], None
     while True:
         climbing = levels[-1].where(F.isnotnull("ancestor"))
-        # Each round brings some message to its root, until only those in cycles are left.
+        # Each join brings some message to its root, until only those in cycles are left.
         if (still_climbing := climbing.count()) in (0, climbing_before):
             return levels
         climbing_before = still_climbing

@@ -47,12 +47,17 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in zip(borders, borders[1:]))
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:
+def per_text(
+    function: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    kind: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """A column of the given type from a function that maps an array of texts to one of values."""
     ship_library(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
 
     return F.arrow_udf(in_slices, kind)(text)
 

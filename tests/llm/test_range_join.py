@@ -28,7 +28,7 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, dimensions, ce
         for n, links in zip(ids.tolist(), linked.sum(axis=1).tolist())
     ]
     rows = frame(spark, EMBEDDINGS, zip(ids.tolist(), vectors.tolist(), labels.tolist()))
-    assert_same_rows(embedding_groups(rows, cell_size=cell_size), expected)
+    assert_same_rows(embedding_groups(rows, cell_numbers=cell_size * dimensions), expected)
 
 
 def test_only_vectors_near_a_border_visit_other_cells(spark):
