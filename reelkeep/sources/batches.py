@@ -1,9 +1,8 @@
 """Parquet tables that grow by numbered batches, so that a stopped write can simply be repeated.
 
 Each batch gets a subfolder of its own, and counts once the table's manifest names it. Writing the
-last batch again replaces it. Readers go by the manifest, so no folder is ever listed to find the
-batches. A table has one writer at a time, which removes only subfolders that it has made itself
-since it was started.
+last batch again replaces it. Readers go by the manifest instead of listing the subfolders. A table
+has one writer at a time, which removes only subfolders that it has made since it was started.
 """
 
 import json
@@ -115,6 +114,7 @@ class BatchLog:
         hidden = f"{self.path}/_merging-{uuid.uuid4().hex}"
         contents = self._save(self._scan(segments, None).hint("rebalance"), hidden)
         merged = _Segment(segments[0].first, segments[-1].last, segments[0].merges + 1, *contents)
+        self._remove_own([merged])
         files.move(self.spark, hidden, self._folder(merged))
         _made_in_this_run.add(self._folder(merged))
         return merged
@@ -126,6 +126,9 @@ class BatchLog:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, "overwrite", partitionBy=self.partition_by)
+        return self._contents(folder)
+
+    def _contents(self, folder: str) -> tuple[int, list[str]]:
         partitions = files.subfolders(self.spark, folder) if self.partition_by else [""]
         return files.total_bytes(self.spark, folder), partitions
 
@@ -149,14 +152,25 @@ class BatchLog:
 
     def _manifest(self) -> tuple[int, list[_Segment]]:
         """The newest manifest and its number. Two files take turns, so one is always whole."""
-        versions = [[0, []]]
+        versions = []
         for path in map(self._manifest_file, (0, 1)):
             if files.exists(self.spark, path):
                 with suppress(json.JSONDecodeError):
                     versions.append(json.loads(files.read_text(self.spark, path)))
-        serial, segments = max(versions)
+        serial, segments = max(versions) if versions else (0, self._marked_complete())
         return serial, [_Segment(*fields) for fields in segments]
 
+    def _marked_complete(self) -> list[_Segment]:
+        """The batches of a table that has no manifest yet."""
+        names = (name.partition("=") for name in files.subfolders(self.spark, self.path))
+        numbers = sorted(int(number) for kind, _, number in names if kind == _BATCH)
+        folders = {number: self._folder(_Segment(number, number)) for number in numbers}
+        return [
+            _Segment(number, number, 0, *self._contents(folder))
+            for number, folder in folders.items()
+            if files.exists(self.spark, f"{folder}/{files.SUCCESS_MARKER}")
+        ]
+
     def _publish(self, serial: int, segments: list[_Segment]) -> int:
         manifest = json.dumps([serial + 1, segments])
         files.write_text(self.spark, self._manifest_file(serial + 1), manifest, renewed=True)

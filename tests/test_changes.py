@@ -1,11 +1,13 @@
 """Stored tables that follow deliveries: only changes are written, and repeats change nothing."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from reelkeep.plans.changes.stored import MergedCatalog, TitleHistory
 from reelkeep.schemas import BASICS, CATALOG
+from reelkeep.sources.batches import BatchLog
 from tests.support import assert_same_rows, data_files, frame, tuples
 
 
@@ -24,9 +26,9 @@ def test_a_merge_rewrites_only_changed_titles_and_can_be_stopped_and_repeated(sp
     first_load = data_files(tmp_path)
     delivery = catalog_of(spark, same=[None, "a"], fewer=["b"], new=["d"])
 
-    stored.merge(delivery, 2)
-    # Without its marker the second load looks as if it had stopped just before its end.
-    (tmp_path / "changes" / "batch=2" / "_SUCCESS").unlink()
+    with patch.object(BatchLog, "_publish", side_effect=OSError), pytest.raises(OSError):
+        stored.merge(delivery, 2)
+    assert data_files(tmp_path / "changes" / "batch=2")
     assert tuples(stored.read().select("load_no")) == [(1,)] * 5
     for load_no in (2, 2, 3):
         stored.merge(delivery, load_no)

@@ -235,6 +235,15 @@ def test_a_manifest_that_was_cut_off_leaves_the_one_before_in_force(spark, tmp_p
     assert_same_rows(log.read(), [(0, "a"), (1, "again")])
 
 
+def test_a_log_without_a_manifest_goes_on_from_its_complete_batches(spark, tmp_path):
+    frame(spark, COLUMNS, [(0, "a")]).write.parquet(f"{tmp_path}/batch=0")
+    (tmp_path / "batch=1").mkdir()
+    log = BatchLog(spark, str(tmp_path), COLUMNS)
+    assert log.batches() == [0]
+    log.write(frame(spark, COLUMNS, [(1, "b")]), 1)
+    assert_same_rows(log.read(), [(0, "a"), (1, "b")])
+
+
 def test_a_keyed_table_expires_what_its_snapshots_have_superseded(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["itemNo"], batches_per_snapshot=3)
     for batch in [*range(12), 11]:
