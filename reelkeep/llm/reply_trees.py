@@ -16,6 +16,7 @@ from reelkeep.operators.ranking import RANK, top_n_per_group
 from reelkeep.workspace import materialize
 
 _MESSAGE = ["tree_id", "message_id"]
+_SORTED_CHARACTERS = 16
 
 
 def format_reply_trees(messages: DataFrame, *, branches: int = 1) -> DataFrame:
@@ -36,11 +37,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     `turns` has `conv_id`, `turn`, `role` and `text`; other columns are not read. Returns `conv_id`
     and the columns of `format_turns`. Every row is a turn, also a repeated one. Null turn numbers
-    come last, and rows with one number are ordered by role, then by length and hash of the text.
-    Rows with a null `conv_id` belong to no conversation.
+    come last. Rows with one number are ordered by role, then by how their texts begin, and then by
+    a hash of the whole text. Rows with a null `conv_id` belong to no conversation.
     """
     role, text = (F.nvl(name, F.lit("")).alias(name) for name in ("role", "text"))
-    place = F.struct(F.isnull("turn"), "turn", role, F.length(text), F.xxhash64(text))
+    tie_breaks = role, F.substring(text, 1, _SORTED_CHARACTERS), F.xxhash64(text)
+    place = F.struct(F.isnull("turn"), "turn", *tie_breaks)
     messages = turns.select(F.col("conv_id").alias("tree_id"), place.alias("place"), role, text)
     messages = messages.withColumn("message_id", F.xxhash64("place"))
     previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("place"))
