@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkeep.llm.tasks import ship_library
+from reelkeep.llm.tasks import prepare_session
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -74,7 +74,7 @@ def with_learned_texts(conversations: DataFrame) -> DataFrame:
 
     Python cuts the spans, since Spark would walk the UTF-8 from the start for each of them.
     """
-    ship_library(conversations.sparkSession)
+    prepare_session(conversations.sparkSession)
     under_spans = F.arrow_udf(_under_spans, "array<string>")("text", "loss_spans")
     cut = conversations.withColumn("learned_texts", under_spans)
     return cut.withColumn("learned_texts", F.transform("learned_texts", unescape))

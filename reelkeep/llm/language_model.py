@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 from reelkeep.llm.kernels.arrays import offsets_of
 from reelkeep.llm.kernels.lattice import Lattice, PieceTrie
 from reelkeep.llm.kernels.words import Words, utf8_bytes
-from reelkeep.llm.tasks import Columns, map_texts
+from reelkeep.llm.tasks import BATCH_BYTES, Columns, map_texts
 from reelkeep.operators.joins import join_skewed
 from reelkeep.workspace import materialize
 
 # The token that ends each text. No word can hold it, since it is white space.
 _END = "\n"
-_TEXT_SLICE_BYTES = 2**22
 _WORD_SLICE_BYTES = 2**17
 _LONGEST_BROADCAST_WORD = 64
 _TOTALS = {"n_known": "long", "log_counts": "double", "score": "double"}
@@ -70,7 +69,7 @@ def score_documents(
 
     common = documents.sparkSession.sparkContext.broadcast(_commonest(tokens, broadcast_words))
     look_up = partial(_score_common_tokens, common=common)
-    partly = map_texts(texts, look_up, _PARTLY_SCORED, _TEXT_SLICE_BYTES)
+    partly = map_texts(texts, look_up, _PARTLY_SCORED, BATCH_BYTES)
     partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()), "partly-scored")
     scored = partly.join(_score_rare_tokens(partly, tokens), "row", "left").withColumns(
         {name: F.col(name) + F.nvl(f"rare_{name}", F.lit(0)) for name in _TOTALS}
@@ -161,7 +160,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
         return [distinct, *tallies]
 
     schema = "text string, seen long, trained long"
-    per_slice = map_texts(texts.drop("doc_id"), count, schema, _TEXT_SLICE_BYTES)
+    per_slice = map_texts(texts.drop("doc_id"), count, schema, BATCH_BYTES)
     counts = per_slice.groupBy("text").agg(*(F.sum(n).alias(n) for n in ("seen", "trained")))
     return materialize(counts, "token-counts")
 

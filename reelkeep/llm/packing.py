@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 from reelkeep.llm.kernels.arrays import offsets_of, owners_of, span_positions
 from reelkeep.llm.kernels.encoders import encoder_for
 from reelkeep.llm.kernels.first_fit import first_fit_decreasing
-from reelkeep.llm.tasks import Columns, map_groups, map_texts
+from reelkeep.llm.tasks import BATCH_BYTES, Columns, map_groups, map_texts
 from reelkeep.schemas import LONG, schema
 
 _ID_BYTES = 4
-_SLICE_BYTES = 2**22
-_GROUPS_PER_TASK = 4
 _MOST_TASKS = 200_000
 
 
@@ -43,10 +41,10 @@ def token_pieces(
     cut = partial(_cut_pieces, encoder=encoder, max_length=max_length, end_id=end_id)
     columns = "doc_id long, start long, length long, ids binary, doc_tokens long"
     texts = documents.select(F.col("doc_id").cast(LONG), "text")
-    return map_texts(texts, cut, columns, _SLICE_BYTES)
+    return map_texts(texts, cut, columns, BATCH_BYTES)
 
 
-def packing_groups(documents: DataFrame, *, max_length: int, group_size: int = 8192) -> int:
+def packing_groups(documents: DataFrame, *, max_length: int, group_size: int = 4096) -> int:
     """How many groups keep the documents' pieces to about `group_size` in each.
 
     A token takes at least a byte, which bounds the pieces without tokenising anything.
@@ -70,7 +68,7 @@ def pack(pieces: DataFrame, *, max_length: int, groups: int, seed: int = 0) -> D
     place = partial(_place_group, max_length=max_length, groups=groups)
     columns = schema(*pieces.schema, sequence_id=LONG, offset=LONG)
     cores = pieces.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(groups // _GROUPS_PER_TASK, cores), _MOST_TASKS)
+    tasks = min(max(groups, cores), _MOST_TASKS)
     return map_groups(dealt, ["group"], place, columns, tasks)
 
 

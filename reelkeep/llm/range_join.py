@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelkeep.functions.fingerprints import fingerprint
 from reelkeep.llm.kernels.arrays import offsets_of
 from reelkeep.llm.kernels.forest import Forest
-from reelkeep.llm.tasks import arrow_schema, map_groups, ship_library
+from reelkeep.llm.tasks import arrow_schema, map_groups, prepare_session
 from reelkeep.operators.components import connected_components
 from reelkeep.operators.joins import join_skewed
 from reelkeep.workspace import materialize, partitions_for
@@ -88,7 +88,7 @@ def place_in_cells(vectors: DataFrame, radius: float, cell_size: Column | int) -
     A label's vectors are dealt into chunks of about `cell_size`, and each chunk is handed the
     label's pivots. Their number is bounded, since a cell of any size can be tiled.
     """
-    ship_library(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
     sizes = vectors.groupBy(*_SPACE).agg(F.ceil(F.count("*") / cell_size).alias("chunks"))
     sized, lot = join_skewed(vectors, sizes, _SPACE), F.xxhash64("vector")
     cells = F.least(F.greatest("chunks", F.lit(_LEAST_PIVOTS)), F.lit(_MOST_PIVOTS))

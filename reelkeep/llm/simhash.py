@@ -23,7 +23,7 @@ from reelkeep.llm.kernels.arrays import owners_of, span_positions
 from reelkeep.llm.kernels.forest import Forest
 from reelkeep.llm.kernels.gray_index import GrayIndex
 from reelkeep.llm.kernels.words import Words
-from reelkeep.llm.tasks import arrow_schema, per_text, ship_library
+from reelkeep.llm.tasks import arrow_schema, per_text, prepare_session
 from reelkeep.operators.components import connected_components
 from reelkeep.operators.joins import join_skewed
 from reelkeep.workspace import materialize, partitions_for
@@ -87,7 +87,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int)
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
-    ship_library(fingerprints.sparkSession)
+    prepare_session(fingerprints.sparkSession)
     block_bits = 64 // (max_distance + 1)
     turn = F.explode(F.lit([block * block_bits for block in range(max_distance + 1)]))
     rotated = "shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn) AS code"

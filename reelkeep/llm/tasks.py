@@ -19,15 +19,23 @@ import reelkeep
 from reelkeep.sources import files
 from reelkeep.workspace import new_folder
 
+BATCH_BYTES = 2**22
 SLICE_BYTES = 2**20
 
 Columns = list[np.ndarray | pa.Array | list]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once, so that they need not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library's code to the executors, once, and keep their Arrow batches small.
+
+    By default a batch may have 64 MB, of which the JVM and Python each hold several copies outside
+    the heap. A size that someone has chosen is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(reelkeep.__file__).parent, io.BytesIO()
@@ -41,10 +49,16 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows with about `size` bytes of text. No text is cut, however long it is."""
+    """Even runs of rows with about `size` bytes of text. No text is cut, however long it is.
+
+    After the last run, the memory that Arrow has freed meanwhile is handed back to the system.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    borders = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
-    return (slice(start, end) for start, end in zip(borders, borders[1:]))
+    total = ends.max(initial=0) + 1
+    runs = ends * round(total / size) // total
+    borders = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
+    yield from map(slice, borders, borders[1:])
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
@@ -54,7 +68,7 @@ def per_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column of the given type from a function that maps an array of texts to one of values."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
@@ -69,7 +83,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each slice of rows with a column `text` into the columns of any number of rows."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     columns = arrow_schema(schema)
 
     def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +105,7 @@ def map_groups(
 
     The number of tasks is given, since a group's bytes say little about the work that it takes.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     columns = arrow_schema(schema)
 
     def on_group(group: pa.Table) -> pa.Table:

@@ -53,5 +53,5 @@ def test_a_forest_finds_the_least_member_of_each_group(links):
 
 
 def test_slices_cover_all_rows_and_cut_no_text():
-    texts = pa.array(["a" * 4, None, "b" * 50, "c" * 4, "d" * 4])
+    texts = pa.array(["a" * 4, None, "b" * 50, "c" * 4, "d" * 11])
     assert [*slices(texts, 10)] == [slice(0, 2), slice(2, 4), slice(4, 5)]
