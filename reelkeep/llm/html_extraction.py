@@ -44,7 +44,7 @@ def extract_main_text(
     *,
     min_repeat: int = 8,
     use_markup: bool = True,
-    shard_pages: int = 256,
+    shard_pages: int = 512,
     shard_bytes: int = 2**23,
 ) -> DataFrame:
     """Per page: `page_id`, `url`, its main `text`, and counts of its blocks: `n_blocks` in all,

@@ -91,24 +91,36 @@ def fit_language_identifier(
     """
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     most_languages = _MOST_WEIGHTS >> feature_bits
-    sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text")).take(most_languages + 1)
+    per_language = examples.groupBy("lang").agg(F.approx_count_distinct("text"), F.min(_lot()))
+    sizes = per_language.take(most_languages + 1)
     if len(sizes) > most_languages:
         raise ValueError(f"more than {most_languages} languages need fewer feature_bits")
     if not sizes:
         return LanguageIdentifier([], None)
 
-    sample = _sample_runs(examples, dict(sizes), sample_runs).toArrow()
+    sample = _sample_runs(examples, sizes, sample_runs).toArrow()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     tagger = WordTagger.fit(sample["run"].combine_chunks(), labels, 2**feature_bits, epochs)
     return LanguageIdentifier(list(languages), examples.sparkSession.sparkContext.broadcast(tagger))
 
 
-def _sample_runs(examples: DataFrame, texts_per_language: dict[str, int], total: int) -> DataFrame:
-    """Rows of `lang` and `run`, from evenly spaced places in randomly chosen texts."""
-    quotas = [total / len(texts_per_language) / texts for texts in texts_per_language.values()]
-    quota = F.map_from_arrays(F.lit(list(texts_per_language)), F.lit(quotas))[F.col("lang")]
-    lot = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    chosen = examples.where(lot < quota / _LEAST_RUNS_PER_DOCUMENT).select(
+def _lot() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
+
+
+def _sample_runs(examples: DataFrame, sizes: list[tuple[str, int, float]], total: int) -> DataFrame:
+    """Rows of `lang` and `run`, from evenly spaced places in randomly chosen texts.
+
+    `sizes` has each language's number of texts and their least lot, whose text is always chosen.
+    """
+    languages, texts, least_lots = map(list, zip(*sizes))
+    quotas = [total / len(languages) / number for number in texts]
+    quota, least_lot = (
+        F.map_from_arrays(F.lit(languages), F.lit(values))[F.col("lang")]
+        for values in (quotas, least_lots)
+    )
+    is_chosen = _lot() <= F.greatest(quota / _LEAST_RUNS_PER_DOCUMENT, least_lot)
+    chosen = examples.where(is_chosen).select(
         "lang", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0).alias("words")
     )
     available = F.ceil(F.size("words") / _RUN_WORDS)

@@ -1,4 +1,7 @@
-"""Running this package's array code inside Spark tasks, on slices of bounded size."""
+"""Running this package's array code inside Spark tasks, on slices of bounded size.
+
+That code sees valid UTF-8 only: in a damaged text, each invalid sequence becomes U+FFFD.
+"""
 
 import io
 import zipfile
@@ -73,7 +76,7 @@ def per_text(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
 
-    return F.arrow_udf(in_slices, kind)(text)
+    return F.arrow_udf(in_slices, kind)(F.make_valid_utf8(text))
 
 
 def map_texts(
@@ -91,7 +94,7 @@ def map_texts(
             for part in slices(batch["text"], slice_bytes):
                 yield pa.record_batch(function(batch[part]), columns)
 
-    return rows.mapInArrow(in_slices, schema)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(in_slices, schema)
 
 
 def map_groups(
