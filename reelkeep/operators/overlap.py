@@ -12,6 +12,8 @@ from reelkeep.operators.ranking import RANK, top_n_per_group
 from reelkeep.schemas import INT, LONG
 from reelkeep.workspace import materialize
 
+_CROWD = 250
+
 
 def overlapping_sets(
     rows: DataFrame,
@@ -20,7 +22,7 @@ def overlapping_sets(
     min_shared: int,
     *,
     best: int | None = None,
-    crowd: int = 1000,
+    crowd: int = _CROWD,
 ) -> DataFrame:
     """Each two sets, `left` before `right`, that have `min_shared` or more elements in common.
 
@@ -32,22 +34,26 @@ def overlapping_sets(
     is mostly in their tails and so does not pair them with each other.
 
     Several such elements do relate all their sets. A caller that wants only each set's `best`
-    partners, by similarity and then id, is spared that: elements in more than `crowd` sets then
-    propose no pair that is proven to be on neither set's list. The lists stay exact.
+    partners is spared that, and gets just the pairs on the lists of `best_partners`.
     """
-    members = _members(rows, set_id, element)
-    sets = _describe_sets(members, min_shared, [])
-    return _overlaps(members, sets, min_shared, best, crowd, [])
+    if best is None:
+        members = _members(rows, set_id, element)
+        sets = _describe_sets(members, min_shared, [])
+        return _overlaps(members, sets, min_shared, None, crowd, [])
+    lists = best_partners(rows, set_id, element, min_shared, best, crowd=crowd)
+    ends = "least(id, partner) AS left", "greatest(id, partner) AS right"
+    return lists.selectExpr(*ends, "shared", "similarity").distinct()
 
 
 def best_partners(
-    rows: DataFrame, set_id: str, element: str, min_shared: int, best: int, *, crowd: int = 250
+    rows: DataFrame, set_id: str, element: str, min_shared: int, best: int, *, crowd: int = _CROWD
 ) -> DataFrame:
     """Each set's `id` with the `row_rank`, `partner`, `shared` and `similarity` of its `best`.
 
-    The lists are exact. Up to 64 of the elements that are in more than `crowd` sets, the bulk, are
-    kept as a bit mask per set and propose no pairs. Sets that share only bulk elements find each
-    other through a search among the masks, which each set's own last place prunes.
+    The lists are exact, by similarity and then id. Up to 64 of the elements that are in more than
+    `crowd` sets, the bulk, are kept as a bit mask per set and propose no pairs. Sets that share
+    only bulk elements find each other through a search among the masks, which each set's own last
+    place prunes. Further crowded elements propose no pair that is proven to be on neither list.
     """
     members = _members(rows, set_id, element)
     crowded = members.where(F.col("place.count") > crowd).select("place").distinct()
