@@ -15,6 +15,9 @@ AddParser = Callable[..., ArgumentParser]
 # Status 1 is a failure and 2 a wrong call, so that a scheduler can tell the three apart.
 FOUND_SOMETHING = 3
 
+# Recording the Python line behind every column expression takes most of the time to build a plan.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 _SHARED_OPTIONS = {
     "config": {"help": "path of the JSON configuration"},
     "--rows": {"type": int, "default": REPORT_LENGTH, "help": "how many rows to list"},
@@ -34,8 +37,9 @@ def add_command(add: AddParser, name: str, command: Command, *shared: str) -> Ar
 
 def session(arguments: Namespace) -> SparkSession:
     """The running session, or a new one named after the command."""
+    settings = SESSION_SETTINGS | {"spark.ui.enabled": arguments.web_ui}
     builder = SparkSession.builder.appName(f"reelkeep {arguments.name}")
-    return builder.config("spark.ui.enabled", arguments.web_ui).getOrCreate()
+    return builder.config(map=settings).getOrCreate()
 
 
 def configured(arguments: Namespace) -> tuple[SparkSession, Config]:

@@ -18,6 +18,7 @@ from reelkeep.functions.parsing import (
 )
 from reelkeep.schemas import DOUBLE, INT, LONG, TEXT, schema
 from reelkeep.sources.tables import empty_table
+from reelkeep.workspace import estimated_bytes
 
 # Candidates for an inferred column. Each type holds all values of those before it.
 _WIDENING_TYPES = (INT, LONG, DOUBLE, TEXT)
@@ -106,22 +107,25 @@ def _lines_below_headers(spark: SparkSession, path: str) -> DataFrame:
     file. A scan is planned by the settings of the session that opened it, even after the union
     has brought it into the caller's session.
     """
-    scanned = _one_block_per_task(spark).read.text(path)
+    scanned = _one_block_per_task(spark, path)
     place = F.col("_metadata.file_block_start") + row_in_task()
     lines = scanned.select("value", place.alias("place")).where("place > 0").select("value")
     return empty_table(spark, schema(line=TEXT)).union(lines)
 
 
-def _one_block_per_task(spark: SparkSession) -> SparkSession:
-    """A like session in which opening a file seems to cost so much that it fills a task."""
+def _one_block_per_task(spark: SparkSession, path: str) -> DataFrame:
+    """A scan in blocks of the usual size, by a session in which opening a file fills a task."""
     twin = spark.newSession()
     for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             twin.conf.set(key, value)
-    block_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    scanned, usual = twin.read.text(path), spark._jsparkSession.sessionState().conf()
+    per_core = estimated_bytes(scanned) // spark.sparkContext.defaultParallelism + 1
+    block_bytes = min(max(per_core, usual.filesOpenCostInBytes()), usual.filesMaxPartitionBytes())
+    twin.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
     twin.conf.set("spark.sql.files.openCostInBytes", block_bytes)
     twin.conf.unset("spark.sql.files.maxPartitionNum")
-    return twin
+    return scanned
 
 
 def _fields(lines: DataFrame, names: list[str], dialect: Dialect, *kept: str) -> DataFrame:
