@@ -62,7 +62,7 @@ class Lake:
             return self._within(self._read_with(attempt, columns), partitions)
         if (version := self.version()) is not None:
             listed = self._scan(self.path, self._present(partitions), columns)
-            if self.version() == version and not self._stopped_attempt():
+            if self.version() == version:
                 return listed
         raise FileNotFoundError(f"there is no complete lake at {self.path}")
 
@@ -74,8 +74,9 @@ class Lake:
         return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
     def version(self) -> int | None:
-        """A number that every complete write changes; None while there is no complete lake."""
-        return files.modified_at(self.spark, self.path, files.SUCCESS_MARKER)
+        """A number that every complete write changes; None while one is being applied."""
+        written_at = files.modified_at(self.spark, self.path, files.SUCCESS_MARKER)
+        return None if self._stopped_attempt() else written_at
 
     def deliveries(self) -> list[str]:
         """The names under which rows were appended since the lake was last overwritten."""

@@ -100,6 +100,7 @@ def test_a_change_that_stops_once_staged_counts_once(
     with monkeypatch.context() as patch, stops():
         stop_at(patch, "write_text", step)
         CHANGES[change](lake, frame(spark, COLUMNS, [(3, "a")]))
+    assert lake.version() is None
     assert_same_rows(lake.read().select("itemNo"), zip(numbers))
     CHANGES[change](lake, frame(spark, COLUMNS, [(3, "a")]))
     assert_same_rows(spark.read.parquet(lake.path).select("itemNo"), zip(numbers))
