@@ -8,34 +8,30 @@ authors repeat themselves. So the markup sets how much repetition condemns a blo
 marked as furniture or lies outside a marked article, two pages if the page marks nothing, and
 most of the host's pages inside an article.
 
-A large host is dealt at random into shards of bounded size, each with its own suffix array. A
-template recurs in every shard; a passage that only a few pages of a large host share may not.
+A large host is dealt at random into shards of bounded size, each with its own suffix array, and
+Spark adds up their intervals. The result is that of one suffix array over the whole host. Where
+two pages can condemn a block, all intervals are shuffled, by their 64-bit hashes. On a host that
+marks all its articles only the common ones are (after Savasere, Omiecinski and Navathe 1995).
 """
 
-import json
-import math
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.llm.kernels.arrays import offsets_of, span_sums
-from reelkeep.llm.kernels.html_blocks import Block, Zone, read_blocks
-from reelkeep.llm.kernels.suffix_array import pages_sharing
-from reelkeep.llm.kernels.words import Words
-from reelkeep.llm.tasks import Columns, map_groups, per_text
+from reelkeep.llm.host_shards import SHARD, ShardIndex, map_shards, store_shards
+from reelkeep.llm.kernels.main_text import LEAST_PAGES_IN_ARTICLE, MOST_PAGES, main_text
+from reelkeep.llm.tasks import Columns
 from reelkeep.operators.joins import join_skewed
-from reelkeep.workspace import materialize, partitions_for
+from reelkeep.workspace import materialize
 
-_HEADLINE = "<h1>"
-_COVERED_SHARE = 0.8
-_MOST_PAGES = 0.75
-_LEAST_PAGES_IN_ARTICLE = 4
-_LEAST_OWN_SHARE = 0.2
+# A shard may keep quiet about a run that no more than this share of its pages have.
+_QUIET_SHARE = 0.25
+_RUN = ["host", "run"]
+_REPORTS = "host string, shard long, run long, pages long"
 _RESULT = "page_id long, url string, text string, n_blocks int, n_repeated int, n_kept int"
 
 
@@ -48,110 +44,100 @@ def extract_main_text(
     shard_bytes: int = 2**23,
 ) -> DataFrame:
     """Per page: `page_id`, `url`, its main `text`, and counts of its blocks: `n_blocks` in all,
-    `n_repeated` that recur on another page, and `n_kept`.
+    `n_repeated` that go because the host repeats them, and `n_kept`.
 
     `pages` has `page_id`, `url` and `html`; other columns are not read. A repeat has `min_repeat`
     tags and words or more. Blocks are kept or dropped whole, and joined by line feeds. Without
     `use_markup`, repetition alone decides. A shard has about `shard_pages` pages, or fewer if they
-    would have more than `shard_bytes` of HTML.
+    would have more than `shard_bytes` of HTML; neither number changes the result.
 
     Pages with the same article count as one. A page that would lose over four fifths of its text
     to a few others is a near copy of them, and keeps that text. A null `html` gives an empty text.
     Pages whose URL is null or has no host count as one host. Every row gets a result, also a
     repeated one or one with a null id.
     """
-    host = F.lower(F.nvl(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    fill = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    large = pages.groupBy("host").agg(F.ceil(fill).alias("shards")).where("shards > 1")
-
-    read = pages.withColumn("blocks", per_text(_pack_blocks, "html", "binary")).drop("html")
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.nvl("shards", F.lit(1)))
-    dealt = join_skewed(read, materialize(large, "large-hosts"), "host", "left")
-    clean = partial(_clean_shard, min_repeat=min_repeat, use_markup=use_markup)
-    dealt = dealt.withColumn("shard", shard)
-    return map_groups(dealt, ["host", "shard"], clean, _RESULT, partitions_for(pages))
-
-
-def _pack_blocks(htmls: pa.Array) -> pa.Array:
-    """Each page's blocks, compressed. Scripts, styles and attributes stay out of the shuffle."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    blocks = (json.dumps(read_blocks(html or ""), ensure_ascii=False) for html in htmls.to_pylist())
-    return pa.array([compress(page.encode()) for page in blocks], pa.binary())
-
-
-def _clean_shard(shard: pa.Table, min_repeat: int, use_markup: bool) -> Columns:
-    decompress = zstandard.ZstdDecompressor().decompress
-    shard = shard.sort_by("blocks")
-    distinct: dict[tuple, list[Block]] = {}
-    contents = []
-    for packed in shard["blocks"].to_pylist():
-        page = [Block(*fields) for fields in json.loads(decompress(packed))]
-        if not use_markup:
-            page = [block._replace(zone=Zone.UNMARKED, is_links=False) for block in page]
-        content = len(page), *(page[number].text for number in _candidates(page))
-        contents.append(content)
-        distinct.setdefault(content, page)
-
-    pages = list(distinct.values())
-    spreads = _pages_per_block(pages, min_repeat)
-    results = dict(zip(distinct, map(partial(_main_text, host_pages=len(pages)), pages, spreads)))
-    return [shard["page_id"], shard["url"], *map(list, zip(*map(results.get, contents)))]
-
-
-def _pages_per_block(pages: Sequence[list[Block]], min_repeat: int) -> list[np.ndarray]:
-    """For each block of each page, the most pages whose shared substrings cover its words."""
-    parts = [part for page in pages for block in page for part in (block.tags, block.text)]
-    tokens = Words.between_spaces(pa.array(parts, pa.large_string()))
-    page_starts = offsets_of([len(page) for page in pages])
-    _, codes = tokens.encode()
-    sharing = pages_sharing(codes, span_sums(tokens.counts, 2 * page_starts), min_repeat)
-    ascending = np.sort(tokens.owners * (len(pages) + 1) + sharing) % (len(pages) + 1)
-    ends, words = tokens.offsets[2::2], tokens.counts[1::2]
-    spread = ascending[ends - np.ceil(_COVERED_SHARE * words).astype(np.int64)]
-    return np.split(spread, page_starts[1:-1])
-
-
-def _candidates(page: list[Block]) -> list[int]:
-    """The blocks of the most specific zone that the page has, with the headline before them."""
-    zone = max((block.zone for block in page if block.zone < Zone.FURNITURE), default=Zone.UNMARKED)
-    return [
-        number
-        for number, block in enumerate(page)
-        if (block.zone == zone and (zone == Zone.ARTICLE or not block.is_links))
-        or (block.zone < zone and _HEADLINE in block.tags and not block.is_links)
-    ]
-
-
-def _main_text(page: list[Block], spread: np.ndarray, host_pages: int) -> tuple[str, int, int, int]:
-    candidates = _candidates(page)
-    most = max(math.ceil(_MOST_PAGES * host_pages), 2)
-    in_article = any(page[number].zone == Zone.ARTICLE for number in candidates)
-    bars = (max(most, _LEAST_PAGES_IN_ARTICLE), math.inf) if in_article else (2, most)
-    strict, lenient = ([number for number in candidates if spread[number] < bar] for bar in bars)
-    is_copy = _length(page, strict) < _LEAST_OWN_SHARE * _length(page, lenient)
-    unique = lenient if is_copy else strict
-    kept = unique if in_article else _run_under_headline(page, unique)
-    text = "\n".join(page[number].text for number in kept)
-    return text, len(page), int((spread > 1).sum()), len(kept)
-
-
-def _run_under_headline(page: list[Block], unique: list[int]) -> list[int]:
-    """The unique blocks in the smallest element that has the headline and most of the other text.
-
-    This leaves out comments and teasers that nothing marks. Without a headline, all blocks stay.
+    shards = store_shards(pages, use_markup, shard_pages, shard_bytes)
+    split = shards.where("is_split").drop("host_pages", "counted")
+    if not split.isEmpty():
+        census = materialize(_census(split), "host-census")
+        repeats = _repeats_across_shards(split, census, min_repeat)
+        informed = split.join(materialize(census.join(repeats, SHARD, "left"), "repeats"), SHARD)
+        shards = informed.unionByName(shards.where("NOT is_split"), allowMissingColumns=True)
+    return map_shards(shards, partial(_clean, min_repeat=min_repeat), _RESULT)
+
+
+def _census(shards: DataFrame) -> DataFrame:
+    """Per shard, the variants that are `counted` there, and of its host the number of distinct
+    `host_pages` and whether it `has_unmarked` ones."""
+    contents = (
+        shards.select(*SHARD, F.inline("variants"))
+        .groupBy("host", "content")
+        .agg(F.min(F.struct("variant", "shard")).alias("least"), F.max("is_unmarked").alias("any"))
+    )
+    counted = contents.groupBy("host", "least.shard").agg(
+        F.collect_list("least.variant").alias("counted"), F.max("any").alias("any")
+    )
+    hosts = counted.groupBy("host").agg(
+        F.sum(F.size("counted")).alias("host_pages"), F.max("any").alias("has_unmarked")
+    )
+    every_shard = shards.select(*SHARD).join(counted, SHARD, "left")
+    every_shard = every_shard.select(*SHARD, F.nvl("counted", F.array()).alias("counted"))
+    return join_skewed(every_shard, hosts, "host")
+
+
+def _repeats_across_shards(shards: DataFrame, census: DataFrame, min_repeat: int) -> DataFrame:
+    """Per shard, the `repeats` that may reach a bar on the host although they do not in the shard.
+
+    Each is a `run` with enough of its `pages` to tell. The list is bounded by the shard's own
+    runs, plus those on half of the host's pages, which are at most twice those of an average page.
     """
-    headline = next((number for number in unique if _HEADLINE in page[number].tags), None)
-    if headline is None or len(unique) == 1:
-        return unique
-    depths = np.array([block.shared_depth for block in page])
-    before, after = map(np.minimum.accumulate, (depths[headline:0:-1], depths[headline + 1 :]))
-    shared = np.concatenate([before[::-1], [depths.max()], after])
-    others = sorted(set(unique) - {headline}, key=lambda number: -shared[number])
-    gathered = np.cumsum([len(page[number].text) for number in others])
-    enough = shared[others[np.searchsorted(gathered, gathered[-1] / 2, side="right")]]
-    return [number for number in unique if shared[number] >= enough]
-
-
-def _length(page: list[Block], numbers: list[int]) -> int:
-    return sum(len(page[number].text) for number in numbers)
+    report = partial(_report, min_repeat=min_repeat)
+    reports = materialize(map_shards(shards.join(census, SHARD), report, _REPORTS), "shard-runs")
+    hosts = census.select("host", "host_pages", "has_unmarked").distinct()
+    totals = join_skewed(_add_up(reports).where("pages > 1"), hosts, "host")
+    totals = materialize(totals, "host-runs")
+    seen_elsewhere = join_skewed(reports.where("pages < 2").drop("pages"), totals, _RUN)
+
+    pages, host_pages = F.col("pages"), F.col("host_pages")
+    common = totals.where(pages >= (MOST_PAGES - _QUIET_SHARE) * host_pages)
+    is_short = (pages < MOST_PAGES * host_pages) | (pages < LEAST_PAGES_IN_ARTICLE)
+    in_doubt = common.where(is_short & ~F.col("has_unmarked"))
+    asked = in_doubt.groupBy("host").agg(F.collect_list("run").alias("asked"))
+    asked = materialize(join_skewed(census, asked, "host"), "runs-in-doubt")
+    recounted = _add_up(map_shards(shards.join(asked, SHARD), report, _REPORTS))
+
+    repeat = F.struct("run", "pages")
+    settled = common.select(*recounted.columns).union(recounted)
+    per_host = settled.groupBy("host").agg(F.collect_list(repeat).alias("repeats"))
+    everywhere = join_skewed(census, per_host, "host").select(*SHARD, F.inline("repeats"))
+    known = everywhere.union(seen_elsewhere.select(*everywhere.columns))
+    return known.groupBy(*SHARD).agg(F.collect_list(repeat).alias("repeats"))
+
+
+def _add_up(reports: DataFrame) -> DataFrame:
+    return reports.groupBy(*_RUN).agg(F.sum("pages").alias("pages"))
+
+
+def _report(shard: pa.StructScalar, min_repeat: int) -> Columns:
+    """The pages of the runs that the shard is `asked` for, or else of all that may matter."""
+    index = ShardIndex(shard, min_repeat)
+    runs, pages = index.run_hashes, index.pages_per_run
+    if "asked" in shard:
+        told = np.isin(runs, shard["asked"].values)
+    else:
+        told = (pages > _QUIET_SHARE * len(shard["counted"])) | shard["has_unmarked"].as_py()
+    return [*(pa.repeat(shard[name], told.sum()) for name in SHARD), runs[told], pages[told]]
+
+
+def _clean(shard: pa.StructScalar, min_repeat: int) -> Columns:
+    index = ShardIndex(shard, min_repeat)
+    pages_per_run = index.pages_per_run
+    if "repeats" in shard and shard["repeats"].is_valid:
+        runs, pages = shard["repeats"].values.sort("descending", by="pages").flatten()
+        on_host = pages.take(pc.index_in(index.run_hashes, runs)).fill_null(0).to_numpy()
+        pages_per_run = np.maximum(pages_per_run, on_host)
+    choose = partial(main_text, host_pages=shard["host_pages"].as_py())
+    results = list(map(choose, index.pages, index.pages_per_block(pages_per_run)))
+    page_ids, urls, variants = shard["rows"].values.flatten()
+    per_row = (results[place] for place in pc.index_in(variants, index.variants).to_pylist())
+    return [page_ids, urls, *map(list, zip(*per_row))]

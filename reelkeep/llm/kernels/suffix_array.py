@@ -30,22 +30,37 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return suffixes, opens
 
 
-def pages_sharing(tokens: np.ndarray, page_lengths: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most pages that share a substring of `min_length` or more around it.
+class Runs:
+    """The distinct runs of `length` tokens on some pages: the intervals of their suffix array.
 
-    `tokens` holds the pages' non-negative tokens in a row. A token that is in no such repeat gets
-    1. Every longer repeat is made of repeats of the least length, so no deeper sort is needed.
+    `tokens` holds the pages' non-negative tokens in a row, and `firsts` is a place in it for each
+    run. Every longer repeat is made of repeats of this length, so no deeper sort is needed.
     """
-    pages, ends = len(page_lengths), offsets_of(page_lengths)[1:]
-    # A token of its own ends each page, so that no repeat runs from one page into the next.
-    stream = np.insert(tokens.astype(np.int64), ends, -1 - np.arange(pages))
-    suffixes, opens = suffix_array(stream, min_length)
-
-    shared = ~(opens & np.append(opens[1:], True))
-    starts, intervals = suffixes[shared], np.cumsum(opens[shared]) - 1
-    sightings = np.sort(intervals * pages + owners_of(page_lengths + 1)[starts])
-    pages_per_interval = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] // pages)
-    sharing = np.ones(len(stream), np.int64)
-    for step in range(min_length):
-        sharing[starts + step] = np.maximum(sharing[starts + step], pages_per_interval[intervals])
-    return sharing[stream >= 0]
+
+    def __init__(self, tokens: np.ndarray, page_lengths: np.ndarray, length: int) -> None:
+        ends = offsets_of(page_lengths)[1:]
+        # A token of its own ends each page, so that no repeat runs from one page into the next.
+        stream = np.insert(tokens.astype(np.int64), ends, -1 - np.arange(len(ends)))
+        suffixes, opens = suffix_array(stream, length)
+        owners = owners_of(page_lengths + 1)[suffixes]
+        starts = suffixes - owners
+        fits = starts + length <= ends[owners]
+        self._size, self._length = len(tokens), length
+        self._starts, self._owners = starts[fits], owners[fits]
+        self._runs = np.cumsum(opens[fits]) - 1
+        self.firsts = starts[fits & opens]
+
+    def pages(self, is_counted: np.ndarray) -> np.ndarray:
+        """For each run, how many of the counted pages have it."""
+        sightings = np.sort((self._runs * len(is_counted) + self._owners)[is_counted[self._owners]])
+        distinct = sightings[np.diff(sightings, prepend=-1) != 0]
+        return np.bincount(distinct // len(is_counted), minlength=len(self.firsts))
+
+    def most_around(self, pages: np.ndarray) -> np.ndarray:
+        """For each token, the most `pages` of a run that it lies in, and at least 1."""
+        is_shared = (pages > 1)[self._runs]
+        starts, pages = self._starts[is_shared], pages[self._runs[is_shared]]
+        most = np.ones(self._size, np.int64)
+        for step in range(self._length):
+            most[starts + step] = np.maximum(most[starts + step], pages)
+        return most

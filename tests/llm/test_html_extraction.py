@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.llm.html_extraction import extract_main_text
 from reelkeep.llm.kernels.html_blocks import Zone, read_blocks
-from reelkeep.llm.kernels.suffix_array import pages_sharing, suffix_array
+from reelkeep.llm.kernels.suffix_array import Runs, suffix_array
 from reelkeep.llm.queries import page_texts
 from reelkeep.llm.tables import Corpus
 from tests.llm.support import prose, with_clashing_columns
@@ -54,7 +54,8 @@ def test_only_repeats_on_distinct_pages_count(pages, length):
         for around in (own[max(n - length + 1, 0) : n + 1] for n in range(len(page)))
     ]
     tokens, lengths = np.array(sum(pages, []), np.int64), np.array([*map(len, pages)])
-    assert pages_sharing(tokens, lengths, length).tolist() == expected
+    found = Runs(tokens, lengths, length)
+    assert found.most_around(found.pages(np.ones(len(pages), bool))).tolist() == expected
 
 
 @pytest.mark.parametrize(
@@ -121,6 +122,26 @@ def test_a_large_host_is_cleaned_in_several_tasks(spark, as_if_large):
     assert found.select(F.spark_partition_id()).distinct().count() > 2
 
 
+@pytest.mark.parametrize("shard_pages", [2, 20])
+def test_shards_find_just_what_one_suffix_array_per_host_finds(spark, as_if_large, shard_pages):
+    def paired(n):
+        return unmarked(line("top"), line(n, 60), line(f"pair {n // 2}"))
+
+    def article(n, clock=0):
+        lines = [line(f"{k} notice", 40) for k in range(40) if (n + k) % 40 < 29 + k % 2]
+        return f"<nav>{clock}</nav><article>{unmarked(line(n, 300), *lines)}</article>"
+
+    pages = [("a.test", paired(n)) for n in range(60)] + [("b.test", article(n)) for n in range(40)]
+    pages += [("b.test", article(0, clock % 50)) for clock in range(100)]
+    pages += [("a.test", unmarked(line("top"), line("copied")))] * 30 + [("a.test", None)] * 30
+    found = texts_of(spark, pages, shard_pages=shard_pages)
+    assert found == texts_of(spark, pages)
+    assert found[:60] == [line(n, 60) for n in range(60)]
+    assert found[200:] == [line("copied")] * 30 + [""] * 30
+    kept = [sum(line(f"{k} notice", 40) in text for text in found[60:100]) for k in range(40)]
+    assert kept == [29, 0] * 20
+
+
 def test_odd_rows_each_get_a_text(spark):
     long_text = line("long", 300_000)
     rows = [(1, None, None), (None, "no host", "plain"), (3, "http://a.test", f"<p>{long_text}")]
