@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkeep.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MOST_BUCKETS = 100_000
 
 Result = TypeVar("Result")
 
@@ -129,6 +130,23 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_bucketed(
+    rows: DataFrame, keys: Sequence[str], buckets: int, label: str = "table"
+) -> DataFrame:
+    """Like `materialize`, but a later join on the keys shuffles only its other side.
+
+    Each task writes a file per bucket that it has rows of, so the rows should come from a shuffle
+    of this width on these keys. The catalog knows the table only for the length of this call.
+    """
+    spark, name = rows.sparkSession, f"reelkeep_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove all working folders and tables that were made inside it."""

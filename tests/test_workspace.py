@@ -10,7 +10,7 @@ from reelkeep import workspace
 from reelkeep.cli import main
 from reelkeep.sources.database import working_table
 from tests.awkward import awkward_tables
-from tests.support import tuples, write_data_folder
+from tests.support import final_plan, tuples, write_data_folder
 
 
 def folder_of(rows):
@@ -25,6 +25,16 @@ def test_a_block_removes_its_own_tables_and_no_others(spark):
     assert not inside.exists() and folder_of(outside).exists()
 
 
+def test_a_bucketed_table_is_joined_where_it_lies_and_leaves_no_trace(spark, as_if_large):
+    known = spark.catalog.listTables()
+    with workspace.temporary_tables(spark):
+        table = workspace.materialize_bucketed(spark.range(50).repartition(3, "id"), ["id"], 3)
+        folder, joined = folder_of(table), table.join(spark.range(48, 60), "id")
+        assert sorted(tuples(joined)) == [(48,), (49,)]
+        assert final_plan(joined).count("Exchange hashpartitioning") == 1
+    assert spark.catalog.listTables() == known and not folder.exists()
+
+
 def test_a_block_also_removes_what_parallel_steps_have_made(spark):
     with workspace.temporary_tables(spark):
         (table,) = workspace.side_by_side(spark, lambda: workspace.materialize(spark.range(3)))
