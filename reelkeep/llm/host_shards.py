@@ -22,7 +22,7 @@ from reelkeep.llm.kernels.suffix_array import Runs
 from reelkeep.llm.kernels.words import Words
 from reelkeep.llm.tasks import Columns, arrow_schema, map_groups, per_text
 from reelkeep.operators.joins import join_skewed
-from reelkeep.workspace import materialize, partitions_for
+from reelkeep.workspace import MOST_BUCKETS, materialize, materialize_bucketed, partitions_for
 
 SHARD = ["host", "shard"]
 
@@ -37,6 +37,7 @@ def store_shards(pages: DataFrame, use_markup: bool, most_pages: int, most_bytes
     """One row per shard: the `rows` dealt to it, and the `blocks` of its distinct `variants`.
 
     `counted` and `host_pages` are as the shard sees them, which is all unless its host `is_split`.
+    The table is bucketed, so no join on the shard's key shuffles the pages a second time.
     """
     host = F.lower(F.nvl(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
@@ -47,8 +48,9 @@ def store_shards(pages: DataFrame, use_markup: bool, most_pages: int, most_bytes
     read = pages.withColumn("page", page).drop("html")
     shard = F.pmod(F.xxhash64("page_id", "url", "page.variant"), F.nvl("shards", F.lit(1)))
     dealt = join_skewed(read, materialize(large, "large-hosts"), "host", "left")
-    dealt = dealt.withColumn("shard", shard)
-    return materialize(map_groups(dealt, SHARD, _gather, _SHARDS, partitions_for(pages)), "shards")
+    width = min(partitions_for(pages), MOST_BUCKETS)
+    shards = map_groups(dealt.withColumn("shard", shard), SHARD, _gather, _SHARDS, width)
+    return materialize_bucketed(shards, SHARD, width, "shards")
 
 
 def map_shards(
@@ -99,7 +101,7 @@ class ShardIndex:
 
 def _read_pages(htmls: pa.Array, use_markup: bool) -> pa.Array:
     """Each page's blocks, compressed. Scripts, styles and attributes stay out of the shuffle."""
-    compress, pages = zstandard.ZstdCompressor(level=1).compress, []
+    compress, pages = zstandard.ZstdCompressor(level=6).compress, []
     for html in htmls.to_pylist():
         blocks = read_blocks(html or "")
         if not use_markup:
@@ -133,7 +135,7 @@ def _gather(dealt: pa.Table) -> Columns:
         [len(counted)],
         [counted],
         _as_one_list(rows),
-        [zstandard.compress(b"\n".join(lines))],
+        [zstandard.compress(b"\n".join(lines), level=9)],
         _as_one_list(listed.take(places)),
     ]
 
