@@ -56,13 +56,14 @@ def store_shards(pages: DataFrame, use_markup: bool, most_pages: int, most_bytes
 def map_shards(
     shards: DataFrame, function: Callable[[pa.StructScalar], Columns], schema: str
 ) -> DataFrame:
-    """Turn each shard into the columns of any number of rows."""
+    """Turn each shard into the columns of any number of rows, and hand back its memory."""
     columns = arrow_schema(schema)
 
     def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_struct_array():
                 yield pa.record_batch(function(shard), columns)
+                pa.default_memory_pool().release_unused()
 
     return shards.mapInArrow(one_by_one, schema)
 

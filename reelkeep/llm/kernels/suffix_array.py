@@ -42,19 +42,21 @@ class Runs:
         # A token of its own ends each page, so that no repeat runs from one page into the next.
         stream = np.insert(tokens.astype(np.int64), ends, -1 - np.arange(len(ends)))
         suffixes, opens = suffix_array(stream, length)
-        owners = owners_of(page_lengths + 1)[suffixes]
-        starts = suffixes - owners
+        owners = owners_of(page_lengths + 1).astype(np.int32)[suffixes]
+        starts = suffixes.astype(np.int32) - owners
         fits = starts + length <= ends[owners]
         self._size, self._length = len(tokens), length
         self._starts, self._owners = starts[fits], owners[fits]
-        self._runs = np.cumsum(opens[fits]) - 1
+        self._runs = np.cumsum(opens[fits], dtype=np.int32) - 1
         self.firsts = starts[fits & opens]
 
     def pages(self, is_counted: np.ndarray) -> np.ndarray:
         """For each run, how many of the counted pages have it."""
-        sightings = np.sort((self._runs * len(is_counted) + self._owners)[is_counted[self._owners]])
+        base = np.int64(len(is_counted))
+        sightings = (self._runs * base + self._owners)[is_counted[self._owners]]
+        sightings.sort()
         distinct = sightings[np.diff(sightings, prepend=-1) != 0]
-        return np.bincount(distinct // len(is_counted), minlength=len(self.firsts))
+        return np.bincount(distinct // base, minlength=len(self.firsts))
 
     def most_around(self, pages: np.ndarray) -> np.ndarray:
         """For each token, the most `pages` of a run that it lies in, and at least 1."""
