@@ -44,12 +44,24 @@ class DatabaseTable:
     connections: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, fetched over several connections."""
+        """The table's rows, fetched over several connections.
+
+        Where it can, each connection reads only its own stretch of the table: a range of the
+        indexed batches, or on PostgreSQL (from version 14) one of its pages. Otherwise each scans
+        the table for its share, which `connections=1` avoids.
+        """
         reader = spark.read.options(**self._properties())
         whole = reader.jdbc(self.url, self.table)
         with self._connect(spark) as connection:
-            shares = self._shares(whole, connection)
-        return reader.jdbc(self.url, self.table, predicates=shares).drop(_BATCH)
+            if _BATCH in whole.columns:
+                first, last = (
+                    connection.number(f"SELECT {end}({connection.quote(_BATCH)}) FROM {self.table}")
+                    for end in ("MIN", "MAX")
+                )
+                batches = _BATCH, first, last + 1, self.connections
+                return reader.jdbc(self.url, self.table, *batches).drop(_BATCH)
+            shares = self._page_ranges(connection) or self._shares(whole, connection)
+        return reader.jdbc(self.url, self.table, predicates=shares)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows, creating it if it is missing.
@@ -116,6 +128,20 @@ class DatabaseTable:
         with self._connect(spark) as connection:
             return connection.number(f"SELECT COUNT(*) FROM {self.table} WHERE {condition}")
 
+    def _page_ranges(self, connection: "_Connection") -> list[str]:
+        """Conditions that cut a PostgreSQL table into runs of pages, the last without an end.
+
+        There are none for other databases, or for views and other tables without own pages.
+        """
+        if not self.url.startswith("jdbc:postgresql:"):
+            return []
+        name = self.table.replace("'", "''")
+        size = f"SELECT pg_relation_size('{name}') / current_setting('block_size')::int"
+        pages = connection.number(size)
+        starts = [f"'({page},0)'::tid" for page in range(0, pages, pages // self.connections + 1)]
+        ends = [*(f" AND ctid < {start}" for start in starts[1:]), ""]
+        return [f"ctid >= {start}{end}" for start, end in zip(starts, ends)]
+
     def _shares(self, rows: DataFrame, connection: "_Connection") -> list[str]:
         """Conditions that deal the rows over the connections, each row to exactly one.
 

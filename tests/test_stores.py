@@ -1,5 +1,7 @@
 """The lake, database tables, batch tables and exports: reading back, and stops halfway."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +168,29 @@ def test_a_database_table_keeps_names_and_values_and_is_read_in_parallel(spark):
     assert_same_rows(stored, rows)
 
 
+def test_a_table_of_batches_is_read_by_ranges_of_its_index(spark):
+    table = working_table(spark, "batches")
+    table.create_for_batches(spark, COLUMNS)
+    assert table.read(spark).isEmpty()
+    for batch in range(3):
+        table.write_batch(frame(spark, COLUMNS, [(n, f"batch {batch}") for n in range(4)]), batch)
+    stored = table.read(spark).withColumn("task", F.spark_partition_id())
+    assert_same_rows(stored, [(n, f"batch {batch}", batch) for batch in range(3) for n in range(4)])
+
+
+@pytest.mark.parametrize(
+    ("pages", "expected"),
+    [
+        (0, []),
+        (1, ["ctid >= '(0,0)'::tid"]),
+        (9, ["ctid >= '(0,0)'::tid AND ctid < '(5,0)'::tid", "ctid >= '(5,0)'::tid"]),
+    ],
+)
+def test_page_ranges_leave_no_gap_and_have_no_end(pages, expected):
+    table = DatabaseTable("jdbc:postgresql:films", "catalog", connections=2)
+    assert table._page_ranges(SimpleNamespace(number=lambda query: pages)) == expected
+
+
 def test_a_failed_database_load_leaves_the_earlier_contents(spark):
     fresh = working_table(spark, "kept")
     table = DatabaseTable(fresh.url, f'films."{fresh.table}.Quoted"')
