@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.llm.chat_template import parse_turns, with_learned_texts
+from reelkeep.llm.chat_digests import digest_conversations
 from reelkeep.llm.decontamination import benchmark_overlaps, flag_contaminated
 from reelkeep.llm.html_extraction import extract_main_text
 from reelkeep.llm.language import fit_language_identifier
@@ -32,21 +32,7 @@ URL_RULES = [
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read each back, and give digests of its turns and its learned text."""
-    chats = with_learned_texts(format_conversations(turns)).select(
-        "conv_id",
-        parse_turns(F.col("text")).alias("turns"),
-        F.array_join("learned_texts", "").alias("learned"),
-        F.length("text").cast("long").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return chats.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    return digest_conversations(format_conversations(turns))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,53 +2,65 @@
 
 Self-joins double how far each message has seen towards its root, so a depth of d takes log2(d)
 joins. That gives every root-to-leaf path its length and score. The pointers of those joins then
-unfold the chosen paths. Only ids and scores take part; texts are joined once, at the end.
+unfold the chosen paths. Only ids and scores take part; texts come in at the end.
+
+A conversation of very many turns comes in consecutive parts, so that no task has to hold it whole.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.llm.chat_template import format_turns
-from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.joins import BatchKeys, join_skewed
+from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.ranking import RANK, top_n_per_group
 from reelkeep.workspace import materialize
 
 _MESSAGE = ["tree_id", "message_id"]
+_PART = ["tree_id", "branch", "part"]
 _SORTED_CHARACTERS = 16
 
 
-def format_reply_trees(messages: DataFrame, *, branches: int = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, *, branches: int = 1, part_turns: int = 1024
+) -> DataFrame:
     """The best `branches` root-to-leaf paths of each tree, each formatted as a conversation.
 
     `messages` has `tree_id`, `message_id`, `parent_id`, `score`, `role` and `text`; other columns
     are not read. Returns `tree_id`, `branch` and `branch_score` as `best_paths` gives them, and the
     columns of `format_turns`. Of several rows with one id, that which sorts last counts.
+
+    A path has one row per `part_turns` turns, numbered as `part` from 0, whose texts in a row are
+    the conversation. `is_spread` marks the trees that are large enough to have several parts.
     """
     facts = F.max(F.struct("score", "parent_id", "role", "text")).alias("facts")
     distinct = messages.groupBy(*_MESSAGE).agg(facts).select(*_MESSAGE, "facts.*")
     distinct = materialize(distinct, "messages")
-    return _format_paths(best_paths(distinct, branches), distinct)
+    links = distinct.withColumn("copies", F.lit(1))
+    return _format_best_paths(links, distinct, branches, part_turns)
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(turns: DataFrame, *, part_turns: int = 1024) -> DataFrame:
     """Format flat conversations, each of which is a tree with a single branch.
 
-    `turns` has `conv_id`, `turn`, `role` and `text`; other columns are not read. Returns `conv_id`
-    and the columns of `format_turns`. Every row is a turn, also a repeated one. Null turn numbers
-    come last. Rows with one number are ordered by role, then by how their texts begin, and then by
-    a hash of the whole text. Rows with a null `conv_id` belong to no conversation.
+    `turns` has `conv_id`, `turn`, `role` and `text`; other columns are not read. Returns `conv_id`,
+    the columns of `format_turns`, and `part` and `is_spread` as `format_reply_trees` does. Every
+    row is a turn, also a repeated one. Null turn numbers come last. Rows with one number are
+    ordered by role, then by how their texts begin, and then by a hash of the whole text. Rows with
+    a null `conv_id` belong to no conversation.
     """
     role, text = (F.nvl(name, F.lit("")).alias(name) for name in ("role", "text"))
     tie_breaks = role, F.substring(text, 1, _SORTED_CHARACTERS), F.xxhash64(text)
     place = F.struct(F.isnull("turn"), "turn", *tie_breaks)
     messages = turns.select(F.col("conv_id").alias("tree_id"), place.alias("place"), role, text)
     messages = messages.withColumn("message_id", F.xxhash64("place"))
-    previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("place"))
-    links = messages.select(*_MESSAGE, "place").distinct()
-    links = links.select(*_MESSAGE, previous.alias("parent_id"), F.lit(0.0).alias("score"))
-    formatted = _format_paths(best_paths(links, 1), messages)
+    links = messages.dropna(subset="tree_id").groupBy(*_MESSAGE, "place").count()
+    in_order = OrderedGroups.of(links, ["tree_id"], ["place"])
+    links = in_order.with_previous("parent_id", F.col("message_id")).rows
+    links = links.selectExpr(*_MESSAGE, "parent_id", "0D AS score", "count AS copies")
+    formatted = _format_best_paths(links, messages, 1, part_turns)
     return formatted.withColumnRenamed("tree_id", "conv_id").drop("branch", "branch_score")
 
 
@@ -56,14 +68,16 @@ def best_paths(links: DataFrame, branches: int) -> DataFrame:
     """The messages of each tree's best paths: `tree_id`, `message_id`, `position` from 0 at the
     root, `branch` (the path's rank, from 1) and `branch_score`.
 
-    `links` has one row per `tree_id` and `message_id`, with `parent_id` and `score`. Paths rank by
-    the mean score of their messages, where null and NaN count as 0; then the longer path wins, and
-    then that with the lower leaf. A message whose parent is null or unknown is a root. Messages
-    without a tree or an id are left out, and so are those on or below a cycle, which have no root.
+    `links` has one row per `tree_id` and `message_id`, with `parent_id`, `score` and the number of
+    `copies` that follow each other; `position` is that of the last. Paths rank by the mean score
+    of their messages, where null and NaN count as 0; then the longer path wins, and then that with
+    the lower leaf. A message whose parent is null or unknown is a root. Messages without a tree or
+    an id are left out, and so are those on or below a cycle, which have no root.
     """
     score = F.nanvl(F.nvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     ancestor = F.col("parent_id").cast(links.schema["message_id"].dataType)
-    steps = links.dropna(subset=_MESSAGE).select(*_MESSAGE, ancestor, F.lit(1).cast("long"), score)
+    copies = F.col("copies").cast("long")
+    steps = links.dropna(subset=_MESSAGE).select(*_MESSAGE, ancestor, copies, copies * score)
     levels = _climb(materialize(steps.toDF(*_MESSAGE, "ancestor", "length", "total"), "replies"))
 
     rooted = reduce(DataFrame.union, levels).where(F.isnull("ancestor"))
@@ -83,7 +97,8 @@ def _climb(steps: DataFrame) -> list[DataFrame]:
     """Level k: the messages that had not reached a root before, after 2^k steps at most.
 
     A row has the `length` and score `total` of the stretch from its message upwards, and the next
-    `ancestor`, which is null once the stretch includes the root.
+    `ancestor`, which is null once the stretch includes the root. When few trees are still climbing,
+    the others stay out of the joins.
     """
     levels, climbing_before = [steps], None
     while True:
@@ -94,6 +109,7 @@ def _climb(steps: DataFrame) -> list[DataFrame]:
         climbing_before = still_climbing
         arrived = [level.where(F.isnull("ancestor")) for level in levels[:-1]]
         above = reduce(DataFrame.union, [*arrived, levels[-1]])
+        above = BatchKeys(climbing, "tree_id").narrow(above)
         above = above.toDF("tree_id", "ancestor", "beyond", "more_length", "more_total")
         longer = join_skewed(climbing, above, ["tree_id", "ancestor"], "left").selectExpr(
             *_MESSAGE,
@@ -114,6 +130,43 @@ def _add_ancestors(paths: DataFrame, level: DataFrame) -> DataFrame:
     return joined.selectExpr("tree_id", both, "branch", "branch_score").where("position >= 0")
 
 
-def _format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
-    turns = join_skewed(paths, messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    return format_turns(turns, ["tree_id", "branch"], carried=["branch_score"])
+def _format_best_paths(
+    links: DataFrame, messages: DataFrame, branches: int, part_turns: int
+) -> DataFrame:
+    """A small tree meets its paths in one task, which takes one shuffle of its texts. A large one
+    is spread by message, and then again by part."""
+    sizes = messages.groupBy("tree_id").count()
+    large = materialize(sizes.where(F.col("count") > part_turns).drop("count"), "large-trees")
+    stop = F.struct("branch", "branch_score", "position").alias("stop")
+    stops = materialize(best_paths(links, branches).select(*_MESSAGE, stop), "paths")
+    texts = messages.dropna(subset=_MESSAGE).select(*_MESSAGE, "role", "text")
+    rows = texts.unionByName(stops, allowMissingColumns=True)
+
+    together = join_skewed(rows, large, "tree_id", "left_anti").repartition("tree_id")
+    apart = join_skewed(rows, large, "tree_id", "left_semi")
+    whole = _format_parts(_stretches(together, part_turns), is_spread=False)
+    spread = _format_parts(_stretches(apart, part_turns).repartition(*_PART), is_spread=True)
+    return whole.union(spread)
+
+
+def _stretches(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Each chosen message's `role` and `text`, with its `first` and `last` position per part."""
+    messages = rows.groupBy(*_MESSAGE).agg(
+        *(F.any_value(name, ignoreNulls=True).alias(name) for name in ("role", "text")),
+        F.count_if(F.isnull("stop")).alias("copies"),
+        F.collect_list("stop").alias("stops"),
+    )
+    first, last, start = "position - copies + 1", "position", f"part * {part_turns}"
+    parts = f"explode(sequence(({first}) div {part_turns}, {last} div {part_turns})) AS part"
+    return (
+        messages.selectExpr("tree_id", "role", "text", "copies", "inline(stops)")
+        .selectExpr("*", parts)
+        .withColumn("first", F.expr(f"greatest({first}, {start})"))
+        .withColumn("last", F.expr(f"least({last}, {start} + {part_turns - 1})"))
+    )
+
+
+def _format_parts(stretches: DataFrame, *, is_spread: bool) -> DataFrame:
+    turns = stretches.withColumn("position", F.explode(F.sequence("first", "last")))
+    parts = format_turns(turns, _PART, carried=["branch_score"])
+    return parts.withColumn("is_spread", F.lit(is_spread))

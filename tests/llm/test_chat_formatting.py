@@ -8,9 +8,11 @@ from statistics import fmean
 
 from pyspark.sql import functions as F
 
+from reelkeep.llm.chat_digests import digest_conversations
 from reelkeep.llm.chat_template import escape, parse_turns, unescape, with_learned_texts
 from reelkeep.llm.queries import chat_digests
 from reelkeep.llm.reply_trees import format_conversations, format_reply_trees
+from reelkeep.workspace import materialize
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -99,6 +101,24 @@ def test_digests_are_those_of_the_turns_that_went_in(spark):
     assert tuples(chat_digests(rows)) == [(7, 2, digests[0], 3, digests[1], len(formatted))]
 
 
+def test_a_huge_conversation_is_formatted_in_parts_by_several_tasks(spark, as_if_large):
+    turns = [(1, n, ["user", "assistant"][n % 2], f"<|turn {n}é") for n in range(8)]
+    turns[3:4] *= 300
+    table = frame(spark, TURNS, [*turns[::-1], (2, 0, "user", "short")])
+    parts = format_conversations(table, part_turns=7).withColumn("task", F.spark_partition_id())
+    parts = materialize(parts)
+    huge = sorted(read_back(parts.where("conv_id = 1"), "part", "task"))
+    assert [len(listed) for *_, listed in huge] == [7] * 43 + [6]
+    assert [turn for *_, listed in huge for turn in listed] == [turn[2:] for turn in turns]
+    assert len({task for _, task, _ in huge}) > 2
+
+    whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
+    learned = "".join(text for *_, role, text in turns if role == "assistant")
+    hexes = [sha256(text.encode()).hexdigest() for text in (whole, learned, "user\nshort\n", "")]
+    expected = [(1, 307, hexes[0], len(learned), hexes[1]), (2, 1, hexes[2], 0, hexes[3])]
+    assert_same_rows(digest_conversations(parts).drop("formatted_chars"), expected)
+
+
 def test_empty_tables_give_no_conversation(spark):
     assert tuples(chat_digests(frame(spark, TURNS, []))) == []
     assert tuples(format_reply_trees(frame(spark, MESSAGES, []))) == []
