@@ -1,12 +1,13 @@
 """Repeating a step over a table of values until they stop changing."""
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.workspace import LoopState
+from reelkeep.workspace import MOST_BUCKETS, LoopState, partitions_for
 
 
 class NotConverged(RuntimeError):
@@ -20,40 +21,59 @@ def fixed_point(
     *,
     memory: int = 8,
     max_steps: int = 1000,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The table whose column `value` a step changes by no more than `tolerance`.
 
     The first column is the key, and `step` returns the same columns and keys as it is given. The
-    tolerance is relative for values beyond 1 and absolute for smaller ones.
+    tolerance is relative for values beyond 1 and absolute for smaller ones. `value` may also be an
+    array, of which each element then counts as a value.
 
     A step is a pass over some large table, so steps are saved by Anderson acceleration (Walker and
     Ni 2011): the next input is that mix of the last `memory` results whose changes cancel out
-    best. The results stay in Spark, as columns; only their dot products come back.
+    best. The results are stored in `buckets` by their key, where later steps read them without a
+    shuffle; only their dot products come back. Arrays are few enough for hash joins, so each of
+    their results has a table of its own and is written only once.
     """
-    key = start.columns[0]
-    state = LoopState("values")
-    table = state.save(start)
+    key, others = start.columns[0], [name for name in start.columns[1:] if name != "value"]
+    is_packed = dict(start.dtypes)["value"].startswith("array")
+    buckets = buckets or min(partitions_for(start), MOST_BUCKETS)
+    states = [LoopState("values", [key], buckets) for _ in range(memory)]
+    table = states[0].save(start.repartition(buckets, key))
+    remembered: dict[int, DataFrame] = {}
     products = np.zeros((memory, memory))
+
+    def beside(rows: DataFrame, more: DataFrame) -> DataFrame:
+        return rows.join(more.hint("shuffle_hash"), key)
+
     for number in range(max_steps):
-        # The remembered steps take turns in the columns `_result<slot>` and `_change<slot>`.
+        # The remembered steps take turns in the columns `_input<slot>` and `_result<slot>`.
         slot, filled = number % memory, min(number + 1, memory)
-        result, change = f"_result{slot}", f"_change{slot}"
-        remembered = table.drop(*set(start.columns) - {key, "value"}, result, change)
-        table = state.save(
-            step(table.select(*start.columns))
-            .withColumnRenamed("value", result)
-            .join(remembered, key)
-            .withColumn(change, F.col(result) - F.col("value"))
-        )
-        unsettled, *dots = table.selectExpr(
+        given, result = f"_input{slot}", f"_result{slot}"
+        stepped = step(table.select(*start.columns)).withColumnRenamed("value", result)
+        stepped = stepped.repartition(buckets, key)
+        inputs = table.drop(*others, given, result).withColumnRenamed("value", given)
+        if is_packed:
+            newest = states[slot].save(beside(stepped, inputs.select(key, given)))
+            remembered[slot] = newest.drop(*others)
+            table = reduce(beside, (remembered[n] for n in remembered if n != slot), newest)
+        else:
+            table = newest = states[0].save(stepped.join(inputs, key))
+
+        steps = table.drop(key, *others)
+        numbers = steps.select(F.inline(F.arrays_zip(*steps.columns))) if is_packed else steps
+        change = f"({result} - {given})"
+        unsettled, *dots = numbers.selectExpr(
             f"count_if(abs({change}) > {tolerance}D * greatest(abs({result}), 1))",
-            *(f"sum({change} * _change{n})" for n in range(filled)),
+            *(f"sum({change} * (_result{n} - _input{n}))" for n in range(filled)),
         ).first()
         if not unsettled:
-            return table.withColumn("value", F.col(result)).select(*start.columns)
+            return newest.withColumnRenamed(result, "value").select(*start.columns)
         products[slot, :filled] = products[:filled, slot] = dots
         weights = _mixing_weights(products[:filled, :filled])
-        mix = " + ".join(f"{weight}D * _result{n}" for n, weight in enumerate(weights))
+        place = "[i]" if is_packed else ""
+        mix = " + ".join(f"{weight}D * _result{n}{place}" for n, weight in enumerate(weights))
+        mix = f"transform({result}, (x, i) -> {mix})" if is_packed else mix
         table = table.withColumn("value", F.expr(mix))
     raise NotConverged(f"values still change by more than {tolerance} after {max_steps} steps")
 

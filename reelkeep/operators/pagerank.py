@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.fixed_point import fixed_point
-from reelkeep.operators.joins import SaltedTable
-from reelkeep.workspace import materialize
+from reelkeep.operators.tiles import BLOCK, KeyBlocks, TiledEdges, blocks_for
+from reelkeep.workspace import materialize, materialize_bucketed
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -17,23 +17,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     All jumps land evenly, so the scores are proportional to the solution of
     value = 1 + damping * inflow, which needs no account of the dead ends.
     """
-    edges = materialize(edges, "edges")
+    edges = materialize(edges.select("source", "target", "weight"), "edges")
     weight, nothing = F.col("weight"), F.lit(0)
     ends = edges.select("target", weight, nothing).union(edges.select("source", nothing, weight))
     totals = [F.sum(column).alias(column) for column in ("weight_in", "weight_out")]
     nodes = ends.toDF("node", "weight_in", "weight_out").groupBy("node").agg(*totals)
-    jumps = materialize(nodes, "nodes").withColumn("value", F.lit(1.0))
-    share = F.try_divide(damping * F.col("value"), "weight_out")
-
-    with SaltedTable(edges, "source", "target") as by_source:
-
-        def spread(values: DataFrame) -> DataFrame:
-            shares = values.select("node", share).toDF("source", "share")
-            flows = by_source.join(shares).selectExpr("target AS node", "weight * share AS value")
-            arrivals = jumps.unionByName(flows, allowMissingColumns=True).groupBy("node")
-            return arrivals.agg(*totals, F.sum("value").alias("value"))
-
-        # Two hops per step take no more passes over the edges in all, and half the writes.
-        solved = fixed_point(jumps, lambda values: spread(spread(values)), tolerance)
+    nodes = KeyBlocks(nodes, blocks_for(edges))
+    tiled = TiledEdges(edges, nodes, nodes)
+    rates = nodes.pack(F.coalesce(F.try_divide(F.lit(damping), "weight_out"), nothing))
+    rates = materialize_bucketed(rates.toDF(BLOCK, "rate"), [BLOCK], nodes.count, "rates")
+    share = F.zip_with("value", "rate", lambda value, rate: value * rate).alias("value")
+
+    def spread(values: DataFrame) -> DataFrame:
+        rated = values.repartition(nodes.count, BLOCK).join(rates.hint("merge"), BLOCK)
+        shares = rated.select(BLOCK, share)
+        return tiled.sum_up(shares, lambda weights, sent: weights * sent, lambda inflow: 1 + inflow)
+
+    # Two hops per step take no more passes over the edges in all, and half the writes.
+    jumps = nodes.pack(F.lit(1.0))
+    packed = fixed_point(jumps, lambda now: spread(spread(now)), tolerance, buckets=nodes.count)
+    solved = materialize(nodes.unpack(packed).withColumn("value", F.col("value")[0]), "ranks")
     score = F.col("value") / solved.agg(F.sum("value")).scalar()
     return solved.select("node", "weight_in", "weight_out", score.alias("score"))

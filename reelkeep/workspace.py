@@ -138,13 +138,7 @@ def materialize_bucketed(
     Each task writes a file per bucket that it has rows of, so the rows should come from a shuffle
     of this width on these keys. The catalog knows the table only for the length of this call.
     """
-    spark, name = rows.sparkSession, f"reelkeep_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(buckets, *keys)
-    writer.saveAsTable(name, "parquet", path=new_folder(spark, label))
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+    return _write_and_read_bucketed(rows, new_folder(rows.sparkSession, label), keys, buckets)
 
 
 @contextmanager
@@ -173,16 +167,22 @@ class LoopState:
     """The table that an iterative job carries from one step to the next.
 
     Only the newest table is kept, so a DataFrame from `save` is good until the next `save` ends.
+    With `keys` it is stored as by `materialize_bucketed`.
     """
 
-    def __init__(self, label: str) -> None:
+    def __init__(self, label: str, keys: Sequence[str] = (), buckets: int = 1) -> None:
         self._label = label
+        self._keys = keys
+        self._buckets = buckets
         self._own_folder: str | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the next state and return it without its lineage."""
         folder = new_folder(rows.sparkSession, self._label)
-        saved = _write_and_read(rows, folder)
+        if self._keys:
+            saved = _write_and_read_bucketed(rows, folder, self._keys, self._buckets)
+        else:
+            saved = _write_and_read(rows, folder)
         if self._own_folder:
             files.remove_own_folder(rows.sparkSession, self._own_folder)
         self._own_folder = folder
@@ -197,3 +197,14 @@ def _is_width_chosen(spark: SparkSession) -> bool:
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _write_and_read_bucketed(
+    rows: DataFrame, folder: str, keys: Sequence[str], buckets: int
+) -> DataFrame:
+    spark, name = rows.sparkSession, f"reelkeep_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=folder)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

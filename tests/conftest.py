@@ -1,8 +1,10 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelkeep.workspace import session_settings
 from tests.awkward import awkward_tables
@@ -41,6 +43,32 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
+    """The size of the test's shuffle files, noted after each write, before Spark drops them."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes: dict[Path, int] = {}
+
+    def total() -> int:
+        for folder in disk.localDirs():
+            for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+        return sum(sizes.values())
+
+    def noting(write: Callable) -> Callable:
+        def write_and_note(*arguments, **options):
+            write(*arguments, **options)
+            total()
+
+        return write_and_note
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    before = total()
+    return lambda: total() - before
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

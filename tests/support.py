@@ -40,6 +40,16 @@ def frame(spark: SparkSession, columns: StructType | str, rows: Iterable[Row]) -
     return spark.createDataFrame(arrow_table(columns, rows), columns)
 
 
+def random_votes(spark: SparkSession, votes: int, voters: int, titles: int) -> DataFrame:
+    """Made-up votes, spread evenly over voters and titles."""
+    return spark.range(votes).selectExpr(
+        "id AS event_id",
+        f"pmod(xxhash64(id, 1), {voters}) AS voter_id",
+        f"string(pmod(xxhash64(id, 2), {titles})) AS tconst",
+        "pmod(hash(id), 10) + 1 AS rating",
+    )
+
+
 def write_data_folder(folder: Path, base: str | None = None, **rows: Iterable[Row]) -> str:
     """A data folder with the given rows per table, on top of those of the `base` folder."""
     folder.mkdir(parents=True, exist_ok=True)
