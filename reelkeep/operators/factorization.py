@@ -1,15 +1,19 @@
 """Matrix factorization with biases, by alternating least squares (Koren, Bell and Volinsky 2009).
 
 MLlib's ALS holds all ratings of an item in one task. Here the normal equations are built as plain
-sums, which combine before the shuffle, so one item may have any share of the ratings.
+sums over tiles of bounded size, so one item may have any share of the ratings. The ratings stay in
+their tiles, and only factors are sent to them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.operators.joins import SaltedTable, join_skewed
+from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.tiles import KeyBlocks, TiledEdges, blocks_for
 from reelkeep.workspace import LoopState, materialize
 
 
@@ -50,48 +54,37 @@ def factorize(
     """
     ratings = materialize(ratings.select(user, item, "rating"), "ratings")
     mean = ratings.agg(F.avg("rating")).first()[0]
-    centred = ratings.withColumn("rating", F.col("rating") - mean)
+    known, blocks = ratings.dropna(), blocks_for(ratings)
+    users, items = (KeyBlocks(known.select(key).distinct(), blocks) for key in (user, item))
+    by_item = TiledEdges(known.select(user, item, "rating"), users, items)
+    by_user = TiledEdges(known.select(item, user, "rating"), items, users)
     penalties = [bias_penalty] + [penalty] * rank
     noise = (F.hash(user, F.lit(k)) / 2.0**32 for k in range(rank))
-    users = ratings.select(user).distinct().withColumn("factors", F.array(F.lit(0.0), *noise))
-    user_state, item_state = LoopState("user-factors"), LoopState("item-factors")
-    with (
-        SaltedTable(centred, user, item) as by_user,
-        SaltedTable(centred, item, user) as by_item,
-    ):
-        for _ in range(sweeps):
-            items = item_state.save(_fit(by_user.join(users), item, penalties))
-            users = user_state.save(_fit(by_item.join(items), user, penalties))
-    return FactorModel(mean, users, items, rank)
-
-
-def _fit(ratings: DataFrame, key: str, penalties: list[float]) -> DataFrame:
-    """Each key's best `factors`, from ratings that carry those of the other side."""
+    of_users, state = users.pack(F.lit(0.0), *noise), LoopState("item-factors")
+    for _ in range(sweeps):
+        of_items = state.save(_fit(by_item, of_users, mean, penalties))
+        of_users = _fit(by_user, of_items, mean, penalties)
+    tables = (
+        materialize(keys.unpack(packed).withColumnRenamed("value", "factors"), "factors")
+        for keys, packed in ((users, of_users), (items, of_items))
+    )
+    return FactorModel(mean, *tables, rank)
+
+
+def _fit(ratings: TiledEdges, others: DataFrame, mean: float, penalties: list[float]) -> DataFrame:
+    """The best packed factors of one side, given those of the other."""
     size = len(penalties)
-    terms = ["1", *(f"factors[{k}]" for k in range(1, size)), "(rating - factors[0])"]
-    cells = [
-        F.expr(f"sum({terms[i]} * {terms[j]}) + {penalties[i] if i == j else 0}D AS a{i}_{j}")
-        for i in range(size)
-        for j in range(i, size + 1)
-    ]
-    solved = _solve(ratings.groupBy(key).agg(*cells), size)
-    return solved.select(key, F.array(*(f"x{i}" for i in range(size))).alias("factors"))
+    # The upper triangle of the normal equations, with their right-hand side as a last column.
+    rows, columns = np.triu_indices(size, m=size + 1)
 
+    def products(given: np.ndarray, factors: np.ndarray) -> Iterator[np.ndarray]:
+        terms = [np.ones_like(given), *factors[1:], given - mean - factors[0]]
+        return (terms[i] * terms[j] for i, j in zip(rows, columns))
 
-def _solve(systems: DataFrame, size: int) -> DataFrame:
-    """Add the solution `x0`, `x1`, ... of each row's small system of equations.
+    def solve(sums: np.ndarray) -> np.ndarray:
+        systems = np.zeros((sums.shape[1], size + 1, size + 1))
+        systems[:, rows, columns] = systems[:, columns, rows] = sums.T
+        systems[:, range(size), range(size)] += penalties
+        return np.linalg.solve(systems[:, :size, :size], systems[:, :size, size:])
 
-    The columns `a<i>_<j>` hold the upper triangle and, last, the right-hand side. The matrix is
-    positive definite, so Gaussian elimination needs no pivoting.
-    """
-    for p in range(size - 1):
-        eliminated = {
-            f"a{i}_{j}": F.expr(f"a{i}_{j} - a{p}_{i} * a{p}_{j} / a{p}_{p}")
-            for i in range(p + 1, size)
-            for j in range(i, size + 1)
-        }
-        systems = systems.withColumns(eliminated)
-    for i in reversed(range(size)):
-        known = "".join(f" - a{i}_{j} * x{j}" for j in range(i + 1, size))
-        systems = systems.withColumn(f"x{i}", F.expr(f"(a{i}_{size}{known}) / a{i}_{i}"))
-    return systems
+    return ratings.sum_up(others, products, solve, size)

@@ -22,7 +22,7 @@ from reelkeep.workspace import materialize
 
 def predict_held_out_votes(votes: DataFrame, one_in: int = 5) -> DataFrame:
     """The final votes whose id is a multiple of `one_in`, `predicted` from all the others."""
-    kept = final_votes(votes)
+    kept = materialize(final_votes(votes), "final-votes")
     is_held_out = F.col("event_id") % one_in == 0
     model = factorize(kept.where(~is_held_out), "voter_id", "tconst")
     held_out = kept.where(is_held_out).select("event_id", "voter_id", "tconst", "rating")
