@@ -1,11 +1,12 @@
 """Ratings that depend less on who happened to vote."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.cores import core_edges
 from reelkeep.operators.fixed_point import fixed_point
-from reelkeep.operators.joins import SaltedTable
+from reelkeep.operators.tiles import KeyBlocks, TiledEdges, blocks_for
 from reelkeep.plans.votes import final_votes
 from reelkeep.workspace import materialize
 
@@ -19,27 +20,26 @@ def adjust_for_voters(votes: DataFrame, penalty: float = 5.0, tolerance: float =
     """
     kept = materialize(final_votes(votes).drop("event_id"), "final-votes")
     mean = kept.agg(F.avg("rating")).first()[0] or 0.0
-    best_offset = F.sum(F.col("rating") - mean - F.col("value")) / (F.count("*") + penalty)
-
-    def fit_titles(with_voter_offsets: DataFrame) -> DataFrame:
-        return with_voter_offsets.groupBy("tconst").agg(
-            F.count("*").alias("votes"),
-            F.avg("rating").alias("avg_rating"),
-            best_offset.alias("value"),
-        )
-
-    with (
-        SaltedTable(kept, "tconst", "voter_id") as by_title,
-        SaltedTable(kept, "voter_id", "tconst") as by_voter,
-    ):
-
-        def refit(titles: DataFrame) -> DataFrame:
-            with_title_offsets = by_title.join(titles.select("tconst", "value"))
-            voters = with_title_offsets.groupBy("voter_id").agg(best_offset.alias("value"))
-            return fit_titles(by_voter.join(voters))
-
-        solved = fixed_point(fit_titles(kept.withColumn("value", F.lit(0.0))), refit, tolerance)
-    adjusted = (mean + F.col("value")).alias("adjusted_rating")
+    blocks = blocks_for(kept)
+    totals = F.count("*").alias("votes"), F.avg("rating").alias("avg_rating")
+    titles = KeyBlocks(kept.groupBy("tconst").agg(*totals), blocks)
+    voters = KeyBlocks(kept.select("voter_id").distinct(), blocks)
+    by_voter = TiledEdges(kept.select("tconst", "voter_id", "rating"), titles, voters)
+    by_title = TiledEdges(kept.select("voter_id", "tconst", "rating"), voters, titles)
+
+    def unexplained(ratings: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        return [ratings - mean - offsets[0], np.ones_like(ratings)]
+
+    def best_offsets(sums: np.ndarray) -> np.ndarray:
+        return sums[0] / (sums[1] + penalty)
+
+    def refit(title_offsets: DataFrame) -> DataFrame:
+        voter_offsets = by_voter.sum_up(title_offsets, unexplained, best_offsets)
+        return by_title.sum_up(voter_offsets, unexplained, best_offsets)
+
+    start = titles.pack((F.col("avg_rating") - mean) * F.col("votes") / (F.col("votes") + penalty))
+    solved = titles.unpack(fixed_point(start, refit, tolerance, buckets=blocks))
+    adjusted = (mean + F.col("value")[0]).alias("adjusted_rating")
     return solved.select("tconst", "votes", "avg_rating", adjusted)
 
 
