@@ -22,6 +22,7 @@ from reelkeep.workspace import estimated_bytes, materialize, partitions_for, shu
 _JOIN_NUMBERS = itertools.count()
 _SALT = "_salt"
 _BUCKETS_PER_PARTITION = 8
+_FEW_PARTNERS = 4
 
 
 def join_skewed(
@@ -70,14 +71,21 @@ def join_salted(
     So unless `other` is small enough for Spark to broadcast, one pass over the keys is made right
     away, which is cheap only if the table is stored by column. A hot key's rows are dealt over
     several tasks in turn, and its partners repeated for each. An inner join can do this for
-    `both_sides`.
+    `both_sides`, and then also for keys that are hot only by the product of their two counts.
     """
     if both_sides and how != "inner":
         raise ValueError("only an inner join can be salted on both sides")
     keys = [keys] if isinstance(keys, str) else keys
     sides, salts = [rows, other], []
     counted = [] if is_broadcast(other) else sides[: 2 if both_sides else 1]
-    for side, parts in enumerate([_parts_per_key(table, keys) for table in counted]):
+    cuts = [_parts_per_key(table, keys) for table in counted]
+    if len(counted) == 2:
+        matching = [table if match_nulls else table.na.drop(subset=keys) for table in sides]
+        for side, hot in enumerate(_parts_per_product(*matching, keys)):
+            if hot:
+                parts, known = _look_up(hot, F.xxhash64(*keys)), cuts[side]
+                cuts[side] = parts if known is None else F.when(known > 1, known).otherwise(parts)
+    for side, parts in enumerate(cuts):
         if parts is not None:
             salt = f"{_SALT}{side}"
             sides[side] = _dealt_in_turn(sides[side], salt, parts)
@@ -160,10 +168,35 @@ def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = dict(rows.groupBy(bucket).count().collect())
     partition = sum(sizes.values()) / width
     hot = {number: math.ceil(2 * n / partition) for number, n in sizes.items() if n > partition}
-    if not hot:
-        return None
-    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.coalesce(F.try_element_at(parts, bucket), F.lit(1))
+    return _look_up(hot, bucket) if hot else None
+
+
+def _parts_per_product(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str]
+) -> list[dict[int, int]]:
+    """For each side, the parts of the keys whose pairs would overfill a partition, by key hash.
+
+    A key is cut on the side that has more of it. Fewer keys than partitions can be that large.
+    """
+    width, key = shuffle_width(rows.sparkSession), F.xxhash64(*keys).alias("key")
+    partners = other.groupBy(key).agg(F.count("*").alias("partners"))
+    repeated = materialize(partners.where(F.col("partners") > _FEW_PARTNERS), "repeated-keys")
+    hot: list[dict[int, int]] = [{}, {}]
+    if repeated.isEmpty():
+        return hot
+    counts = rows.select(key).join(repeated, "key").groupBy("key", "partners").count()
+    largest = counts.orderBy(F.desc(F.col("count").cast("double") * F.col("partners"))).take(width)
+    partition = (rows.count() + sum(right * left for _, right, left in largest)) / width
+    for number, right, left in largest:
+        if left * right > partition:
+            parts = math.ceil(_BUCKETS_PER_PARTITION * left * right / partition)
+            hot[right > left][number] = min(parts, max(left, right))
+    return hot
+
+
+def _look_up(parts: dict[int, int], number: Column) -> Column:
+    listed = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    return F.coalesce(F.try_element_at(listed, number), F.lit(1))
 
 
 def _dealt_in_turn(rows: DataFrame, salt: str, parts: Column) -> DataFrame:
