@@ -14,7 +14,7 @@ from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.plans.catalog import distinct_titles
 from reelkeep.plans.votes import usable_votes
 from reelkeep.schemas import TEXT
-from reelkeep.workspace import cached, materialize, partitions_for, side_by_side
+from reelkeep.workspace import cached, materialize, partitions_for, side_by_side, small_tasks
 
 # One run of k-means often settles in a poor optimum, so the best of several is taken.
 _STARTS = 3
@@ -37,7 +37,8 @@ def cluster_by_genres(rated: DataFrame, segments: int, min_titles: int) -> DataF
     has a dimension of its own, however many there are.
     """
     spark = rated.sparkSession
-    profiles = _profiles(materialize(_genre_counts(rated), "genre-counts"), min_titles)
+    with small_tasks(rated):
+        profiles = _profiles(materialize(_genre_counts(rated), "genre-counts"), min_titles)
     if profiles.isEmpty():
         return profiles.select("voter_id", "titles", F.lit(0).alias("segment"))
     # The starting centres are drawn by position, so a fixed layout makes the result repeatable.

@@ -24,6 +24,11 @@ _SIZED_WIDTH_SETTING = "spark.reelkeep.shuffle.sizedPartitions"
 _STORED_BYTES_PER_PARTITION = 4 * 2**20
 _MOST_INPUT_BYTES_PER_PARTITION = 64 * 2**20
 _MOST_PARTITIONS = 200_000
+_FIRST_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SMALL_TASK_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+}
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -114,6 +119,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame, least_width: int = 1) -> Iterator[None]:
+    """For the length of a block, let larger `rows` make more tasks rather than larger ones.
+
+    Spark sizes tasks by compressed bytes, and rows of ids take many times that to sort or group.
+    So shuffles begin as wide as the input needs, even beyond a chosen width, and are merged only
+    into small partitions. This holds for what is computed inside the block.
+    """
+    spark = rows.sparkSession
+    needed = max(input_bytes(rows) // _STORED_BYTES_PER_PARTITION, least_width)
+    first = spark.conf.get(_FIRST_WIDTH_SETTING, None)
+    width = max(min(needed, _MOST_PARTITIONS), int(first or shuffle_width(spark)))
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {
+        setting: str(min(in_bytes(spark.conf.get(setting, None) or str(most)), most))
+        for setting, most in _SMALL_TASK_BYTES.items()
+    }
+    widths = dict.fromkeys((_WIDTH_SETTING, _FIRST_WIDTH_SETTING), str(width))
+    with session_settings(spark, widths | sizes):
+        yield
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
