@@ -1,10 +1,13 @@
 """Ridge regression on categorical facts, which a few wild labels cannot bend."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkeep.functions.vectors import sparse_vector
 from reelkeep.schemas import DOUBLE
 from reelkeep.workspace import materialize
 
@@ -41,9 +44,17 @@ def regress_on_tokens(
     assumed = materialize(assumed, "tokens")
     slots = min(_ROOM_PER_SLOT * _SLOTS_PER_TOKEN * (assumed.count() + 1), _MOST_SLOTS)
     assumed = _with_features(assumed, F.array("token"), slots).drop("token")
+    used = assumed.select(F.explode(F.unwrap_udt("features")["indices"])).distinct()
+    places = np.full(slots, -1, np.int32)
+    taken = np.sort(used.toArrow()[0].to_numpy())
+    places[taken] = np.arange(len(taken))
     training, wanted = (
-        _with_features(rows, F.concat("facts", "hints"), slots) for rows in (training, wanted)
+        _renumbered(_with_features(rows, F.concat("facts", "hints"), slots), places)
+        for rows in (training, wanted)
     )
+    # Each fit reads its rows three times.
+    assumed = materialize(_renumbered(assumed, places), "features")
+    training = materialize(training.select("label", "features"), "features")
 
     ridge = LinearRegression(
         weightCol="trust", fitIntercept=False, solver="l-bfgs", maxIter=_STEPS_PER_FIT
@@ -71,3 +82,23 @@ def _with_features(rows: DataFrame, tokens: Column, slots: int) -> DataFrame:
     hashing = HashingTF(inputCol="_keys", outputCol="features", numFeatures=slots)
     keyed = rows.withColumn("_keys", F.flatten(F.transform(tokens, keys)))
     return hashing.transform(keyed).drop("_keys")
+
+
+def _renumbered(rows: DataFrame, places: np.ndarray) -> DataFrame:
+    """Move each slot of the `features` to its place, and drop those that no training token uses.
+
+    Such slots would get no weight. MLlib keeps a model with many of them as a sparse vector, and
+    then walks through all its weights for every row that it predicts.
+    """
+
+    # Defined here so that it travels with the tasks, and executors do not need this package.
+    def look_up(slots: pa.Array) -> pa.Array:
+        ends = slots.offsets.to_numpy()
+        return pa.ListArray.from_arrays(ends - ends[0], places[slots.flatten().to_numpy()])
+
+    hashed = F.unwrap_udt("features")
+    moved = F.arrow_udf(look_up, "array<int>")(hashed["indices"])
+    entries = F.filter(F.arrays_zip("_place", "_count"), lambda entry: entry["_place"] >= 0)
+    features = sparse_vector(int(places.max(initial=0)) + 1, entries["_place"], entries["_count"])
+    placed = rows.withColumns({"_place": moved, "_count": hashed["values"]})
+    return placed.withColumn("features", features).drop("_place", "_count")
