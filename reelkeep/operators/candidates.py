@@ -9,6 +9,20 @@ from reelkeep.operators.joins import join_skewed
 from reelkeep.schemas import INT
 from reelkeep.workspace import partitions_for
 
+_PAIRS_PER_PARTITION = 2**20
+_MOST_PARTITIONS = 200_000
+
+
+def partitions_for_pairs(
+    members: DataFrame, bucket: Sequence[str], passive: str | None = None
+) -> int:
+    """A width under which each task has a bounded number of the `candidate_pairs`."""
+    is_active = ~F.col(passive) if passive else F.lit(True)
+    active = F.count_if(is_active)
+    buckets = members.groupBy(*bucket).agg((active * (F.count("*") - (active + 1) / 2)).alias("n"))
+    needed = int(buckets.agg(F.sum("n")).first()[0] or 0) // _PAIRS_PER_PARTITION
+    return max(min(needed, _MOST_PARTITIONS), partitions_for(members))
+
 
 def candidate_pairs(
     members: DataFrame,
@@ -16,13 +30,14 @@ def candidate_pairs(
     member: str,
     tile_size: int = 500,
     passive: str | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """One row, `left` before `right`, for each two members and bucket that they share.
 
     The caller's filter should keep buckets small. One that is large all the same is cut into
     tiles of about `tile_size` members squared, which go to different tasks; none is dropped.
     Members for which the column `passive` is true meet the others but not each other.
-    `members` is read more than once.
+    `members` is read more than once. The tiles are dealt over `width` tasks, if that is given.
     """
     is_active = ~F.col(passive) if passive else F.lit(True)
     grids = (
@@ -32,7 +47,7 @@ def candidate_pairs(
         .withColumns({n: F.ceil(F.col(n) / tile_size).cast(INT) for n in ("_rows", "_columns")})
     )
     placed = join_skewed(members, grids, bucket)
-    tile, width = [*bucket, "_rows", "_columns"], partitions_for(members)
+    tile, width = [*bucket, "_rows", "_columns"], width or partitions_for(members)
 
     def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
         """Each member in all tiles of one row, or of one column, of its bucket's grid."""

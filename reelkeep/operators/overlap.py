@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.functions.fingerprints import fingerprint
-from reelkeep.operators.candidates import candidate_pairs
+from reelkeep.operators.candidates import candidate_pairs, partitions_for_pairs
 from reelkeep.operators.joins import join_skewed
 from reelkeep.operators.masks import MASK_BITS, PARTNER_COLUMNS, nearest_masks
 from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.operators.ranking import RANK, top_n_per_group
 from reelkeep.schemas import INT, LONG
-from reelkeep.workspace import materialize
+from reelkeep.workspace import materialize, small_tasks
 
 _CROWD = 250
 
@@ -37,9 +37,10 @@ def overlapping_sets(
     partners is spared that, and gets just the pairs on the lists of `best_partners`.
     """
     if best is None:
-        members = _members(rows, set_id, element)
-        sets = _describe_sets(members, min_shared, [])
-        return _overlaps(members, sets, min_shared, None, crowd, [])
+        with small_tasks(rows):
+            members = _members(rows, set_id, element)
+            sets = _describe_sets(members, min_shared, [])
+            return _overlaps(members, sets, min_shared, None, crowd, [])
     lists = best_partners(rows, set_id, element, min_shared, best, crowd=crowd)
     ends = "least(id, partner) AS left", "greatest(id, partner) AS right"
     return lists.selectExpr(*ends, "shared", "similarity").distinct()
@@ -55,16 +56,22 @@ def best_partners(
     only bulk elements find each other through a search among the masks, which each set's own last
     place prunes. Further crowded elements propose no pair that is proven to be on neither list.
     """
-    members = _members(rows, set_id, element)
-    crowded = members.where(F.col("place.count") > crowd).select("place").distinct()
-    bulk = [row.place.element for row in crowded.orderBy(F.desc("place")).take(MASK_BITS)][::-1]
-    sets = _describe_sets(members, min_shared, bulk)
+    with small_tasks(rows):
+        members = _members(rows, set_id, element)
+        crowded = members.where(F.col("place.count") > crowd).select("place").distinct()
+        bulk = [row.place.element for row in crowded.orderBy(F.desc("place")).take(MASK_BITS)][::-1]
+        sets = _describe_sets(members, min_shared, bulk)
+        pairs = _overlaps(members, sets, min_shared, best, crowd, bulk)
+        with small_tasks(pairs):
+            return materialize(_lists(pairs, sets, min_shared, best, len(bulk)), "partners")
+
 
-    pairs = _overlaps(members, sets, min_shared, best, crowd, bulk)
+def _lists(pairs: DataFrame, sets: DataFrame, min_shared: int, best: int, bits: int) -> DataFrame:
+    """Each set's `best` among its pairs and the sets that it meets only in the masks' `bits`."""
     both_ways = "inline(array(struct(left, right), struct(right AS left, left AS right)))"
     found = pairs.selectExpr(both_ways, "shared", "similarity").toDF(*PARTNER_COLUMNS)
-    if len(bulk) >= min_shared:
-        by_bulk = nearest_masks(sets.select("id", "size", "mask"), len(bulk), min_shared, best)
+    if bits >= min_shared:
+        by_bulk = nearest_masks(sets.select("id", "size", "mask"), bits, min_shared, best)
         highest = (F.max(name).alias(name) for name in ("shared", "similarity"))
         found = found.union(by_bulk).groupBy("id", "partner").agg(*highest)
     ranked = top_n_per_group(found, ["id"], [F.desc("similarity"), "partner"], best)
@@ -81,13 +88,24 @@ def _overlaps(
     prefixes = materialize(prefixes, "prefixes")
 
     is_crowded = F.col("place.count") > crowd
-    if best is None or prefixes.where(is_crowded).isEmpty():
-        pairs = _count_in_prefixes(prefixes)
-    else:
+    passive = None if best is None or prefixes.where(is_crowded).isEmpty() else "outranked"
+    if passive:
         outranked = _outranked(members.where(is_crowded), sets, best).where(proposes)
-        pairs = _count_around_outranked(prefixes, materialize(outranked, "outranked"))
+        outranked = materialize(outranked, "outranked").withColumn(passive, F.lit(True))
+        marked = prefixes.join(outranked, ["id", "element"], "left").fillna(False, passive)
+        prefixes = materialize(marked, "prefixes")
+
+    # There are far more candidates than members, so their number sets that of the tasks.
+    width = partitions_for_pairs(prefixes, ["element"], passive)
+    with small_tasks(members, width):
+        pairs = _count_in_prefixes(prefixes, passive, width)
+        if passive:
+            pairs = _count_outranked(pairs, outranked)
+        pairs = _count_in_tails(pairs, members, sets, min_shared)
+        return materialize(_with_similarity(pairs, sets), "overlaps")
+
 
-    pairs = _count_in_tails(pairs, members, sets, min_shared)
+def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = join_skewed(pairs, sets.select(F.col("id").alias("right"), "size"), "right")
     similarity = F.col("shared") / (F.col("left_size") + F.col("size") - F.col("shared"))
     return pairs.select(
@@ -132,12 +150,12 @@ def _is_in_prefix() -> Column:
     return F.col("place") <= F.col("prefix_end")
 
 
-def _count_in_prefixes(prefixes: DataFrame, passive: str | None = None) -> DataFrame:
+def _count_in_prefixes(prefixes: DataFrame, passive: str | None, width: int) -> DataFrame:
     """The candidates with the number of elements in both prefixes. The left prefix ends first."""
     proposers = prefixes.withColumn("set", F.struct("prefix_end", "id", "mask", "prefix_mask"))
     in_bulk = F.bit_count(F.col("left.prefix_mask").bitwiseAND(F.col("right.mask")))
     return (
-        candidate_pairs(proposers, ["element"], "set", passive=passive)
+        candidate_pairs(proposers, ["element"], "set", passive=passive, width=width)
         .groupBy(F.col("left.id").alias("left"), F.col("right.id").alias("right"))
         .agg((F.count("*") + F.max(in_bulk)).alias("shared"))
     )
@@ -156,14 +174,13 @@ def _outranked(crowded: DataFrame, sets: DataFrame, best: int) -> DataFrame:
     return in_prefix.join(first, ["id", "element"], "left_anti").select("id", "element")
 
 
-def _count_around_outranked(prefixes: DataFrame, outranked: DataFrame) -> DataFrame:
-    """Like `_count_in_prefixes`, but two outranked members only add to a pair found elsewhere."""
-    flagged = outranked.withColumn("outranked", F.lit(True))
-    marked = prefixes.join(flagged, ["id", "element"], "left").fillna(False, "outranked")
-    pairs = _count_in_prefixes(materialize(marked, "prefixes"), passive="outranked")
-    probes = join_skewed(pairs, outranked.toDF("left", "element"), "left", "left")
+def _count_outranked(pairs: DataFrame, outranked: DataFrame) -> DataFrame:
+    """Two outranked members propose no pair, but add to one that was found elsewhere."""
+    in_left = outranked.select(F.col("id").alias("left"), "element")
+    in_right = outranked.toDF("right", "element", "found")
+    probes = join_skewed(pairs, in_left, "left", "left")
     return (
-        join_skewed(probes, flagged.toDF("right", "element", "found"), ["right", "element"], "left")
+        join_skewed(probes, in_right, ["right", "element"], "left")
         .groupBy("left", "right")
         .agg((F.max("shared") + F.count("found")).alias("shared"))
     )
