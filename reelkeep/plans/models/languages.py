@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.functions.picks import highest_first, least_row
+from reelkeep.functions.parsing import computed_once
 from reelkeep.functions.text import character_runs, fold, has_text
 from reelkeep.operators.joins import join_skewed
+from reelkeep.operators.ordered import OrderedGroups
 from reelkeep.plans.models.examples import is_training, row_kind
 from reelkeep.schemas import LONG
 from reelkeep.workspace import materialize, partitions_for
@@ -17,13 +18,18 @@ _POSSIBLE_PIECES = 2**16
 # Evidence is summed as integers, so that the order of the additions cannot decide a tie.
 _EVIDENCE_UNITS = 10**9
 
+# Languages are scored in bands of so many, each in a column of its own rather than in a row.
+_BAND = 16
+_GAINS = [f"gain{seat}" for seat in range(_BAND)]
+_MOST_BROADCAST_ROWS = 2**16
+
 
 def fill_languages(akas: DataFrame) -> DataFrame:
     """A `predicted_language` for each distinct name without one, and for the held-out ones.
 
     It comes from naive Bayes over the name's pieces of one to three characters, and from nothing
     but the name. The model is a table, so there may be any number of pieces and languages. A piece
-    meets only the languages in which it was seen.
+    meets only the bands of languages in which it was seen.
     """
     names = (
         akas.where(F.col("titleId").isNotNull() & has_text(F.col("title")))
@@ -42,29 +48,57 @@ def fill_languages(akas: DataFrame) -> DataFrame:
 
 def _likeliest_languages(titles: DataFrame, counts: DataFrame) -> DataFrame:
     """A language starts as if it had none of a name's pieces, and gains by each that it has."""
-    gain = F.struct("language", _in_units(F.log1p(F.col("count") / _SMOOTHING)).alias("gain"))
-    gains = materialize(counts.groupBy("piece").agg(F.array_agg(gain).alias("gains")), "gains")
+    languages = _seated_languages(counts)
+    gain = _in_units(F.log1p(F.col("count") / _SMOOTHING))
+    by_seat = (F.sum(_in_seat(seat, gain)).alias(name) for seat, name in enumerate(_GAINS))
+    seated = join_skewed(counts, languages, "language").groupBy("piece", "band")
+    gains = materialize(seated.agg(F.sum("count").alias("count"), *by_seat), "gains")
+    start = F.struct("language", "prior", "unseen")
+    starts = (F.max(_in_seat(seat, start)).alias(f"start{seat}") for seat in range(_BAND))
+    bands = materialize(languages.groupBy("band").agg(*starts), "bands")
+
+    def standing(seat: int) -> Column:
+        evidence = F.expr(f"start{seat}.prior + size * start{seat}.unseen + gain{seat}")
+        place = F.struct((-evidence).alias("doubt"), F.col(f"start{seat}.language"))
+        return F.when(evidence.isNotNull(), place)
+
+    best = F.min(F.least(*map(standing, range(_BAND))))["language"]
+    gained = join_skewed(_summed_gains(titles, gains, bands.count()), bands, "band")
+    return gained.groupBy("title").agg(best.alias("predicted_language"))
+
+
+def _seated_languages(counts: DataFrame) -> DataFrame:
+    """Each language's `band` and `seat`, its `prior`, and the evidence of an `unseen` piece."""
     # Every name has the piece " ", so a language's highest count is its number of names.
     unseen = _SMOOTHING / (F.sum("count") + _SMOOTHING * _POSSIBLE_PIECES)
     starts = counts.groupBy("language").agg(
         _in_units(F.log(F.max("count"))).alias("prior"), _in_units(F.log(unseen)).alias("unseen")
     )
+    numbered = OrderedGroups.of(starts, [], ["language"]).with_running_sums(number=F.lit(1)).rows
+    places = f"(number - 1) DIV {_BAND} AS band", f"(number - 1) % {_BAND} AS seat"
+    return materialize(numbered.selectExpr(*starts.columns, *places), "languages")
 
-    cut = titles.withColumn("pieces", _pieces())
-    cut = cut.select("title", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-    gained = (
-        join_skewed(cut, gains, "piece")
-        .select("title", "size", F.inline("gains"))
-        .groupBy("title", "size", "language")
-        .agg(F.sum("gain").alias("gain"))
-    )
-    best = least_row(["language"], [highest_first("evidence"), "language"])["language"]
-    return (
-        join_skewed(gained, materialize(starts, "languages"), "language")
-        .selectExpr("title", "language", "prior + size * unseen + gain AS evidence")
-        .groupBy("title")
-        .agg(best.alias("predicted_language"))
-    )
+
+def _summed_gains(titles: DataFrame, gains: DataFrame, bands: int) -> DataFrame:
+    """Per title, with its `size` in pieces, and `band` the gains of all its pieces.
+
+    A bounded number of the commonest pieces is broadcast, so most of a title is summed where it
+    lies. Only its other pieces are shuffled to their gains.
+    """
+    uses = gains.groupBy("piece").agg(F.sum("count").alias("count"))
+    commonest = uses.orderBy(F.desc("count"), "piece").limit(_MOST_BROADCAST_ROWS // max(bands, 1))
+    common = materialize(gains.join(commonest, "piece", "left_semi"), "common-gains")
+
+    cut = titles.select("title", computed_once(_pieces().alias("pieces")))
+    cut = cut.select("title", computed_once(F.size("pieces").alias("size"), F.col("pieces")))
+    cut = cut.select("title", "size", F.explode("pieces").alias("piece"))
+    rare = cut.join(F.broadcast(common.select("piece")), "piece", "left_anti")
+    met = cut.join(F.broadcast(common), "piece").unionByName(join_skewed(rare, gains, "piece"))
+    return met.groupBy("title", "size", "band").agg(*(F.sum(name).alias(name) for name in _GAINS))
+
+
+def _in_seat(seat: int, value: Column) -> Column:
+    return F.when(F.col("seat") == seat, value)
 
 
 def _pieces() -> Column:
