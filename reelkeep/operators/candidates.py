similar_titles: shuffle candidate title pairs only once

Symptom: 48 MB of votes caused 755 MB of shuffle written and 788 MB read.
Evidence: 7.5 million candidate pairs, keyed by two text ids, were shuffled to be counted, to fetch a title's two busiest fans and to look those up (513 MB), though only 0.7 million share three fans.
Fix: Count all fans but the very busy ones in the first aggregation, by title number, and drop pairs that cannot qualify or make a list before they are shuffled again; pairing tasks take half as many pairs so that their memory does not rise.
Effect: at 1 GB of input CPU 1629 -> 1150 s, shuffle 9.68 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 419 -> 463 MB; at 6 GB of input CPU 8493 -> 6016 s, shuffle 72.11 -> 32.45 GB, spill 0.28 -> 0.00 GB, read 9.52 -> 7.99 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1812 -> 638 MB; with hot keys, at 1 GB of input CPU 1298 -> 933 s, shuffle 5.48 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.00 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 310 -> 422 MB.

@@ -9,7 +9,7 @@ from reelkeep.operators.joins import join_skewed
 from reelkeep.schemas import INT
 from reelkeep.workspace import partitions_for
 
-_PAIRS_PER_PARTITION = 2**20
+_PAIRS_PER_PARTITION = 2**19
 _MOST_PARTITIONS = 200_000
 
 

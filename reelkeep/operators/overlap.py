@@ -28,18 +28,20 @@ def overlapping_sets(
 
     `shared` is the exact number of these and `similarity` the exact Jaccard index.
 
-    Elements are ordered from rare to common. The last `min_shared` - 1 of a set are its tail and
-    the others its prefix. If two sets overlap enough, the rarest element that they share is in
-    both prefixes, so only prefixes propose candidates. An element that is in a great many sets
-    is mostly in their tails and so does not pair them with each other.
-
-    Several such elements do relate all their sets. A caller that wants only each set's `best`
+    Elements are ordered from rare to common, and one that is in more than `crowd` sets is crowded.
+    The crowded ones among the last `min_shared` - 1 of a set are its tail and all others its
+    prefix. If two sets overlap enough, the rarest element that they share is in both prefixes, so
+    only prefixes propose candidates. An element that is in a great many sets is mostly in their
+    tails and so does not pair them with each other. Any other one pairs a set with fewer than
+    `crowd`, and is counted right away: looking it up later would shuffle the candidates again.
+
+    Several crowded elements do relate all their sets. A caller that wants only each set's `best`
     partners is spared that, and gets just the pairs on the lists of `best_partners`.
     """
     if best is None:
         with small_tasks(rows):
             members = _members(rows, set_id, element)
-            sets = _describe_sets(members, min_shared, [])
+            sets = _describe_sets(members, min_shared, crowd, [])
             return _overlaps(members, sets, min_shared, None, crowd, [])
     lists = best_partners(rows, set_id, element, min_shared, best, crowd=crowd)
     ends = "least(id, partner) AS left", "greatest(id, partner) AS right"
@@ -58,9 +60,9 @@ def best_partners(
     """
     with small_tasks(rows):
         members = _members(rows, set_id, element)
-        crowded = members.where(F.col("place.count") > crowd).select("place").distinct()
+        crowded = members.where(_is_crowded(crowd)).select("place").distinct()
         bulk = [row.place.element for row in crowded.orderBy(F.desc("place")).take(MASK_BITS)][::-1]
-        sets = _describe_sets(members, min_shared, bulk)
+        sets = _describe_sets(members, min_shared, crowd, bulk)
         pairs = _overlaps(members, sets, min_shared, best, crowd, bulk)
         with small_tasks(pairs):
             return materialize(_lists(pairs, sets, min_shared, best, len(bulk)), "partners")
@@ -70,11 +72,14 @@ def _lists(pairs: DataFrame, sets: DataFrame, min_shared: int, best: int, bits:
     """Each set's `best` among its pairs and the sets that it meets only in the masks' `bits`."""
     both_ways = "inline(array(struct(left, right), struct(right AS left, left AS right)))"
     found = pairs.selectExpr(both_ways, "shared", "similarity").toDF(*PARTNER_COLUMNS)
+    order = [F.desc("similarity"), "partner"]
     if bits >= min_shared:
         by_bulk = nearest_masks(sets.select("id", "size", "mask"), bits, min_shared, best)
+        # A partner is found twice at most, so the lists can be cut before they are merged.
+        leading = top_n_per_group(found.union(by_bulk), ["id"], order, 2 * best)
         highest = (F.max(name).alias(name) for name in ("shared", "similarity"))
-        found = found.union(by_bulk).groupBy("id", "partner").agg(*highest)
-    ranked = top_n_per_group(found, ["id"], [F.desc("similarity"), "partner"], best)
+        found = leading.groupBy("id", "partner").agg(*highest)
+    ranked = top_n_per_group(found, ["id"], order, best)
     return ranked.select("id", RANK, *PARTNER_COLUMNS[1:])
 
 
@@ -82,35 +87,35 @@ def _overlaps(
     members: DataFrame, sets: DataFrame, min_shared: int, best: int | None, crowd: int, bulk: list
 ) -> DataFrame:
     """The pairs of `overlapping_sets` that share at least one element outside the bulk."""
-    proposes = ~F.col("element").isin(bulk)
-    prefixes = join_skewed(members.where(proposes), sets, "id").where(_is_in_prefix())
-    prefixes = prefixes.select("id", "element", "place", "prefix_end", "mask", "prefix_mask")
+    proposes = (F.col("place.count") > 1) & ~F.col("element").isin(bulk)
+    is_crowded = _is_crowded(crowd)
+    prefixes = join_skewed(members.where(proposes), sets, "id").where(~is_crowded | _is_in_prefix())
+    prefixes = prefixes.select("number", "element", "place", "prefix_end", "mask", "crowded")
     prefixes = materialize(prefixes, "prefixes")
 
-    is_crowded = F.col("place.count") > crowd
     passive = None if best is None or prefixes.where(is_crowded).isEmpty() else "outranked"
     if passive:
-        outranked = _outranked(members.where(is_crowded), sets, best).where(proposes)
+        outranked = _outranked(members.where(is_crowded), sets, best).where(proposes).drop("place")
         outranked = materialize(outranked, "outranked").withColumn(passive, F.lit(True))
-        marked = prefixes.join(outranked, ["id", "element"], "left").fillna(False, passive)
+        marked = prefixes.join(outranked, ["number", "element"], "left").fillna(False, passive)
         prefixes = materialize(marked, "prefixes")
 
     # There are far more candidates than members, so their number sets that of the tasks.
     width = partitions_for_pairs(prefixes, ["element"], passive)
     with small_tasks(members, width):
-        pairs = _count_in_prefixes(prefixes, passive, width)
+        pairs = _count_in_prefixes(prefixes, min_shared, passive, width)
         if passive:
             pairs = _count_outranked(pairs, outranked)
-        pairs = _count_in_tails(pairs, members, sets, min_shared)
+        pairs = _count_in_tails(pairs, members.where(proposes & is_crowded), sets, min_shared)
         return materialize(_with_similarity(pairs, sets), "overlaps")
 
 
 def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    pairs = join_skewed(pairs, sets.select(F.col("id").alias("right"), "size"), "right")
+    pairs = join_skewed(pairs, sets.select(F.col("number").alias("right"), "id", "size"), "right")
     similarity = F.col("shared") / (F.col("left_size") + F.col("size") - F.col("shared"))
     return pairs.select(
-        F.least("left", "right").alias("left"),
-        F.greatest("left", "right").alias("right"),
+        F.least("left_id", "id").alias("left"),
+        F.greatest("left_id", "id").alias("right"),
         "shared",
         similarity.alias("similarity"),
     )
@@ -124,40 +129,64 @@ def _members(rows: DataFrame, set_id: str, element: str) -> DataFrame:
     return materialize(counted.select("id", "element", place), "members")
 
 
-def _describe_sets(members: DataFrame, min_shared: int, bulk: list) -> DataFrame:
-    """`size`, `tail` and `prefix_end` of every set that is large enough to be in a pair.
+def _describe_sets(members: DataFrame, min_shared: int, crowd: int, bulk: list) -> DataFrame:
+    """The `size` of every set that is large enough to be in a pair, and a `number` to pair it by.
 
-    `mask` has a bit for each of the set's bulk elements, and `prefix_mask` for those in its prefix.
+    `mask` has a bit for each of the set's bulk elements. `crowded` counts its other crowded ones,
+    and `tail` lists those of them that are in its tail. `prefix_end` is the place of the last
+    crowded element in its prefix, or null.
     """
 
     def bit(element: Column) -> Column:
         places = F.array_position(F.lit(bulk), element) if bulk else F.lit(0)
         return F.call_function("shiftleft", (places > 0).cast(LONG), places.cast(INT) - 1)
 
-    commonest = top_n_per_group(members, ["id"], [F.desc("place")], min_shared)
-    places = F.sort_array(F.collect_list("place"))
+    is_crowded, is_bulk = _is_crowded(crowd), F.col("element").isin(bulk)
+    commonest = top_n_per_group(members.where(is_crowded), ["id"], [F.desc("place")], min_shared)
+    place, is_in_tail = F.col("place"), F.col(RANK) < min_shared
     ends = commonest.groupBy("id").agg(
-        places[0].alias("prefix_end"), F.slice(places, 2, min_shared)["element"].alias("tail")
+        F.max(F.when(~is_in_tail, place)).alias("prefix_end"),
+        F.sort_array(F.collect_list(F.when(is_in_tail & ~is_bulk, place)))["element"].alias("tail"),
+    )
+    sizes = members.groupBy("id").agg(
+        F.count("*").alias("size"),
+        F.bit_or(bit(F.col("element"))).alias("mask"),
+        F.count_if(is_crowded & ~is_bulk).alias("crowded"),
     )
-    mask = F.bit_or(bit(F.col("element"))).alias("mask")
-    sizes = members.groupBy("id").agg(F.count("*").alias("size"), mask)
-    prefix_mask = F.aggregate("tail", F.col("mask"), lambda left, last: left.bitwiseXOR(bit(last)))
-    sets = sizes.where(F.col("size") >= min_shared).join(ends, "id")
-    return materialize(sets.withColumn("prefix_mask", prefix_mask), "sets")
+    large = sizes.where(F.col("id").isNotNull() & (F.col("size") >= min_shared))
+    # The numbers are stored with the sets, so that every later step and retry sees the same ones.
+    sets = large.join(ends, "id", "left").withColumn("number", F.monotonically_increasing_id())
+    return materialize(sets, "sets")
+
+
+def _is_crowded(crowd: int) -> Column:
+    return F.col("place.count") > crowd
 
 
 def _is_in_prefix() -> Column:
+    """Whether a crowded element is in its set's prefix, as all other elements are."""
     return F.col("place") <= F.col("prefix_end")
 
 
-def _count_in_prefixes(prefixes: DataFrame, passive: str | None, width: int) -> DataFrame:
-    """The candidates with the number of elements in both prefixes. The left prefix ends first."""
-    proposers = prefixes.withColumn("set", F.struct("prefix_end", "id", "mask", "prefix_mask"))
-    in_bulk = F.bit_count(F.col("left.prefix_mask").bitwiseAND(F.col("right.mask")))
+def _count_in_prefixes(
+    prefixes: DataFrame, min_shared: int, passive: str | None, width: int
+) -> DataFrame:
+    """The candidates with what they share in prefixes and masks. The left prefix ends first.
+
+    Only crowded elements are still to be counted, so a candidate that has too few of them to reach
+    `min_shared` is dropped here, before any further shuffle.
+    """
+    proposers = prefixes.withColumn("set", F.struct("prefix_end", "number", "mask", "crowded"))
+    in_bulk = F.bit_count(F.col("left.mask").bitwiseAND(F.col("right.mask")))
     return (
         candidate_pairs(proposers, ["element"], "set", passive=passive, width=width)
-        .groupBy(F.col("left.id").alias("left"), F.col("right.id").alias("right"))
-        .agg((F.count("*") + F.max(in_bulk)).alias("shared"))
+        .groupBy(F.col("left.number").alias("left"), F.col("right.number").alias("right"))
+        .agg(
+            (F.count("*") + F.max(in_bulk)).alias("shared"),
+            F.max(F.least("left.crowded", "right.crowded")).alias("uncounted"),
+        )
+        .where(F.col("shared") + F.col("uncounted") >= min_shared)
+        .drop("uncounted")
     )
 
 
@@ -171,12 +200,13 @@ def _outranked(crowded: DataFrame, sets: DataFrame, best: int) -> DataFrame:
     from_the_end = OrderedGroups.of(crowded, ["id"], [F.desc("place")]).with_running_sums(**prints)
     in_prefix = join_skewed(from_the_end.rows, sets, "id").where(_is_in_prefix())
     first = top_n_per_group(in_prefix, ["element", *prints], ["size", "id"], best)
-    return in_prefix.join(first, ["id", "element"], "left_anti").select("id", "element")
+    outranked = in_prefix.join(first, ["number", "element"], "left_anti")
+    return outranked.select("number", "element", "place")
 
 
 def _count_outranked(pairs: DataFrame, outranked: DataFrame) -> DataFrame:
     """Two outranked members propose no pair, but add to one that was found elsewhere."""
-    in_left = outranked.select(F.col("id").alias("left"), "element")
+    in_left = outranked.select(F.col("number").alias("left"), "element")
     in_right = outranked.toDF("right", "element", "found")
     probes = join_skewed(pairs, in_left, "left", "left")
     return (
@@ -187,17 +217,18 @@ def _count_outranked(pairs: DataFrame, outranked: DataFrame) -> DataFrame:
 
 
 def _count_in_tails(
-    pairs: DataFrame, members: DataFrame, sets: DataFrame, min_shared: int
+    pairs: DataFrame, crowded: DataFrame, sets: DataFrame, min_shared: int
 ) -> DataFrame:
     """Complete `shared`, dropping a candidate as soon as it cannot reach `min_shared`.
 
     The left prefix ends first, so every shared element not counted yet is in the left tail.
     """
-    left_sets = sets.select(F.col("id").alias("left"), F.col("size").alias("left_size"), "tail")
+    left_sets = sets.selectExpr("number AS left", "id AS left_id", "size AS left_size", "tail")
     pairs = join_skewed(pairs, left_sets, "left")
-    in_right = members.select(F.col("id").alias("right"), "element", F.lit(True).alias("found"))
+    numbered = join_skewed(crowded, sets.where(F.col("crowded") > 0), "id")
+    in_right = numbered.selectExpr("number AS right", "element", "true AS found")
     for checked in range(1, min_shared):
-        probes = pairs.withColumn("element", F.element_at("tail", checked))
+        probes = pairs.withColumn("element", F.get("tail", checked - 1))
         pairs = (
             join_skewed(probes, in_right, ["right", "element"], "left")
             .withColumn("shared", F.col("shared") + F.col("found").isNotNull().cast(INT))
